@@ -51,6 +51,12 @@ def array_of(items: Iterable[str], item_type: str = "STRING") -> str:
     return f"array({listed})" if listed else f"CAST(array() AS ARRAY<{item_type}>)"
 
 
+def cells(texts: Mapping[str, str]) -> str:
+    """An array with a ``name`` and a ``value`` for each text."""
+    entries = (struct_of({"name": literal(name), "value": text}) for name, text in texts.items())
+    return array_of(entries, "STRUCT<name: STRING, value: STRING>")
+
+
 def first_of(values: Iterable[str]) -> str:
     """The first of the values that is not null."""
     candidates = list(values)

@@ -38,9 +38,9 @@ def variant_type(variant: str) -> str:
     return f"IF({variant} IS NULL, 'null', coalesce({other}, 'number'))"
 
 
-def text_type(text: str) -> str:
-    """``datetime`` for text that looks like one, else ``string``."""
-    return f"IF(substring({text}, 5, 1) = '-' AND {text} RLIKE {literal(_DATETIME)}, 'datetime', 'string')"
+def is_datetime(text: str) -> str:
+    """Whether text looks like a date or time. Most text is ruled out by one character, before the pattern is tried."""
+    return f"substring({text}, 5, 1) = '-' AND {text} RLIKE {literal(_DATETIME)}"
 
 
 def from_text(text: str, column_type: str) -> str:
@@ -54,13 +54,18 @@ def from_text(text: str, column_type: str) -> str:
     return f"try_cast({text} AS {SPARK_TYPES[column_type]})"
 
 
-def type_of_first(values: Sequence[Value]) -> str:
-    """The column type that the first non-null value asks for; null if all are null."""
-    cases = (
-        f"WHEN {sql} IS NOT NULL THEN {text_type(sql) if json_type == 'string' else literal(json_type)}"
-        for sql, json_type in values
-    )
-    return f"CASE {' '.join(cases)} END"
+def type_initial(values: Sequence[Value]) -> str:
+    """The first letter of the column type that the first non-null value asks for, or ``-`` if all are null."""
+
+    def initial(value: Value) -> str:
+        return f"IF({is_datetime(value.sql)}, 'd', 's')" if value.json_type == "string" else literal(value.json_type[0])
+
+    return f"CASE {' '.join(f'WHEN {value.sql} IS NOT NULL THEN {initial(value)}' for value in values)} ELSE '-' END"
+
+
+def type_named(initial: str) -> str:
+    """The column type with that `type_initial`, if there is one."""
+    return translate(initial, {name[0]: name for name in SPARK_TYPES})
 
 
 def first_as(values: Sequence[Value], column_type: str | None = None) -> str:

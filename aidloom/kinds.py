@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The tags that carry the standard's own name start with this stem; see `tag_aliases`.
+TAG_STEM = "aid"
+
 
 @dataclass(frozen=True)
 class TypedList:
@@ -68,3 +71,10 @@ ORGANISATION = RecordKind(
 )
 
 KINDS = (ACTIVITY, ORGANISATION)
+
+
+def tag_aliases(stem: str) -> dict[str, str]:
+    """The tags of a dump that uses another stem, and the tags that they stand for."""
+    tags = [tag for kind in KINDS for tag in (kind.root_tag, kind.record_tag, kind.identifier_tag)]
+    aliases = {stem + tag.removeprefix(TAG_STEM): tag for tag in tags if tag.startswith(f"{TAG_STEM}-")}
+    return {alias: tag for alias, tag in aliases.items() if alias != tag}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aidloom.functions.values import text_type, variant_type
+from aidloom.functions.values import is_datetime, variant_type
 from aidloom.operators.grouping import summarise
 from aidloom.runtime.sizing import spread
 
@@ -25,7 +25,7 @@ def typed_values(objects: DataFrame, *context: str) -> DataFrame:
         .where("key IS NOT NULL")
         .selectExpr("*", f"{variant_type('value')} AS json_type")
         .selectExpr("* EXCEPT (value)", "CASE WHEN json_type = 'string' THEN string(value) END AS text")
-        .selectExpr("* EXCEPT (json_type)", f"IF(text IS NULL, json_type, {text_type('text')}) AS value_type")
+        .selectExpr("* EXCEPT (json_type)", f"IF({is_datetime('text')}, 'datetime', json_type) AS value_type")
     )
 
 

@@ -1,49 +1,58 @@
 """Splitting nested records into flat, linked rows.
 
-There are two ways through the records, and neither shuffles them. `NestedRecords.table` explodes down to one level
-and gives a wide table; it reads only that branch of the Parquet files. `NestedRecords.objects` visits all levels in a
-single scan and gives one long table, for work that concerns every table at once.
+There are two ways through the records, and neither joins or groups them. `NestedRecords.table` explodes down to one
+level and gives a wide table; it reads only that branch of the Parquet files. `NestedRecords.objects` visits all levels
+in a single scan and gives one long table, for work that concerns every table at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from aidloom.functions.lists import last_of_type
-from aidloom.functions.sql import NO_TEXT, array_of, flat_map, joined, literal, literals, named, struct_of, when
-from aidloom.functions.values import Value, first_as, first_for_json, text_type, type_of_first
+from aidloom.functions.sql import (
+    NO_TEXT,
+    array_of,
+    flat_map,
+    joined,
+    literal,
+    literals,
+    named,
+    quote,
+    struct_of,
+    translate,
+    when,
+)
+from aidloom.functions.values import Value, first_as, first_for_json, type_initial, type_named
 from aidloom.kinds import KINDS, RecordKind
 from aidloom.operators.grouping import summarise
-from aidloom.operators.labels import Labels
-from aidloom.operators.layout import RECORD, Level
+from aidloom.operators.labels import Labels, code_key
+from aidloom.operators.layout import RECORD, Leaf, Level
+from aidloom.runtime.sizing import local_rows, spread
 
+RECORD_COLUMNS = ("id", "filetype", "dataset", "prefix", RECORD)
 ERROR_COLUMN = "__error"
 NON_OBJECT = "A non object is in array of objects"
 
-LINK = "IF(object_key = '', string(id), concat(string(id), '.', object_key))"
-_CELL_TYPE = "STRUCT<name: STRING, value: STRING>"
-
 Describe = Callable[[Level], Mapping[str, str] | None]
 
 
-def cells(values: Mapping[str, str]) -> str:
-    """An array with a ``name`` and a ``value`` for each text."""
-    return array_of((struct_of({"name": literal(name), "value": text}) for name, text in values.items()), _CELL_TYPE)
+def table_name(kind: RecordKind, level: Level) -> str:
+    """The table that holds the objects of a level in records of a kind."""
+    return kind.table_prefix + level.name if level.parent else kind.name
 
 
-def parent_keys(level: Level) -> str:
-    """`cells` with the table name and object key of each list item above an object."""
-    return cells({above.name: above.key for above in level.lists[:-1]})
+def link(level: Level) -> str:
+    """An object's primary key: the record's id, then its place in the record."""
+    return f"concat_ws('.', string(id), {level.key})" if level.parent else "string(id)"
 
 
-def foreign_key_cells(parents: str) -> str:
-    """`cells` with the columns that refer to an object's record and, given its `parent_keys`, to its ancestors."""
-    record = struct_of({"name": "concat('_link_', filetype)", "value": "string(id)"})
-    ancestor = struct_of({"name": "concat('_link_', p.name)", "value": "concat(string(id), '.', p.value)"})
-    return f"concat(array({record}), transform({parents}, p -> {ancestor}))"
+def ancestor_keys(level: Level) -> dict[str, str]:
+    """The columns by which an object refers to each list item above it."""
+    return {f"_link_{above.name}": link(above) for above in level.lists[:-1]}
 
 
 def non_object_error(level: Level) -> str:
@@ -51,40 +60,82 @@ def non_object_error(level: Level) -> str:
     return when(f"{level.item} IS NULL", literal(NON_OBJECT))
 
 
+def _text(sql: str) -> list[Value]:
+    return [Value(sql, "string")]
+
+
 class NestedRecords:
-    """Raw records (``id``, ``filetype``, ``dataset``, ``prefix``, ``object``) seen as the tables they split into."""
+    """Raw records, which have the `RECORD_COLUMNS`, seen as the tables that they split into."""
 
     def __init__(self, records: DataFrame, kinds: Sequence[RecordKind] = KINDS, labels: Labels | None = None):
         self.records, self.kinds, self.labels = records, kinds, labels
         self.root = Level(records.schema[RECORD].dataType)
 
-    def _own_values(self, level: Level) -> dict[str, list[Value]]:
-        return {name: [value for leaf in leaves for value in leaf.values] for name, leaves in level.columns.items()}
+    def _by_kind(self, columns_of: Callable[[RecordKind], Mapping[str, str]]) -> dict[str, str]:
+        """The columns of all kinds, each null in records of a kind that doesn't have it."""
+        cases: dict[str, str] = {}
+        for kind in self.kinds:
+            for name, value in columns_of(kind).items():
+                cases[name] = f"{cases.get(name, '')} WHEN {literal(kind.name)} THEN {value}"
+        return {name: f"CASE filetype{branches} END" for name, branches in cases.items()}
+
+    @cached_property
+    def _record_keys(self) -> dict[str, str]:
+        return self._by_kind(lambda kind: {kind.link_column: "string(id)"})
 
-    def _inherited(self, kind: RecordKind) -> dict[str, str]:
+    @cached_property
+    def _inherited(self) -> dict[str, str]:
         """The record's columns that each of its child rows repeats."""
-        own = self._own_values(self.root)
-        return {name: first_as(own[name], "string") for name in kind.inherited if name in own}
+        own = self.root.values
+        return self._by_kind(lambda kind: {c: first_as(own[c], "string") for c in kind.inherited if c in own})
 
-    def _lifted(self, kind: RecordKind) -> dict[str, str]:
+    @cached_property
+    def _lifted(self) -> dict[str, str]:
         """The columns that the record's own row takes from its typed list."""
-        wanted = kind.lifted
-        for level in self.root.children if wanted else ():
-            if level.route == ((wanted.name,),) and {wanted.type_field, wanted.value_field} <= set(level.struct.names):
-                return {
-                    column: f"string({last_of_type(level.items, wanted.type_field, item_type, wanted.value_field)})"
-                    for item_type, column in wanted.columns
-                }
-        return {}
-
-    def _places(self, table: str) -> list[tuple[RecordKind, Level]]:
-        return [
-            (kind, level) for kind in self.kinds for level in self.root.walk() if table_name(kind, level) == table
-        ]
+        lists = {level.route[0]: level for level in self.root.children}
+
+        def columns_of(kind: RecordKind) -> dict[str, str]:
+            wanted = kind.lifted
+            level = lists.get((wanted.name,)) if wanted else None
+            if level is None or not {wanted.type_field, wanted.value_field} <= set(level.struct.names):
+                return {}
+            return {
+                column: f"string({last_of_type(level.items, wanted.type_field, item_type, wanted.value_field)})"
+                for item_type, column in wanted.columns
+            }
+
+        return self._by_kind(columns_of)
+
+    @cached_property
+    def _prepared(self) -> DataFrame:
+        """The records with the columns above beside them, so that those are computed once per record."""
+        of_these_kinds = f"filetype IN ({literals(kind.name for kind in self.kinds)})"
+        shared = self._record_keys | self._inherited | self._lifted
+        return self.records.where(of_these_kinds).selectExpr(*RECORD_COLUMNS, *named(shared))
+
+    def _keys(self, level: Level) -> dict[str, str]:
+        return {"_link": link(level), **{name: quote(name) for name in self._record_keys}, **ancestor_keys(level)}
+
+    def _values(self, level: Level) -> dict[str, list[Value]]:
+        """Every column of a level's rows but for keys and labels. An added column goes before an own one of its name."""
+        added = {name: quote(name) for name in ("dataset", "prefix", *(self._inherited if level.parent else self._lifted))}
+        if level.parent:
+            added[ERROR_COLUMN] = non_object_error(level)
+        values, keys = {name: _text(sql) for name, sql in added.items()}, self._keys(level)
+        for name, own in level.values.items():
+            if name not in keys:
+                values[name] = values.get(name, []) + own
+        return values
+
+    def _labelled(self, level: Level) -> dict[str, Leaf]:
+        return self.labels.columns(level) if self.labels else {}
+
+    def _places(self) -> Iterator[tuple[RecordKind, Level]]:
+        return ((kind, level) for kind in self.kinds for level in self.root.walk())
 
     def has_table(self, name: str) -> bool:
         """Whether the schema has a place for the table, with or without rows."""
-        return bool(self._places(name))
+        return any(table_name(*place) == name for place in self._places())
 
     def table(
         self,
@@ -99,141 +150,141 @@ class NestedRecords:
         that it lacks is empty. ``keep_empty`` gives a row even to objects that hold nothing but child lists. ``extra``
         adds expressions over the table's level and those above it.
         """
-        places = self._places(name)
-        if not places:
-            nothing = {column: first_as([Value(NO_TEXT, "string")], to) for column, to in (columns or {}).items()}
-            return self.records.limit(0).selectExpr(*named(nothing))
-        parts = [self._table(kind, level, columns, keep_empty, extra(level)) for kind, level in places]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
-    def _table(
-        self,
-        kind: RecordKind,
-        level: Level,
-        columns: Mapping[str, str | None] | None,
-        keep_empty: bool,
-        extra: Mapping[str, str],
-    ) -> DataFrame:
-        def link(to: Level) -> str:
-            return f"concat(string(id), '.', {to.key})" if to.parent else "string(id)"
+        def select(rows: DataFrame, values: dict[str, list[Value]], more: Mapping[str, str]) -> DataFrame:
+            wanted = dict.fromkeys(values) if columns is None else columns
+            chosen = {column: first_as(values.get(column, _text(NO_TEXT)), to) for column, to in wanted.items()}
+            return rows.selectExpr(*named({**chosen, **more}))
 
-        from_record = self._inherited(kind) if level.parent else self._lifted(kind)
-        slots = {name: f"_shared{index}" for index, name in enumerate(from_record)}
-        rows = self.records.where(f"filetype = {literal(kind.name)}")
-        rows = rows.selectExpr("*", *(f"{from_record[name]} AS {slot}" for name, slot in slots.items()))
+        parts = [
+            select(*self._exploded(kind, level, columns, keep_empty), extra(level))
+            for kind, level in self._places()
+            if table_name(kind, level) == name
+        ] or [select(self.records.limit(0), {}, {})]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+    def _exploded(
+        self, kind: RecordKind, level: Level, wanted: Mapping[str, str | None] | None, keep_empty: bool
+    ) -> tuple[DataFrame, dict[str, list[Value]]]:
+        """A row per object of a level, and the values of all its columns."""
+        rows = self._prepared.where(f"filetype = {literal(kind.name)} AND {RECORD} IS NOT NULL")
         for step in level.lists:
             rows = rows.selectExpr("*", f"posexplode({step.items}) AS ({step.position}, {step.item})")
-        if not (keep_empty and level.parent):
-            rows = rows.where(f"{RECORD} IS NOT NULL" if keep_empty else level.has_row)
-
-        keys = self.labels.columns(level) if self.labels else {}
-        keys = {name: key for name, key in keys.items() if columns is None or name in columns}
-        slots |= {name: f"_label{index}" for index, name in enumerate(keys)}
-        if keys:
-            rows = self.labels.attach(rows, {slots[name]: key for name, key in keys.items()})
-
-        texts = {"_link": link(level), kind.link_column: "string(id)"}
-        texts |= {f"_link_{above.name}": link(above) for above in level.lists[:-1]}
-        texts |= {"dataset": "dataset", "prefix": "prefix", **slots}
-        if level.parent:
-            texts[ERROR_COLUMN] = non_object_error(level)
-        added = {name: [Value(text, "string")] for name, text in texts.items()}
-        values = added | self._own_values(level) | added
-        absent = [Value(NO_TEXT, "string")]
-        wanted = columns if columns is not None else dict.fromkeys(values)
-        chosen = {name: first_as(values.get(name, absent), column_type) for name, column_type in wanted.items()}
-        return rows.selectExpr(*named({**chosen, **extra}))
+        if not keep_empty:
+            rows = rows.where(level.has_row)
+        others = self._record_keys.keys() - {kind.link_column}
+        values = {name: _text(key) for name, key in self._keys(level).items() if name not in others}
+        values |= self._values(level)
+        for slot, (name, leaf) in enumerate(self._labelled(level).items()):
+            if wanted is None or name in wanted:
+                rows = self.labels.attach(rows, code_key(literal(leaf.path), leaf.sql), f"_label{slot}")
+                values[name] = _text(f"_label{slot}")
+        return rows, values
 
     def objects(self, describe: Describe = lambda level: {}) -> DataFrame:
-        """One row per object: its record's columns, ``table_name``, ``_link``, ``object_key`` and ``has_row``.
+        """One row per object: ``table_name``, ``_link``, ``object_key``, ``has_row`` and its record's columns.
 
-        ``describe`` gives further columns for each level, under the same names and types for all. Levels for which it
-        gives ``None`` are skipped, and so are the branches of the records that only they would read.
+        The latter include the inherited ones. ``describe`` gives further columns for each level, under the same names
+        and types for all. Levels for which it gives ``None`` are skipped, and their branches are not read.
         """
 
-        def gather(level: Level) -> str | None:
-            arrays = []
-            if (details := describe(level)) is not None:
-                identity = {"_level": literal(level.name), "object_key": level.key, "has_row": level.has_row}
-                arrays.append(f"array({struct_of({**identity, **details})})")
-            for child in level.children:
-                if below := gather(child):
-                    arrays.append(flat_map(child.items, child.item, child.position, below))
-            return joined(arrays) if arrays else None
-
-        prefix = self._by_kind(lambda kind: literal(kind.table_prefix))
-        present = self.records.where(f"filetype IN ({literals(kind.name for kind in self.kinds)})")
-        return (
-            present.where(f"{RECORD} IS NOT NULL")
-            .selectExpr(f"* EXCEPT ({RECORD})", f"inline({gather(self.root)})")
-            .selectExpr(
-                "* EXCEPT (_level)",
-                f"IF(object_key = '', filetype, concat({prefix}, _level)) AS table_name",
-                f"{LINK} AS _link",
-            )
-        )
-
-    def with_inherited(self) -> NestedRecords:
-        """The same records with the columns that child rows inherit beside them, so that `objects` carries those."""
-        names = dict.fromkeys(name for kind in self.kinds for name in kind.inherited)
-        columns = {name: self._by_kind(lambda kind: self._inherited(kind).get(name, NO_TEXT)) for name in names}
-        return NestedRecords(self.records.selectExpr("*", *named(columns)), self.kinds, self.labels)
-
-    def _by_kind(self, value: Callable[[RecordKind], str]) -> str:
-        return f"CASE filetype {' '.join(f'WHEN {literal(kind.name)} THEN {value(kind)}' for kind in self.kinds)} END"
+        def with_place(level: Level) -> Mapping[str, str] | None:
+            details = describe(level)
+            return None if details is None else {"_name": literal(level.name), "object_key": level.key, **details}
 
-    def _rows(self, own: Callable[[dict[str, list[Value]]], str]) -> DataFrame:
-        """The objects that get a row, with what ``own`` makes of their own values and all others as ``added`` cells."""
-        reserved = {"_link", "dataset", "prefix", ERROR_COLUMN, *(kind.link_column for kind in self.kinds)}
-        keys = {level.route: self.labels.columns(level) if self.labels else {} for level in self.root.walk()}
-
-        def describe(level: Level) -> dict[str, str]:
-            values = {name: value for name, value in self._own_values(level).items() if name not in reserved}
-            values[ERROR_COLUMN] = [Value(non_object_error(level), "string")]
-            return {"own": own(values), "parents": parent_keys(level), "codes": cells(keys[level.route])}
-
-        shared = self.records.selectExpr(
-            "*",
-            f"{self._by_kind(lambda kind: cells(self._inherited(kind)))} AS _inherited",
-            f"{self._by_kind(lambda kind: cells(self._lifted(kind)))} AS _lifted",
+        prefix = translate("filetype", {kind.name: kind.table_prefix for kind in self.kinds})
+        return self._visit(self._prepared, with_place).selectExpr(
+            "* EXCEPT (_name)",
+            f"IF(object_key = '', filetype, concat({prefix}, _name)) AS table_name",
+            "IF(object_key = '', string(id), concat(string(id), '.', object_key)) AS _link",
         )
-        rows = NestedRecords(shared, self.kinds).objects(describe).where("has_row")
-        slots = {f"_label{index}": f"get(codes, {index}).value" for index in range(max(map(len, keys.values())))}
-        if slots:
-            rows = self.labels.attach(rows, slots)
-        label = struct_of({"name": "code.name", "value": f"get({array_of(slots)}, slot)"})
-        added = [
-            cells({"_link": "_link", "dataset": "dataset", "prefix": "prefix"}),
-            foreign_key_cells("parents"),
-            "IF(object_key = '', _lifted, _inherited)",
-            f"transform(codes, (code, slot) -> {label})",
-        ]
-        return rows.selectExpr("*", f"filter({joined(added)}, cell -> cell.value IS NOT NULL) AS added")
+
+    def _visit(self, records: DataFrame, describe: Describe) -> DataFrame:
+        def gather(level: Level) -> list[str]:
+            """The arrays of rows that the lists directly below a level give."""
+            arrays = []
+            for child in level.children:
+                own, below = row(child), gather(child)
+                if below:
+                    rows = joined([f"array({own})", *below] if own else below)
+                    arrays.append(flat_map(child.items, child.item, child.position, rows))
+                elif own:
+                    rows = f"transform({child.items}, ({child.item}, {child.position}) -> {own})"
+                    arrays.append(f"coalesce({rows}, array())")
+            return arrays
+
+        def row(level: Level) -> str | None:
+            details = describe(level)
+            return None if details is None else struct_of({"has_row": level.has_row, **details})
+
+        arrays = [f"array({own})"] if (own := row(self.root)) else []
+        present = records.where(f"{RECORD} IS NOT NULL")
+        return present.selectExpr(f"* EXCEPT ({RECORD})", f"inline({joined(arrays + gather(self.root))})")
 
     def raw_objects(self) -> DataFrame:
-        """Every row of every table as one flat JSON ``object``, in one long table."""
+        """Every row of every table as one flat JSON ``object``, in one long table.
 
-        def as_json(values: dict[str, list[Value]]) -> str:
-            return f"to_json({struct_of({name: first_for_json(value) for name, value in values.items()})})"
+        Each level writes its own JSON. Labels are joined afterwards, once per slot rather than once per coded column,
+        as ready-made members to put in front.
+        """
 
-        rows = self._rows(as_json).selectExpr("*", "to_json(map_from_entries(added)) AS others")
+        def describe(level: Level) -> dict[str, str]:
+            members = self._keys(level) | {name: first_for_json(value) for name, value in self._values(level).items()}
+            parents = struct_of({above.name: above.key for above in level.lists[:-1]})
+            return {
+                "members": f"to_json({struct_of(members)}, map('ignoreNullFields', 'true'))",
+                "parent_keys": f"to_json(array({parents}))" if level.depth > 1 else "'[{}]'",
+                "codes": array_of(code_key(literal(leaf.path), leaf.sql) for leaf in self._labelled(level).values()),
+            }
+
+        rows = NestedRecords(spread(self.records), self.kinds).objects(describe).where("has_row")
+        labelled = [self._labelled(level) for level in self.root.walk()]
+        column = translate("path", {leaf.path: name for leaves in labelled for name, leaf in leaves.items()})
+        member = f"regexp_replace(to_json(map(coalesce({column}, ''), name)), '(?s)^.(.*).$', '$1,')"
+        slots = [f"_label{slot}" for slot in range(max(map(len, labelled)))]
+        for index, slot in enumerate(slots):
+            rows = self.labels.attach(rows, f"get(codes, {index})", slot, member)
         return rows.selectExpr(
             "id",
             "object_key",
-            "to_json(array(map_from_entries(parents))) AS parent_keys",
+            "parent_keys",
             "table_name AS object_type",
-            "IF(own = '{}', others, concat(left(others, length(others) - 1), ',', substring(own, 2))) AS object",
+            f"concat_ws('', {', '.join([literal('{'), *slots])}, substring(members, 2)) AS object",
             "filetype",
         )
 
     def type_census(self) -> DataFrame:
-        """The number of values per ``object_type``, ``key`` and ``value_type``, without going through JSON."""
-        rows = self._rows(lambda values: cells({name: type_of_first(value) for name, value in values.items()}))
-        added = f"transform(added, cell -> {struct_of({'name': 'cell.name', 'value': text_type('cell.value')})})"
-        values = rows.selectExpr("table_name AS object_type", f"inline(concat(own, {added})) AS (key, value_type)")
-        return summarise(values.where("value_type IS NOT NULL"), ["object_type", "key", "value_type"], count="count(*)")
+        """The ``count`` of values per ``object_type``, ``key`` and ``value_type``, without building any row.
 
+        An object is reduced to its codes and a *signature*, a letter per column for the type of its value. Those
+        repeat so often that few are left after counting them, and only these few are labelled and spelt out by column.
+        """
+        levels = list(self.root.walk())
 
-def table_name(kind: RecordKind, level: Level) -> str:
-    """The table that holds the objects of a level in records of a kind."""
-    return kind.table_prefix + level.name if level.parent else kind.name
+        def describe(level: Level) -> dict[str, str]:
+            signature = f"concat({', '.join(map(type_initial, self._values(level).values()))})"
+            codes = (leaf.sql for leaf in self._labelled(level).values())
+            return {"level": str(levels.index(level)), "tokens": array_of([signature, *codes])}
+
+        objects = self._visit(spread(self._prepared), describe).where("has_row")
+        tokens = objects.selectExpr("filetype", "level", "posexplode(tokens) AS (slot, token)")
+        counted = summarise(tokens.where("token IS NOT NULL"), tokens.columns, count="count(*)")
+        values = counted.join(self._token_columns(levels), ["filetype", "level", "slot"])
+        initial = "IF(letter IS NULL, 's', substring(token, letter, 1))"
+        if self.labels:
+            values = self.labels.attach(values, code_key("path", "token"), "label")
+            initial = f"IF(slot = 0, {initial}, {type_initial(_text('label'))})"
+        values = values.selectExpr("*", f"{type_named(initial)} AS value_type").where("value_type IS NOT NULL")
+        return summarise(values, ["object_type", "key", "value_type"], count="sum(count)")
+
+    def _token_columns(self, levels: list[Level]) -> DataFrame:
+        """The column behind each letter of a level's signature and each of its codes. Keys are always text."""
+        rows = []
+        for kind, level in self._places():
+            table = kind.name, levels.index(level), table_name(kind, level)
+            rows += [(*table, name, 0, None, None) for name in ("_link", kind.link_column, *ancestor_keys(level))]
+            rows += [(*table, name, 0, letter, None) for letter, name in enumerate(self._values(level), 1)]
+            labelled = enumerate(self._labelled(level).items(), 1)
+            rows += [(*table, name, slot, None, leaf.path) for slot, (name, leaf) in labelled]
+        schema = "filetype STRING, level INT, object_type STRING, key STRING, slot INT, letter INT, path STRING"
+        return local_rows(self.records.sparkSession, rows, schema)

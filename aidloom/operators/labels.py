@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.sql import literal, quote
 from aidloom.operators.layout import Leaf, Level
 from aidloom.runtime.scratch import stage_and_measure
 
@@ -29,21 +26,14 @@ class Labels:
     def __init__(self, lookup: DataFrame):
         self.lookup, paths = stage_and_measure(lookup, "codes", "collect_set(path)")
         self._paths = frozenset(paths)
-        self._names = self.lookup.where("name != ''").selectExpr(f"{code_key('path', 'code')} AS _code_key", "name")
-
-    def coded_leaves(self, level: Level) -> list[Leaf]:
-        """The leaves of a level that have a code list."""
-        return [leaf for leaf in level.leaves if leaf.is_text and leaf.path in self._paths]
-
-    def columns(self, level: Level) -> dict[str, str]:
-        """The label columns of a level, each with the key to `attach` it by."""
-        keys = {leaf.column + LABEL_SUFFIX: code_key(literal(leaf.path), leaf.sql) for leaf in self.coded_leaves(level)}
-        own = level.columns
-        return {name: key for name, key in keys.items() if name not in own}
-
-    def attach(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-        """Add a label column for each key. All joins use the lookup in one form, so it is shipped only once."""
-        for name, key in keys.items():
-            names = self._names.selectExpr("_code_key", f"name AS {quote(name)}")
-            rows = rows.join(names, F.expr(f"{key} = _code_key"), "left").drop("_code_key")
-        return rows
+        self._named = self.lookup.where("name != ''")
+
+    def columns(self, level: Level) -> dict[str, Leaf]:
+        """The label columns of a level, each with the coded leaf that it names."""
+        coded = {leaf.column + LABEL_SUFFIX: leaf for leaf in level.leaves if leaf.is_text and leaf.path in self._paths}
+        return {name: leaf for name, leaf in coded.items() if name not in level.columns}
+
+    def attach(self, rows: DataFrame, key: str, column: str, label: str = "name") -> DataFrame:
+        """Add the ``label`` of a `code_key` as a column. With a single key, all joins of a plan share one broadcast."""
+        labels = self._named.selectExpr(f"{code_key('path', 'code')} AS _code_key", f"{label} AS {column}")
+        return rows.join(labels, F.expr(f"{key} = _code_key"), "left").drop("_code_key")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType, StructType
@@ -130,7 +131,7 @@ class Level:
         tests = [f"{self.item} IS NULL"] if self.parent else []
         return " OR ".join(tests + [f"{field(self.item, name)} IS NOT NULL" for name in own]) or "false"
 
-    @property
+    @cached_property
     def columns(self) -> dict[str, list[Leaf]]:
         """The leaves of each own column, last field first, since that one wins where several have a value."""
         columns = defaultdict(list)
@@ -138,6 +139,11 @@ class Level:
             columns[leaf.column].insert(0, leaf)
         return dict(columns)
 
+    @cached_property
+    def values(self) -> dict[str, list[Value]]:
+        """The candidates for each own column, of which the first that is not null counts."""
+        return {name: [value for leaf in leaves for value in leaf.values] for name, leaves in self.columns.items()}
+
 
 def _is_narrative(name: str, data_type: DataType) -> bool:
     is_list = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, (StructType, StringType))

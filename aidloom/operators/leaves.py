@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from aidloom.functions.sql import array_of, literal, struct_of
 from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.grouping import summarise
-from aidloom.operators.labels import LABEL_SUFFIX
 from aidloom.operators.layout import Leaf, Level
 
 
@@ -56,8 +55,8 @@ def coded_values(records: NestedRecords) -> DataFrame:
     """Every value whose ``path`` has a code list, as ``code``, with its object and the name of its label column."""
 
     def rows_of(level: Level) -> Iterable[Mapping[str, str]]:
-        for leaf in records.labels.coded_leaves(level):
-            yield {"column_name": literal(leaf.column + LABEL_SUFFIX), "path": literal(leaf.path), "code": leaf.sql}
+        for name, leaf in records.labels.columns(level).items():
+            yield {"column_name": literal(name), "path": literal(leaf.path), "code": leaf.sql}
 
     return _unnested(records, rows_of, "column_name STRING, path STRING, code STRING").where("code IS NOT NULL")
 

@@ -34,8 +34,8 @@ def sort_records(dump: Dump, standard: Standard) -> DataFrame:
     """The records of the current files with their sorted ``xml``, its ``outline`` of tags, and whether it ``changed``.
 
     Same-named elements keep their order. Unknown ones go last, in their own order and with their insides untouched.
-    Each element sorts by the rank and original position of its ancestors and itself, so one array sort per record
-    orders every depth at once.
+    Text between elements moves with the element before it. Each element sorts by the rank and original position of its
+    ancestors and itself, so one array sort per record orders every depth at once.
     """
     ranks = {node.path: node.seq for node in standard.nodes() if not node.is_attribute}
     rank = f"bigint(coalesce({translate('e.node', ranks)}, {_LAST - 1}))"

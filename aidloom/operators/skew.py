@@ -14,7 +14,7 @@ from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
 
 # A key is hot from this share of the rows, so there are never more than a thousand hot keys.
 HOT_SHARE = 0.001
-MAX_SALTS = 512
+SALTS = 512
 
 # Up to this many stored bytes, one task may order a whole group.
 UNSLICED_BYTES = 256 << 10
@@ -36,8 +36,13 @@ class LookupJoin:
 
     @cached_property
     def _is_hot(self) -> str:
-        frequent = self._facts.select(self._key).dropna().freqItems([self._key], HOT_SHARE).first()[0]
-        return f"{self._key} IN ({literals(frequent)})" if frequent else "false"
+        """One pass over the key column with a sketch. With few partitions, it takes a larger share to unbalance them."""
+        partitions = int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = max(HOT_SHARE, 0.1 / partitions)
+        most = round(1 / share)
+        top, total = self._facts.selectExpr(f"approx_top_k({self._key}, {most}, {10 * most})", "count(*)").first()
+        hot = [key for key, count in top if key is not None and count >= share * total]
+        return f"{self._key} IN ({literals(hot)})" if hot else "false"
 
     def __call__(self, rows: DataFrame, *lookups: DataFrame | tuple[DataFrame, str]) -> DataFrame:
         """Join each lookup in turn; one given with a condition matches only the rows that meet it."""
@@ -46,9 +51,8 @@ class LookupJoin:
         if all(is_small(lookup) for lookup, _ in joins):
             joins = [(F.broadcast(lookup), condition) for lookup, condition in joins]
         elif self._spread_by:
-            salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            salt = f"IF({self._key} IS NULL OR {self._is_hot}, pmod(hash({self._spread_by}), {salts}), 0) AS _salt"
-            copies = f"explode(sequence(0, IF({self._is_hot}, {salts - 1}, 0))) AS _salt"
+            salt = f"IF({self._key} IS NULL OR {self._is_hot}, pmod(hash({self._spread_by}), {SALTS}), 0) AS _salt"
+            copies = f"explode(sequence(0, IF({self._is_hot}, {SALTS - 1}, 0))) AS _salt"
             rows = rows.selectExpr("*", salt)
             joins = [(lookup.selectExpr("*", copies), condition) for lookup, condition in joins]
             keys.append("_salt")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,19 +11,23 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from aidloom.functions.sql import literal, named, quote
 from aidloom.operators.allocation import Shares, augment_transactions
-from aidloom.operators.catalog import MAX_FIELDS, METADATA, columns_by_table
+from aidloom.operators.catalog import MAX_FIELDS, METADATA, METADATA_FIELDS
 from aidloom.operators.census import resolve_types
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
 from aidloom.plans.enrich import TRANSACTION, Derived, register_derived, write_breakdown, write_transactions
 from aidloom.plans.materialize import infer_fields, write_catalogs
 from aidloom.runtime.session import case_sensitive, for_each, together
-from aidloom.runtime.sizing import collect_bounded, local_rows
+from aidloom.runtime.sizing import collect_bounded, input_bytes, local_rows, task_count
 from aidloom.sinks.store import Release, Tables
 from aidloom.sources.tables import SCHEMAS, LinkedTables
 
 RAW_OBJECTS = "_raw_objects"
 
+LEAST_VALUES_PER_FILE = 200_000
+MOST_VALUES_PER_FILE = 20_000_000
+MOST_RECORD_BYTES_PER_TASK = 4 << 30
+
 # The tables that enrichment reads besides the transactions, and the schema that it expects of each.
 _ENRICHMENT_INPUTS = {
     "activity": SCHEMAS["activities"],
@@ -35,13 +39,30 @@ _ENRICHMENT_INPUTS = {
 _ADDED_TO_TRANSACTIONS = ("value_usd", "sector_code", "sector_codename")
 
 
-def _census(sources: Sequence[NestedRecords]) -> DataFrame:
-    return reduce(DataFrame.union, for_each(sources[0].records.sparkSession, NestedRecords.type_census, sources))
+class _Splitter:
+    """Builds the tables of one or more sets of records, with the columns that a census of them found."""
+
+    def __init__(self, sources: Sequence[NestedRecords]):
+        self.spark, self.sources = sources[0].records.sparkSession, sources
+        self.columns: dict[str, dict[str, str | None]] = defaultdict(dict)
+        self._values: Counter[str] = Counter()
+        stored = sum(input_bytes(source.records) for source in sources)
+        self._reading_tasks = task_count(self.spark, stored, MOST_RECORD_BYTES_PER_TASK, MOST_RECORD_BYTES_PER_TASK)
+
+    def census(self) -> DataFrame:
+        return reduce(DataFrame.union, for_each(self.spark, NestedRecords.type_census, self.sources))
 
+    def add_column(self, table: str, column: str, column_type: str | None, count: int) -> None:
+        self.columns[table][column] = column_type
+        self._values[table] += count
 
-def _table(sources: Sequence[NestedRecords], name: str, columns: Mapping[str, str | None]) -> DataFrame:
-    holders = [source for source in sources if source.has_table(name)] or sources[:1]
-    return reduce(DataFrame.union, (source.table(name, columns) for source in holders))
+    def table(self, name: str) -> DataFrame:
+        """Most tables hold a small part of the records, so their splits are merged rather than left as tiny files."""
+        holders = [source for source in self.sources if source.has_table(name)] or self.sources[:1]
+        columns = self.columns.get(name, {"_link": "string"})
+        rows = reduce(DataFrame.union, (source.table(name, columns) for source in holders))
+        for_writing = task_count(self.spark, self._values[name], LEAST_VALUES_PER_FILE, MOST_VALUES_PER_FILE)
+        return rows.coalesce(max(for_writing, self._reading_tasks))
 
 
 def split_records(
@@ -52,13 +73,13 @@ def split_records(
     This needs no standard. Columns are ordered by name after the keys, and are given the catalog type of their values
     or, without ``infer_types``, keep the type that they have in the records.
     """
-    types = collect_bounded(resolve_types(_census(sources)), MAX_FIELDS, "columns in all tables")
-    tables: dict[str, dict[str, str | None]] = defaultdict(dict)
-    for row in sorted(types, key=lambda row: (not row.key.startswith("_link"), row.key)):
-        if only is None or row.object_type in only:
-            tables[row.object_type][row.key] = row.value_type if infer_types else None
+    splitter = _Splitter(sources)
     with case_sensitive(release.spark):
-        for_each(release.spark, lambda name: release.write(name, _table(sources, name, tables[name])), tables)
+        types = collect_bounded(resolve_types(splitter.census()), MAX_FIELDS, "columns in all tables")
+        for row in sorted(types, key=lambda row: (not row.key.startswith("_link"), row.key)):
+            if only is None or row.object_type in only:
+                splitter.add_column(row.object_type, row.key, row.value_type if infer_types else None, row["count"])
+        for_each(release.spark, lambda name: release.write(name, splitter.table(name)), splitter.columns)
 
 
 def process_records(
@@ -73,24 +94,25 @@ def process_records(
     One scan of the records decides every column's type. Each table is then written straight from its own branch of
     the records, and the enrichment runs beside the tables that it doesn't depend on.
     """
-    spark = release.spark
-    fields = infer_fields(_census(sources), schema_nodes)
-    tables = {name: {f.field: f.type for f in columns} for name, columns in columns_by_table(fields).items()}
-    del tables[METADATA]
+    spark, splitter = release.spark, _Splitter(sources)
 
     def write(name: str) -> None:
-        release.write(name, _table(sources, name, tables[name]))
+        release.write(name, splitter.table(name))
 
     def enrich() -> list[Derived]:
-        for_each(spark, write, tables.keys() & _ENRICHMENT_INPUTS.keys())
-        transactions = _table(sources, TRANSACTION, tables.get(TRANSACTION, {"_link": "string"}))
-        return _enrich(release, transactions, conversion)
+        if conversion is None:
+            return []
+        for_each(spark, write, splitter.columns.keys() & _ENRICHMENT_INPUTS.keys())
+        return _enrich(release, splitter.table(TRANSACTION), conversion)
 
-    plain = tables.keys() - ({TRANSACTION, *_ENRICHMENT_INPUTS} if conversion else set())
     with case_sensitive(spark):
+        fields = infer_fields(splitter.census(), schema_nodes)
+        for field in sorted(set(fields) - set(METADATA_FIELDS), key=lambda field: (field.field_order, field.field)):
+            splitter.add_column(field.table_name, field.field, field.type, field.count)
+        plain = splitter.columns.keys() - ({TRANSACTION, *_ENRICHMENT_INPUTS} if conversion else set())
         derived, *_ = together(
             spark,
-            enrich if conversion else list,
+            enrich,
             partial(write_catalogs, release, fields),
             partial(release.write, METADATA, metadata),
             *(partial(write, name) for name in sorted(plain)),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.functions.sql import cells
 from aidloom.kinds import ACTIVITY, ACTIVITY_DATES
 from aidloom.operators import leaves
-from aidloom.operators.flatten import ERROR_COLUMN, foreign_key_cells, non_object_error, parent_keys
+from aidloom.operators.flatten import ERROR_COLUMN, ancestor_keys, non_object_error
 from aidloom.operators.grouping import summarise
 from aidloom.operators.labels import code_key
 from aidloom.plans.process import RAW_OBJECTS, split_records
@@ -72,8 +73,10 @@ def split_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's foreign keys: to its record, and to every list item above it."""
-    rows = Inputs(spark, data_dir).records().objects(lambda level: {"parents": parent_keys(level)}).where("has_row")
-    return rows.selectExpr("table_name", "_link", f"inline({foreign_key_cells('parents')}) AS (key_column, key_value)")
+    records = Inputs(spark, data_dir).records()
+    rows = records.objects(lambda level: {"ancestors": cells(ancestor_keys(level))}).where("has_row")
+    keys = "array_append(ancestors, struct(concat('_link_', filetype) AS name, string(id) AS value))"
+    return rows.selectExpr("table_name", "_link", f"inline({keys}) AS (key_column, key_value)")
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +115,7 @@ def flag_non_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inherit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage and activity identity that every child row carries."""
-    rows = Inputs(spark, data_dir).records().with_inherited().objects().where("has_row AND object_key != ''")
+    rows = Inputs(spark, data_dir).records().objects().where("has_row AND object_key != ''")
     return rows.select("_link", "table_name", "dataset", "prefix", *ACTIVITY.inherited)
 
 
@@ -126,7 +129,7 @@ def pivot_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that a coded value gets, with the column that it goes into."""
     records = Inputs(spark, data_dir).labelled_records()
-    labelled = records.labels.attach(leaves.coded_values(records), {"label": code_key("path", "code")})
+    labelled = records.labels.attach(leaves.coded_values(records), code_key("path", "code"), "label")
     return labelled.where("label IS NOT NULL").select("_link", "column_name", "table_name", "code", "label")
 
 

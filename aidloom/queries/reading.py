@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions import lineage
 from aidloom.functions.names import step_name
-from aidloom.functions.sql import bind, literal, quote, struct_of
+from aidloom.functions.sql import bind, cells, literal, quote, struct_of
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.decoding import checked_records, decoded_values
-from aidloom.operators.flatten import cells, table_name
+from aidloom.operators.flatten import table_name
 from aidloom.operators.grouping import summarise
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.operators.record_ids import with_first_ids

@@ -59,9 +59,13 @@ def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item, several at a time, so that small tables don't leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        return list(pool.map(inherit(action), items))
+        # Each wrapping takes its own copy of the job properties, which Spark changes while a query runs.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

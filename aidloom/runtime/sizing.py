@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 # Below this many stored bytes, starting another task costs more than it saves.
 LEAST_BYTES_PER_TASK = 256 << 10
+MAX_TASKS = 1_000_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,6 +34,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
+    """Enough tasks that none gets more than ``most`` of the work, and up to one per core while each gets ``least``."""
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
+    return min(MAX_TASKS, max(1, useful, math.ceil(work / most)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits. Large inputs are left as they are."""
     if rows.isStreaming:

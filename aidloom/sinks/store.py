@@ -71,12 +71,15 @@ class Tables:
         """A table's columns."""
         return StructType.fromJson(self._manifest["tables"][name]["schema"])
 
+    def is_compact(self, name: str) -> bool:
+        """Whether a table is one folder that any Parquet reader can take as it is."""
+        return len(self._manifest["tables"][name]["parts"]) == 1
+
     def location(self, name: str) -> str:
-        """The folder of a table that was written in one piece, or of an export."""
-        parts = self._manifest["tables"][name]["parts"]
-        if len(parts) > 1:
+        """The folder of a compact table, or of an export."""
+        if not self.is_compact(name):
             raise ValueError(f"Table {name} has been changed since it was written; compact it first")
-        return f"{self.root}/{parts[0]['folder']}"
+        return f"{self.root}/{self._manifest['tables'][name]['parts'][0]['folder']}"
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows: all that were written, but for those that a later upsert or delete replaced."""

@@ -7,7 +7,6 @@ sampling, skipping finished files and attaching ids are small joins on the regis
 from __future__ import annotations
 
 import io
-import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,10 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aidloom.functions.sql import literal, translate
-from aidloom.kinds import KINDS, RecordKind
+from aidloom.kinds import KINDS, TAG_STEM, RecordKind, tag_aliases
 from aidloom.runtime.files import exists, full_uri, list_files, open_folder, path_inside, write_files
 from aidloom.runtime.scratch import stage
-from aidloom.runtime.sizing import local_rows, spread
+from aidloom.runtime.sizing import local_rows, spread, task_count
 from aidloom.sources.standard import Node
 from aidloom.sources.xml_reader import Shape, XmlFile, to_document, to_elements
 
@@ -49,23 +48,24 @@ class Dump:
 
     ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder`` or, without one, in a ``content``
     column. Any other columns are passed on to the rows read from each file. ``tasks`` is how many tasks share the
-    files of a folder.
+    files of a folder, and ``tag_stem`` what the files' root, record and identifier tags start with.
     """
 
     files: DataFrame
     folder: str | None = None
     tasks: int = 1
+    tag_stem: str = TAG_STEM
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Dump:
+    def open(cls, spark: SparkSession, folder: str, tag_stem: str = TAG_STEM) -> Dump:
         """Open ``folder/data/<publisher>/<file>``, as listed in the Parquet table ``folder/registry``.
 
         Without a registry the files are listed, and each one's filetype is taken from its root element.
         """
         if exists(spark, f"{folder}/registry"):
-            return cls._of_registry(spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry"), folder)
+            return cls._of_registry(spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry"), folder, tag_stem)
         found = [(f"data/{path}", None, None, size) for path, size in list_files(spark, f"{folder}/data").items()]
-        listed = cls._of_registry(local_rows(spark, found, REGISTRY_SCHEMA), folder)
+        listed = cls._of_registry(local_rows(spark, found, REGISTRY_SCHEMA), folder, tag_stem)
         filetype = translate("root", {tag: name for name, tag in _ROOT_TAGS.items()})
         return listed.with_files(stage(listed.inspect().selectExpr("path", f"{filetype} AS filetype"), "registry"))
 
@@ -77,12 +77,11 @@ class Dump:
         return cls.open(files.sparkSession, folder)
 
     @classmethod
-    def _of_registry(cls, registry: DataFrame, folder: str) -> Dump:
+    def _of_registry(cls, registry: DataFrame, folder: str, tag_stem: str) -> Dump:
         spark = registry.sparkSession
         size = registry.selectExpr("coalesce(sum(bytes), 0)").first()[0]
-        useful = min(spark.sparkContext.defaultParallelism, math.ceil(size / LEAST_XML_BYTES_PER_TASK))
-        tasks = max(1, useful, math.ceil(size / MOST_XML_BYTES_PER_TASK))
-        return cls(registry.drop("bytes"), full_uri(spark, folder), tasks)
+        tasks = task_count(spark, size, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
+        return cls(registry.drop("bytes"), full_uri(spark, folder), tasks, tag_stem)
 
     def with_files(self, files: DataFrame) -> Dump:
         """The same dump with another selection of its files, or more columns on them."""
@@ -159,7 +158,7 @@ class Dump:
 
     def _read(self, rows_of: Callable[[XmlFile, str | None], Iterator[tuple]], schema: str) -> DataFrame:
         """Apply ``rows_of`` to every file, and put the file's own columns before each row that it gives."""
-        folder = self.folder
+        folder, aliases = self.folder, tag_aliases(self.tag_stem)
         if folder:
             files = self.files.repartition(self.tasks)
         else:
@@ -170,7 +169,7 @@ class Dump:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                opened = zip(_open_files(batch, folder), batch["filetype"].to_pylist())
+                opened = zip(_open_files(batch, folder, aliases), batch["filetype"].to_pylist())
                 rows = ((index, *row) for index, file in enumerate(opened) for row in rows_of(*file))
                 while chunk := list(islice(rows, ROWS_PER_BATCH)):
                     indexes, *columns = zip(*chunk)
@@ -195,11 +194,12 @@ def _open_content(content: bytes | None) -> BinaryIO:
     return io.BytesIO(content)
 
 
-def _open_files(batch: pa.RecordBatch, folder: str | None) -> Iterator[XmlFile]:
+def _open_files(batch: pa.RecordBatch, folder: str | None, aliases: Mapping[str, str]) -> Iterator[XmlFile]:
     if folder is None:
         for content in batch["content"]:
-            yield XmlFile(partial(_open_content, content.as_py()), "utf-8")
+            yield XmlFile(partial(_open_content, content.as_py()), "utf-8", aliases)
         return
     filesystem, root = open_folder(folder)
     for row in batch.to_pylist():
-        yield XmlFile(partial(filesystem.open_input_file, path_inside(root, row["path"])), row.get("encoding"))
+        open_file = partial(filesystem.open_input_file, path_inside(root, row["path"]))
+        yield XmlFile(open_file, row.get("encoding"), aliases)

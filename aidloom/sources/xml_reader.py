@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
@@ -26,8 +26,8 @@ Shape = dict[str, "Shape"]
 class XmlFile:
     """One dataset. Creating it reads the file through once, so that a damaged file yields no record at all."""
 
-    def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None):
-        self._open, self._encoding = open_file, encoding
+    def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None, aliases: Mapping[str, str]):
+        self._open, self._encoding, self._aliases = open_file, encoding, aliases
         self.root: str | None = None
         self.attributes: dict[str, str] = {}
         self.problem = self._check()
@@ -38,7 +38,8 @@ class XmlFile:
         parser = ParserCreate(self._encoding)
 
         def note_root(tag: str, attributes: dict[str, str]) -> None:
-            self.root, self.attributes, parser.StartElementHandler = tag, attributes, None
+            self.root, self.attributes = self._aliases.get(tag, tag), attributes
+            parser.StartElementHandler = None
 
         parser.StartElementHandler = note_root
         try:
@@ -67,7 +68,11 @@ class XmlFile:
             parser.Parse(chunk, not chunk)
             for root in document:
                 finished = slice(-1 if chunk else None)
-                yield from (child for child in root[finished] if child.tag == tag)
+                for child in root[finished]:
+                    for element in (child, *child) if self._aliases else ():
+                        element.tag = self._aliases.get(element.tag, element.tag)
+                    if child.tag == tag:
+                        yield child
                 del root[finished]
 
 
