@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from aidloom.analysis.spending import IS_SPENDING
-from aidloom.functions.sql import field, literal, struct_of
+from aidloom.functions.sql import field, literal
 from aidloom.operators.allocation import Shares
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import ERROR_COLUMN, NestedRecords
 from aidloom.operators.grouping import summarise
-from aidloom.operators.layout import RECORD, Level
+from aidloom.operators.layout import Level
 from aidloom.operators.skew import join_lookup
 
 # A day number of year * 512 + month * 32 + day sorts like the date's text and needs this many bits.
@@ -22,27 +22,26 @@ _PLAIN_NUMBER = r"\A *[+-]?[0-9]+([.][0-9]+)? *\z"
 
 
 def converted_items(
-    records: NestedRecords, table: str, columns: list[str], conversion: Conversion, **record_fields: str
+    records: NestedRecords, table: str, columns: list[str], conversion: Conversion, **record_columns: str
 ) -> DataFrame:
     """The non-null items of a table of amounts with ``value_usd``, defaulting to their record's currency.
 
-    ``record_fields`` names further columns to take from fields of the record.
+    ``record_columns`` names further columns to take from the record's own row.
     """
-    record_fields["default_currency"] = "@default-currency"
+    from_record = {"default_currency": "defaultcurrency", **record_columns}
     texts = ["_link", *columns, "value_currency", "value_valuedate", ERROR_COLUMN]
     items = records.table(
         table,
         {**dict.fromkeys(texts, "string"), "value": "number"},
         keep_empty=True,
-        extra=lambda level: {column: field(RECORD, name) for column, name in record_fields.items()},
-    )
-    items = items.where(f"{ERROR_COLUMN} IS NULL")
+        from_record={name: records.root.value(column) for name, column in from_record.items()},
+    ).where(f"{ERROR_COLUMN} IS NULL")
     return conversion.amounts(items.selectExpr("*", "coalesce(value_currency, default_currency) AS currency"))
 
 
 def budget_breakdown(records: NestedRecords, conversion: Conversion) -> DataFrame:
     """Each activity budget in dollars, allocated over sectors and places as transactions are."""
-    weighted = {**dict.fromkeys(["_link", "_link_activity", "vocabulary", "code", "codename"], "string")}
+    weighted = dict.fromkeys(["_link", "_link_activity", "vocabulary", "code", "codename"], "string")
     sectors, countries, regions = (
         records.table(name, {**weighted, "percentage": "number"}, keep_empty=True)
         for name in ("sector", "recipientcountry", "recipientregion")
@@ -61,6 +60,35 @@ def budget_breakdown(records: NestedRecords, conversion: Conversion) -> DataFram
     )
 
 
+def quarterly_budgets(records: NestedRecords, conversion: Conversion) -> DataFrame:
+    """Budgeted dollars per reporting organisation and calendar quarter, each budget spread evenly over its days.
+
+    Publishers budget by years, quarters or anything else, and this puts them on one calendar. Budgets of the same
+    period are summed before they are spread. One without a dollar value or a proper period is left out.
+    """
+    columns = ["reportingorg_ref", "periodstart_isodate", "periodend_isodate"]
+    budgets = converted_items(records, "budget", columns, conversion).selectExpr(
+        "reportingorg_ref",
+        "try_cast(left(periodstart_isodate, 10) AS DATE) AS first_day",
+        "try_cast(left(periodend_isodate, 10) AS DATE) AS last_day",
+        "value_usd",
+    )
+    periods = summarise(
+        budgets.where("first_day <= last_day AND value_usd IS NOT NULL"),
+        ["reportingorg_ref", "first_day", "last_day"],
+        budgets="count(*)",
+        usd_per_day="sum(value_usd) / (datediff(last_day, first_day) + 1)",
+    )
+    quarters = "explode(sequence(trunc(first_day, 'quarter'), last_day, INTERVAL 3 MONTHS)) AS quarter"
+    days = "datediff(least(last_day + 1, add_months(quarter, 3)), greatest(first_day, quarter))"
+    return summarise(
+        periods.selectExpr("*", quarters),
+        ["reportingorg_ref", "quarter"],
+        budgets="sum(budgets)",
+        budget_usd=f"sum(usd_per_day * {days})",
+    )
+
+
 def _day_number(text: str) -> str:
     year, month, day = (f"int(substring({text}, {start}, {length}))" for start, length in ((1, 4), (6, 2), (9, 2)))
     return f"CASE WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' THEN {year} * 512 + {month} * 32 + {day} END"
@@ -87,7 +115,7 @@ def organisation_budget_vs_spend(records: NestedRecords, conversion: Conversion)
 
     periods = ["periodstart_isodate", "periodend_isodate"]
     budgets = converted_items(
-        records, "organisation_totalbudget", periods, conversion, organisation="organisation-identifier"
+        records, "organisation_totalbudget", periods, conversion, organisation="organisationidentifier"
     ).selectExpr(
         "_link",
         "organisation",

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aidloom.analysis.quality import activity_headers
 from aidloom.operators.grouping import summarise
-from aidloom.plans.load import winning_updates
+from aidloom.operators.updates import winning_updates
+from aidloom.operators.written import activity_headers
 from aidloom.sources.dump import Dump
 
 _FIGURES = {

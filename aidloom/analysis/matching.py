@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from aidloom.analysis.spending import IS_DISBURSEMENT, IS_INCOMING
+from aidloom.functions import lineage
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup, running_totals
 from aidloom.runtime.scratch import stage
 
 CONFIRMATION_DAYS = 30
 
+_OTHER_REPORTED_COLUMNS = (
+    "value_currency",
+    "value_valuedate",
+    "description_narrative",
+    "providerorg_ref",
+    "providerorg_provideractivityid",
+    "receiverorg_ref",
+    "receiverorg_receiveractivityid",
+    "receiverorg_narrative",
+    "recipientcountry_code",
+    "recipientregion_code",
+)
+
 
 def latest_activity_copies(activities: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each activity with the number of its copies, and the copy to keep: the one updated last, then the first loaded.
@@ -42,6 +56,25 @@ def latest_activity_copies(activities: DataFrame, transactions: DataFrame) -> Da
     )
 
 
+def duplicate_transactions(converted: DataFrame) -> DataFrame:
+    """Transactions that one activity reports more than once, with the first link and the dollars counted in excess.
+
+    Entries are the same if they agree in every reported value; one without a date or an amount proves nothing. Only a
+    digest of those values is shuffled, not the descriptions.
+    """
+    entries = converted.where("transactiondate_isodate IS NOT NULL AND value != 0").selectExpr(
+        "*", f"unhex(sha2(to_json(struct({', '.join(_OTHER_REPORTED_COLUMNS)})), 256)) AS digest"
+    )
+    groups = summarise(
+        entries,
+        ["_link_activity", "transactiontype_code", "transactiondate_isodate", "value", "digest"],
+        first_link=f"min(struct({lineage.position()}, _link))._link",
+        entries="count(*)",
+        surplus_usd="(count(*) - 1) * min(value_usd)",
+    )
+    return groups.where("entries > 1").selectExpr("first_link", "* EXCEPT (first_link, digest)")
+
+
 def payments_between_activities(converted: DataFrame) -> DataFrame:
     """Disbursements (``is_sent``) and incoming funds, each with the identifiers of its ``funder`` and ``receiver``."""
     return converted.where(f"{IS_DISBURSEMENT} OR {IS_INCOMING}").selectExpr(

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # These bound the size of the models, which have a weight per category and word, or per category and family.
 MAX_CATEGORIES = 20_000
-VOCABULARY_SIZE = 1 << 16
+MAX_WORD_WEIGHTS = 1 << 23
 
 SMOOTHING = 0.3
 FAMILIES = 5
@@ -50,7 +50,9 @@ def predict_sectors(activities: DataFrame, sectors: DataFrame) -> tuple[DataFram
         # Every title gets one word, so that there is a vocabulary even if none has any.
         "concat_ws(' ', 'title', title_narrative) AS title",
     )
-    examples, training_rows = stage_and_measure(examples, "examples", "count_if(role = 'train')")
+    taught = "IF(role = 'train', label, NULL)"
+    figures = f"array(count({taught}), approx_count_distinct({taught}))"
+    examples, (training_rows, categories) = stage_and_measure(examples, "examples", figures)
     columns = ["_link_activity", "label", "role"]
     if not training_rows:
         return examples.selectExpr(*columns, "string(NULL) AS predicted", "0D AS confidence"), None
@@ -58,7 +60,7 @@ def predict_sectors(activities: DataFrame, sectors: DataFrame) -> tuple[DataFram
     stages = [
         StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORD_WEIGHTS // categories, binary=True),
         NaiveBayes(labelCol="index", smoothing=SMOOTHING),
     ]
     model = Pipeline(stages=stages).fit(examples.where("role = 'train'"))

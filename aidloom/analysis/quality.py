@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from aidloom.functions import lineage
-from aidloom.functions.names import TEXT
-from aidloom.functions.sql import field, named
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.allocation import IN_DEFAULT_VOCABULARY, IS_COUNTRY, IS_REGION, WEIGHT, rounded
 from aidloom.operators.census import typed_values
@@ -16,14 +14,15 @@ from aidloom.operators.currency import monthly_rates
 from aidloom.operators.decoding import checked_records
 from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.grouping import summarise
+from aidloom.operators.labels import code_key
 from aidloom.operators.leaves import coded_values
 from aidloom.operators.quantiles import exact_medians
-from aidloom.operators.skew import join_lookup
+from aidloom.operators.skew import SIDE_TABLE_BYTES, join_lookup
 from aidloom.operators.validation import violation_count
-from aidloom.operators.written import parsed
+from aidloom.operators.written import activity_headers, first_text
 from aidloom.runtime.scratch import stage
 from aidloom.sources.dump import Dump
-from aidloom.sources.standard import Standard, outline
+from aidloom.sources.standard import Standard
 
 UNUSUAL_RATIO = 100
 
@@ -72,6 +71,30 @@ def percentage_audit(activities: DataFrame, sectors: DataFrame, places: DataFram
     )
 
 
+def date_audit(activities: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
+    """For each publisher, the dates that can't be right, and how long ago its latest real transaction was."""
+    today = f"DATE '{as_of}'"
+    of_activities = summarise(
+        activities,
+        ["prefix"],
+        activities="count(*)",
+        without_start="count_if(plannedstart IS NULL AND actualstart IS NULL)",
+        end_before_start="count_if(plannedend < plannedstart OR actualend < actualstart)",
+        actual_in_future=f"count_if(date(greatest(actualstart, actualend)) > {today})",
+    )
+    day = "date(transactiondate_isodate)"
+    of_transactions = summarise(
+        transactions,
+        ["prefix"],
+        transactions="count(*)",
+        undated=f"count_if({day} IS NULL)",
+        dated_in_future=f"count_if({day} > {today})",
+        days_since_latest=f"datediff({today}, max({day}) FILTER (WHERE {day} <= {today}))",
+    )
+    publishers = of_activities.join(of_transactions, "prefix", "full")
+    return publishers.fillna(0, publishers.columns[1:-1])
+
+
 def unusual_amounts(converted: DataFrame, ratio: float = UNUSUAL_RATIO) -> DataFrame:
     """Transactions more than ``ratio`` times their publisher's median for the type: often a wrong unit or currency."""
     columns = ["_link", "prefix", "transactiontype_code", "value_usd"]
@@ -104,9 +127,10 @@ def type_conflicts(objects: DataFrame) -> DataFrame:
 
 def unknown_codes(records: NestedRecords) -> DataFrame:
     """The codes in use that their path's code list lacks, with the listed code that differs only in case or padding."""
-    lookup = records.labels.lookup
+    lookup, key = records.labels.lookup, f"{code_key('path', 'code')} AS code_key"
+    values, listed = coded_values(records).selectExpr("*", key), lookup.selectExpr(key, "true AS is_listed")
     used = summarise(
-        coded_values(records).join(lookup, ["path", "code"], "left_anti"),
+        join_lookup(values, listed, "code_key", "_link", SIDE_TABLE_BYTES).where("is_listed IS NULL"),
         ["path", "code"],
         occurrences="count(*)",
         records="count(DISTINCT filetype, id)",
@@ -117,37 +141,27 @@ def unknown_codes(records: NestedRecords) -> DataFrame:
     return used.selectExpr("*", folded).join(similar, ["path", "folded"], "left").drop("folded")
 
 
-def activity_headers(dump: Dump) -> DataFrame:
-    """The ``identifier``, ``updated`` time and number of ``transactions`` of each activity that has an identifier.
-
-    These are written alike in all versions, so nothing else is read and nothing is upgraded.
-    """
-    tree = outline(ACTIVITY.record_tag, [ACTIVITY.identifier_tag, "@last-updated-datetime", "transaction"])
-    documents = dump.of_kind(ACTIVITY).documents({ACTIVITY: tree}, {ACTIVITY: tree})
-    header = {
-        "identifier": field(f"{field('record', ACTIVITY.identifier_tag)}[0]", TEXT),
-        "updated": field("record", "@last-updated-datetime"),
-        "transactions": "coalesce(array_size(record.transaction), 0)",
-    }
-    records = documents.selectExpr("* EXCEPT (document, unread)", f"explode(array({parsed(tree)})) AS record")
-    return records.selectExpr("* EXCEPT (record)", *named(header)).where("identifier IS NOT NULL")
-
-
 def publisher_scorecard(dump: Dump, standard: Standard) -> DataFrame:
     """For each publisher, how many of its files and records are broken, outdated, invalid or repeated."""
     dump = dump.with_files(dump.files.selectExpr("*", f"{lineage.prefix()} AS prefix"))
-    files = dump.inspect().selectExpr(
-        "prefix", "1 AS files", "int(status != 'ok') AS unreadable_files", "int(legacy) AS legacy_files", "records"
+    files = summarise(
+        dump.inspect(),
+        ["prefix"],
+        files="count(*)",
+        unreadable_files="count_if(status != 'ok')",
+        legacy_files="count_if(legacy)",
+        records="sum(records)",
     )
-    errors = (
-        checked_records(dump, kind, standard.record(kind))
-        .selectExpr("prefix", f"{violation_count()} AS violations")
-        .selectExpr("prefix", "int(violations > 0) AS invalid_records", "violations")
-        for kind in KINDS
-    )
-    repeats = summarise(activity_headers(dump), ["prefix", "identifier"], repeated_activities="count(*) - 1")
-    tallies = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [files, *errors, repeats.drop("identifier")],
-    )
-    return summarise(tallies, ["prefix"], **{name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]})
+    records = activity_headers(dump, legacy_only=True).selectExpr("prefix", "identifier", "0 AS violations")
+    for kind in KINDS:
+        identifier = first_text("record", ACTIVITY.identifier_tag) if kind is ACTIVITY else "NULL"
+        checked = checked_records(dump, kind, standard.record(kind))
+        records = records.union(checked.selectExpr("prefix", identifier, violation_count()))
+    figures = {
+        "invalid_records": "count_if(violations > 0)",
+        "violations": "sum(violations)",
+        "repeated_activities": "greatest(count(identifier) - 1, 0)",
+    }
+    per_identifier = summarise(records, ["prefix", "identifier"], **figures)
+    per_publisher = summarise(per_identifier, ["prefix"], **{name: f"sum({name})" for name in figures})
+    return files.join(per_publisher, "prefix", "left").fillna(0)

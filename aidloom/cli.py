@@ -10,9 +10,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from aidloom.kinds import TAG_STEM
+from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.plans.export import export_all
 from aidloom.plans.load import FILES_PER_STEP, Loader, merge_updates, resume_load
 from aidloom.plans.refresh import RefreshOptions, Source, full_refresh, rebuild_tables
+from aidloom.runtime.scratch import remove_scratch
 from aidloom.runtime.session import build_session
 from aidloom.sinks.database import Database
 from aidloom.sinks.store import Store
@@ -29,8 +32,12 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, f"{args.target}/tables")
 
 
+def _standard(spark: SparkSession, args: argparse.Namespace) -> Standard:
+    return Standard.read(read_table(spark, args.source, "schema_nodes"))
+
+
 def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
-    return Loader(Standard.read(read_table(spark, args.source, "schema_nodes")), args.lossy)
+    return Loader(_standard(spark, args), args.lossy)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +77,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_all(_tables(spark, args), Store(spark, f"{args.target}/exports"), _database(spark, args), args.destination)
 
 
+def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a dump's current records to a new dump, with their elements in the standard's order."""
+    write_sorted_dump(sort_records(Dump.open(spark, args.source), _standard(spark, args)), args.sorted_dump)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
     module, _, function = args.name.rpartition(".")
@@ -84,9 +96,10 @@ _ARGUMENTS = {
     "source": {"help": "folder with the dump, its side files and schema_nodes.parquet"},
     "target": {"help": "folder for the tables and exports"},
     "updates": {"help": "Parquet table of file updates"},
+    "sorted_dump": {"help": "new folder for the sorted files"},
     "name": {"help": "module and function in aidloom.queries, such as reports.usd_by_sector_country"},
     "data_dir": {"help": "folder of Parquet input tables"},
-    "--tag-stem": {"default": "aid", "help": "what the dump's own tags start with in place of 'aid'"},
+    "--tag-stem": {"default": TAG_STEM, "help": f"what the dump's own tags start with in place of {TAG_STEM!r}"},
     "--as-of": {"type": date.fromisoformat, "help": "the day whose exchange rates apply (default: today, UTC)"},
     "--rate-month": {"choices": ["recent", "historical"], "default": "recent"},
     "--sample": {"type": int, "help": "use only the first so many datasets"},
@@ -107,12 +120,13 @@ _COMMANDS = {
     _merge: "source target updates --tag-stem --lossy",
     _process: "source target --tag-stem --as-of --rate-month --namespace",
     _export: "target --database-url --destination",
+    _sort: "source sorted_dump",
     _query: "name data_dir --output",
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in the given session or else in one of its own."""
     parser = argparse.ArgumentParser(prog="aidloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
@@ -123,4 +137,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aidloom").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    if spark is not None:
+        args.run(spark, args)
+        return
+    spark = build_session()
+    try:
+        args.run(spark, args)
+    finally:
+        remove_scratch(spark)

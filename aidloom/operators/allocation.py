@@ -1,4 +1,4 @@
-"""Giving transactions a default sector, and allocating amounts over their activity's sectors and places."""
+"""Allocating amounts over their activity's sectors and places."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from aidloom.functions import lineage
 from aidloom.functions.sql import named
-from aidloom.operators.currency import Conversion
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import LookupJoin, join_lookup
-from aidloom.sources.tables import LinkedTables
+from aidloom.runtime.sizing import spread
 
 WEIGHT = "coalesce(percentage, 100D)"
 IN_DEFAULT_VOCABULARY = "coalesce(vocabulary, '1') = '1'"
@@ -58,23 +56,6 @@ def _divisor(total: str) -> str:
     return f"CASE WHEN {rounded(total)} != 0 THEN {total} END"
 
 
-def with_default_sector(transactions: DataFrame, transaction_sectors: DataFrame) -> DataFrame:
-    """Add ``sector_code`` and ``sector_codename`` from each transaction's first sector in the default vocabulary."""
-    candidates = transaction_sectors.where("coalesce(vocabulary, '') IN ('', '1')")
-    first = f"min(struct({lineage.position()}, _link, code, codename))"
-    defaults = summarise(candidates, ["_link_transaction"], first=first).selectExpr(
-        "_link_transaction AS _link", "first.code AS sector_code", "first.codename AS sector_codename"
-    )
-    return transactions.join(defaults, "_link", "left")
-
-
-def augment_transactions(tables: LinkedTables, conversion: Conversion) -> DataFrame:
-    """Every transaction with all its columns, plus ``value_usd``, ``sector_code`` and ``sector_codename``."""
-    converted = conversion.transactions(tables.transactions, tables.activities)
-    converted = converted.drop("currency", "has_activity", "rate_month", "rate")
-    return with_default_sector(converted, tables.transaction_sectors)
-
-
 def sector_shares(sectors: DataFrame) -> DataFrame:
     """Each weighted sector of the default vocabulary with its ``share`` of the activity, null if the total is zero."""
     kept = sectors.where(f"{IN_DEFAULT_VOCABULARY} AND {WEIGHT} != 0").selectExpr(
@@ -174,4 +155,4 @@ class Shares:
 def transaction_breakdown(augmented: DataFrame, shares: Shares) -> DataFrame:
     """The `BREAKDOWN_COLUMNS` for every augmented transaction, sector and place."""
     amounts = augmented.withColumnRenamed("_link", "_link_transaction").select(*BREAKDOWN_COLUMNS[:-1])
-    return shares.allocate(amounts, "_link_transaction")
+    return shares.allocate(spread(amounts), "_link_transaction")

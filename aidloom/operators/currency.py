@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from aidloom.functions.lexical import REAL_DAY
 from aidloom.functions.sql import literal
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import LookupJoin, join_lookup
+from aidloom.operators.skew import SIDE_TABLE_BYTES, LookupJoin, join_lookup
 
 # Rates are published late, so the newest month that can be counted on is the one this many days back.
 RATE_DELAY_DAYS = 60
@@ -69,13 +69,13 @@ class Conversion:
             "concat(rate_month, ' ', lower(currency)) AS _rate_key",
         )
         rates = monthly_rates(self.rates).selectExpr("concat(yearmonth, ' ', currency) AS _rate_key", "rate")
-        return join_lookup(dated, rates, "_rate_key", "_link").selectExpr(
+        return join_lookup(dated, rates, "_rate_key", "_link", SIDE_TABLE_BYTES).selectExpr(
             "* EXCEPT (_rate_key)", "IF(currency = 'USD', value, try_divide(value, rate)) AS value_usd"
         )
 
-    def transactions(self, transactions: DataFrame, activities: DataFrame) -> DataFrame:
-        """`with_currency`, then `amounts`. A transaction without an activity row is not converted."""
-        converted = self.amounts(with_currency(transactions, activities))
+    def transactions(self, transactions: DataFrame) -> DataFrame:
+        """`amounts` for transactions that went through `with_currency`. One without an activity is not converted."""
+        converted = self.amounts(transactions)
         return converted.selectExpr("* EXCEPT (value_usd)", "IF(has_activity, value_usd, NULL) AS value_usd")
 
 
@@ -95,12 +95,13 @@ def convert_at_last_known_rate(amounts: DataFrame, rates: DataFrame) -> DataFram
     ).selectExpr("*", f"explode(sequence({_month_number('rate_date')}, {_month_number('_until')})) AS month")
     spans = spans.selectExpr("concat(month, ' ', currency) AS _rate_key", "rate_date", "_until", "rate AS _rate")
 
-    keyed = join_lookup(amounts, last_days, "currency", "_link").selectExpr(
+    keyed = join_lookup(amounts, last_days, "currency", "_link", SIDE_TABLE_BYTES).selectExpr(
         "* EXCEPT (_last_day)",
         "IF(day > _last_day, _last_day, day) AS _day",
         f"IF(currency = 'usd', NULL, concat({_month_number('_day')}, ' ', currency)) AS _rate_key",
     )
-    return LookupJoin(keyed, "_rate_key", "_link")(keyed, (spans, "_day BETWEEN rate_date AND _until")).selectExpr(
+    by_month = LookupJoin(keyed, "_rate_key", "_link", SIDE_TABLE_BYTES)
+    return by_month(keyed, (spans, "_day BETWEEN rate_date AND _until")).selectExpr(
         "* EXCEPT (_day, _rate_key, _until, _rate)",
         "IF(currency = 'usd', 1D, _rate) AS rate",
         "value / rate AS value_usd",

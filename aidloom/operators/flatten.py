@@ -7,10 +7,11 @@ in a single scan and gives one long table, for work that concerns every table at
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from aidloom.functions.lists import last_of_type
 from aidloom.functions.sql import (
@@ -117,8 +118,9 @@ class NestedRecords:
         return {"_link": link(level), **{name: quote(name) for name in self._record_keys}, **ancestor_keys(level)}
 
     def _values(self, level: Level) -> dict[str, list[Value]]:
-        """Every column of a level's rows but for keys and labels. An added column goes before an own one of its name."""
-        added = {name: quote(name) for name in ("dataset", "prefix", *(self._inherited if level.parent else self._lifted))}
+        """A level's columns but for keys and labels. An added value goes before an own one of the same name."""
+        from_record = self._inherited if level.parent else self._lifted
+        added = {name: quote(name) for name in ("dataset", "prefix", *from_record)}
         if level.parent:
             added[ERROR_COLUMN] = non_object_error(level)
         values, keys = {name: _text(sql) for name, sql in added.items()}, self._keys(level)
@@ -142,42 +144,44 @@ class NestedRecords:
         name: str,
         columns: Mapping[str, str | None] | None = None,
         keep_empty: bool = False,
+        from_record: Mapping[str, str] | None = None,
         extra: Callable[[Level], Mapping[str, str]] = lambda level: {},
     ) -> DataFrame:
         """One flat table, with its keys, lineage, inherited columns, own values and labels.
 
-        ``columns`` picks and orders them and gives each a catalog type; one that the schema lacks is null, and a table
-        that it lacks is empty. ``keep_empty`` gives a row even to objects that hold nothing but child lists. ``extra``
-        adds expressions over the table's level and those above it.
+        Args:
+            name: the table; one that the schema has no place for is empty.
+            columns: picks and orders the columns and gives each a catalog type. One that the schema lacks is null.
+            keep_empty: give a row even to objects that hold nothing but child lists.
+            from_record: further columns, as expressions over the record.
+            extra: further columns, as expressions over the table's level, those above it and ``from_record``.
         """
-
-        def select(rows: DataFrame, values: dict[str, list[Value]], more: Mapping[str, str]) -> DataFrame:
+        from_record = from_record or {}
+        records = self._prepared.selectExpr("*", *named(from_record)) if from_record else self._prepared
+        places = [(kind, level) for kind, level in self._places() if table_name(kind, level) == name]
+        if not places:
+            records, places = records.limit(0), [(self.kinds[0], Level(StructType()))]
+        parts = []
+        for kind, level in places:
+            rows = records.where(f"filetype = {literal(kind.name)} AND {RECORD} IS NOT NULL")
+            for step in level.lists:
+                rows = rows.selectExpr("*", f"posexplode({step.items}) AS ({step.position}, {step.item})")
+            rows, values = self._with_values(rows if keep_empty else rows.where(level.has_row), kind, level, columns)
             wanted = dict.fromkeys(values) if columns is None else columns
             chosen = {column: first_as(values.get(column, _text(NO_TEXT)), to) for column, to in wanted.items()}
-            return rows.selectExpr(*named({**chosen, **more}))
-
-        parts = [
-            select(*self._exploded(kind, level, columns, keep_empty), extra(level))
-            for kind, level in self._places()
-            if table_name(kind, level) == name
-        ] or [select(self.records.limit(0), {}, {})]
+            parts.append(rows.selectExpr(*named(chosen | dict(extra(level))), *from_record))
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
-    def _exploded(
-        self, kind: RecordKind, level: Level, wanted: Mapping[str, str | None] | None, keep_empty: bool
+    def _with_values(
+        self, rows: DataFrame, kind: RecordKind, level: Level, wanted: Container[str] | None
     ) -> tuple[DataFrame, dict[str, list[Value]]]:
-        """A row per object of a level, and the values of all its columns."""
-        rows = self._prepared.where(f"filetype = {literal(kind.name)} AND {RECORD} IS NOT NULL")
-        for step in level.lists:
-            rows = rows.selectExpr("*", f"posexplode({step.items}) AS ({step.position}, {step.item})")
-        if not keep_empty:
-            rows = rows.where(level.has_row)
+        """The exploded rows of a level with their wanted labels, and the values of all its columns."""
         others = self._record_keys.keys() - {kind.link_column}
         values = {name: _text(key) for name, key in self._keys(level).items() if name not in others}
         values |= self._values(level)
         for slot, (name, leaf) in enumerate(self._labelled(level).items()):
             if wanted is None or name in wanted:
-                rows = self.labels.attach(rows, code_key(literal(leaf.path), leaf.sql), f"_label{slot}")
+                rows = self.labels.attach(rows, code_key(literal(leaf.path), leaf.sql), f"_label{slot}", link(level))
                 values[name] = _text(f"_label{slot}")
         return rows, values
 
@@ -243,7 +247,7 @@ class NestedRecords:
         member = f"regexp_replace(to_json(map(coalesce({column}, ''), name)), '(?s)^.(.*).$', '$1,')"
         slots = [f"_label{slot}" for slot in range(max(map(len, labelled)))]
         for index, slot in enumerate(slots):
-            rows = self.labels.attach(rows, f"get(codes, {index})", slot, member)
+            rows = self.labels.attach(rows, f"get(codes, {index})", slot, "_link", member)
         return rows.selectExpr(
             "id",
             "object_key",
@@ -272,7 +276,7 @@ class NestedRecords:
         values = counted.join(self._token_columns(levels), ["filetype", "level", "slot"])
         initial = "IF(letter IS NULL, 's', substring(token, letter, 1))"
         if self.labels:
-            values = self.labels.attach(values, code_key("path", "token"), "label")
+            values = self.labels.attach(values, code_key("path", "token"), "label", "key")
             initial = f"IF(slot = 0, {initial}, {type_initial(_text('label'))})"
         values = values.selectExpr("*", f"{type_named(initial)} AS value_type").where("value_type IS NOT NULL")
         return summarise(values, ["object_type", "key", "value_type"], count="sum(count)")

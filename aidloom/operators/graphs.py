@@ -10,8 +10,6 @@ from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import LookupJoin, join_lookup
 from aidloom.runtime.scratch import stage, stage_and_measure
 
-STEPS_PER_STAGE = 10
-
 
 def trace_roots(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node``, following ``parent``; both are null in and below a ring.
@@ -20,7 +18,7 @@ def trace_roots(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
 
     Every step doubles the distance that a node has looked up, so a line of a million nodes takes twenty. Sums ride
     along: a node that looks ``k`` levels up hands over what it has gathered from the ``k`` levels below it. When a
-    step brings no node to its root, all that are left can only be going round.
+    step brings no node to its root, all that are left are in or below rings.
     """
     start = nodes.selectExpr(
         "node", "coalesce(parent, node) AS above", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done", *totals
@@ -100,33 +98,22 @@ def nearest_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` of weighted edges after exactly ``steps`` steps, with its weight in and out.
 
-    Besides what it is passed along edges, every node gets an even share of all that was not passed on. Summing that
-    after each step would end each step in a job of its own. But the next even share is linear in the current scores,
-    so it is kept as the score of one more node, the *pool*, and a step is a single join and sum.
+    A score is what the node ``received`` along edges, plus an even share of all that was not passed on. The total that
+    was passed on is summed while a step is written, so a step is one join and one sum.
     """
-    edges = stage(edges.selectExpr("concat('n', source) AS source", "concat('n', target) AS target", "weight"), "edges")
+    edges = stage(edges, "edges")
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, paid, got)")
     nodes = summarise(ends, ["node"], weight_out="sum(paid)", weight_in="sum(got)")
-    nodes, (count, payers) = stage_and_measure(nodes, "nodes", "array(count(*), count_if(weight_out > 0))")
-    even = 1 / max(count, 1)
-
-    # The next even share is (1 - damping * the payers' next scores) / count, and all scores add up to 1.
-    passed = join_lookup(edges, nodes.selectExpr("node AS source", "weight_out"), "source", "target")
-    passed = LookupJoin(edges, "target", "source")(passed, nodes.selectExpr("node AS target", "weight_out > 0 AS pays"))
-    passed = passed.selectExpr("*", f"{damping}D * weight / weight_out AS part").selectExpr(
-        "source", f"stack(2, target, part, 'pool', IF(pays, -part * {damping * even}D, 0D)) AS (target, factor)"
-    )
-    shared = nodes.selectExpr(f"stack(2, 'pool', node, 1D, node, 'pool', {even}D)")
-    pool_link = nodes.limit(1).selectExpr("'pool'", "'pool'", f"{-damping * even * payers}D")
-    links = stage(summarise(passed.union(shared).union(pool_link), ["source", "target"], factor="sum(factor)"), "links")
-
-    pool = nodes.limit(1).selectExpr("'pool'", f"{(1 - damping * even * payers) * even}D")
-    scores = nodes.selectExpr("node AS source", f"{even}D AS score").union(pool)
-    along_links = LookupJoin(links, "source", "target")
-    for step in range(1, steps + 1):
-        received = summarise(along_links(links, scores), ["target"], score="sum(score * factor)")
-        scores = received.withColumnRenamed("target", "source")
-        if step % STEPS_PER_STAGE == 0:
-            scores = stage(scores, "scores")
-    ranked = nodes.join(scores.withColumnRenamed("source", "node"), "node")
-    return ranked.selectExpr("substring(node, 2) AS node", "weight_out", "weight_in", "score")
+    nodes, count = stage_and_measure(nodes, "nodes", "greatest(count(*), 1)")
+    from_source = LookupJoin(edges, "source", "target")
+    weighed = from_source(edges, nodes.selectExpr("node AS source", "weight_out"))
+    links = stage(weighed.selectExpr("source", "target", f"{damping}D * weight / weight_out AS part"), "links")
+
+    received, even = nodes.limit(0).selectExpr("node AS source", "0D AS received"), 1 / count
+    for _ in range(steps):
+        score = f"coalesce(received, 0) + {even}D"
+        passed = summarise(from_source(links, received), ["target"], received=f"sum(part * ({score}))")
+        received, total = stage_and_measure(passed.toDF("source", "received"), "scores", "coalesce(sum(received), 0)")
+        even = (1 - total) / count
+    ranked = nodes.join(received.toDF("node", "received"), "node", "left")
+    return ranked.selectExpr("* EXCEPT (received)", f"coalesce(received, 0) + {even}D AS score")

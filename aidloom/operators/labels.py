@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aidloom.operators.layout import Leaf, Level
+from aidloom.operators.skew import SIDE_TABLE_BYTES, join_lookup
 from aidloom.runtime.scratch import stage_and_measure
 
 LABEL_SUFFIX = "name"
@@ -19,8 +19,8 @@ def code_key(path: str, code: str) -> str:
 class Labels:
     """A code lookup (``path``, ``code``, ``name``), made ready for many joins.
 
-    It is written once, so Spark knows its true size and broadcasts it only while that is within the threshold. Codes
-    match by path and exact value, whatever their vocabulary.
+    It is written once, so its size is known before it is broadcast. Codes match by path and exact value, whatever
+    their vocabulary.
     """
 
     def __init__(self, lookup: DataFrame):
@@ -33,7 +33,8 @@ class Labels:
         coded = {leaf.column + LABEL_SUFFIX: leaf for leaf in level.leaves if leaf.is_text and leaf.path in self._paths}
         return {name: leaf for name, leaf in coded.items() if name not in level.columns}
 
-    def attach(self, rows: DataFrame, key: str, column: str, label: str = "name") -> DataFrame:
+    def attach(self, rows: DataFrame, key: str, column: str, spread_by: str, label: str = "name") -> DataFrame:
         """Add the ``label`` of a `code_key` as a column. With a single key, all joins of a plan share one broadcast."""
         labels = self._named.selectExpr(f"{code_key('path', 'code')} AS _code_key", f"{label} AS {column}")
-        return rows.join(labels, F.expr(f"{key} = _code_key"), "left").drop("_code_key")
+        keyed = rows.selectExpr("*", f"{key} AS _code_key")
+        return join_lookup(keyed, labels, "_code_key", spread_by, SIDE_TABLE_BYTES).drop("_code_key")

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, Numeric
 
 from aidloom.functions.lists import NARRATIVE, collapse_narratives, encode_scalars
 from aidloom.functions.names import column_name, step_name
-from aidloom.functions.sql import field, literal
-from aidloom.functions.values import Value
+from aidloom.functions.sql import NO_TEXT, field, literal
+from aidloom.functions.values import Value, first_as
 
 RECORD = "object"
 
@@ -144,6 +144,10 @@ class Level:
         """The candidates for each own column, of which the first that is not null counts."""
         return {name: [value for leaf in leaves for value in leaf.values] for name, leaves in self.columns.items()}
 
+    def value(self, column: str, column_type: str = "string") -> str:
+        """An own column as a catalog type; null if the schema has no such column."""
+        return first_as(self.values.get(column, [Value(NO_TEXT, "string")]), column_type)
+
 
 def _is_narrative(name: str, data_type: DataType) -> bool:
     is_list = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, (StructType, StringType))

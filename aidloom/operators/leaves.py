@@ -12,7 +12,9 @@ from aidloom.operators.grouping import summarise
 from aidloom.operators.layout import Leaf, Level
 
 
-def _unnested(records: NestedRecords, rows_of: Callable[[Level], Iterable[Mapping[str, str]]], schema: str) -> DataFrame:
+def _unnested(
+    records: NestedRecords, rows_of: Callable[[Level], Iterable[Mapping[str, str]]], schema: str
+) -> DataFrame:
     """The rows that each level gives for each of its objects, beside the columns of `NestedRecords.objects`."""
 
     def describe(level: Level) -> dict[str, str] | None:

@@ -52,8 +52,7 @@ def sort_records(dump: Dump, standard: Standard) -> DataFrame:
     )
     original = f"transform(slice(elements, 2, size(elements)), e -> {tag})"
     return (
-        dump.elements()
-        .where("NOT legacy")
+        dump.elements({kind: standard.record(kind) for kind in KINDS}, legacy={})
         .selectExpr("* EXCEPT (legacy, elements)", f"{tokens} AS tokens", f"array_join({original}, ' ') AS original")
         .selectExpr(
             "* EXCEPT (tokens, original)",

@@ -16,6 +16,9 @@ from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
 HOT_SHARE = 0.001
 SALTS = 512
 
+# Code lists and exchange rates don't grow with the records. Up to this stored size they are broadcast in any session.
+SIDE_TABLE_BYTES = 8 << 20
+
 # Up to this many stored bytes, one task may order a whole group.
 UNSLICED_BYTES = 256 << 10
 
@@ -23,20 +26,20 @@ UNSLICED_BYTES = 256 << 10
 class LookupJoin:
     """Left joins from a large table to lookups on one key.
 
-    A lookup whose input is within the broadcast threshold is broadcast. Beyond that, the rows of each hot key are
-    salted by a hash of ``spread_by`` and the lookup's rows for that key are repeated once per salt. Adaptive execution
-    can't be relied on for this, because it doesn't split a join whose other side ends in an aggregate.
+    A lookup whose input is within the broadcast threshold, or ``allowance`` bytes, is broadcast. Beyond that, the rows
+    of each hot key are salted by a hash of ``spread_by``, and the lookup's rows for that key are repeated once per
+    salt. Adaptive execution can't be relied on here: it doesn't split a join whose other side ends in an aggregate.
 
     Hot keys are found in ``facts``, once and only if they are needed. Rows that were already aggregated to a few per
     key have none, and give ``None`` for ``spread_by``.
     """
 
-    def __init__(self, facts: DataFrame, key: str, spread_by: str | None):
-        self._facts, self._key, self._spread_by = facts, key, spread_by
+    def __init__(self, facts: DataFrame, key: str, spread_by: str | None, allowance: int = -1):
+        self._facts, self._key, self._spread_by, self._allowance = facts, key, spread_by, allowance
 
     @cached_property
     def _is_hot(self) -> str:
-        """One pass over the key column with a sketch. With few partitions, it takes a larger share to unbalance them."""
+        """One pass over the keys with a sketch. With few partitions, it takes a larger share to unbalance them."""
         partitions = int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(HOT_SHARE, 0.1 / partitions)
         most = round(1 / share)
@@ -48,7 +51,7 @@ class LookupJoin:
         """Join each lookup in turn; one given with a condition matches only the rows that meet it."""
         joins = [lookup if isinstance(lookup, tuple) else (lookup, "true") for lookup in lookups]
         keys = [self._key]
-        if all(is_small(lookup) for lookup, _ in joins):
+        if all(is_small(lookup, self._allowance) for lookup, _ in joins):
             joins = [(F.broadcast(lookup), condition) for lookup, condition in joins]
         elif self._spread_by:
             salt = f"IF({self._key} IS NULL OR {self._is_hot}, pmod(hash({self._spread_by}), {SALTS}), 0) AS _salt"
@@ -63,9 +66,9 @@ class LookupJoin:
         return rows.drop("_salt")
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, allowance: int = -1) -> DataFrame:
     """One `LookupJoin`."""
-    return LookupJoin(facts, key, spread_by)(facts, lookup)
+    return LookupJoin(facts, key, spread_by, allowance)(facts, lookup)
 
 
 def join_groups(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

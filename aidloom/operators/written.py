@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from aidloom.functions.names import TEXT
-from aidloom.functions.sql import array_of, field, flat_map, joined, literal, quote, struct_of
-from aidloom.kinds import RecordKind
+from aidloom.functions.sql import array_of, bind, field, flat_map, joined, literal, quote, struct_of
+from aidloom.kinds import ACTIVITY, RecordKind
 from aidloom.sources.dump import Dump
-from aidloom.sources.standard import Node
+from aidloom.sources.standard import Node, outline
 
 
 def written_type(node: Node) -> str:
@@ -35,13 +35,36 @@ def parsed(tree: Node) -> str:
     return f"from_json(document, {literal(written_type(tree))}, map('mode', 'FAILFAST'))"
 
 
-def scan_records(dump: Dump, kind: RecordKind, tree: Node, legacy: bool = False, list_unread: bool = False) -> DataFrame:
+def scan_records(
+    dump: Dump, kind: RecordKind, tree: Node, legacy: bool = False, list_unread: bool = False
+) -> DataFrame:
     """The records of one kind from its current files, or from its legacy ones, as a ``record`` column."""
     current, old = ({}, {kind: tree}) if legacy else ({kind: tree}, {})
     documents = dump.of_kind(kind).documents(current, old, list_unread)
     return documents.selectExpr("* EXCEPT (document)", f"{parsed(tree)} AS record")
 
 
+def first_text(element: str, tag: str) -> str:
+    """The text of an element's first child with the tag."""
+    return field(f"{field(element, tag)}[0]", TEXT)
+
+
+def activity_headers(dump: Dump, legacy_only: bool = False) -> DataFrame:
+    """The ``identifier``, ``updated`` time and number of ``transactions`` of each activity that has an identifier.
+
+    These are written alike in all versions, so nothing else is read and nothing is upgraded.
+    """
+    tree = outline(ACTIVITY.record_tag, [ACTIVITY.identifier_tag, "@last-updated-datetime", "transaction"])
+    documents = dump.of_kind(ACTIVITY).documents({} if legacy_only else {ACTIVITY: tree}, {ACTIVITY: tree})
+    header = {
+        "identifier": first_text("record", ACTIVITY.identifier_tag),
+        "updated": field("record", "@last-updated-datetime"),
+        "transactions": "coalesce(array_size(record.transaction), 0)",
+    }
+    headers = f"inline(array({bind('record', parsed(tree), struct_of(header))}))"
+    return documents.selectExpr("* EXCEPT (document, unread)", headers).where("identifier IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Place:
     """One element inside the nested lambdas that visit a record: its node, and the SQL that refers to it."""

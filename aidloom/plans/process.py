@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from aidloom.functions.sql import literal, named, quote
-from aidloom.operators.allocation import Shares, augment_transactions
+from aidloom.operators.allocation import Shares
+from aidloom.operators.augment import TRANSACTION, augment_while_splitting
 from aidloom.operators.catalog import MAX_FIELDS, METADATA, METADATA_FIELDS
 from aidloom.operators.census import resolve_types
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
-from aidloom.plans.enrich import TRANSACTION, Derived, register_derived, write_breakdown, write_transactions
+from aidloom.plans.enrich import Derived, register_derived, write_breakdown, write_transactions
 from aidloom.plans.materialize import infer_fields, write_catalogs
 from aidloom.runtime.session import case_sensitive, for_each, together
 from aidloom.runtime.sizing import collect_bounded, input_bytes, local_rows, task_count
 from aidloom.sinks.store import Release, Tables
-from aidloom.sources.tables import SCHEMAS, LinkedTables
+from aidloom.sources.tables import SCHEMAS
 
 RAW_OBJECTS = "_raw_objects"
 
@@ -28,29 +29,22 @@ LEAST_VALUES_PER_FILE = 200_000
 MOST_VALUES_PER_FILE = 20_000_000
 MOST_RECORD_BYTES_PER_TASK = 4 << 30
 
-# The tables that enrichment reads besides the transactions, and the schema that it expects of each.
-_ENRICHMENT_INPUTS = {
-    "activity": SCHEMAS["activities"],
-    "transaction_sector": SCHEMAS["transaction_sectors"],
-    "sector": SCHEMAS["activity_sectors"],
-    "recipientcountry": SCHEMAS["activity_sectors"],
-    "recipientregion": SCHEMAS["activity_sectors"],
-}
-_ADDED_TO_TRANSACTIONS = ("value_usd", "sector_code", "sector_codename")
+_WEIGHTED_TABLES = ("sector", "recipientcountry", "recipientregion")
+_AUGMENTED_SCHEMA = f"{SCHEMAS['aid_transactions']}, value_usd DOUBLE, sector_code STRING, sector_codename STRING"
 
 
 class _Splitter:
     """Builds the tables of one or more sets of records, with the columns that a census of them found."""
 
-    def __init__(self, sources: Sequence[NestedRecords]):
-        self.spark, self.sources = sources[0].records.sparkSession, sources
+    def __init__(self, sources: Sequence[NestedRecords], conversion: Conversion | None = None):
+        self.spark, self._sources, self._conversion = sources[0].records.sparkSession, sources, conversion
         self.columns: dict[str, dict[str, str | None]] = defaultdict(dict)
         self._values: Counter[str] = Counter()
         stored = sum(input_bytes(source.records) for source in sources)
         self._reading_tasks = task_count(self.spark, stored, MOST_RECORD_BYTES_PER_TASK, MOST_RECORD_BYTES_PER_TASK)
 
     def census(self) -> DataFrame:
-        return reduce(DataFrame.union, for_each(self.spark, NestedRecords.type_census, self.sources))
+        return reduce(DataFrame.union, for_each(self.spark, NestedRecords.type_census, self._sources))
 
     def add_column(self, table: str, column: str, column_type: str | None, count: int) -> None:
         self.columns[table][column] = column_type
@@ -58,12 +52,17 @@ class _Splitter:
 
     def table(self, name: str) -> DataFrame:
         """Most tables hold a small part of the records, so their splits are merged rather than left as tiny files."""
-        holders = [source for source in self.sources if source.has_table(name)] or self.sources[:1]
-        columns = self.columns.get(name, {"_link": "string"})
-        rows = reduce(DataFrame.union, (source.table(name, columns) for source in holders))
+        holders = [source for source in self._sources if source.has_table(name)] or self._sources[:1]
+        columns = self.columns.get(name, {})
+        rows = reduce(DataFrame.union, (self._rows(source, name, columns) for source in holders))
         for_writing = task_count(self.spark, self._values[name], LEAST_VALUES_PER_FILE, MOST_VALUES_PER_FILE)
         return rows.coalesce(max(for_writing, self._reading_tasks))
 
+    def _rows(self, source: NestedRecords, name: str, columns: Mapping[str, str | None]) -> DataFrame:
+        if name == TRANSACTION and self._conversion:
+            return augment_while_splitting(source, columns, self._conversion)
+        return source.table(name, columns)
+
 
 def split_records(
     release: Release, sources: Sequence[NestedRecords], only: Sequence[str] | None = None, infer_types: bool = True
@@ -92,9 +91,9 @@ def process_records(
     """Write the typed tables, the catalogs and ``metadata``; with a conversion, also enrich and allocate transactions.
 
     One scan of the records decides every column's type. Each table is then written straight from its own branch of
-    the records, and the enrichment runs beside the tables that it doesn't depend on.
+    the records. Only the breakdown shuffles, and it runs beside the tables that it doesn't depend on.
     """
-    spark, splitter = release.spark, _Splitter(sources)
+    spark, splitter = release.spark, _Splitter(sources, conversion)
 
     def write(name: str) -> None:
         release.write(name, splitter.table(name))
@@ -102,14 +101,19 @@ def process_records(
     def enrich() -> list[Derived]:
         if conversion is None:
             return []
-        for_each(spark, write, splitter.columns.keys() & _ENRICHMENT_INPUTS.keys())
-        return _enrich(release, splitter.table(TRANSACTION), conversion)
+        transactions, *_ = together(
+            spark,
+            lambda: write_transactions(release, splitter.table(TRANSACTION)),
+            *(partial(write, name) for name in _WEIGHTED_TABLES if name in splitter.columns),
+        )
+        augmented = _conformed(release, TRANSACTION, _AUGMENTED_SCHEMA)
+        return [transactions, write_breakdown(release, augmented, _shares(release))]
 
     with case_sensitive(spark):
         fields = infer_fields(splitter.census(), schema_nodes)
         for field in sorted(set(fields) - set(METADATA_FIELDS), key=lambda field: (field.field_order, field.field)):
             splitter.add_column(field.table_name, field.field, field.type, field.count)
-        plain = splitter.columns.keys() - ({TRANSACTION, *_ENRICHMENT_INPUTS} if conversion else set())
+        plain = splitter.columns.keys() - ({TRANSACTION, *_WEIGHTED_TABLES} if conversion else set())
         derived, *_ = together(
             spark,
             enrich,
@@ -121,34 +125,25 @@ def process_records(
             register_derived(release, *derived)
 
 
-def _enrich(release: Release, transactions: DataFrame, conversion: Conversion) -> list[Derived]:
-    transactions = transactions.drop(*_ADDED_TO_TRANSACTIONS)
-    linked = _linked_tables(release, transactions)
-    kept = [*transactions.columns, *_ADDED_TO_TRANSACTIONS]
-    written = write_transactions(release, augment_transactions(linked, conversion).selectExpr(*map(quote, kept)))
-    augmented = _conformed(written.rows, SCHEMAS["aid_transactions"])
-    return [written, write_breakdown(release, augmented, Shares.of(linked.sectors, linked.places))]
-
-
-def _linked_tables(tables: Tables, transactions: DataFrame) -> LinkedTables:
-    """A table that the data never produced counts as empty."""
-    activities, transaction_sectors, sectors, countries, regions = (
-        _conformed(tables.read(name), schema) if name in tables else local_rows(tables.spark, [], schema)
-        for name, schema in _ENRICHMENT_INPUTS.items()
-    )
-    columns = ("_link", "_link_activity", "vocabulary", "code", "codename", "percentage")
+def _shares(tables: Tables) -> Shares:
+    sectors, countries, regions = (_conformed(tables, name, SCHEMAS["activity_sectors"]) for name in _WEIGHTED_TABLES)
     countries, regions = (
-        places.selectExpr(*columns, f"{literal(location_type)} AS locationtype")
+        places.selectExpr("*", f"{literal(location_type)} AS locationtype")
         for location_type, places in (("country", countries), ("region", regions))
     )
-    transactions = _conformed(transactions, SCHEMAS["aid_transactions"])
-    return LinkedTables(activities, transactions, transaction_sectors, sectors, countries.union(regions))
+    return Shares.of(sectors, countries.union(regions))
 
 
-def _conformed(table: DataFrame, schema: str) -> DataFrame:
-    """A table with every column of the schema, null if it was missing. Dates that were inferred as text stay text."""
-    columns = {name: quote(name) for name in table.columns}
+def _conformed(tables: Tables, name: str, schema: str) -> DataFrame:
+    """A table with the columns of a schema, even if the data never produced the table or some of them.
+
+    Dates that were inferred as text stay text.
+    """
+    if name not in tables:
+        return local_rows(tables.spark, [], schema)
+    stored, columns = tables.schema(name).names, {}
     for column in StructType.fromDDL(schema):
-        if column.name not in columns or not isinstance(column.dataType, TimestampNTZType):
-            columns[column.name] = f"try_cast({columns.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
-    return table.selectExpr(*named(columns))
+        value = quote(column.name) if column.name in stored else "NULL"
+        as_stored = column.name in stored and isinstance(column.dataType, TimestampNTZType)
+        columns[column.name] = value if as_stored else f"try_cast({value} AS {column.dataType.simpleString()})"
+    return tables.read(name).selectExpr(*named(columns))

@@ -20,6 +20,12 @@ def percentage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.percentage_audit(inputs["activities"], inputs["activity_sectors"], inputs["recipient_places"])
 
 
+def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's missing, reversed and future dates, and how current its transactions are."""
+    inputs = Inputs(spark, data_dir)
+    return quality.date_audit(inputs["activities"], inputs["aid_transactions"], inputs.as_of)
+
+
 def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far larger than their publisher's usual ones."""
     return quality.unusual_amounts(Inputs(spark, data_dir).converted())
@@ -53,6 +59,11 @@ def latest_activity_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.latest_activity_copies(inputs["activities"], inputs["aid_transactions"])
 
 
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions entered more than once in an activity, and the dollars that this adds."""
+    return matching.duplicate_transactions(Inputs(spark, data_dir).converted())
+
+
 def match_reported_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What funders say they sent beside what receiving activities say they got."""
     return matching.match_reported_flows(Inputs(spark, data_dir).converted())

@@ -35,6 +35,19 @@ FROM (
 )
 """
 
+DATE_AUDIT = """
+SELECT prefix, count(*) FILTER (_link IS NULL) AS activities,
+       count(*) FILTER (_link IS NULL AND coalesce(plannedstart, actualstart) IS NULL) AS without_start,
+       count(*) FILTER (plannedend < plannedstart OR actualend < actualstart) AS end_before_start,
+       count(*) FILTER (actualstart >= '2024-07-01' OR actualend >= '2024-07-01') AS actual_in_future,
+       count(_link) AS transactions, count(_link) - count(transactiondate_isodate) AS undated,
+       count(*) FILTER (age < 0) AS dated_in_future, (min(age) FILTER (age >= 0))::INT AS days_since_latest
+FROM (FROM activities
+      UNION ALL BY NAME
+      SELECT *, DATE '2024-06-30' - transactiondate_isodate::DATE AS age FROM aid_transactions)
+GROUP BY prefix
+"""
+
 UNUSUAL_AMOUNTS = f"""
 SELECT _link, prefix, transactiontype_code, value_usd, median(value_usd) OVER peers AS median_usd,
        value_usd / median_usd AS ratio, count(*) OVER peers AS group_size
@@ -68,6 +81,18 @@ FROM (SELECT *, nullif(lower(trim(aididentifier, ' ')), '') AS identifier,
 WINDOW copies AS (PARTITION BY identifier, IF(identifier IS NULL, _link_activity, ''))
 """
 
+DUPLICATE_TRANSACTIONS = f"""
+SELECT first(_link ORDER BY split_part(_link, '.', -1)::BIGINT, _link) AS first_link, _link_activity,
+       transactiontype_code, transactiondate_isodate, value, count(*) AS entries,
+       sum(value_usd) - any_value(value_usd) AS surplus_usd
+FROM ({CONVERTED_TRANSACTIONS})
+WHERE transactiondate_isodate IS NOT NULL AND value != 0
+GROUP BY _link_activity, transactiontype_code, transactiondate_isodate, value, value_currency, value_valuedate,
+         description_narrative, providerorg_ref, providerorg_provideractivityid, receiverorg_ref,
+         receiverorg_receiveractivityid, receiverorg_narrative, recipientcountry_code, recipientregion_code
+HAVING entries > 1
+"""
+
 REPORTED_FLOWS = f"""
 WITH converted AS ({CONVERTED_TRANSACTIONS}), payments AS (
     SELECT true AS is_sent, aididentifier AS funder, receiverorg_receiveractivityid AS receiver, value, value_usd,

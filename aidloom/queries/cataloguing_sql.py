@@ -46,7 +46,8 @@ WITH dictionary AS ({STANDARD_DICTIONARY}), fields AS (
     FROM ({RESOLVED_TYPES})
 ), sought AS (
     SELECT *, CASE WHEN fixed IS NOT NULL THEN NULL
-                   WHEN key LIKE '%name' AND own NOT IN (SELECT path FROM dictionary WHERE docs != '') THEN left(own, -4)
+                   WHEN key LIKE '%name' AND own NOT IN (SELECT path FROM dictionary WHERE docs != '')
+                   THEN left(own, -4)
                    ELSE own END AS path
     FROM fields
 )
@@ -95,12 +96,14 @@ WITH cells AS (
     FROM ({FIELD_CATALOG}) f JOIN ({TYPED_VALUES}) ON object_type = table_name AND key = field
     WHERE value_type != 'null'
 )
-SELECT table_name, field, (row_number() OVER (PARTITION BY table_name ORDER BY field_order, field) - 1)::INT AS position,
+SELECT table_name, field,
+       (row_number() OVER (PARTITION BY table_name ORDER BY field_order, field) - 1)::INT AS position,
        type, (SELECT count(*) FROM raw_objects WHERE object_type = table_name) AS row_count,
        IF(type = 'datetime', count(moment), count(*)) AS filled,
        sum(CASE WHEN type = 'number' THEN text::DOUBLE END) AS number_sum,
        min(moment) AS first_time, max(moment) AS last_time, schema_docs,
-       CASE WHEN type = 'string' AND bool_and(value_type IN ('string', 'datetime')) THEN max(length(text)) END AS longest
+       CASE WHEN type = 'string' AND bool_and(value_type IN ('string', 'datetime'))
+            THEN max(length(text)) END AS longest
 FROM cells
 GROUP BY table_name, field, field_order, type, schema_docs
 """

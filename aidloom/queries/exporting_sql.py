@@ -12,7 +12,8 @@ FROM aid_transactions
 """
 
 DATABASE_COLUMNS = f"""
-SELECT IF(c.table_name = 'transaction', 'trans', regexp_replace(lower(c.table_name), '[^a-z0-9]+', '_', 'g')) AS table_name,
+SELECT IF(c.table_name = 'transaction', 'trans', regexp_replace(lower(c.table_name), '[^a-z0-9]+', '_', 'g'))
+           AS table_name,
        position,
        IF(position = min(position) OVER (PARTITION BY c.table_name, lower(field)), field, field || '_' || position)
            AS column_name,

@@ -129,7 +129,7 @@ def pivot_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that a coded value gets, with the column that it goes into."""
     records = Inputs(spark, data_dir).labelled_records()
-    labelled = records.labels.attach(leaves.coded_values(records), code_key("path", "code"), "label")
+    labelled = records.labels.attach(leaves.coded_values(records), code_key("path", "code"), "label", "_link")
     return labelled.where("label IS NOT NULL").select("_link", "column_name", "table_name", "code", "label")
 
 

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.operators.allocation import Shares, augment_transactions
-from aidloom.operators.currency import Conversion
+from aidloom.operators.allocation import Shares
+from aidloom.operators.augment import augment_transactions
+from aidloom.operators.currency import Conversion, with_currency
 from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.labels import Labels
 from aidloom.runtime.scratch import scratch_folder
@@ -78,7 +79,7 @@ class Inputs:
 
     def converted(self) -> DataFrame:
         """The transactions with their dollar values."""
-        return self.conversion().transactions(self["aid_transactions"], self["activities"])
+        return self.conversion().transactions(with_currency(self["aid_transactions"], self["activities"]))
 
     def augmented(self) -> DataFrame:
         """The transactions with their dollar values and default sectors."""

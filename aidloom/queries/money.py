@@ -21,11 +21,12 @@ def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_currency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every transaction in dollars at the recent rate, and at the rate of its own month."""
     inputs = Inputs(spark, data_dir, as_of)
-    recent = inputs.converted().selectExpr("* EXCEPT (rate_month, rate, value_usd)", "(rate_month, rate, value_usd) AS r")
+    added = "rate_month, rate, value_usd"
+    recent = inputs.converted().selectExpr(f"* EXCEPT ({added})", f"struct({added}) AS recent")
     return inputs.conversion("historical").amounts(recent).selectExpr(
         "_link",
         "currency",
-        "r.*",
+        "recent.*",
         "rate_month AS historical_month",
         "IF(has_activity, value_usd, NULL) AS historical_usd",
     )

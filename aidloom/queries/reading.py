@@ -94,7 +94,8 @@ def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number, boolean and date of the current records, as written and as typed."""
     inputs = Inputs(spark, data_dir)
     dump, standard = inputs.dump(), inputs.standard()
-    return reduce(DataFrame.union, for_each(spark, lambda kind: decoded_values(dump, kind, standard.record(kind)), KINDS))
+    values = for_each(spark, lambda kind: decoded_values(dump, kind, standard.record(kind)), KINDS)
+    return reduce(DataFrame.union, values)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def budget_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.budget_breakdown(inputs.records(), inputs.conversion())
 
 
+def quarterly_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organisation's activity budgets in dollars per calendar quarter."""
+    inputs = Inputs(spark, data_dir)
+    return budgets.quarterly_budgets(inputs.records(), inputs.conversion())
+
+
 def organisation_budget_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation's declared budgets beside the spending that its activities report in the same periods."""
     inputs = Inputs(spark, data_dir)

@@ -46,14 +46,16 @@ GROUP BY ALL
 
 TOP_FUNDERS = f"""
 SELECT recipientcountry_code,
-       row_number() OVER (PARTITION BY recipientcountry_code ORDER BY round(total, 2) DESC, reportingorg_ref)::INT AS rank,
-       reportingorg_ref, total AS value_usd, activities, count(*) OVER (PARTITION BY recipientcountry_code) AS funders
+       row_number() OVER (country ORDER BY round(total, 2) DESC, reportingorg_ref)::INT AS rank,
+       reportingorg_ref, total AS value_usd, activities, count(*) OVER country AS funders
 FROM (
-    SELECT recipientcountry_code, reportingorg_ref, sum(value_usd) AS total, count(DISTINCT _link_activity) AS activities
+    SELECT recipientcountry_code, reportingorg_ref, sum(value_usd) AS total,
+           count(DISTINCT _link_activity) AS activities
     FROM ({SPENDING_PARTS})
     WHERE value_usd IS NOT NULL AND reportingorg_ref IS NOT NULL AND recipientcountry_code != ''
     GROUP BY ALL
 )
+WINDOW country AS (PARTITION BY recipientcountry_code)
 QUALIFY rank <= 10
 """
 
@@ -99,6 +101,20 @@ LEFT JOIN (FROM ({SECTOR_SHARES}) WHERE share IS NOT NULL) s ON s._link_activity
 LEFT JOIN (FROM ({GEOGRAPHY_SHARES}) WHERE share IS NOT NULL) g ON g._link_activity = b.id
 """
 
+QUARTERLY_BUDGETS = f"""
+WITH budgets AS (
+    SELECT _link, reporter, usd,
+           generate_series(try_cast(item."period-start"."@iso-date" AS DATE),
+                           try_cast(item."period-end"."@iso-date" AS DATE), INTERVAL 1 DAY) AS days
+    FROM ({items_in_dollars("activity", "budget")})
+    WHERE usd IS NOT NULL
+)
+SELECT reporter AS reportingorg_ref, date_trunc('quarter', day)::DATE AS quarter, count(DISTINCT _link) AS budgets,
+       sum(usd_per_day) AS budget_usd
+FROM (SELECT _link, reporter, usd / len(days) AS usd_per_day, unnest(days) AS day FROM budgets)
+GROUP BY ALL
+"""
+
 BUDGETS_AND_SPEND = f"""
 SELECT b._link, b.organisation, period_start, period_end, b.usd AS budget_usd, count(p._link) AS payments,
        coalesce(sum(p.usd), 0) AS spent_usd

@@ -45,7 +45,8 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     loader = Loader(inputs.standard())
     store = _backfill(inputs, "dump_files", ["path"], lambda files, target: jobs.load_files(files, target, loader))
-    return stored_record_rows(store).select("path", "pos", "filetype", "prefix", "version", "identifier", "transactions")
+    records = stored_record_rows(store)
+    return records.select("path", "pos", "filetype", "prefix", "version", "identifier", "transactions")
 
 
 def stream_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:

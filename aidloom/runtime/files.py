@@ -98,11 +98,13 @@ def _new_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.Nativ
 
 
 def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> None:
-    """Write ``content`` to ``folder/path``; rows that follow each other with one path make up one file.
+    """Write ``content`` to ``path`` in a new folder; rows that follow each other with one path make up one file.
 
     Spark's own writers choose their file names, whereas a dump is addressed by name. Null content writes no file.
     ``index`` names a Parquet table that receives one row per path, with the other columns and the size in ``bytes``.
     """
+    if exists(pieces.sparkSession, folder):
+        raise FileExistsError(folder)
     uri = full_uri(pieces.sparkSession, folder)
     listed = pieces.drop("content").selectExpr("*", "CAST(NULL AS BIGINT) AS bytes").schema
 

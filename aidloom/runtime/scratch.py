@@ -15,20 +15,30 @@ from aidloom.runtime.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# All scratch space of this process lies in one folder of its own making.
+_RUN_FOLDER = f"aidloom-{uuid.uuid4().hex}"
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aidloom-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aidloom-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location below the shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove all scratch space that this process made. DataFrames that read from it can't be used afterwards."""
+    filesystem, path = hadoop_path(spark, _run_folder(spark))
+    filesystem.delete(path, True)
 
 
 @contextmanager
@@ -43,15 +53,20 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and read them back, which cuts their lineage and gives Spark their true size."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, which cuts their lineage and gives Spark their true size.
+
+    They stay until `remove_scratch`, unless they are put ``inside`` a `temporary_folder`.
+    """
+    folder = f"{inside}/{purpose}" if inside else scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_and_measure(rows: DataFrame, purpose: str, aggregate: str) -> tuple[DataFrame, Any]:
+def stage_and_measure(
+    rows: DataFrame, purpose: str, aggregate: str, inside: str | None = None
+) -> tuple[DataFrame, Any]:
     """Like `stage`, and also evaluate one aggregate over the rows while they are written."""
     observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(f"{aggregate} AS measure")), purpose)
+    staged = stage(rows.observe(observation, F.expr(f"{aggregate} AS measure")), purpose, inside)
     return staged, observation.get["measure"]

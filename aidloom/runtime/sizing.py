@@ -29,9 +29,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the whole input of ``rows`` is within the session's broadcast threshold."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def is_small(rows: DataFrame, allowance: int = -1) -> bool:
+    """Whether the whole input of ``rows`` is within the session's broadcast threshold or ``allowance`` bytes."""
+    return input_bytes(rows) <= max(allowance, broadcast_limit(rows.sparkSession))
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:

@@ -28,6 +28,7 @@ from aidloom.sources.standard import Node
 from aidloom.sources.xml_reader import Shape, XmlFile, to_document, to_elements
 
 REGISTRY_SCHEMA = "path STRING, filetype STRING, encoding STRING, bytes BIGINT"
+READING_COLUMNS = ("content", "encoding")
 ATTRIBUTES_TYPE = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 ELEMENT_TYPE = f"""STRUCT<
     node: STRING, locator: STRING, lineage: ARRAY<INT>, attributes: {ATTRIBUTES_TYPE},
@@ -39,7 +40,8 @@ ROWS_PER_BATCH = 256
 
 _ROOT_TAGS = {kind.name: kind.root_tag for kind in KINDS}
 _RECORD_TAGS = {kind.name: kind.record_tag for kind in KINDS}
-_READING_COLUMNS = ("content", "encoding")
+
+Trees = Mapping[RecordKind, Node]
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,13 @@ class Dump:
         """The same dump with another selection of its files, or more columns on them."""
         return replace(self, files=files)
 
+    def where(self, condition: str) -> Dump:
+        """The files that meet a condition."""
+        return self.with_files(self.files.where(condition))
+
     def of_kind(self, kind: RecordKind) -> Dump:
         """The files registered as one kind."""
-        return self.with_files(self.files.where(f"filetype = {literal(kind.name)}"))
+        return self.where(f"filetype = {literal(kind.name)}")
 
     def sample(self, size: int | None) -> Dump:
         """The first ``size`` files by path, readable or not; all of them for ``None``."""
@@ -117,20 +123,14 @@ class Dump:
             describe, "status STRING, reason STRING, root STRING, version STRING, legacy BOOLEAN, records BIGINT"
         )
 
-    def documents(
-        self, current: Mapping[RecordKind, Node], legacy: Mapping[RecordKind, Node], list_unread: bool = False
-    ) -> DataFrame:
+    def documents(self, current: Trees, legacy: Trees, list_unread: bool = False) -> DataFrame:
         """One row per record of the readable files: ``version``, ``legacy``, ``pos``, ``document`` and ``unread``.
 
         A file is read with the tree given for its kind and version, and skipped if there is none. ``document`` holds
-        what is in that tree, every value as written; with ``list_unread``, ``unread`` locates what a current record
+        what is in that tree, every value as written. With ``list_unread``, ``unread`` locates what a current record
         has outside it.
         """
-        shapes = {
-            (kind.name, is_legacy): _shape(tree)
-            for is_legacy, trees in ((False, current), (True, legacy))
-            for kind, tree in trees.items()
-        }
+        shapes = _shapes(current, legacy)
 
         def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
             if (shape := shapes.get((filetype, file.legacy))) is not None and _is_readable(file, filetype):
@@ -140,17 +140,20 @@ class Dump:
 
         return self._read(cut, "version STRING, legacy BOOLEAN, pos INT, document STRING, unread ARRAY<STRING>")
 
-    def elements(self) -> DataFrame:
-        """One row per record of the readable files: ``legacy``, ``root_attributes``, ``pos`` and all its ``elements``.
+    def elements(self, current: Trees, legacy: Trees, only_with_unread: bool = False) -> DataFrame:
+        """Like `documents`, but with ``legacy``, ``root_attributes``, ``pos`` and a flat list of all ``elements``.
 
         Elements are in document order, the record first. ``lineage`` holds the list positions of an element's
         ancestors and itself; ``head`` and ``tail`` are the text before its first child and after its end.
+        ``only_with_unread`` skips the records that have nothing outside their tree.
         """
+        shapes = _shapes(current, legacy)
 
         def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            if _is_readable(file, filetype):
+            if (shape := shapes.get((filetype, file.legacy))) is not None and _is_readable(file, filetype):
                 for pos, record in enumerate(file.records(_RECORD_TAGS[filetype])):
-                    yield file.legacy, list(file.attributes.items()), pos, to_elements(record)
+                    if not only_with_unread or to_document(record, shape)[1]:
+                        yield file.legacy, list(file.attributes.items()), pos, to_elements(record)
 
         return self._read(
             cut, f"legacy BOOLEAN, root_attributes {ATTRIBUTES_TYPE}, pos INT, elements ARRAY<{ELEMENT_TYPE}>"
@@ -163,7 +166,7 @@ class Dump:
             files = self.files.repartition(self.tasks)
         else:
             files = spread(self.files).withColumn("content", F.expr("CAST(content AS BINARY)"))
-        carried = StructType([column for column in files.schema if column.name not in _READING_COLUMNS])
+        carried = StructType([column for column in files.schema if column.name not in READING_COLUMNS])
         added = StructType.fromDDL(schema)
         carried_names, added_schema = carried.names, to_arrow_schema(added)
 
@@ -175,13 +178,19 @@ class Dump:
                     indexes, *columns = zip(*chunk)
                     arrays = batch.select(carried_names).take(list(indexes)).columns
                     arrays += [pa.array(values, column.type) for values, column in zip(columns, added_schema)]
-                    yield pa.record_batch(arrays, names=carried_names + added_schema.names)
+                    yield from pa.table(arrays, names=carried_names + added_schema.names).to_batches()
 
         return files.mapInArrow(read, StructType([*carried, *added]).toNullable())
 
 
-def _shape(node: Node) -> Shape:
-    return {child.name: _shape(child) for child in node.children}
+def _shapes(current: Trees, legacy: Trees) -> dict[tuple[str, bool], Shape]:
+    """The names in each tree as nested dicts, by filetype and whether it is for legacy files."""
+
+    def shape(node: Node) -> Shape:
+        return {child.name: shape(child) for child in node.children}
+
+    by_version = {False: current, True: legacy}
+    return {(kind.name, old): shape(tree) for old, trees in by_version.items() for kind, tree in trees.items()}
 
 
 def _is_readable(file: XmlFile, filetype: str | None) -> bool:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aidloom.runtime.sizing import input_bytes
+from aidloom.runtime.sizing import LEAST_BYTES_PER_TASK, input_bytes, task_count
 from aidloom.sinks.store import Release, Store
 
 REPLAY_BYTES_PER_FILE = 64 << 20
@@ -22,7 +21,8 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
 
 def write_feed(rows: DataFrame, folder: str, order: Sequence[str], batches: int) -> int:
     """Lay out a stored table as a feed, to backfill a stream from it, and return how many files make one batch."""
-    files_per_batch = max(1, math.ceil(input_bytes(rows) / (batches * REPLAY_BYTES_PER_FILE)))
+    batch_bytes = input_bytes(rows) / batches
+    files_per_batch = task_count(rows.sparkSession, batch_bytes, LEAST_BYTES_PER_TASK, REPLAY_BYTES_PER_FILE)
     rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
     return files_per_batch
 

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aidloom.analysis.spending import MONTHLY_KEYS, monthly_shares, monthly_spend
 from aidloom.functions import lineage
-from aidloom.operators.allocation import Shares, augment_transactions
+from aidloom.operators.allocation import Shares
+from aidloom.operators.augment import augment_transactions
 from aidloom.operators.census import resolve_types, typed_values
 from aidloom.operators.currency import Conversion
 from aidloom.operators.grouping import summarise
-from aidloom.plans.load import UPDATE_ORDER, Loader, unfinished
+from aidloom.operators.updates import UPDATE_ORDER
+from aidloom.plans.load import Loader, unfinished
 from aidloom.runtime.scratch import stage
 from aidloom.runtime.session import for_each
 from aidloom.sinks.store import Release, Store
@@ -46,7 +48,8 @@ def track_current_files(updates: DataFrame, store: Store, interval: str | None =
     """Keep ``current_files``: each changed path with its winning update, and whether it is live, broken or deleted."""
     inspected = Dump(updates).inspect().selectExpr(
         "path",
-        *UPDATE_ORDER,
+        "fetched_at",
+        "update_id",
         "action",
         "CASE WHEN action = 'delete' THEN 'deleted' WHEN status = 'ok' THEN 'live' ELSE 'broken' END AS state",
         "IF(action = 'delete', 0, records) AS records",
@@ -54,7 +57,7 @@ def track_current_files(updates: DataFrame, store: Store, interval: str | None =
     files = summarise(
         inspected.dropDuplicates(["update_id"]),
         ["path"],
-        winner=f"max(struct({', '.join(UPDATE_ORDER)}, action, state, records))",
+        winner=f"max(struct({UPDATE_ORDER}, action, state, records))",
         updates="count(*)",
     )
     columns = ["winner.update_id", "winner.action", "winner.fetched_at", "updates", "winner.state", "winner.records"]

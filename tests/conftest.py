@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from aidloom.runtime.scratch import remove_scratch
 from aidloom.runtime.session import build_session, session_settings
 from aidloom.sinks.store import Store
 from aidloom.sources.standard import Standard
@@ -23,7 +24,9 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return build_session("local[*]", settings)
+    session = build_session("local[*]", settings)
+    yield session
+    remove_scratch(session)
 
 
 @pytest.fixture(scope="session")

@@ -140,7 +140,8 @@ def publisher_scorecard(data_dir):
         errors = [standard.violations(record).total() for _, _, record in records(group, legacy=False)]
         names = [name for _, _, record in records(group, "activity") if (name := record.first_text("aid-identifier"))]
         counts = len(group), sum(f.status != "ok" for f in group), sum(f.legacy for f in group)
-        yield prefix, *counts, len(list(records(group))), sum(map(bool, errors)), sum(errors), len(names) - len(set(names))
+        repeated = len(names) - len(set(names))
+        yield prefix, *counts, len(list(records(group))), sum(map(bool, errors)), sum(errors), repeated
 
 
 def dump_changes(data_dir):
@@ -178,7 +179,7 @@ def merge_file_updates(data_dir):
 
 
 def stream_latest_files(data_dir):
-    counts = Counter(path for path, _ in {(row["path"], row["update_id"]) for row in table_rows(data_dir, "file_updates")})
+    counts = Counter({row["update_id"]: row["path"] for row in table_rows(data_dir, "file_updates")}.values())
     for path, row in xml_model.winning_updates(data_dir).items():
         file = xml_model.File(row)
         state = "deleted" if row["action"] == "delete" else "live" if file.status == "ok" else "broken"
@@ -199,7 +200,8 @@ def full_refresh(data_dir):
 
 def sample_refresh(data_dir, sample=50):
     for file in sorted(files(data_dir), key=lambda file: file.path)[:sample]:
-        found = [t for record in xml_model.raw_records(data_dir, [file]) for t in allocated_transactions(data_dir, record)]
+        stored = xml_model.raw_records(data_dir, [file])
+        found = [transaction for record in stored for transaction in allocated_transactions(data_dir, record)]
         yield file.path, len(file.records), len(found), sum(len(t[2]) for t in found), total(t[1] for t in found)
 
 

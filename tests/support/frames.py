@@ -14,7 +14,8 @@ from aidloom.sources.tables import SCHEMAS
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """Rows under a schema or the name of an input table. A dict leaves its missing columns null."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    return local_rows(spark, (tuple(map(row.get, struct.names)) if isinstance(row, dict) else row for row in rows), struct)
+    tuples = (tuple(map(row.get, struct.names)) if isinstance(row, dict) else row for row in rows)
+    return local_rows(spark, tuples, struct)
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-CURRENT_ACTIVITIES = """﻿<?xml version="1.0" encoding="ISO-8859-1"?>
+CURRENT_ACTIVITIES = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
 <aid-activities version="2.03" xmlns:ext="https://ext.example/ns">
   <!-- <aid-activity><aid-identifier>COMMENTED</aid-identifier></aid-activity> -->
   <aid-activity default-currency="EUR" xml:lang="" hierarchy=" +2 " humanitarian="yes" ext:grade="A" ext:Grade="b"
@@ -69,7 +69,8 @@ LEGACY_ACTIVITIES = """<?xml version="1.0"?>
     <transaction><transaction-type code="3"/><sector code="11110"/></transaction>
     <activity-website/><activity-website>https://wells.example</activity-website>
     <document-link url="https://a.example"><title>Plan</title></document-link><document-link/>
-    <crs-add><aidtype-flag code="1" significance="1"/><aidtype-flag/></crs-add><crs-add><aidtype-flag code="2"/></crs-add>
+    <crs-add><aidtype-flag code="1" significance="1"/><aidtype-flag/></crs-add>
+    <crs-add><aidtype-flag code="2"/></crs-add>
     <fss><forecast year="2014">12</forecast></fss>
   </aid-activity>
   <aid-activity><activity-website/><other-identifier/></aid-activity>
@@ -88,8 +89,8 @@ LEGACY_ORGANISATIONS = """<aid-organisations version="1.05">
 
 def activities(*identifiers: str, version: str = "2.03", body: str = "") -> str:
     """A file with one small activity per identifier."""
-    found = "".join(f"<aid-activity><aid-identifier>{name}</aid-identifier>{body}</aid-activity>" for name in identifiers)
-    return f'<aid-activities version="{version}">{found}</aid-activities>'
+    found = (f"<aid-activity><aid-identifier>{name}</aid-identifier>{body}</aid-activity>" for name in identifiers)
+    return f'<aid-activities version="{version}">{"".join(found)}</aid-activities>'
 
 
 DUMP_FILES = [
@@ -153,6 +154,7 @@ def _related(number: int, name: str, *parents: str) -> tuple:
 
 
 _DAYS = ("2019-12-31", "2020-01-01", "2020-02-29", "2020-12-31", "2021-01-01", "")
+_NARRATIVES = [None, {}, {"$": ""}, {"@xml:lang": "fr"}, {"$": ' "a"\\\n\U0001F30D', "@xml:lang": ""}]
 _FIGURES = {"target": [None, {"@value": "45%"}, {"@value": " +10.5 "}], "actual": [{"@value": "7\n"}, {"@value": "9"}]}
 
 RAW_RECORDS = [
@@ -163,7 +165,7 @@ RAW_RECORDS = [
         "aid-identifier": "ODD-4",
         "@default-currency": "eur",
         "reporting-org": {"@ref": "ODD-ORG"},
-        "title": {"narrative": [None, {}, {"$": ""}, {"@xml:lang": "fr"}, {"$": ' "a"\\\n\U0001F30D', "@xml:lang": ""}]},
+        "title": {"narrative": _NARRATIVES},
         "description": [{"narrative": []}, {}],
         "activity-date": [
             {"@type": "1", "@iso-date": "2020-05-05"}, {"@type": "1", "@iso-date": "2019-01-01"}, None,
@@ -221,10 +223,11 @@ EXCHANGE_RATES = [
 ]
 
 _OWNER = {"dataset": "0odd-set", "prefix": "0odd"}
+_IDENTIFIERS = {"900001": "ODD-A", "9000010": " odd-a ", "900002": "ODD-B", "900003": " ", "900004": None}
 
 ACTIVITIES = [
     {"_link_activity": link, "aididentifier": name, "defaultcurrency": "USD", **_OWNER}
-    for link, name in (("900001", "ODD-A"), ("9000010", " odd-a "), ("900002", "ODD-B"), ("900003", " "), ("900004", None))
+    for link, name in _IDENTIFIERS.items()
 ]
 
 
@@ -269,7 +272,8 @@ AID_TRANSACTIONS = [
 TRANSACTION_SECTORS = [
     (f"900001.transaction.{parent}.sector.{place}", f"900001.transaction.{parent}", "900001", vocabulary, code, name)
     for parent, place, vocabulary, code, name in (
-        (2, 10, "1", "TENTH", None), (2, 9, "", "NINTH", "Ninth"), (2, 0, "2", "OTHER", None), (3, 0, None, None, "Name"),
+        (2, 10, "1", "TENTH", None), (2, 9, "", "NINTH", "Ninth"),
+        (2, 0, "2", "OTHER", None), (3, 0, None, None, "Name"),
     )
 ]
 
@@ -277,7 +281,8 @@ ACTIVITY_SECTORS = [
     (f"90000{activity}.sector.{place}", f"90000{activity}", "0odd", vocabulary, code, None, percentage)
     for place, (activity, vocabulary, code, percentage) in enumerate([
         (1, None, "111", 150.0), (1, "1", None, -50.0), (1, "", "112", 10.0), (1, "1", "113", 0.0),
-        (2, "1", "111", None), (2, "1", "111", 50.0), (3, "1", "111", 0.3), (3, "1", "112", -0.1), (3, "1", "113", -0.2),
+        (2, "1", "111", None), (2, "1", "111", 50.0),
+        (3, "1", "111", 0.3), (3, "1", "112", -0.1), (3, "1", "113", -0.2),
     ])
 ]
 

@@ -31,7 +31,7 @@ def column_name(names: tuple[str, ...]) -> str:
 
 def collapsed(narratives: list) -> str:
     pairs = [(dig(item, "@xml:lang"), dig(item, "$") or "") for item in narratives]
-    return ", ".join(f"{language.upper()}: {text}" if language else text for language, text in pairs if language or text)
+    return ", ".join(f"{lang.upper()}: {text}" if lang else text for lang, text in pairs if lang or text)
 
 
 def is_string_list(items: list) -> bool:
@@ -79,7 +79,8 @@ class Object:
     @property
     def inherited(self) -> dict:
         source = self.record["object"] if self.record["filetype"] == "activity" else None
-        return {"aididentifier": dig(source, "aid-identifier"), "reportingorg_ref": dig(source, "reporting-org", "@ref")}
+        identifier, reporter = dig(source, "aid-identifier"), dig(source, "reporting-org", "@ref")
+        return {"aididentifier": identifier, "reportingorg_ref": reporter}
 
     @property
     def dates(self) -> dict:

@@ -232,14 +232,16 @@ def rewrites(old: Element, node: str) -> list[Element]:
     if node == "aid-activity" and (found := old.all("other-identifier")):
         owner = Element("owner-org", {"ref": first(found, "owner-ref")})
         owner.children.append(Element("narrative", text=first(found, "owner-name")))
-        made.append(Element("other-identifier", {"type": "A9", "ref": _first(e.text for e in found) or ""}, None, [owner]))
+        attributes = {"type": "A9", "ref": _first(e.text for e in found) or ""}
+        made.append(Element("other-identifier", attributes, None, [owner]))
     if node == "aid-activity" and (found := old.all("activity-website")):
         title = Element("title", children=[Element("narrative", {"xml:lang": "en"}, "Activity website")])
         attributes = {"url": _first(e.text for e in found) or "", "format": "text/html"}
         made.append(Element("document-link", attributes, None, [title, Element("category", {"code": "A12"})]))
     if node == "aid-activity/location":
         if first(found := old.all("administrative")[::-1], "code") is not None:
-            made.append(Element("administrative", {name: first(found, name) for name in ("code", "vocabulary", "level")}))
+            attributes = {name: first(found, name) for name in ("code", "vocabulary", "level")}
+            made.append(Element("administrative", attributes))
         if (found := old.all("coordinates")) and not old.all("point"):
             pairs = ([e.attributes[name] for name in ("latitude", "longitude") if name in e.attributes] for e in found)
             positions = [Element("pos", text=" ".join(pair)) for pair in pairs]

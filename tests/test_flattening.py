@@ -69,8 +69,9 @@ def test_the_census_of_records_equals_that_of_their_json_rows(spark, data_dir):
 
 
 def test_json_documents_split_without_a_standard(spark, store, tmp_path):
+    part = {"w.kg": 2.5, "bits": [None, {"on": True}]}
     documents = [
-        {"no": 1, "a": {"b": 1}, "a_b": "x", "grid": [[1], [2]], "part-list": [{"w.kg": 2.5, "bits": [None, {"on": True}]}]},
+        {"no": 1, "a": {"b": 1}, "a_b": "x", "grid": [[1], [2]], "part-list": [part]},
         {"no": 2, "a": {"b": 5}, "made": "2024-01-30T10:00:00-05:00", "tags": ["p", "q"], "part-list": []},
     ]
     (tmp_path / "shop").mkdir()

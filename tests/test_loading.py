@@ -80,6 +80,14 @@ def test_a_stopped_load_resumes_without_reading_finished_files(spark, store, tmp
     assert store.read(load.REJECTS).select("path", "status").collect() == [("data/p/3.xml", "malformed")]
 
 
+def test_the_records_of_a_very_large_file_are_shared_out_and_keep_their_ids(spark, store):
+    names = [f"N{number}" for number in range(2 * load.LARGE_FILE_RECORDS)]
+    files = frame(spark, "dump_files", [*FILES, ("data/q/1.xml", "activity", activities(*names))])
+    load.load_dump(store, Dump(files), LOADER)
+    assert stored(store) == list(enumerate(["A", "B", "C", "D", *names], 1))
+    assert len(store.read(ACTIVITY.raw_table).inputFiles()) >= spark.sparkContext.defaultParallelism
+
+
 def test_merging_keeps_untouched_ids_and_ignores_old_and_repeated_updates(spark, store):
     assert load.load_dump(store, Dump(frame(spark, "dump_files", FILES)), LOADER) == {"activity": 4, "organisation": 0}
     first = [update(1, "data/p/1.xml", 5, 5, None), update(2, "data/p/3.xml", 5, 5, activities("MENDED"))]

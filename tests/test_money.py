@@ -59,9 +59,9 @@ def test_amounts_are_split_by_their_activitys_weights(spark):
     shares = Shares.of(frame(spark, "activity_sectors", sector_rows), frame(spark, "recipient_places", place_rows))
     rows = [(name, "298" if name == "own" else None, 600.0) for name in [*sectors, *places, "bare"]]
     amounts = frame(spark, "_link_activity STRING, recipientregion_code STRING, value DOUBLE", rows)
-    parts = shares.allocate(amounts, "_link_activity")
+    columns = ("_link_activity", "sector_code", "recipientcountry_code", "recipientregion_code", "value")
     assert_same_rows(
-        parts.select("_link_activity", "sector_code", "recipientcountry_code", "recipientregion_code", "value").collect(),
+        shares.allocate(amounts, "_link_activity").select(*columns).collect(),
         [
             ("even", "s0", None, None, 300.0),
             ("even", "s1", None, None, 300.0),
@@ -83,7 +83,7 @@ def test_amounts_are_split_by_their_activitys_weights(spark):
 
 
 def traced(spark, *payments: tuple, **options) -> list:
-    """Payments are the activity, the transaction type, the dollars and the activity or organisation at the other end."""
+    """A payment is an activity, a transaction type, dollars, and the activity or organisation at the other end."""
     rows = [
         {
             "_link_activity": activity,
@@ -97,7 +97,8 @@ def traced(spark, *payments: tuple, **options) -> list:
         }
         for activity, code, dollars, other in payments
     ]
-    return trace_funds_to_origin(frame(spark, "aid_transactions", rows).selectExpr("*", "value AS value_usd"), **options).collect()
+    converted = frame(spark, "aid_transactions", rows).selectExpr("*", "value AS value_usd")
+    return trace_funds_to_origin(converted, **options).collect()
 
 
 def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
@@ -122,7 +123,7 @@ def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
     )
 
 
-def test_money_that_is_still_going_round_is_reported_rather_than_lost(spark):
+def test_money_that_is_still_in_a_ring_is_reported_rather_than_lost(spark):
     ring = [("a", "1", 90, "b"), ("b", "1", 90, "a"), ("a", "1", 10, "outside"), ("a", "4", 100, None)]
     assert_same_rows(
         traced(spark, *ring, hops=4), [("outside", "outside_funder", "a-org", 1.9), (None, "untraced", "a-org", 8.1)]

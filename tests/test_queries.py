@@ -64,13 +64,16 @@ WITH_SQL = {
     reports.commitment_vs_spend: reports_sql.COMMITMENT_AND_SPEND,
     reports.cumulative_spend: reports_sql.CUMULATIVE_SPEND,
     reports.budget_breakdown: reports_sql.BUDGET_BREAKDOWN,
+    reports.quarterly_budgets: reports_sql.QUARTERLY_BUDGETS,
     reports.organisation_budget_vs_spend: reports_sql.BUDGETS_AND_SPEND,
     reports.result_achievement: reports_sql.RESULT_ACHIEVEMENT,
     audits.conversion_gaps: audits_sql.CONVERSION_GAPS,
     audits.percentage_audit: audits_sql.PERCENTAGE_AUDIT,
+    audits.date_audit: audits_sql.DATE_AUDIT,
     audits.unusual_amounts: audits_sql.UNUSUAL_AMOUNTS,
     audits.type_conflicts: audits_sql.TYPE_CONFLICTS,
     audits.latest_activity_copies: audits_sql.ACTIVITY_COPIES,
+    audits.duplicate_transactions: audits_sql.DUPLICATE_TRANSACTIONS,
     audits.match_reported_flows: audits_sql.REPORTED_FLOWS,
     audits.match_receiver_names: audits_sql.RECEIVER_MATCHES,
     streams.stream_daily_updates: streams_sql.DAILY_UPDATES,

@@ -17,6 +17,7 @@ from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.runtime.files import path_inside
 from aidloom.sources import xml_reader
 from aidloom.sources.dump import Dump
+from aidloom.sources.standard import Node
 from tests.support import xml_model
 from tests.support.frames import frame
 from tests.support.odd_rows import CURRENT_ACTIVITIES, LEGACY_ACTIVITIES, activities
@@ -58,7 +59,8 @@ def test_a_folder_without_a_registry_is_listed_and_read_in_its_own_encodings_and
         ("data/b/organisations.xml", "organisation", "ok", 1),
         ("data/b/unknown-encoding.xml", None, "malformed", 0),
     ]
-    identifiers = dump.sample(2).elements().selectExpr("elements[1].node", "elements[1].text")
+    records = dump.sample(2).elements({ACTIVITY: Node(ACTIVITY.record_tag)}, legacy={})
+    identifiers = records.selectExpr("elements[1].node", "elements[1].text")
     assert identifiers.collect() == [("aid-activity/aid-identifier", "Café")] * 2
 
 
@@ -69,9 +71,10 @@ def test_a_path_from_data_cannot_leave_its_folder(path):
 
 
 def test_value_forms_agree_with_the_calendar(spark):
-    years, numbers = ("0000", "0004", "1900", "2000", "2023", "2024"), ("00", "01", "02", "04", "12", "13", "29", "30", "31")
+    years, numbers = "0000 0004 1900 2000 2023 2024".split(), "00 01 02 04 12 13 29 30 31".split()
+    endings = ("Z", "+02:00", "T23:59:59.5-05:00", "T24:00:00", " 10:00:00", "T10:00:00.")
     texts = [f"{year}-{month}-{day}" for year in years for month in numbers for day in numbers]
-    texts += [f"2024-01-30{rest}" for rest in ("Z", "+02:00", "T23:59:59.5-05:00", "T24:00:00", " 10:00:00", "T10:00:00.")]
+    texts += [f"2024-01-30{ending}" for ending in endings]
     texts += ["", ".", "1.", "-.5", "+7", " 7\n", "7 ", "1e3", "1,000", "NaN", "1d", "yes", "True", "true", "0", None]
     rows = frame(spark, "raw STRING", [(text,) for text in texts])
     for raw, *values in rows.selectExpr("raw", *(decoded("raw", name) for name in FORMS)).collect():
@@ -101,18 +104,18 @@ def test_a_legacy_record_and_its_current_twin_are_stored_alike(spark, standard):
 
 
 def test_sorting_loses_nothing_and_sorting_again_changes_nothing(spark, standard, data_dir, tmp_path):
-    without_stray_text = CURRENT_ACTIVITIES.replace("stray text", "")
-    write_sorted_dump(sort_records(dump_of(spark, without_stray_text, CURRENT_ACTIVITIES), standard), str(tmp_path))
-    assert "<transaction></transaction>stray text<" in (tmp_path / "data/p/1.xml").read_text()
-    written = xml_model.parse((tmp_path / "data/p/0.xml").read_text())
+    folder, without_stray_text = tmp_path / "sorted", CURRENT_ACTIVITIES.replace("stray text", "")
+    write_sorted_dump(sort_records(dump_of(spark, without_stray_text, CURRENT_ACTIVITIES), standard), str(folder))
+    assert "<transaction></transaction>stray text<" in (folder / "data/p/1.xml").read_text()
+    written = xml_model.parse((folder / "data/p/0.xml").read_text())
     model, original = xml_model.Standard(data_dir), xml_model.parse(without_stray_text)
     assert written.attributes == original.attributes
     assert written.children == [model.sorted(record, record.tag) for record in original.all("aid-activity")]
-    assert [row.changed for row in sort_records(Dump.open(spark, str(tmp_path)), standard).collect()] == [False] * 6
+    assert [row.changed for row in sort_records(Dump.open(spark, str(folder)), standard).collect()] == [False] * 6
 
 
 def test_only_the_most_used_extensions_are_promoted_but_all_values_are_kept(spark, standard):
-    dump = dump_of(spark, activities("A", "B", body="<common/><common>1</common>"), activities("C", body="<rare>2</rare>"))
-    values = extension_values(dump, standard)
+    common, rare = activities("A", "B", body="<common/><common>1</common>"), activities("C", body="<rare>2</rare>")
+    values = extension_values(dump_of(spark, common, rare), standard)
     assert [(node.name, node.repeats) for node in learn_extensions(values, most=1)] == [("common", True)]
     assert ("rare[0]", "2") in values.select("locator", "value").collect()

@@ -56,7 +56,7 @@ def source_folder(folder: Path, data_dir: str, **datasets: str) -> str:
 def target(spark, data_dir, tmp_path_factory) -> Path:
     source = source_folder(tmp_path_factory.mktemp("source"), data_dir, wells=WELLS, cut_off=WELLS[:400])
     target = tmp_path_factory.mktemp("target")
-    main(["refresh", source, str(target), "--as-of", "2024-06-30", "--destination", str(target / "public")])
+    main(["refresh", source, str(target), "--as-of", "2024-06-30", "--destination", str(target / "public")], spark)
     return target
 
 
@@ -124,7 +124,7 @@ def test_a_failed_portable_export_is_left_out_but_any_other_failure_stops_the_jo
 
 def test_a_later_run_drops_what_the_dump_no_longer_has(spark, data_dir, target, tmp_path):
     again = str(shutil.copytree(target / "tables", tmp_path / "target/tables").parent)
-    main(["refresh", source_folder(tmp_path / "source", data_dir, bare=activities("B")), again, "--no-export"])
+    main(["refresh", source_folder(tmp_path / "source", data_dir, bare=activities("B")), again, "--no-export"], spark)
     tables = Store(spark, f"{again}/tables")
     assert "sector" not in tables and tables.read("transaction_breakdown").isEmpty()
     assert tables.read("activity").select("aididentifier").collect() == [("B",)]
@@ -133,9 +133,9 @@ def test_a_later_run_drops_what_the_dump_no_longer_has(spark, data_dir, target,
 def test_tables_can_be_rebuilt_from_merged_raw_tables(spark, data_dir, tmp_path):
     source, target = source_folder(tmp_path / "source", data_dir, bare=activities("B")), str(tmp_path / "target")
     frame(spark, "file_updates", [update(1, "data/pub1/bare.xml", 1, 1, WELLS)]).write.parquet(f"{tmp_path}/updates")
-    main(["load", source, target])
-    main(["merge", source, target, f"{tmp_path}/updates"])
-    main(["process", source, target, "--as-of", "2024-06-30", "--rate-month", "historical", "--namespace", "merged"])
+    main(["load", source, target], spark)
+    main(["merge", source, target, f"{tmp_path}/updates"], spark)
+    main(["process", source, target, "--as-of", "2024-06-30", "--rate-month", "historical", "--namespace", "merged"], spark)
     assert spark.sql("SELECT aididentifier, sum(value_usd) FROM merged.transaction GROUP BY 1").collect() == [
         ("XX-1-A", 2100.0)
     ]
@@ -155,7 +155,7 @@ def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_p
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " a ", "a\rb", "a\r\nb", '"', '\\"', "a,b", "NULL", "#x", "\x00", "﻿", "00010"]
+    texts = [None, "", " a ", "a\rb", "a\r\nb", '"', '\\"', "a,b", "NULL", "#x", "\x00", "\ufeff", "00010"]
     schema = "text STRING, moment TIMESTAMP_NTZ, number DOUBLE, list ARRAY<STRING>"
     table = frame(spark, schema, [(text, datetime(2024, 3, 10, 2, 30, 0, 500), 0.1 + 0.2, [text]) for text in texts])
     write_csv(table.coalesce(1), f"{tmp_path}/csv")

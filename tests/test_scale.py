@@ -23,6 +23,8 @@ from tests.support import expected
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import frame, plan_of
 
+EDGES = "source STRING, target STRING"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -77,14 +79,14 @@ def test_components_of_shuffled_lines_and_a_hub(spark):
     names = random.Random(1).sample([f"{n:03d}" for n in range(300)], 300)
     line, hub = names[:200], names[200:]
     edges = [*zip(line, line[1:]), *((max(hub), spoke) for spoke in hub)]
-    found = connected_components(frame(spark, "source STRING, target STRING", edges)).collect()
+    found = connected_components(frame(spark, EDGES, edges)).collect()
     assert_same_rows(found, [(node, min(group)) for group in (line, hub) for node in group if node != min(group)])
 
 
 def test_nearest_sources_of_a_random_graph_with_a_long_tail(spark):
     generator, nodes = random.Random(2), [f"{n:03d}" for n in range(160)]
     edges = {tuple(generator.sample(nodes[:60], 2)) for _ in range(80)} | set(zip(nodes[59:], nodes[60:]))
-    found = nearest_sources(frame(spark, "node STRING", zip(nodes)), frame(spark, "source STRING, target STRING", edges))
+    found = nearest_sources(frame(spark, "node STRING", zip(nodes)), frame(spark, EDGES, edges))
     assert_same_rows(found.collect(), expected.nearest_sources(nodes, edges))
 
 

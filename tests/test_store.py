@@ -67,7 +67,7 @@ def test_registering_replaces_its_own_entries_and_no_others(spark, store, tmp_pa
     publish(store, kept=2)
     register_tables(store, "daily")
     assert sorted(table.name for table in spark.catalog.listTables("daily")) == ["kept", "notes"]
-    assert spark.sql("SELECT value FROM daily.kept UNION ALL SELECT value FROM neighbour.gone").collect() == [(2,), (7,)]
+    assert spark.table("daily.kept").first().value == 2 and spark.table("neighbour.gone").first().value == 7
 
     publish(store, notes=3)
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
