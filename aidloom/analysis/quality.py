@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from aidloom.functions import lineage
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.allocation import IN_DEFAULT_VOCABULARY, IS_COUNTRY, IS_REGION, WEIGHT, rounded
-from aidloom.operators.census import typed_values
+from aidloom.operators.census import type_census, typed_values
 from aidloom.operators.currency import monthly_rates
 from aidloom.operators.decoding import checked_records
 from aidloom.operators.flatten import NestedRecords
@@ -107,22 +107,28 @@ def unusual_amounts(converted: DataFrame, ratio: float = UNUSUAL_RATIO) -> DataF
 
 
 def type_conflicts(objects: DataFrame) -> DataFrame:
-    """The publishers whose values differ from a field's usual type, and so force the whole column to be text."""
-    per_publisher = summarise(
-        typed_values(objects, "prefix", "dataset", "_link").where("value_type != 'null'"),
-        ["object_type", "key", "prefix", "value_type"],
+    """The publishers whose values differ from a field's usual type, and so force the whole column to be text.
+
+    A census first finds the few fields with a conflict, so only their odd values are ever shuffled.
+    """
+    field = "concat(length(object_type), ' ', object_type, key) AS field"
+    given = "FILTER (WHERE value_type != 'null')"
+    usual = summarise(
+        type_census(objects),
+        ["object_type", "key"],
+        types=f"count(*) {given}",
+        usual_type=f"min_by(value_type, struct(-count, value_type)) {given}",
+    )
+    conflicts = stage(usual.where("types > 1"), "conflicts")
+    values = typed_values(objects, "prefix", "dataset", "_link").selectExpr("*", field)
+    compared = join_lookup(values, conflicts.selectExpr(field, "usual_type"), "field", "_link", SIDE_TABLE_BYTES)
+    return summarise(
+        compared.where("value_type NOT IN (usual_type, 'null')"),
+        ["object_type", "key", "prefix", "value_type", "usual_type"],
         odd_values="count(*)",
         datasets="count(DISTINCT dataset)",
         example_link="min(_link)",
     )
-    per_publisher = stage(per_publisher, "value-types")
-    per_type = summarise(per_publisher, ["object_type", "key", "value_type"], uses="sum(odd_values)")
-    usual = summarise(per_type, ["object_type", "key"], usual_type="min(struct(-uses, value_type)).value_type")
-    return (
-        per_publisher.join(usual, ["object_type", "key"])
-        .where("value_type != usual_type")
-        .select("object_type", "key", "prefix", "value_type", "usual_type", "odd_values", "datasets", "example_link")
-    )
 
 
 def unknown_codes(records: NestedRecords) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from aidloom.functions.sql import named
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import LookupJoin, join_lookup
+from aidloom.operators.skew import Lookup, LookupJoin, join_lookup
 from aidloom.runtime.sizing import spread
 
 WEIGHT = "coalesce(percentage, 100D)"
@@ -98,16 +99,18 @@ def geography_shares(places: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shares:
-    """The usable shares of every activity on both axes."""
+    """The usable shares of every activity on both axes, and the tables they came from unless they were `merged`."""
 
     sectors: DataFrame
     places: DataFrame
+    sources: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, sectors: DataFrame, places: DataFrame) -> Shares:
         """Work out the shares from the activities' sector and place tables."""
         by_sector, by_place = sector_shares(sectors), geography_shares(places).drop("locationtype")
-        return cls(*(shares.where("share IS NOT NULL").drop("_link", "weight") for shares in (by_sector, by_place)))
+        usable = (shares.where("share IS NOT NULL").drop("_link", "weight") for shares in (by_sector, by_place))
+        return cls(*usable, {"sector": sectors, "place": places})
 
     def merged(self, by_sector: bool = True, by_region: bool = True) -> Shares:
         """One share per activity and code, for reports that sum over the rest anyway. ``parts`` counts what merged."""
@@ -129,16 +132,15 @@ class Shares:
         """
         own = amounts.columns
 
-        def unless_given(*columns: str) -> str:
-            return " AND ".join(f"{column} IS NULL" for column in columns if column in own) or "true"
-
-        def axis(shares: DataFrame, name: str) -> DataFrame:
-            return shares.withColumnsRenamed({"share": f"_{name}_share", "parts": f"_{name}_parts"})
+        def axis(shares: DataFrame, name: str, *codes: str) -> Lookup:
+            names_none = " AND ".join(f"{code} IS NULL" for code in codes if code in own) or "true"
+            own_names = {"share": f"_{name}_share", "parts": f"_{name}_parts"}
+            return Lookup(shares.withColumnsRenamed(own_names), names_none, self.sources.get(name))
 
         rows = LookupJoin(amounts, "_link_activity", spread_by)(
             amounts,
-            (axis(self.sectors, "sector"), unless_given("sector_code")),
-            (axis(self.places, "place"), unless_given("recipientcountry_code", "recipientregion_code")),
+            axis(self.sectors, "sector", "sector_code"),
+            axis(self.places, "place", "recipientcountry_code", "recipientregion_code"),
         )
         fraction = "coalesce(_sector_share, 1D) * coalesce(_place_share, 1D)"
         columns = {name: f"{name} * ({fraction})" if name in ("value", "value_usd") else name for name in own}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from aidloom.functions.lexical import REAL_DAY
 from aidloom.functions.sql import literal
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import SIDE_TABLE_BYTES, LookupJoin, join_lookup
+from aidloom.operators.skew import SIDE_TABLE_BYTES, Lookup, LookupJoin, join_lookup
 
 # Rates are published late, so the newest month that can be counted on is the one this many days back.
 RATE_DELAY_DAYS = 60
@@ -101,7 +101,7 @@ def convert_at_last_known_rate(amounts: DataFrame, rates: DataFrame) -> DataFram
         f"IF(currency = 'usd', NULL, concat({_month_number('_day')}, ' ', currency)) AS _rate_key",
     )
     by_month = LookupJoin(keyed, "_rate_key", "_link", SIDE_TABLE_BYTES)
-    return by_month(keyed, (spans, "_day BETWEEN rate_date AND _until")).selectExpr(
+    return by_month(keyed, Lookup(spans, "_day BETWEEN rate_date AND _until")).selectExpr(
         "* EXCEPT (_day, _rate_key, _until, _rate)",
         "IF(currency = 'usd', 1D, _rate) AS rate",
         "value / rate AS value_usd",

@@ -1,15 +1,22 @@
-"""Shorthand for grouped aggregates."""
+"""Shorthand for aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aidloom.functions.sql import named
+from aidloom.runtime.sizing import LEAST_BYTES_PER_TASK, input_bytes
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per combination of the key columns, with the named aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, named(aggregates)))
+
+
+def measure(table: DataFrame, aggregates: Iterable[str]) -> Row:
+    """Aggregates over a whole table. One that isn't worth a second task is spared the shuffle."""
+    rows = table.coalesce(1) if input_bytes(table) <= LEAST_BYTES_PER_TASK else table
+    return rows.selectExpr(*aggregates).first()

@@ -10,22 +10,25 @@ from aidloom.runtime.scratch import stage
 
 _ACCURACY = 10_000
 
+# From each group size on, how far to either side of the middle the bracket has to reach: the sketch's error, and two
+# ranks for the middle values themselves.
+_MARGINS = {10_000: 0.0004, 100: 0.03, 0: 0.5}
+
 
 def exact_medians(rows: DataFrame, key: str, value: str, spread_by: str) -> DataFrame:
     """The ``size`` and exact ``median`` of each group's non-null values.
 
     Spark's own median gathers a group in one task. Here a quantile sketch with a guaranteed rank error first brackets
-    the middle. Values beyond the bracket are merely counted, and the few inside it are ranked in slices.
+    the middle. Values beyond the bracket are moved to its ends, and the few that are left are ranked in slices.
     """
-    margin = 4 / _ACCURACY
-    bracket = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {_ACCURACY})"
-    brackets = summarise(rows, [key], size=f"count({value})", bracket=bracket)
-    # In a small group the margin is less than one rank, so there every value is kept.
-    clamped = join_lookup(rows, brackets, key, spread_by).where(f"{value} IS NOT NULL").selectExpr(
-        key,
-        "size",
-        f"""CASE WHEN size < {_ACCURACY} OR {value} BETWEEN bracket[0] AND bracket[1] THEN {value}
-                 WHEN {value} < bracket[0] THEN double('-inf') ELSE double('inf') END AS candidate""",
+    rows = rows.where(f"{value} IS NOT NULL")
+    quantiles = ", ".join(f"0.5 - {margin}, 0.5 + {margin}" for margin in _MARGINS.values())
+    sketch = f"percentile_approx({value}, array({quantiles}), {_ACCURACY})"
+    groups = summarise(rows, [key], size="count(*)", ends=sketch)
+    choices = (f"WHEN size >= {size} THEN slice(ends, {2 * place + 1}, 2)" for place, size in enumerate(_MARGINS))
+    brackets = groups.selectExpr(key, "size", f"CASE {' '.join(choices)} END AS bracket")
+    clamped = join_lookup(rows, brackets, key, spread_by).selectExpr(
+        key, "size", f"least(greatest({value}, bracket[0]), bracket[1]) AS candidate"
     )
     counted = stage(summarise(clamped, clamped.columns, copies="count(*)"), "candidates")
     ranked = running_totals(counted, [key], ["candidate"], {"through": "copies"})

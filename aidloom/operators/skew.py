@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,36 @@ from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
 # A key is hot from this share of the rows, so there are never more than a thousand hot keys.
 HOT_SHARE = 0.001
 SALTS = 512
+CROWDED_ROWS = 5_000
 
-# Code lists and exchange rates don't grow with the records. Up to this stored size they are broadcast in any session.
+# Code lists, rates and catalogs don't grow with the records. Up to this stored size they are broadcast in any session.
 SIDE_TABLE_BYTES = 8 << 20
 
 # Up to this many stored bytes, one task may order a whole group.
 UNSLICED_BYTES = 256 << 10
 
 
+def _is_hot(rows: DataFrame, key: str, least_rows: int) -> str | None:
+    """A test for the keys with a large share of the rows, if there are any. It takes one pass with a sketch."""
+    # With few partitions, it takes a larger share to unbalance them.
+    share = max(HOT_SHARE, 0.1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most = round(1 / share)
+    top, total = rows.selectExpr(f"approx_top_k({key}, {most}, {10 * most})", "count(*)").first()
+    hot = [value for value, count in top if value is not None and count >= max(least_rows, share * total)]
+    return f"{key} IN ({literals(hot)})" if hot else None
+
+
+class Lookup(NamedTuple):
+    """A table to join to the rows that meet ``condition``.
+
+    If a key may have any number of rows in it, ``counted_in`` is a table that tells how many and is cheap to scan.
+    """
+
+    rows: DataFrame
+    condition: str = "true"
+    counted_in: DataFrame | None = None
+
+
 class LookupJoin:
     """Left joins from a large table to lookups on one key.
 
@@ -38,46 +61,49 @@ class LookupJoin:
         self._facts, self._key, self._spread_by, self._allowance = facts, key, spread_by, allowance
 
     @cached_property
-    def _is_hot(self) -> str:
-        """One pass over the keys with a sketch. With few partitions, it takes a larger share to unbalance them."""
-        partitions = int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = max(HOT_SHARE, 0.1 / partitions)
-        most = round(1 / share)
-        top, total = self._facts.selectExpr(f"approx_top_k({self._key}, {most}, {10 * most})", "count(*)").first()
-        hot = [key for key, count in top if key is not None and count >= share * total]
-        return f"{self._key} IN ({literals(hot)})" if hot else "false"
-
-    def __call__(self, rows: DataFrame, *lookups: DataFrame | tuple[DataFrame, str]) -> DataFrame:
-        """Join each lookup in turn; one given with a condition matches only the rows that meet it."""
-        joins = [lookup if isinstance(lookup, tuple) else (lookup, "true") for lookup in lookups]
-        keys = [self._key]
-        if all(is_small(lookup, self._allowance) for lookup, _ in joins):
-            joins = [(F.broadcast(lookup), condition) for lookup, condition in joins]
-        elif self._spread_by:
-            salt = f"IF({self._key} IS NULL OR {self._is_hot}, pmod(hash({self._spread_by}), {SALTS}), 0) AS _salt"
-            copies = f"explode(sequence(0, IF({self._is_hot}, {SALTS - 1}, 0))) AS _salt"
-            rows = rows.selectExpr("*", salt)
-            joins = [(lookup.selectExpr("*", copies), condition) for lookup, condition in joins]
-            keys.append("_salt")
-        theirs = {key: f"_lookup{key}" for key in keys}
-        for lookup, condition in joins:
-            matches = " AND ".join([*(f"{own} = {other}" for own, other in theirs.items()), f"({condition})"])
-            rows = rows.join(lookup.withColumnsRenamed(theirs), F.expr(matches), "left").drop(*theirs.values())
+    def _has_hot_key(self) -> str:
+        return (_is_hot(self._facts, self._key, SALTS) if self._spread_by else None) or "false"
+
+    def __call__(self, rows: DataFrame, *lookups: DataFrame | Lookup) -> DataFrame:
+        """Join each lookup in turn. The rows are shuffled at most once for all of them."""
+        lookups = [lookup if isinstance(lookup, Lookup) else Lookup(lookup) for lookup in lookups]
+        if all(is_small(lookup.rows, self._allowance) for lookup in lookups):
+            for lookup in lookups:
+                rows = _join(rows, F.broadcast(lookup.rows), [self._key], lookup.condition, "left")
+            return rows
+        is_spread = f"{self._key} IS NULL OR {self._has_hot_key}"
+        rows = rows.selectExpr("*", f"IF({is_spread}, pmod(hash({self._spread_by or 0}), {SALTS}), 0) AS _salt")
+        for lookup in lookups:
+            rows = self._join_salted(rows, lookup)
         return rows.drop("_salt")
 
+    def _join_salted(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        def join(facts: DataFrame, matches: DataFrame) -> DataFrame:
+            copies = matches.selectExpr("*", f"explode(sequence(0, IF({self._has_hot_key}, {SALTS - 1}, 0))) AS _salt")
+            return _join(facts, copies, [self._key, "_salt"], lookup.condition, "left")
+
+        is_crowded = None if lookup.counted_in is None else _is_hot(lookup.counted_in, self._key, CROWDED_ROWS)
+        if is_crowded is None:
+            return join(rows, lookup.rows)
+        # For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
+        meets_crowd = f"({is_crowded} AND ({lookup.condition})) <=> true"
+        crowd = lookup.rows.where(is_crowded).selectExpr("*", f"int(rand(0) * {SALTS}) AS _piece")
+        repeated = rows.where(meets_crowd).selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _piece")
+        met = _join(repeated, stage(crowd, "crowd"), [self._key, "_piece"], "true", "inner").drop("_piece")
+        return join(rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"NOT {is_crowded}")).unionByName(met)
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+    theirs = {key: f"_lookup{key}" for key in keys}
+    matches = " AND ".join([*(f"{own} = {other}" for own, other in theirs.items()), f"({condition})"])
+    return rows.join(lookup.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, allowance: int = -1) -> DataFrame:
     """One `LookupJoin`."""
     return LookupJoin(facts, key, spread_by, allowance)(facts, lookup)
 
 
-def join_groups(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to figures of their group, null being a group like any other."""
-    theirs = {key: f"_group{key}" for key in keys}
-    matches = " AND ".join(f"{quote(own)} <=> {quote(other)}" for own, other in theirs.items())
-    return rows.join(figures.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
-
-
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -112,7 +138,7 @@ def running_totals(
         sliced.groupBy(*group, "_slice")
         .agg(*map(F.expr, named(per_slice)))
         .selectExpr(
-            *group,
+            f"struct({by_group}) AS _group",
             "_slice",
             f"count(*) {earlier} AS _earlier",
             *(f"{'sum' if name in totals else 'last'}({name}) {earlier} AS _carried_{name}" for name in per_slice),
@@ -120,7 +146,7 @@ def running_totals(
         .where("_earlier > 0")
     )
     sums, lags = within(f"{by_group}, _slice")
-    return join_groups(sliced, F.broadcast(carried), [*group, "_slice"], "left").selectExpr(
+    return _join(sliced, F.broadcast(carried), ["_slice"], f"struct({by_group}) = _group", "left").selectExpr(
         *map(quote, rows.columns),
         *(f"coalesce(_carried_{name}, 0) + {total} AS {name}" for name, total in sums.items()),
         *(f"coalesce({lag}, _carried_{name}).value AS {name}" for name, lag in lags.items()),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidloom.functions.sql import quote
 from aidloom.operators import catalog, census
 from aidloom.operators.catalog import FIELDS, FIRST_STANDARD_ORDER, METADATA, TABLES, UNKNOWN_ORDER, Field
+from aidloom.operators.grouping import measure
 from aidloom.plans import materialize
 from aidloom.queries.inputs import Inputs
 from aidloom.runtime.session import case_sensitive, for_each
@@ -90,7 +91,7 @@ def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(name: str) -> list[tuple]:
         table = store.read(name)
-        measured = zip(table.columns, tables[name], table.selectExpr(*map(figures, tables[name])).first())
+        measured = zip(table.columns, tables[name], measure(table, map(figures, tables[name])))
         return [(name, column, place, field.type, *found) for place, (column, field, found) in enumerate(measured)]
 
     schema = """

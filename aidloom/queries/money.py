@@ -11,6 +11,7 @@ from aidloom.operators import allocation, currency
 from aidloom.operators.catalog import FIELDS
 from aidloom.plans import enrich
 from aidloom.queries.inputs import AS_OF, Inputs
+from aidloom.runtime.sizing import spread
 
 
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def augment_transactions(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """The dollar value and default sector of every transaction, read back from the rewritten table."""
     inputs = Inputs(spark, data_dir, as_of)
     with inputs.new_store().update() as release:
-        written = enrich.write_transactions(release, inputs.augmented())
+        written = enrich.write_transactions(release, spread(inputs.augmented()))
         enrich.register_derived(release, written)
     return written.rows.select(
         "_link", "_link_activity", "value", "value_currency", "value_usd", "sector_code", "sector_codename"
@@ -79,7 +80,7 @@ def register_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the derived columns add to ``_fields``, with the size of their tables."""
     inputs = Inputs(spark, data_dir)
     with inputs.new_store().update() as release:
-        transactions = enrich.write_transactions(release, inputs.augmented())
+        transactions = enrich.write_transactions(release, spread(inputs.augmented()))
         breakdown = enrich.write_breakdown(release, transactions.rows, inputs.shares())
         enrich.register_derived(release, transactions, breakdown)
     row_count = translate("table_name", {table.name: table.row_count for table in (transactions, breakdown)})

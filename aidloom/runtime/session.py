@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_case_lock = threading.Lock()
+_case_blocks: Counter[SparkSession] = Counter()
+_case_settings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Leave ``master`` out under ``spark-submit``."""
@@ -54,9 +60,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
-    """Tell column names apart by case inside the block, since publishers' own fields may differ in nothing else."""
-    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Tell column names apart by case inside the block, since publishers' own fields may differ in nothing else.
+
+    Blocks may overlap in different threads: the setting is put back when the last of them ends.
+    """
+    with _case_lock:
+        if not _case_blocks[spark]:
+            _case_settings[spark] = ExitStack()
+            _case_settings[spark].enter_context(session_settings(spark, {"spark.sql.caseSensitive": "true"}))
+        _case_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _case_lock:
+            _case_blocks[spark] -= 1
+            if not _case_blocks[spark]:
+                del _case_blocks[spark]
+                _case_settings.pop(spark).close()
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -12,9 +12,9 @@ import pytest
 
 from aidloom.cli import main
 from aidloom.plans import export
+from aidloom.sinks import portable
 from aidloom.sinks.csv_files import read_csv, write_csv
 from aidloom.sinks.database import EmbeddedDatabase
-from aidloom.sinks.portable import avro_schema, portable_table
 from aidloom.sinks.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -135,7 +135,7 @@ def test_tables_can_be_rebuilt_from_merged_raw_tables(spark, data_dir, tmp_path)
     frame(spark, "file_updates", [update(1, "data/pub1/bare.xml", 1, 1, WELLS)]).write.parquet(f"{tmp_path}/updates")
     main(["load", source, target], spark)
     main(["merge", source, target, f"{tmp_path}/updates"], spark)
-    main(["process", source, target, "--as-of", "2024-06-30", "--rate-month", "historical", "--namespace", "merged"], spark)
+    main(["process", source, target, "--as-of=2024-06-30", "--rate-month=historical", "--namespace=merged"], spark)
     assert spark.sql("SELECT aididentifier, sum(value_usd) FROM merged.transaction GROUP BY 1").collect() == [
         ("XX-1-A", 2100.0)
     ]
@@ -165,13 +165,16 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert lines[1].startswith(b",2024-03-10 02:30:00.0005,") and lines[2].startswith(b'"",')
 
 
-def test_avro_fields_are_plain_nullable_and_documented(spark):
-    table = portable_table(frame(spark, "`ext:é` TIMESTAMP_NTZ, `ext.é` ARRAY<STRING>", []), {"ext:é": "When."})
-    assert json.loads(avro_schema("ext:Review", table.schema)) == {
-        "type": "record",
-        "name": "extReview",
-        "fields": [
-            {"name": "exté", "type": ["null", "string"], "doc": "When."},
-            {"name": "exté_1", "type": ["null", {"type": "array", "items": ["null", "string"]}], "doc": ""},
-        ],
-    }
+@pytest.mark.parametrize("file_format", [portable.AVRO, portable.PARQUET], ids=["avro", "parquet"])
+def test_portable_files_are_plain_nullable_and_documented(spark, tmp_path, file_format):
+    schema = "`ext:é` TIMESTAMP_NTZ, `ext.é` ARRAY<STRING>, flag BOOLEAN"
+    table = frame(spark, schema, [(datetime(2024, 1, 30), ["a"], True), (None, None, None)]).coalesce(1)
+    portable.write_portable("ext:Review", table, {"ext:é": "When."}, f"{tmp_path}/table", file_format)
+    stored = portable.read_portable(spark, f"{tmp_path}/table", file_format)
+    assert stored.collect() == [("2024-01-30T00:00:00", ["a"], True), (None, None, None)]
+    assert {c.name: c.metadata[portable.DOCS_KEY] for c in stored.schema} == {"exté": "When.", "exté_1": "", "flag": ""}
+
+
+def test_names_that_avro_refuses_fall_back_to_parquet(spark):
+    assert portable.portable_format(spark, ["ext:région"]) == portable.AVRO
+    assert portable.portable_format(spark, ["ext:région", "1st"]) == portable.PARQUET

@@ -13,7 +13,7 @@ from aidloom.kinds import ACTIVITY
 from aidloom.operators.decoding import decode_records
 from aidloom.operators.graphs import connected_components, nearest_sources, trace_roots
 from aidloom.operators.quantiles import exact_medians
-from aidloom.operators.skew import join_lookup, running_totals
+from aidloom.operators.skew import Lookup, LookupJoin, join_lookup, running_totals
 from aidloom.queries import flattening, money, money_sql, reports, reports_sql
 from aidloom.queries.inputs import Inputs
 from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder
@@ -41,6 +41,15 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, skewed, as_if_large
     assert rows.task.value_counts().max() < 1.2 * 40_000 / 8
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, skewed, as_if_large):
+    facts = frame(spark, "key STRING, wanted BOOLEAN", [("hot", True), ("hot", False), ("new", True), (None, True)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = LookupJoin(facts, "key", "wanted")(facts, Lookup(skewed, "wanted", counted_in=skewed))
+        rows = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(rows.id.dropna()) == list(range(0, 40_000, 2)) and rows.id.isna().sum() == 3
+    assert rows.task.value_counts().max() < 20_000 / 4
+
+
 def test_running_totals_carry_across_slices(skewed, as_if_large):
     rows = running_totals(skewed, ["key"], ["id"], {"total": "value"}, {"before": "nullif(id % 3, 0)"}).collect()
     assert len(rows) == 40_000
@@ -51,7 +60,8 @@ def test_running_totals_carry_across_slices(skewed, as_if_large):
 
 
 def test_medians_are_exact_for_groups_of_any_size(skewed, as_if_large):
-    rows = skewed.where("key IS NOT NULL").selectExpr("id", "key", "value + id / 1e6 AS value")
+    middling = "concat('m', int(sqrt(id) / 12))"
+    rows = skewed.selectExpr("id", f"coalesce(key, {middling}) AS key", "value + id / 1e6 AS value")
     groups = rows.toPandas().groupby("key").value
     wanted = [(key, len(values), statistics.median(values)) for key, values in groups]
     assert_same_rows(exact_medians(rows, "key", "value", "id").collect(), wanted)
