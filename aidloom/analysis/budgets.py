@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from aidloom.analysis.spending import IS_SPENDING
 from aidloom.functions.sql import field, literal
 from aidloom.operators.allocation import Shares
-from aidloom.operators.currency import Conversion
+from aidloom.operators.currency import Conversion, by_activity
 from aidloom.operators.flatten import ERROR_COLUMN, NestedRecords
 from aidloom.operators.grouping import summarise
 from aidloom.operators.layout import Level
@@ -48,9 +48,8 @@ def budget_breakdown(records: NestedRecords, conversion: Conversion) -> DataFram
     )
     places = countries.selectExpr("*", "'country' AS locationtype").union(regions.selectExpr("*", "'region'"))
     budgets = converted_items(records, "budget", ["_link_activity", "periodstart_isodate"], conversion)
-    budgets = budgets.selectExpr("_link AS _link_budget", "_link_activity", "periodstart_isodate", "value_usd")
-    return Shares.of(sectors, places).allocate(budgets, "_link_budget").select(
-        "_link_budget",
+    return Shares.of(sectors, places).allocate(budgets, by_activity(budgets)).selectExpr(
+        "_link AS _link_budget",
         "periodstart_isodate",
         "sector_code",
         "recipientcountry_code",

@@ -12,7 +12,7 @@ from aidloom.functions import lineage
 from aidloom.functions.sql import named
 from aidloom.operators.allocation import Shares
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import running_totals
+from aidloom.operators.skew import LookupJoin, running_totals
 from aidloom.runtime.scratch import stage
 
 # Transaction types: 1 is incoming funds, 2 a commitment, 3 a disbursement and 4 an expenditure.
@@ -36,7 +36,7 @@ def _allocated_bundles(augmented: DataFrame, shares: Shares, **keys: str) -> Dat
         transactions="count(*)",
         unconverted="count_if(value_usd IS NULL)",
     )
-    return shares.allocate(bundles, spread_by=None)
+    return shares.allocate(bundles, LookupJoin(bundles, "_link_activity", spread_by=None))
 
 
 def usd_by_sector_country(augmented: DataFrame, shares: Shares) -> DataFrame:

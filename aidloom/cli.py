@@ -25,7 +25,7 @@ from aidloom.sources.tables import SCHEMAS, read_table
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
-    return Database(spark, args.database_url) if args.database_url else None
+    return Database(spark, args.database_url, index_keys=args.index_keys) if args.database_url else None
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -109,17 +109,18 @@ _ARGUMENTS = {
     "--namespace": {"help": "database of Spark's catalog in which to register the tables"},
     "--export": {"action": argparse.BooleanOptionalAction, "default": True},
     "--database-url": {"help": "JDBC URL of the database to export to"},
+    "--index-keys": {"action": "store_true", "help": "index the link columns in that database"},
     "--destination": {"help": "folder to copy the exports to"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
 }
 
 _COMMANDS = {
     _refresh: """source target --tag-stem --as-of --rate-month --sample --lossy --keep-extensions --namespace
-                 --export --database-url --destination""",
+                 --export --database-url --index-keys --destination""",
     _load: "source target --tag-stem --lossy --files-per-step",
     _merge: "source target updates --tag-stem --lossy",
     _process: "source target --tag-stem --as-of --rate-month --namespace",
-    _export: "target --database-url --destination",
+    _export: "target --database-url --index-keys --destination",
     _sort: "source sorted_dump",
     _query: "name data_dir --output",
 }

@@ -16,10 +16,10 @@ SPARK_TYPES = {
 }
 
 # Text counts as a datetime by its digits alone. It may end in Z or a negative offset, but not in a positive one.
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]*)?"
-_DATETIME = rf"\A{_DAY}({_TIME}(Z|-[0-9]{{2}}:[0-9]{{2}})?)?\z"
-_WALL_CLOCK = rf"\A(?!0000){_DAY}({_TIME})?"
+_DATETIME = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d*)?(Z|-\d\d:\d\d)?)?\z"
+
+# The part of a datetime before its zone. There was no year 0.
+_WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d([T ][\d:.]+)?"
 
 # The first letters of a variant's schema, for every JSON type but numbers.
 _VARIANT_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
@@ -32,6 +32,11 @@ class Value(NamedTuple):
     json_type: str
 
 
+def members(json_object: str, value_type: str = "STRING") -> str:
+    """A JSON object as a map, which keeps keys apart that differ only in case. Damaged JSON is an error."""
+    return f"from_json({json_object}, 'MAP<STRING, {value_type}>', map('mode', 'FAILFAST'))"
+
+
 def variant_type(variant: str) -> str:
     """The JSON type of a variant."""
     other = translate(f"substring(schema_of_variant({variant}), 1, 3)", _VARIANT_TYPES)

@@ -7,10 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from aidloom.functions.sql import named
+from aidloom.functions.sql import named, quote
+from aidloom.operators.currency import by_activity
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import Lookup, LookupJoin, join_lookup
-from aidloom.runtime.sizing import spread
 
 WEIGHT = "coalesce(percentage, 100D)"
 IN_DEFAULT_VOCABULARY = "coalesce(vocabulary, '1') = '1'"
@@ -123,12 +123,12 @@ class Shares:
             merge(self.places, ["country_code", "region_code"] if by_region else ["country_code"]),
         )
 
-    def allocate(self, amounts: DataFrame, spread_by: str | None) -> DataFrame:
+    def allocate(self, amounts: DataFrame, join: LookupJoin) -> DataFrame:
         """One row per amount, sector and place of its activity, with ``percentage_used`` as a fraction.
 
         ``value`` and ``value_usd`` are scaled by it. An amount that names its own sector, or its own country or
         region, is not split on that axis, and neither is one whose activity has no shares there. With `merged`
-        shares, ``parts`` is the number of unmerged rows that each row stands for. For ``spread_by`` see `LookupJoin`.
+        shares, ``parts`` is the number of unmerged rows that each row stands for.
         """
         own = amounts.columns
 
@@ -137,13 +137,14 @@ class Shares:
             own_names = {"share": f"_{name}_share", "parts": f"_{name}_parts"}
             return Lookup(shares.withColumnsRenamed(own_names), names_none, self.sources.get(name))
 
-        rows = LookupJoin(amounts, "_link_activity", spread_by)(
+        rows = join(
             amounts,
             axis(self.sectors, "sector", "sector_code"),
             axis(self.places, "place", "recipientcountry_code", "recipientregion_code"),
         )
         fraction = "coalesce(_sector_share, 1D) * coalesce(_place_share, 1D)"
-        columns = {name: f"{name} * ({fraction})" if name in ("value", "value_usd") else name for name in own}
+        columns = {name: quote(name) for name in rows.columns if name in own}
+        columns |= {name: f"{name} * ({fraction})" for name in ("value", "value_usd") if name in own}
         shared = {*self.sectors.columns, *self.places.columns}
         for name, source in _FILLED_FROM.items():
             if source in shared:
@@ -154,7 +155,7 @@ class Shares:
         return rows.selectExpr(*named(columns))
 
 
-def transaction_breakdown(augmented: DataFrame, shares: Shares) -> DataFrame:
+def transaction_breakdown(augmented: DataFrame, shares: Shares, join: LookupJoin | None = None) -> DataFrame:
     """The `BREAKDOWN_COLUMNS` for every augmented transaction, sector and place."""
-    amounts = augmented.withColumnRenamed("_link", "_link_transaction").select(*BREAKDOWN_COLUMNS[:-1])
-    return shares.allocate(spread(amounts), "_link_transaction")
+    parts = shares.allocate(augmented, join or by_activity(augmented))
+    return parts.withColumnRenamed("_link", "_link_transaction").select(*BREAKDOWN_COLUMNS)

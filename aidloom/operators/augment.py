@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from aidloom.functions import lineage
 from aidloom.functions.sql import NO_TEXT, literal, quote
-from aidloom.operators.currency import Conversion, with_currency
+from aidloom.operators.allocation import Shares, transaction_breakdown
+from aidloom.operators.currency import Conversion, by_activity, with_currency
 from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.grouping import summarise
 from aidloom.operators.labels import code_key
 from aidloom.operators.layout import Level
+from aidloom.operators.skew import LookupJoin
 from aidloom.sources.tables import LinkedTables
 
 TRANSACTION = "transaction"
@@ -36,11 +38,21 @@ def with_default_sector(transactions: DataFrame, transaction_sectors: DataFrame)
     return transactions.join(defaults, "_link", "left")
 
 
+def _augmented(tables: LinkedTables, conversion: Conversion, join: LookupJoin) -> DataFrame:
+    with_sector = with_default_sector(tables.transactions, tables.transaction_sectors)
+    return conversion.transactions(with_currency(with_sector, tables.activities, join))
+
+
 def augment_transactions(tables: LinkedTables, conversion: Conversion) -> DataFrame:
     """Every transaction with all its columns and the `ADDED_COLUMNS`."""
-    converted = conversion.transactions(with_currency(tables.transactions, tables.activities))
-    converted = converted.drop("currency", "has_activity", "rate_month", "rate")
-    return with_default_sector(converted, tables.transaction_sectors)
+    augmented = _augmented(tables, conversion, by_activity(tables.transactions))
+    return augmented.selectExpr(*map(quote, tables.transactions.columns), *ADDED_COLUMNS)
+
+
+def augment_and_allocate(tables: LinkedTables, conversion: Conversion) -> DataFrame:
+    """The `transaction_breakdown` of `augment_transactions`, with one shuffle for all three joins by activity."""
+    join = by_activity(tables.transactions)
+    return transaction_breakdown(_augmented(tables, conversion, join), Shares.of(tables.sectors, tables.places), join)
 
 
 def augment_while_splitting(

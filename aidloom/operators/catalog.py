@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidloom.functions.sql import literal
+from aidloom.functions.values import members
 from aidloom.kinds import ACTIVITY, ACTIVITY_DATES, ORGANISATION
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import running_totals
@@ -153,15 +154,13 @@ def is_foreign_key(table: str, column: str) -> str:
 def foreign_keys(objects: DataFrame) -> DataFrame:
     """Every relation between the tables of raw objects, with the rows ``referring`` and the ``orphans`` among them.
 
-    References are counted per parent before they meet the parents, so a parent with very many children is one row.
+    Children are counted per parent before they meet the parents, so even a parent with millions is one row.
     """
-    members = "from_json(object, 'MAP<STRING, STRING>')"
     links = spread(objects.select("object_type", "object")).selectExpr(
         "object_type AS table_name",
-        f"explode(map_filter({members}, (key, value) -> startswith(key, '_link') AND value IS NOT NULL))",
+        f"explode(map_filter({members('object')}, (key, value) -> startswith(key, '_link') AND value IS NOT NULL))",
     )
-    is_reference = is_foreign_key("table_name", "key")
-    mentions = links.where(f"key = '_link' OR {is_reference}").selectExpr(
+    mentions = links.where(f"key = '_link' OR {is_foreign_key('table_name', 'key')}").selectExpr(
         f"IF(key = '_link', table_name, {parent_table('table_name', 'key')}) AS parent_table",
         "value",
         "table_name",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aidloom.functions.values import is_datetime, variant_type
+from aidloom.functions.values import is_datetime, members, variant_type
 from aidloom.operators.grouping import summarise
 from aidloom.runtime.sizing import spread
 
@@ -16,7 +16,7 @@ def typed_values(objects: DataFrame, *context: str) -> DataFrame:
     """
     return (
         spread(objects.select("object_type", "object"))
-        .selectExpr("object_type", "from_json(object, 'MAP<STRING, VARIANT>') AS members")
+        .selectExpr("object_type", f"{members('object', 'VARIANT')} AS members")
         .selectExpr(
             "object_type",
             *(f"string(members['{key}']) AS {key}" for key in context),

@@ -26,10 +26,19 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
     return summarise(known, ["yearmonth", "currency"], rate="min(struct(date, rate IS NULL, rate)).rate")
 
 
-def with_currency(transactions: DataFrame, activities: DataFrame) -> DataFrame:
-    """Add each transaction's ``currency``, its own or else its activity's default, and ``has_activity``."""
+def by_activity(transactions: DataFrame) -> LookupJoin:
+    """Joins from transactions to what is known of their activities, one of which may hold a large share of them."""
+    return LookupJoin(transactions, "_link_activity", "_link")
+
+
+def with_currency(transactions: DataFrame, activities: DataFrame, join: LookupJoin | None = None) -> DataFrame:
+    """Add each transaction's ``currency``, its own or else its activity's default, and ``has_activity``.
+
+    A caller with further joins `by_activity` passes its ``join``, and they all share one shuffle.
+    """
     defaults = activities.selectExpr("_link_activity", "defaultcurrency AS _default", "true AS _found")
-    return join_lookup(transactions, defaults, "_link_activity", "_link").selectExpr(
+    joined = (join or by_activity(transactions))(transactions, defaults, more_to_come=join is not None)
+    return joined.selectExpr(
         "* EXCEPT (_default, _found)",
         "coalesce(value_currency, _default) AS currency",
         "_found IS NOT NULL AS has_activity",

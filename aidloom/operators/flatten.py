@@ -32,9 +32,12 @@ from aidloom.kinds import KINDS, RecordKind
 from aidloom.operators.grouping import summarise
 from aidloom.operators.labels import Labels, code_key
 from aidloom.operators.layout import RECORD, Leaf, Level
+from aidloom.runtime.scratch import stage
 from aidloom.runtime.sizing import local_rows, spread
 
 RECORD_COLUMNS = ("id", "filetype", "dataset", "prefix", RECORD)
+
+# The only own column of a null list item, and its text.
 ERROR_COLUMN = "__error"
 NON_OBJECT = "A non object is in array of objects"
 
@@ -273,7 +276,7 @@ class NestedRecords:
         objects = self._visit(spread(self._prepared), describe).where("has_row")
         tokens = objects.selectExpr("filetype", "level", "posexplode(tokens) AS (slot, token)")
         counted = summarise(tokens.where("token IS NOT NULL"), tokens.columns, count="count(*)")
-        values = counted.join(self._token_columns(levels), ["filetype", "level", "slot"])
+        values = stage(counted, "signatures").join(self._token_columns(levels), ["filetype", "level", "slot"])
         initial = "IF(letter IS NULL, 's', substring(token, letter, 1))"
         if self.labels:
             values = self.labels.attach(values, code_key("path", "token"), "label", "key")

@@ -22,7 +22,7 @@ def exact_medians(rows: DataFrame, key: str, value: str, spread_by: str) -> Data
     the middle. Values beyond the bracket are moved to its ends, and the few that are left are ranked in slices.
     """
     rows = rows.where(f"{value} IS NOT NULL")
-    quantiles = ", ".join(f"0.5 - {margin}, 0.5 + {margin}" for margin in _MARGINS.values())
+    quantiles = ", ".join(f"0.5D - {margin}, 0.5D + {margin}" for margin in _MARGINS.values())
     sketch = f"percentile_approx({value}, array({quantiles}), {_ACCURACY})"
     groups = summarise(rows, [key], size="count(*)", ends=sketch)
     choices = (f"WHEN size >= {size} THEN slice(ends, {2 * place + 1}, 2)" for place, size in enumerate(_MARGINS))

@@ -13,32 +13,40 @@ from aidloom.functions.sql import literals, named, quote
 from aidloom.runtime.scratch import stage
 from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
 
-# A key is hot from this share of the rows, so there are never more than a thousand hot keys.
+# A key is hot from this share and number of rows, so there are never more than a thousand hot keys.
 HOT_SHARE = 0.001
+HOT_ROWS = 1_000
 SALTS = 512
+
+# From this many rows, one key of a lookup is worth repeating the facts for.
 CROWDED_ROWS = 5_000
 
 # Code lists, rates and catalogs don't grow with the records. Up to this stored size they are broadcast in any session.
 SIDE_TABLE_BYTES = 8 << 20
+MAX_BATCH_KEYS = 200_000
 
 # Up to this many stored bytes, one task may order a whole group.
 UNSLICED_BYTES = 256 << 10
 
 
 def _is_hot(rows: DataFrame, key: str, least_rows: int) -> str | None:
-    """A test for the keys with a large share of the rows, if there are any. It takes one pass with a sketch."""
+    """A test for the keys, null included, that have a large share of the rows. It takes one pass with a sketch."""
     # With few partitions, it takes a larger share to unbalance them.
     share = max(HOT_SHARE, 0.1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     most = round(1 / share)
-    top, total = rows.selectExpr(f"approx_top_k({key}, {most}, {10 * most})", "count(*)").first()
-    hot = [value for value, count in top if value is not None and count >= max(least_rows, share * total)]
-    return f"{key} IN ({literals(hot)})" if hot else None
+    sketch = f"approx_top_k({key}, {most}, {10 * most}) FILTER (WHERE {key} IS NOT NULL)"
+    top, nulls, total = rows.selectExpr(sketch, f"count_if({key} IS NULL)", "count(*)").first()
+    enough = max(least_rows, share * total)
+    tests = [f"{key} IS NULL"] if nulls >= enough else []
+    if hot := [value for value, count in top if count >= enough]:
+        tests.append(f"{key} IN ({literals(hot)})")
+    return " OR ".join(tests) or None
 
 
 class Lookup(NamedTuple):
     """A table to join to the rows that meet ``condition``.
 
-    If a key may have any number of rows in it, ``counted_in`` is a table that tells how many and is cheap to scan.
+    If a key may have any number of rows in it, ``counted_in`` is the cheaper table that they were drawn from.
     """
 
     rows: DataFrame
@@ -59,38 +67,50 @@ class LookupJoin:
 
     def __init__(self, facts: DataFrame, key: str, spread_by: str | None, allowance: int = -1):
         self._facts, self._key, self._spread_by, self._allowance = facts, key, spread_by, allowance
+        self._salt = f"_salt_{key}"
 
     @cached_property
-    def _has_hot_key(self) -> str:
-        return (_is_hot(self._facts, self._key, SALTS) if self._spread_by else None) or "false"
-
-    def __call__(self, rows: DataFrame, *lookups: DataFrame | Lookup) -> DataFrame:
-        """Join each lookup in turn. The rows are shuffled at most once for all of them."""
-        lookups = [lookup if isinstance(lookup, Lookup) else Lookup(lookup) for lookup in lookups]
-        if all(is_small(lookup.rows, self._allowance) for lookup in lookups):
-            for lookup in lookups:
+    def _has_hot_key(self) -> str | None:
+        return _is_hot(self._facts, self._key, HOT_ROWS) if self._spread_by else None
+
+    def __call__(self, rows: DataFrame, *lookups: DataFrame | Lookup, more_to_come: bool = False) -> DataFrame:
+        """Join each lookup in turn, shuffling the rows at most once for all of them.
+
+        With ``more_to_come`` the rows keep their salt, so that a later call needs no shuffle either.
+        """
+        for lookup in (given if isinstance(given, Lookup) else Lookup(given) for given in lookups):
+            if is_small(lookup.rows, self._allowance):
                 rows = _join(rows, F.broadcast(lookup.rows), [self._key], lookup.condition, "left")
+            else:
+                rows = self._join_large(self._salted(rows), lookup)
+        return rows if more_to_come else rows.drop(self._salt)
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if not self._has_hot_key or self._salt in rows.columns:
             return rows
-        is_spread = f"{self._key} IS NULL OR {self._has_hot_key}"
-        rows = rows.selectExpr("*", f"IF({is_spread}, pmod(hash({self._spread_by or 0}), {SALTS}), 0) AS _salt")
-        for lookup in lookups:
-            rows = self._join_salted(rows, lookup)
-        return rows.drop("_salt")
-
-    def _join_salted(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
-        def join(facts: DataFrame, matches: DataFrame) -> DataFrame:
-            copies = matches.selectExpr("*", f"explode(sequence(0, IF({self._has_hot_key}, {SALTS - 1}, 0))) AS _salt")
-            return _join(facts, copies, [self._key, "_salt"], lookup.condition, "left")
-
-        is_crowded = None if lookup.counted_in is None else _is_hot(lookup.counted_in, self._key, CROWDED_ROWS)
+        salt = f"IF({self._has_hot_key}, pmod(hash({self._spread_by}), {SALTS}), 0)"
+        return rows.selectExpr("*", f"{salt} AS {self._salt}")
+
+    def _join_by_salt(self, rows: DataFrame, lookup: DataFrame, condition: str) -> DataFrame:
+        if not self._has_hot_key:
+            return _join(rows, lookup, [self._key], condition, "left")
+        salts = f"explode(sequence(0, IF({self._has_hot_key}, {SALTS - 1}, 0))) AS {self._salt}"
+        return _join(rows, lookup.selectExpr("*", salts), [self._key, self._salt], condition, "left")
+
+    def _join_large(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        is_crowded = None
+        if lookup.counted_in is not None and (may_be := _is_hot(lookup.counted_in, self._key, CROWDED_ROWS)):
+            crowd = lookup.rows.where(may_be).where(f"{self._key} IS NOT NULL")
+            crowd = stage(crowd.selectExpr("*", f"int(rand() * {SALTS}) AS _piece"), "crowd")
+            is_crowded = _is_hot(crowd, self._key, CROWDED_ROWS)
         if is_crowded is None:
-            return join(rows, lookup.rows)
+            return self._join_by_salt(rows, lookup.rows, lookup.condition)
         # For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
         meets_crowd = f"({is_crowded} AND ({lookup.condition})) <=> true"
-        crowd = lookup.rows.where(is_crowded).selectExpr("*", f"int(rand(0) * {SALTS}) AS _piece")
         repeated = rows.where(meets_crowd).selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _piece")
-        met = _join(repeated, stage(crowd, "crowd"), [self._key, "_piece"], "true", "inner").drop("_piece")
-        return join(rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"NOT {is_crowded}")).unionByName(met)
+        met = _join(repeated, crowd, [self._key, "_piece"], "true", "inner").drop("_piece")
+        others = rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"NOT {is_crowded}")
+        return self._join_by_salt(*others, lookup.condition).unionByName(met)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
@@ -104,6 +124,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, a
     return LookupJoin(facts, key, spread_by, allowance)(facts, lookup)
 
 
+def rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table cut down to the keys of a small batch, so that joining the two doesn't shuffle all of it.
+
+    If the table is small, or the batch has too many keys to broadcast, the table is returned whole.
+    """
+    if is_small(table) or keys.limit(MAX_BATCH_KEYS + 1).count() > MAX_BATCH_KEYS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],

@@ -90,7 +90,7 @@ class Place:
 
     def values(self) -> Iterator[tuple[Node, str, str]]:
         """The node, locator name and SQL of the element's text, if it may have any, and of each attribute."""
-        if self.node.value_type:
+        if self.node.holds_text:
             yield self.node, "", self.get(TEXT)
         for child in self.node.children:
             if child.is_attribute:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aidloom.functions.sql import literal, named
-from aidloom.functions.values import from_text
+from aidloom.functions.values import from_text, members
 from aidloom.operators.catalog import (
     FIELDS,
     FIELDS_SCHEMA,
@@ -48,9 +48,8 @@ def analyse_schema(release: Release, objects: DataFrame, schema_nodes: DataFrame
 
 def typed_table(objects: DataFrame, columns: Sequence[Field]) -> DataFrame:
     """The JSON ``object`` of each row as the given columns. A missing key is null."""
-    members = objects.selectExpr("from_json(object, 'MAP<STRING, STRING>', map('mode', 'FAILFAST')) AS members")
     values = {column.field: from_text(f"members[{literal(column.field)}]", column.type) for column in columns}
-    return members.selectExpr(*named(values))
+    return objects.selectExpr(f"{members('object')} AS members").selectExpr(*named(values))
 
 
 def materialize_tables(

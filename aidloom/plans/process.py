@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from aidloom.functions.sql import literal, named, quote
-from aidloom.operators.allocation import Shares
+from aidloom.operators.allocation import Shares, transaction_breakdown
 from aidloom.operators.augment import TRANSACTION, augment_while_splitting
 from aidloom.operators.catalog import MAX_FIELDS, METADATA, METADATA_FIELDS
 from aidloom.operators.census import resolve_types
@@ -19,7 +19,7 @@ from aidloom.operators.flatten import NestedRecords
 from aidloom.plans.enrich import Derived, register_derived, write_breakdown, write_transactions
 from aidloom.plans.materialize import infer_fields, write_catalogs
 from aidloom.runtime.session import case_sensitive, for_each, together
-from aidloom.runtime.sizing import collect_bounded, input_bytes, local_rows, task_count
+from aidloom.runtime.sizing import collect_bounded, input_bytes, local_rows, spread, task_count
 from aidloom.sinks.store import Release, Tables
 from aidloom.sources.tables import SCHEMAS
 
@@ -65,7 +65,7 @@ class _Splitter:
 
 
 def split_records(
-    release: Release, sources: Sequence[NestedRecords], only: Sequence[str] | None = None, infer_types: bool = True
+    release: Release, sources: Sequence[NestedRecords], only: Container[str] | None = None, infer_types: bool = True
 ) -> None:
     """Write every table that has rows, or those of them in ``only``, with the columns that have values.
 
@@ -106,8 +106,8 @@ def process_records(
             lambda: write_transactions(release, splitter.table(TRANSACTION)),
             *(partial(write, name) for name in _WEIGHTED_TABLES if name in splitter.columns),
         )
-        augmented = _conformed(release, TRANSACTION, _AUGMENTED_SCHEMA)
-        return [transactions, write_breakdown(release, augmented, _shares(release))]
+        augmented = spread(_conformed(release, TRANSACTION, _AUGMENTED_SCHEMA))
+        return [transactions, write_breakdown(release, transaction_breakdown(augmented, _shares(release)))]
 
     with case_sensitive(spark):
         fields = infer_fields(splitter.census(), schema_nodes)

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions.sql import translate
-from aidloom.operators import allocation, currency
+from aidloom.operators import allocation, augment, currency
 from aidloom.operators.catalog import FIELDS
 from aidloom.plans import enrich
 from aidloom.queries.inputs import AS_OF, Inputs
 from aidloom.runtime.sizing import spread
+from aidloom.sources.tables import LinkedTables
+
+
+def _linked(inputs: Inputs) -> LinkedTables:
+    """Writing the wide derived tables is most of the work, so every core gets some of the transactions."""
+    tables = inputs.linked()
+    return replace(tables, transactions=spread(tables.transactions))
+
+
+def _augmented(inputs: Inputs) -> DataFrame:
+    return augment.augment_transactions(_linked(inputs), inputs.conversion())
 
 
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +62,7 @@ def augment_transactions(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """The dollar value and default sector of every transaction, read back from the rewritten table."""
     inputs = Inputs(spark, data_dir, as_of)
     with inputs.new_store().update() as release:
-        written = enrich.write_transactions(release, spread(inputs.augmented()))
+        written = enrich.write_transactions(release, _augmented(inputs))
         enrich.register_derived(release, written)
     return written.rows.select(
         "_link", "_link_activity", "value", "value_currency", "value_usd", "sector_code", "sector_codename"
@@ -71,7 +83,7 @@ def transaction_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_O
     """Every transaction split over its activity's sectors and places, read back from the written table."""
     inputs = Inputs(spark, data_dir, as_of)
     with inputs.new_store().update() as release:
-        written = enrich.write_breakdown(release, inputs.augmented(), inputs.shares())
+        written = enrich.write_breakdown(release, augment.augment_and_allocate(_linked(inputs), inputs.conversion()))
         enrich.register_derived(release, written)
     return written.rows
 
@@ -80,8 +92,9 @@ def register_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the derived columns add to ``_fields``, with the size of their tables."""
     inputs = Inputs(spark, data_dir)
     with inputs.new_store().update() as release:
-        transactions = enrich.write_transactions(release, spread(inputs.augmented()))
-        breakdown = enrich.write_breakdown(release, transactions.rows, inputs.shares())
+        transactions = enrich.write_transactions(release, _augmented(inputs))
+        parts = allocation.transaction_breakdown(transactions.rows, inputs.shares())
+        breakdown = enrich.write_breakdown(release, parts)
         enrich.register_derived(release, transactions, breakdown)
     row_count = translate("table_name", {table.name: table.row_count for table in (transactions, breakdown)})
     return release.read(FIELDS).selectExpr("* EXCEPT (docs)", f"bigint({row_count}) AS row_count")

@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions import lineage
-from aidloom.functions.names import step_name
 from aidloom.functions.sql import bind, cells, literal, quote, struct_of
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.decoding import checked_records, decoded_values
-from aidloom.operators.flatten import table_name
+from aidloom.operators.extensions import extended_tables
 from aidloom.operators.grouping import summarise
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.operators.record_ids import with_first_ids
@@ -25,6 +24,10 @@ from aidloom.runtime.scratch import scratch_folder, stage
 from aidloom.runtime.session import case_sensitive, for_each, together
 from aidloom.runtime.sizing import local_rows
 
+_EXTENSION_SCHEMA = """
+    table_name STRING, own_table BOOLEAN, _link STRING, prefix STRING, dataset STRING,
+    column_name STRING, value STRING"""
+
 
 def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few values of every current activity exactly as written, read from XML files."""
@@ -117,21 +120,15 @@ def keep_extension_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     dump, standard = inputs.dump(), inputs.standard()
-    values = [local_rows(spark, [], "table_name STRING, own_table BOOLEAN, _link STRING, prefix STRING, "
-                                    "dataset STRING, column_name STRING, value STRING")]
+    values = local_rows(spark, [], _EXTENSION_SCHEMA)
     with case_sensitive(spark), inputs.new_store().replace() as release:
         Loader(with_extensions(release, dump, standard)).add(release, dump)
-        sources, extended = stored_records(release), {}
-        for kind, source in zip(KINDS, sources):
-            known = {step_name(node.inner_path) for node in standard.record(kind).walk()}
-            for level in source.root.walk():
-                if columns := {leaf.column for leaf in level.leaves if leaf.path.removesuffix("/$") not in known}:
-                    extended[table_name(kind, level)] = (level.path not in known, columns)
-        split_records(release, sources, only=list(extended))
-        for name in sorted(extended.keys() & set(release.names)):
-            (own_table, columns), table = extended[name], release.read(name)
-            texts = cells({column: f"string({quote(column)})" for column in table.columns if column in columns})
-            values.append(
-                table.selectExpr(literal(name), literal(own_table), "_link", "prefix", "dataset", f"inline({texts})")
-            )
-        return stage(reduce(DataFrame.union, values).where("value IS NOT NULL"), "extension-values")
+        sources = stored_records(release)
+        extended = {table.name: table for source in sources for table in extended_tables(source, standard)}
+        split_records(release, sources, only=extended)
+        for name in sorted(extended.keys() & release.names):
+            rows, (_, is_new, columns) = release.read(name), extended[name]
+            texts = cells({column: f"string({quote(column)})" for column in rows.columns if column in columns})
+            place = literal(name), literal(is_new), "_link", "string(prefix)", "string(dataset)"
+            values = values.union(rows.selectExpr(*place, f"inline({texts})"))
+        return stage(values.where("value IS NOT NULL"), "extension-values")

@@ -25,8 +25,14 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and root spelt out, so that it means the same everywhere."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
-    """A location with its scheme spelt out, so that a task never mistakes it for a path on its own disk."""
+    """A `full_path` as an escaped URI, which is what `open_folder` takes."""
     filesystem, path = hadoop_path(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 

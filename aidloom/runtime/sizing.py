@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,13 +16,18 @@ LEAST_BYTES_PER_TASK = 256 << 10
 MAX_TASKS = 1_000_000
 
 
+def _sources(rows: DataFrame) -> list[tuple[int, Any]]:
+    """The stored size and plan node of everything ``rows`` is computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [(int(str(leaf.stats().sizeInBytes())), leaf) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything ``rows`` is computed from, without running a job.
+    """The stored size of the whole input of ``rows``, without running a job.
 
     It bounds the size of filters and aggregates of that input. Sources of unknown size count as huge.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(size for size, _ in _sources(rows))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,11 +51,12 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    splits = size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    tasks = min(cores, math.ceil(size / LEAST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > max(1, 2 * splits) else rows
+    size, source = max(_sources(rows), key=lambda found: found[0])
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / LEAST_BYTES_PER_TASK))
+    if tasks <= max(1, 2 * size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()):
+        return rows
+    is_files = source.nodeName() == "LogicalRelation" and "FsRelation" in source.relation().getClass().getName()
+    return rows if is_files and 2 * len(source.relation().inputFiles()) > tasks else rows.repartition(tasks)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions import lineage
-from aidloom.functions.sql import literal, quote, struct_of
+from aidloom.functions.sql import literal, quote
 from aidloom.kinds import RecordKind
+from aidloom.runtime.session import case_sensitive
 
 
 def read_json_records(spark: SparkSession, folder: str, kind: RecordKind, id_field: str) -> DataFrame:
@@ -14,13 +15,15 @@ def read_json_records(spark: SparkSession, folder: str, kind: RecordKind, id_fie
 
     The schema is inferred from all documents, so a field that only one of them has still gets its column.
     """
-    documents = spark.read.json(folder, mode="FAILFAST", recursiveFileLookup=True)
-    if not documents.columns:
-        documents = spark.read.json(folder, f"{quote(id_field)} BIGINT", recursiveFileLookup=True)
-    return documents.selectExpr(
-        f"{quote(id_field)} AS id",
-        f"{literal(kind.name)} AS filetype",
-        f"{lineage.prefix('_metadata.file_path')} AS prefix",
-        f"{lineage.dataset('_metadata.file_path')} AS dataset",
-        f"{struct_of({name: quote(name) for name in documents.columns})} AS object",
-    )
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    with case_sensitive(spark):
+        documents = spark.read.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+        if not documents.columns:
+            documents = spark.read.json(folder, f"{quote(id_field)} BIGINT", recursiveFileLookup=True)
+        return documents.selectExpr(
+            f"{quote(id_field)} AS id",
+            f"{literal(kind.name)} AS filetype",
+            f"{lineage.prefix(path)} AS prefix",
+            f"{lineage.dataset(path)} AS dataset",
+            "struct(*) AS object",
+        )

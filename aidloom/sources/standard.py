@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from aidloom.functions.lists import NARRATIVE
 from aidloom.kinds import RecordKind
 from aidloom.runtime.sizing import collect_bounded
 
@@ -49,6 +50,11 @@ class Node:
         """Whether this is an attribute rather than an element."""
         return self.name.startswith("@")
 
+    @property
+    def holds_text(self) -> bool:
+        """Whether an element's own text is data."""
+        return bool(self.value_type) or not self.children or self.name == NARRATIVE
+
     def walk(self) -> Iterator[Node]:
         """This node and everything below it, parents first."""
         yield self

@@ -18,8 +18,9 @@ from aidloom.operators.augment import augment_transactions
 from aidloom.operators.census import resolve_types, typed_values
 from aidloom.operators.currency import Conversion
 from aidloom.operators.grouping import summarise
+from aidloom.operators.skew import rows_for
 from aidloom.operators.updates import UPDATE_ORDER
-from aidloom.plans.load import Loader, unfinished
+from aidloom.plans.load import DATASETS, Loader, unfinished
 from aidloom.runtime.scratch import stage
 from aidloom.runtime.session import for_each
 from aidloom.sinks.store import Release, Store
@@ -34,12 +35,17 @@ MONTHLY_SPEND = "monthly_spend"
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+# Every batch reads the ledger, so its parts are merged from time to time.
+BATCHES_PER_COMPACTION = 32
+
 
 def load_files(files: DataFrame, store: Store, loader: Loader, interval: str | None = None) -> StreamingQuery:
     """Append the records of arriving datasets to the raw tables, skipping paths that are already in the ledger."""
 
     def load(release: Release, batch: DataFrame) -> None:
         loader.add(release, unfinished(release, Dump(batch)), release.number)
+        if release.number % BATCHES_PER_COMPACTION == 0:
+            release.compact(DATASETS)
 
     return start_into_store(files, store, "load_files", load, interval=interval)
 
@@ -102,7 +108,15 @@ def track_monthly_spend(
     shares = Shares(*for_each(store.spark, lambda axis: stage(axis, "shares"), [merged.sectors, merged.places]))
 
     def add(release: Release, batch: DataFrame) -> None:
-        totals = monthly_spend(augment_transactions(replace(tables, transactions=batch), conversion), shares)
+        owners, links = batch.select("_link_activity"), batch.selectExpr("_link AS _link_transaction")
+        arrived = replace(
+            tables,
+            transactions=batch,
+            activities=rows_for(tables.activities, owners),
+            transaction_sectors=rows_for(tables.transaction_sectors, links),
+        )
+        their_shares = Shares(rows_for(shares.sectors, owners), rows_for(shares.places, owners))
+        totals = monthly_spend(augment_transactions(arrived, conversion), their_shares)
         if MONTHLY_SPEND in release:
             sums = {name: f"sum({name})" for name in totals.columns if name not in MONTHLY_KEYS}
             totals = summarise(totals.union(release.read(MONTHLY_SPEND)), MONTHLY_KEYS, **sums)

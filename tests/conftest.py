@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from aidloom.operators import skew
 from aidloom.runtime.scratch import remove_scratch
 from aidloom.runtime.session import build_session, session_settings
 from aidloom.sinks.store import Store
@@ -53,7 +54,8 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Nothing counts as small enough to broadcast or to order in one task."""
+def as_if_large(spark, monkeypatch):
+    """Nothing counts as small enough to broadcast or to order in one task, and a few rows can make a key hot."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -99,6 +99,7 @@ DUMP_FILES = [
     ("data/0odd-2/organisations.xml.gz", "organisation", LEGACY_ORGANISATIONS),
     ("data/0odd-2/no-records.xml", "activity", '<aid-activities version=""/>'),
     ("data/0odd-2/moved.xml", "activity", activities("MOVED", "REMOVED", version="10.0")),
+    # Damaged on purpose.
     ("data/0broken/missing.xml", "activity", None),
     ("data/0broken/empty.xml", "activity", ""),
     ("data/0broken/cut-off.xml", "activity", activities("A", "B")[:-25]),

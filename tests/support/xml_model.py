@@ -17,18 +17,17 @@ ROOTS = {"activity": "aid-activities", "organisation": "aid-organisations"}
 SPACE = " \t\r\n"
 CARRIED = ("all", "first", "merge")
 
-
-def _numbered(words: str) -> dict[str, str]:
-    return {word: str(number) for number, word in enumerate(words.split(), 1)}
-
-
-# The word codes of legacy activities, in the order of their numbers.
+# The word codes of legacy activities and their numbers, by path from the record.
 CODES = {
-    "participating-org/@role": _numbered("Funding Accountable Extending Implementing"),
-    "activity-date/@type": _numbered("start-planned start-actual end-planned end-actual"),
-    "sector/@vocabulary": _numbered("DAC DAC-3 COFOG NACE NTEE ADT") | {"RO2": "98", "RO": "99"},
+    "participating-org/@role": {"Funding": "1", "Accountable": "2", "Extending": "3", "Implementing": "4"},
+    "activity-date/@type": {"start-planned": "1", "start-actual": "2", "end-planned": "3", "end-actual": "4"},
+    "sector/@vocabulary": {
+        "DAC": "1", "DAC-3": "2", "COFOG": "3", "NACE": "4", "NTEE": "5", "ADT": "6", "RO2": "98", "RO": "99",
+    },
     "policy-marker/@vocabulary": {"DAC": "1", "RO": "99"},
-    "transaction/transaction-type/@code": _numbered("IF C D E IR LR R QP QS CG"),
+    "transaction/transaction-type/@code": {
+        "IF": "1", "C": "2", "D": "3", "E": "4", "IR": "5", "LR": "6", "R": "7", "QP": "8", "QS": "9", "CG": "10",
+    },
 }
 
 

@@ -15,6 +15,7 @@ from aidloom.operators.census import resolve_types, type_census
 from aidloom.operators.flatten import NestedRecords
 from aidloom.plans.process import split_records
 from aidloom.queries.inputs import Inputs
+from aidloom.runtime.session import case_sensitive
 from aidloom.sources.json_documents import read_json_records
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -72,19 +73,21 @@ def test_json_documents_split_without_a_standard(spark, store, tmp_path):
     part = {"w.kg": 2.5, "bits": [None, {"on": True}]}
     documents = [
         {"no": 1, "a": {"b": 1}, "a_b": "x", "grid": [[1], [2]], "part-list": [part]},
-        {"no": 2, "a": {"b": 5}, "made": "2024-01-30T10:00:00-05:00", "tags": ["p", "q"], "part-list": []},
+        {"no": 2, "a": {"b": 5}, "made": "2024-01-30T10:00:00-05:00", "tags": ["p", "q"], "Tags": 1, "part-list": []},
     ]
     (tmp_path / "shop").mkdir()
-    (tmp_path / "shop/machines.json").write_text("\n".join(map(json.dumps, documents)))
+    (tmp_path / "shop/c++ machines.json").write_text("\n".join(map(json.dumps, documents)))
     kind = RecordKind("machine")
     with store.replace() as release:
         split_records(release, [NestedRecords(read_json_records(spark, str(tmp_path / "shop"), kind, "no"), [kind])])
     assert store.names == ["machine", "partlist", "partlist_bits"]
-    assert sorted(store.read("machine").selectExpr("_link", "a_b", "grid", "tags", "string(made)").collect()) == [
-        ("1", "x", "[[1],[2]]", None, None),
-        ("2", "5", None, ["p", "q"], "2024-01-30 10:00:00"),
+    with case_sensitive(spark):
+        machines = store.read("machine").selectExpr("_link", "a_b", "grid", "tags", "Tags", "string(made)").collect()
+    assert sorted(machines) == [
+        ("1", "x", "[[1],[2]]", None, None, None),
+        ("2", "5", None, ["p", "q"], 1.0, "2024-01-30 10:00:00"),
     ]
-    assert store.read("partlist").collect() == [("1.partlist.0", "1", "machines", "shop", 2.5)]
+    assert store.read("partlist").collect() == [("1.partlist.0", "1", "c++ machines", "shop", 2.5)]
     assert sorted(store.read("partlist_bits").select("_link", "on", "__error").collect()) == [
         ("1.partlist.0.bits.0", None, "A non object is in array of objects"),
         ("1.partlist.0.bits.1", True, None),

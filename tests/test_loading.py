@@ -24,7 +24,7 @@ LOADER = load.Loader(
     Standard(Node(f"{kind.record_tag}/{kind.identifier_tag}", value_type="string") for kind in (ACTIVITY, ORGANISATION))
 )
 
-# The third file is cut off on purpose.
+# Made up for the tests; the third file is cut off on purpose.
 FILES = [
     ("data/p/1.xml", "activity", activities("A", "B")),
     ("data/p/2.xml", "activity", activities("C")),

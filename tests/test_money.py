@@ -8,7 +8,7 @@ import pytest
 
 from aidloom.analysis.networks import trace_funds_to_origin
 from aidloom.operators.allocation import Shares
-from aidloom.operators.currency import Conversion
+from aidloom.operators.currency import Conversion, by_activity
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 
@@ -61,7 +61,7 @@ def test_amounts_are_split_by_their_activitys_weights(spark):
     amounts = frame(spark, "_link_activity STRING, recipientregion_code STRING, value DOUBLE", rows)
     columns = ("_link_activity", "sector_code", "recipientcountry_code", "recipientregion_code", "value")
     assert_same_rows(
-        shares.allocate(amounts, "_link_activity").select(*columns).collect(),
+        shares.allocate(amounts, by_activity(amounts)).select(*columns).collect(),
         [
             ("even", "s0", None, None, 300.0),
             ("even", "s1", None, None, 300.0),

@@ -45,6 +45,7 @@ def test_records_do_not_depend_on_where_chunks_end(chunk_bytes):
 
 
 def test_a_folder_without_a_registry_is_listed_and_read_in_its_own_encodings_and_tags(spark, tmp_path):
+    # All five files, the two damaged ones included, are made up for the test.
     text = activities("Café").replace("aid-", "gift-")
     save(tmp_path, "data/a/latin.xml", b'<?xml version="1.0" encoding="ISO-8859-1"?>' + text.encode("latin-1"))
     save(tmp_path, "data/a/wide.xml", text.encode("utf-16"))
@@ -75,7 +76,8 @@ def test_value_forms_agree_with_the_calendar(spark):
     endings = ("Z", "+02:00", "T23:59:59.5-05:00", "T24:00:00", " 10:00:00", "T10:00:00.")
     texts = [f"{year}-{month}-{day}" for year in years for month in numbers for day in numbers]
     texts += [f"2024-01-30{ending}" for ending in endings]
-    texts += ["", ".", "1.", "-.5", "+7", " 7\n", "7 ", "1e3", "1,000", "NaN", "1d", "yes", "True", "true", "0", None]
+    texts += ["", ".", "1.", "-.5", "+7", " 7\n", "7\u00a0", "1e3", "1,000", "NaN", "1d"]
+    texts += ["yes", "True", "true", "0", None]
     rows = frame(spark, "raw STRING", [(text,) for text in texts])
     for raw, *values in rows.selectExpr("raw", *(decoded("raw", name) for name in FORMS)).collect():
         assert values == [xml_model.decode(raw, name) for name in FORMS], raw

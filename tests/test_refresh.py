@@ -54,6 +54,7 @@ def source_folder(folder: Path, data_dir: str, **datasets: str) -> str:
 
 @pytest.fixture(scope="module")
 def target(spark, data_dir, tmp_path_factory) -> Path:
+    # The record is made up for the test, and so is the damage to its second copy.
     source = source_folder(tmp_path_factory.mktemp("source"), data_dir, wells=WELLS, cut_off=WELLS[:400])
     target = tmp_path_factory.mktemp("target")
     main(["refresh", source, str(target), "--as-of", "2024-06-30", "--destination", str(target / "public")], spark)
@@ -142,11 +143,11 @@ def test_tables_can_be_rebuilt_from_merged_raw_tables(spark, data_dir, tmp_path)
 
 
 def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_path):
-    database = EmbeddedDatabase(spark, str(tmp_path))
+    database = EmbeddedDatabase(spark, str(tmp_path), index_keys=True)
     rows = frame(spark, "_link STRING, tags ARRAY<STRING>, text STRING", [("1", ["a"], "é" * 40_000), ("2", None, "")])
     rows.select("_link").write.jdbc(database.url, "someone_elses")
     database.replace_tables({"ext:Kept": rows, "gone": rows}, {})
-    database.replace_tables({"ext:Kept": rows}, {"ext:Kept": ["_link"]}, indexed=True)
+    database.replace_tables({"ext:Kept": rows}, {"ext:Kept": ["_link"]})
     assert sorted(database.read("ext_kept").collect()) == [("1", '["a"]', "é" * 40_000), ("2", None, "")]
     assert database.size("SOMEONE_ELSES") == (2, 1)
     with pytest.raises(Exception, match="does not exist"):

@@ -10,11 +10,13 @@ from itertools import accumulate
 import pytest
 
 from aidloom.kinds import ACTIVITY
+from aidloom.operators import skew
+from aidloom.operators.augment import augment_and_allocate
 from aidloom.operators.decoding import decode_records
 from aidloom.operators.graphs import connected_components, nearest_sources, trace_roots
 from aidloom.operators.quantiles import exact_medians
 from aidloom.operators.skew import Lookup, LookupJoin, join_lookup, running_totals
-from aidloom.queries import flattening, money, money_sql, reports, reports_sql
+from aidloom.queries import flattening, money, money_sql, reports, reports_sql, streams, streams_sql
 from aidloom.queries.inputs import Inputs
 from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder
 from aidloom.runtime.session import for_each, session_settings
@@ -50,6 +52,12 @@ def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, skewed, as_if_larg
     assert rows.task.value_counts().max() < 20_000 / 4
 
 
+def test_facts_stay_when_none_of_a_crowded_keys_rows_are_usable(spark, skewed, as_if_large):
+    facts = frame(spark, "key STRING", [("hot",)])
+    lookup = Lookup(skewed.where("key != 'hot'"), counted_in=skewed)
+    assert LookupJoin(facts, "key", "key")(facts, lookup).collect() == [("hot", None, None)]
+
+
 def test_running_totals_carry_across_slices(skewed, as_if_large):
     rows = running_totals(skewed, ["key"], ["id"], {"total": "value"}, {"before": "nullif(id % 3, 0)"}).collect()
     assert len(rows) == 40_000
@@ -73,8 +81,9 @@ def test_medians_are_exact_for_groups_of_any_size(skewed, as_if_large):
         (money.transaction_breakdown, money_sql.TRANSACTION_BREAKDOWN),
         (money.convert_at_value_date, money_sql.DOLLARS_AT_LAST_KNOWN_RATE),
         (reports.usd_by_sector_country, reports_sql.DOLLARS_BY_SECTOR_AND_COUNTRY),
+        (streams.stream_monthly_spend, streams_sql.MONTHLY_SPEND),
     ],
-    ids=["breakdown", "as-of", "report"],
+    ids=["breakdown", "as-of", "report", "stream"],
 )
 def test_results_are_the_same_without_any_broadcast(spark, data_dir, as_if_large, query, sql):
     assert_same_rows(query(spark, data_dir).collect(), run_sql(data_dir, sql)[1])
@@ -119,11 +128,16 @@ def test_the_main_report_prunes_columns_pushes_its_filter_and_pairs_nothing(spar
     assert not re.search("Cartesian|NestedLoop|Window|Python", plan)
 
 
-def test_both_allocation_joins_share_one_shuffle_of_the_amounts(spark, data_dir, as_if_large):
+def test_the_breakdown_shuffles_transactions_once_by_link_and_once_by_activity(spark, data_dir, as_if_large):
     inputs = Inputs(spark, data_dir)
-    plan = plan_of(inputs.shares().allocate(inputs["aid_transactions"], "_link"))
-    assert "Broadcast" not in plan
-    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*value_currency", plan)) == 1
+    plan = plan_of(augment_and_allocate(inputs.linked(), inputs.conversion()))
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*value_currency", plan)) == 2
+    assert re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan) == ["_lookup_rate_key"]
+
+
+def test_a_table_is_cut_down_for_a_batch_only_while_its_keys_are_few(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BATCH_KEYS", 3)
+    assert [skew.rows_for(skewed, skewed.where(f"id < {size}").select("id")).count() for size in (3, 4)] == [3, 40_000]
 
 
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
