@@ -19,13 +19,15 @@ _FIGURES = {
 def dump_changes(files: DataFrame, updates: DataFrame) -> DataFrame:
     """The activities that the updates add, remove or change, by identifier; moving one to another file is no change.
 
-    Each file is marked with the dumps that it belongs to, so one that is in both is parsed only once.
+    Each record is marked with the dumps that it belongs to, so a file that is in both is parsed only once.
     """
     touched = updates.selectExpr("path", "true AS touched").distinct()
-    stored = files.join(touched, "path", "left").selectExpr(*files.columns, "true AS old", "touched IS NULL AS new")
-    fetched = winning_updates(updates).selectExpr(*files.columns, "false AS old", "true AS new")
+    header = ["identifier", "transactions", "updated"]
+    stored = activity_headers(Dump(files)).join(touched, "path", "left")
+    stored = stored.selectExpr(*header, "true AS old", "touched IS NULL AS new")
+    fetched = activity_headers(Dump(winning_updates(updates))).selectExpr(*header, "false AS old", "true AS new")
     sides = summarise(
-        activity_headers(Dump(stored.union(fetched))),
+        stored.union(fetched),
         ["identifier"],
         **{f"{side}_{name}": sql.format(side=side) for name, sql in _FIGURES.items() for side in ("old", "new")},
     )

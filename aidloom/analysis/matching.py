@@ -157,7 +157,8 @@ def _one_edit_keys(names: DataFrame) -> DataFrame:
     whole = "OVER (PARTITION BY number ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     halves = []
     for half in (0, 1):
-        from_start, from_end = f"xxhash64({half}, place, letter)", f"xxhash64({half}, place - size, letter)"
+        from_start = f"xxhash64({half}, place, letter)"
+        from_end = f"xxhash64({half}, place - size, letter)"
         gap = f"bit_xor({from_start} ^ {from_end}) {running} ^ bit_xor({from_end}) {whole}"
         halves += [f"{gap} AS gap{half}", f"{from_start} AS own{half}"]
     letters = names.selectExpr("number", "length(name) + 1 AS size", "split(concat('^', name), '') AS letters")

@@ -133,8 +133,10 @@ def type_conflicts(objects: DataFrame) -> DataFrame:
 
 def unknown_codes(records: NestedRecords) -> DataFrame:
     """The codes in use that their path's code list lacks, with the listed code that differs only in case or padding."""
-    lookup, key = records.labels.lookup, f"{code_key('path', 'code')} AS code_key"
-    values, listed = coded_values(records).selectExpr("*", key), lookup.selectExpr(key, "true AS is_listed")
+    lookup = records.labels.lookup
+    key = f"{code_key('path', 'code')} AS code_key"
+    values = coded_values(records).selectExpr("*", key)
+    listed = lookup.selectExpr(key, "true AS is_listed")
     used = summarise(
         join_lookup(values, listed, "code_key", "_link", SIDE_TABLE_BYTES).where("is_listed IS NULL"),
         ["path", "code"],

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -15,6 +14,7 @@ from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.plans.export import export_all
 from aidloom.plans.load import FILES_PER_STEP, Loader, merge_updates, resume_load
 from aidloom.plans.refresh import RefreshOptions, Source, full_refresh, rebuild_tables
+from aidloom.queries.index import Query, all_queries
 from aidloom.runtime.scratch import remove_scratch
 from aidloom.runtime.session import build_session
 from aidloom.sinks.database import Database
@@ -84,20 +84,31 @@ def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
-    module, _, function = args.name.rpartition(".")
-    result = getattr(importlib.import_module(f"aidloom.queries.{module}"), function)(spark, args.data_dir)
+    result = args.name(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _named_query(name: str) -> Query:
+    if query := all_queries().get(name):
+        return query
+    raise argparse.ArgumentTypeError(f"there is no query {name!r}; 'aidloom queries' lists them")
+
+
+def _list_queries() -> None:
+    """List the queries and what each returns."""
+    for name, query in all_queries().items():
+        print(f"{name:40} {query.__doc__.splitlines()[0]}")
+
+
 _ARGUMENTS = {
     "source": {"help": "folder with the dump, its side files and schema_nodes.parquet"},
     "target": {"help": "folder for the tables and exports"},
     "updates": {"help": "Parquet table of file updates"},
     "sorted_dump": {"help": "new folder for the sorted files"},
-    "name": {"help": "module and function in aidloom.queries, such as reports.usd_by_sector_country"},
+    "name": {"type": _named_query, "help": "a query, such as reports.usd_by_sector_country"},
     "data_dir": {"help": "folder of Parquet input tables"},
     "--tag-stem": {"default": TAG_STEM, "help": f"what the dump's own tags start with in place of {TAG_STEM!r}"},
     "--as-of": {"type": date.fromisoformat, "help": "the day whose exchange rates apply (default: today, UTC)"},
@@ -126,8 +137,7 @@ _COMMANDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command that the arguments name, in the given session or else in one of its own."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aidloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
@@ -135,7 +145,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, as_of=datetime.now(timezone.utc).date())
-    args = parser.parse_args(argv)
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(run=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in the given session or else in one of its own."""
+    args = _parser().parse_args(argv)
+    if args.run is None:
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aidloom").setLevel(logging.INFO)
     if spark is not None:

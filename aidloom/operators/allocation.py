@@ -108,7 +108,8 @@ class Shares:
     @classmethod
     def of(cls, sectors: DataFrame, places: DataFrame) -> Shares:
         """Work out the shares from the activities' sector and place tables."""
-        by_sector, by_place = sector_shares(sectors), geography_shares(places).drop("locationtype")
+        by_sector = sector_shares(sectors)
+        by_place = geography_shares(places).drop("locationtype")
         usable = (shares.where("share IS NOT NULL").drop("_link", "weight") for shares in (by_sector, by_place))
         return cls(*usable, {"sector": sectors, "place": places})
 

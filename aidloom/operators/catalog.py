@@ -141,7 +141,8 @@ def table_hierarchy(tables: DataFrame) -> DataFrame:
 
 def parent_table(table: str, column: str) -> str:
     """The table that a ``_link_<name>`` column refers to. Organisation tables have a prefix that their keys lack."""
-    name, prefix = f"substring({column}, 7)", literal(ORGANISATION.table_prefix)
+    name = f"substring({column}, 7)"
+    prefix = literal(ORGANISATION.table_prefix)
     in_organisation = f"startswith({table}, {prefix}) AND {name} != {literal(ORGANISATION.name)}"
     return f"IF({in_organisation}, concat({prefix}, {name}), {name})"
 

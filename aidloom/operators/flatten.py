@@ -72,7 +72,9 @@ class NestedRecords:
     """Raw records, which have the `RECORD_COLUMNS`, seen as the tables that they split into."""
 
     def __init__(self, records: DataFrame, kinds: Sequence[RecordKind] = KINDS, labels: Labels | None = None):
-        self.records, self.kinds, self.labels = records, kinds, labels
+        self.records = records
+        self.kinds = kinds
+        self.labels = labels
         self.root = Level(records.schema[RECORD].dataType)
 
     def _by_kind(self, columns_of: Callable[[RecordKind], Mapping[str, str]]) -> dict[str, str]:
@@ -126,7 +128,8 @@ class NestedRecords:
         added = {name: quote(name) for name in ("dataset", "prefix", *from_record)}
         if level.parent:
             added[ERROR_COLUMN] = non_object_error(level)
-        values, keys = {name: _text(sql) for name, sql in added.items()}, self._keys(level)
+        values = {name: _text(sql) for name, sql in added.items()}
+        keys = self._keys(level)
         for name, own in level.values.items():
             if name not in keys:
                 values[name] = values.get(name, []) + own
@@ -163,7 +166,8 @@ class NestedRecords:
         records = self._prepared.selectExpr("*", *named(from_record)) if from_record else self._prepared
         places = [(kind, level) for kind, level in self._places() if table_name(kind, level) == name]
         if not places:
-            records, places = records.limit(0), [(self.kinds[0], Level(StructType()))]
+            records = records.limit(0)
+            places = [(self.kinds[0], Level(StructType()))]
         parts = []
         for kind, level in places:
             rows = records.where(f"filetype = {literal(kind.name)} AND {RECORD} IS NOT NULL")
@@ -211,7 +215,8 @@ class NestedRecords:
             """The arrays of rows that the lists directly below a level give."""
             arrays = []
             for child in level.children:
-                own, below = row(child), gather(child)
+                own = row(child)
+                below = gather(child)
                 if below:
                     rows = joined([f"array({own})", *below] if own else below)
                     arrays.append(flat_map(child.items, child.item, child.position, rows))

@@ -82,14 +82,16 @@ def nearest_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     from_root = LookupJoin(jumps, "root", "target")
     best = nodes.where("inflows = 0").selectExpr("node AS root", "struct(0 AS hops, node AS origin) AS way")
-    frontier, improved = best, True
+    frontier = best
+    improved = True
     while improved:
         offers = from_root(jumps, frontier).where("way IS NOT NULL")
         offers = offers.selectExpr("target AS root", "struct(way.hops + length AS hops, way.origin) AS way")
         ways = best.selectExpr("*", "false AS is_new").union(offers.selectExpr("*", "true"))
         chosen = summarise(ways, ["root"], first="min(struct(way, is_new))").select("root", "first.*")
         state, improved = stage_and_measure(chosen, "sources", "count_if(is_new)")
-        best, frontier = state.drop("is_new"), state.where("is_new").drop("is_new")
+        best = state.drop("is_new")
+        frontier = state.where("is_new").drop("is_new")
 
     reached = join_lookup(anchors, best, "root", "node").selectExpr("node", "way.hops + depth AS hops", "way.origin")
     return nodes.select("node", "inflows").join(reached, "node")
@@ -109,7 +111,8 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     weighed = from_source(edges, nodes.selectExpr("node AS source", "weight_out"))
     links = stage(weighed.selectExpr("source", "target", f"{damping}D * weight / weight_out AS part"), "links")
 
-    received, even = nodes.limit(0).selectExpr("node AS source", "0D AS received"), 1 / count
+    received = nodes.limit(0).selectExpr("node AS source", "0D AS received")
+    even = 1 / count
     for _ in range(steps):
         score = f"coalesce(received, 0) + {even}D"
         passed = summarise(from_source(links, received), ["target"], received=f"sum(part * ({score}))")

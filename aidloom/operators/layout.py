@@ -82,7 +82,8 @@ class Level:
     """
 
     def __init__(self, struct: StructType, parent: Level | None = None, names: Names = ()):
-        self.struct, self.parent = struct, parent
+        self.struct = struct
+        self.parent = parent
         self.route: tuple[Names, ...] = (*parent.route, names) if parent else ()
         self.depth = len(self.route)
         self.name = "_".join(map(step_name, chain(*self.route)))

@@ -66,7 +66,10 @@ class LookupJoin:
     """
 
     def __init__(self, facts: DataFrame, key: str, spread_by: str | None, allowance: int = -1):
-        self._facts, self._key, self._spread_by, self._allowance = facts, key, spread_by, allowance
+        self._facts = facts
+        self._key = key
+        self._spread_by = spread_by
+        self._allowance = allowance
         self._salt = f"_salt_{key}"
 
     @cached_property
@@ -124,12 +127,17 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, a
     return LookupJoin(facts, key, spread_by, allowance)(facts, lookup)
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether keys may be broadcast. They are counted, since the size of the rows they come from says little."""
+    return keys.count() <= MAX_BATCH_KEYS
+
+
 def rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A large table cut down to the keys of a small batch, so that joining the two doesn't shuffle all of it.
 
     If the table is small, or the batch has too many keys to broadcast, the table is returned whole.
     """
-    if is_small(table) or keys.limit(MAX_BATCH_KEYS + 1).count() > MAX_BATCH_KEYS:
+    if is_small(table) or not are_few(keys):
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -149,7 +157,8 @@ def running_totals(
     bounds what is broadcast.
     """
     previous = previous or {}
-    by_group, in_order = ", ".join(group), ", ".join(order)
+    by_group = ", ".join(group)
+    in_order = ", ".join(order)
 
     def within(partition: str) -> tuple[dict[str, str], dict[str, str]]:
         window = f"PARTITION BY {partition} ORDER BY {in_order}"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aidloom.operators.grouping import summarise
+from aidloom.operators.skew import are_few
 
 # Of several updates to one path, the greatest by these columns wins.
 UPDATE_ORDER = "fetched_at, update_id"
@@ -21,5 +23,6 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def updated_dump(files: DataFrame, updates: DataFrame) -> DataFrame:
     """A table of files after the winning updates: a put adds or replaces its path, and a delete removes it."""
-    untouched = files.join(updates.select("path").distinct(), "path", "left_anti")
+    touched = updates.select("path").distinct()
+    untouched = files.join(F.broadcast(touched) if are_few(touched) else touched, "path", "left_anti")
     return untouched.unionByName(winning_updates(updates).where("action != 'delete'").select(files.columns))

@@ -233,7 +233,8 @@ class Upgrade:
 
     def _list(self, node: Node, parent: str, lossy: str) -> str:
         """The upgraded list of a child element."""
-        siblings, item = field(parent, node.name), f"old{node.depth}"
+        siblings = field(parent, node.name)
+        item = f"old{node.depth}"
         if node.legacy == "all":
             carried = f"transform({siblings}, {item} -> {_element(node, self._values(node, item, None, lossy))})"
         elif node.legacy in CARRIED_MODES:

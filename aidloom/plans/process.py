@@ -37,7 +37,9 @@ class _Splitter:
     """Builds the tables of one or more sets of records, with the columns that a census of them found."""
 
     def __init__(self, sources: Sequence[NestedRecords], conversion: Conversion | None = None):
-        self.spark, self._sources, self._conversion = sources[0].records.sparkSession, sources, conversion
+        self.spark = sources[0].records.sparkSession
+        self._sources = sources
+        self._conversion = conversion
         self.columns: dict[str, dict[str, str | None]] = defaultdict(dict)
         self._values: Counter[str] = Counter()
         stored = sum(input_bytes(source.records) for source in sources)
@@ -93,7 +95,8 @@ def process_records(
     One scan of the records decides every column's type. Each table is then written straight from its own branch of
     the records. Only the breakdown shuffles, and it runs beside the tables that it doesn't depend on.
     """
-    spark, splitter = release.spark, _Splitter(sources, conversion)
+    spark = release.spark
+    splitter = _Splitter(sources, conversion)
 
     def write(name: str) -> None:
         release.write(name, splitter.table(name))
@@ -141,7 +144,8 @@ def _conformed(tables: Tables, name: str, schema: str) -> DataFrame:
     """
     if name not in tables:
         return local_rows(tables.spark, [], schema)
-    stored, columns = tables.schema(name).names, {}
+    stored = tables.schema(name).names
+    columns = {}
     for column in StructType.fromDDL(schema):
         value = quote(column.name) if column.name in stored else "NULL"
         as_stored = column.name in stored and isinstance(column.dataType, TimestampNTZType)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions.sql import quote
 from aidloom.operators import catalog, census
-from aidloom.operators.catalog import FIELDS, FIRST_STANDARD_ORDER, METADATA, TABLES, UNKNOWN_ORDER, Field
+from aidloom.operators.catalog import FIELDS, FIRST_STANDARD_ORDER, TABLES, UNKNOWN_ORDER, Field
 from aidloom.operators.grouping import measure
 from aidloom.plans import materialize
 from aidloom.queries.inputs import Inputs
-from aidloom.runtime.session import case_sensitive, for_each
-from aidloom.runtime.sizing import local_rows
+from aidloom.queries.stored import describe_tables, materialized
 from aidloom.sinks.store import Store
 
 
@@ -61,24 +58,6 @@ def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.foreign_keys(Inputs(spark, data_dir)["raw_objects"])
 
 
-def materialized(inputs: Inputs) -> tuple[Store, dict[str, list[Field]]]:
-    """A store with the typed tables of the raw objects, and the fields of each data table."""
-    store = inputs.new_store()
-    with store.replace() as release:
-        fields = materialize.materialize_tables(
-            release, inputs["raw_objects"], inputs["schema_nodes"], inputs.metadata()
-        )
-    return store, catalog.columns_by_table(field for field in fields if field.table_name != METADATA)
-
-
-def describe_tables(
-    spark: SparkSession, names: Iterable[str], describe: Callable[[str], list[tuple]], schema: str
-) -> DataFrame:
-    """The summary rows that ``describe`` aggregates from each table, as one DataFrame."""
-    with case_sensitive(spark):
-        return local_rows(spark, (row for rows in for_each(spark, describe, names) for row in rows), schema)
-
-
 def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the written typed tables, with its fill and, for numbers and times, their sum or range."""
     store, tables = materialized(Inputs(spark, data_dir))

@@ -27,7 +27,9 @@ class Inputs:
     """The input tables in ``data_dir``, in the forms that the jobs take."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: date = AS_OF):
-        self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
+        self.spark = spark
+        self.data_dir = data_dir
+        self.as_of = as_of
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

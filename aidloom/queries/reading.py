@@ -96,7 +96,8 @@ def canonicalize_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number, boolean and date of the current records, as written and as typed."""
     inputs = Inputs(spark, data_dir)
-    dump, standard = inputs.dump(), inputs.standard()
+    dump = inputs.dump()
+    standard = inputs.standard()
     values = for_each(spark, lambda kind: decoded_values(dump, kind, standard.record(kind)), KINDS)
     return reduce(DataFrame.union, values)
 
@@ -104,7 +105,8 @@ def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each current record by node and rule, counted from the error text kept with every record."""
     inputs = Inputs(spark, data_dir)
-    dump, standard = inputs.dump(), inputs.standard()
+    dump = inputs.dump()
+    standard = inputs.standard()
     with inputs.new_store().replace() as release:
         checked = for_each(
             spark, lambda kind: release.write(kind.raw_table, checked_records(dump, kind, standard.record(kind))), KINDS
@@ -119,7 +121,8 @@ def keep_extension_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     ``own_table`` tells a table made for a repeating extension from a standard table that gained a column.
     """
     inputs = Inputs(spark, data_dir)
-    dump, standard = inputs.dump(), inputs.standard()
+    dump = inputs.dump()
+    standard = inputs.standard()
     values = local_rows(spark, [], _EXTENSION_SCHEMA)
     with case_sensitive(spark), inputs.new_store().replace() as release:
         Loader(with_extensions(release, dump, standard)).add(release, dump)
@@ -127,7 +130,8 @@ def keep_extension_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         extended = {table.name: table for source in sources for table in extended_tables(source, standard)}
         split_records(release, sources, only=extended)
         for name in sorted(extended.keys() & release.names):
-            rows, (_, is_new, columns) = release.read(name), extended[name]
+            rows = release.read(name)
+            _, is_new, columns = extended[name]
             texts = cells({column: f"string({quote(column)})" for column in rows.columns if column in columns})
             place = literal(name), literal(is_new), "_link", "string(prefix)", "string(dataset)"
             values = values.union(rows.selectExpr(*place, f"inline({texts})"))

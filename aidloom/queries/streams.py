@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aidloom.plans.load import Loader
 from aidloom.queries.inputs import Inputs
-from aidloom.queries.refreshing import stored_record_rows
+from aidloom.queries.stored import stored_record_rows
 from aidloom.runtime.scratch import temporary_folder
 from aidloom.runtime.session import session_settings
 from aidloom.runtime.sizing import input_bytes
@@ -29,7 +29,9 @@ def _backfill(
     inputs: Inputs, table: str, order: Sequence[str], start: Callable[[DataFrame, Store], StreamingQuery]
 ) -> Store:
     """Run a job over a whole table. Stateful streams can't coalesce partitions, so a small feed is given fewer."""
-    spark, store, rows = inputs.spark, inputs.new_store(), inputs[table]
+    spark = inputs.spark
+    store = inputs.new_store()
+    rows = inputs[table]
     setting = "spark.sql.shuffle.partitions"
     partitions = min(int(spark.conf.get(setting)), 2 + input_bytes(rows) // FEED_BYTES_PER_PARTITION)
     with temporary_folder(spark, "feed") as folder:

@@ -48,7 +48,8 @@ def _upgraded_values(dump: Dump, kind: RecordKind, tree: Node) -> DataFrame:
 def wrap_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every narrative that is made from the bare text of a legacy element."""
     inputs = Inputs(spark, data_dir)
-    dump, standard = inputs.dump(), inputs.standard()
+    dump = inputs.dump()
+    standard = inputs.standard()
 
     def rows_of(place: Place) -> list[str]:
         if place.node.name != NARRATIVE:

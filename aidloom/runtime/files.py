@@ -149,7 +149,8 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
     """Copy each source folder to its target folder, byte for byte, in one distributed job."""
-    copies, size = [], 0
+    copies = []
+    size = 0
     for source, target in targets.items():
         files = list_files(spark, source)
         ends = {"source": full_uri(spark, source), "target": full_uri(spark, target)}
@@ -163,7 +164,8 @@ def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
 def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            (source, source_root), (target, target_root) = open_folder(row["source"]), open_folder(row["target"])
+            source, source_root = open_folder(row["source"])
+            target, target_root = open_folder(row["target"])
             with (
                 source.open_input_stream(f"{source_root}/{row['path']}", compression=None) as original,
                 _new_file(target, f"{target_root}/{row['path']}") as copy,

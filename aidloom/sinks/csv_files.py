@@ -38,7 +38,8 @@ def _as_text(column: StructField) -> str:
 
 
 def _from_text(column: StructField) -> str:
-    name, target = quote(column.name), column.dataType.simpleString()
+    name = quote(column.name)
+    target = column.dataType.simpleString()
     if isinstance(column.dataType, ArrayType):
         return f"from_json({name}, {literal(target)})"
     return f"CAST({name} AS {target})"

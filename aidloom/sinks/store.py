@@ -47,7 +47,9 @@ class Tables:
     """The tables that one manifest lists."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
-        self.spark, self.root, self._manifest = spark, root, manifest
+        self.spark = spark
+        self.root = root
+        self._manifest = manifest
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -83,7 +85,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows: all that were written, but for those that a later upsert or delete replaced."""
-        parts, schema = self._manifest["tables"][name]["parts"], self.schema(name)
+        parts = self._manifest["tables"][name]["parts"]
+        schema = self.schema(name)
         rows = self._scan(schema, [part for part in parts if not part.get("deletes")])
         changes = [part for part in parts[1:] if "keys" in part]
         if not changes:

@@ -161,14 +161,16 @@ class Dump:
 
     def _read(self, rows_of: Callable[[XmlFile, str | None], Iterator[tuple]], schema: str) -> DataFrame:
         """Apply ``rows_of`` to every file, and put the file's own columns before each row that it gives."""
-        folder, aliases = self.folder, tag_aliases(self.tag_stem)
+        folder = self.folder
+        aliases = tag_aliases(self.tag_stem)
         if folder:
             files = self.files.repartition(self.tasks)
         else:
             files = spread(self.files).withColumn("content", F.expr("CAST(content AS BINARY)"))
         carried = StructType([column for column in files.schema if column.name not in READING_COLUMNS])
         added = StructType.fromDDL(schema)
-        carried_names, added_schema = carried.names, to_arrow_schema(added)
+        carried_names = carried.names
+        added_schema = to_arrow_schema(added)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -29,7 +29,8 @@ class SideFiles:
     """``mappings.json``, ``metadata.json``, ``codelists/*.json`` and ``rates/*.csv`` in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @staticmethod
     def unpack(files: DataFrame, folder: str) -> SideFiles:

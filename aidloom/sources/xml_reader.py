@@ -27,7 +27,9 @@ class XmlFile:
     """One dataset. Creating it reads the file through once, so that a damaged file yields no record at all."""
 
     def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None, aliases: Mapping[str, str]):
-        self._open, self._encoding, self._aliases = open_file, encoding, aliases
+        self._open = open_file
+        self._encoding = encoding
+        self._aliases = aliases
         self.root: str | None = None
         self.attributes: dict[str, str] = {}
         self.problem = self._check()
@@ -38,7 +40,8 @@ class XmlFile:
         parser = ParserCreate(self._encoding)
 
         def note_root(tag: str, attributes: dict[str, str]) -> None:
-            self.root, self.attributes = self._aliases.get(tag, tag), attributes
+            self.root = self._aliases.get(tag, tag)
+            self.attributes = attributes
             parser.StartElementHandler = None
 
         parser.StartElementHandler = note_root
@@ -62,7 +65,8 @@ class XmlFile:
         document = builder.start("document", {})
         parser = ParserCreate(self._encoding)
         parser.buffer_text = True
-        parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+        parser.StartElementHandler = builder.start
+        parser.EndElementHandler = builder.end
         parser.CharacterDataHandler = builder.data
         for chunk in self._chunks():
             parser.Parse(chunk, not chunk)

@@ -108,7 +108,8 @@ def track_monthly_spend(
     shares = Shares(*for_each(store.spark, lambda axis: stage(axis, "shares"), [merged.sectors, merged.places]))
 
     def add(release: Release, batch: DataFrame) -> None:
-        owners, links = batch.select("_link_activity"), batch.selectExpr("_link AS _link_transaction")
+        owners = batch.select("_link_activity")
+        links = batch.selectExpr("_link AS _link_transaction")
         arrived = replace(
             tables,
             transactions=batch,
