@@ -5,39 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from aidloom.analysis.budgets import converted_items
-from aidloom.analysis.matching import payments_between_activities
 from aidloom.analysis.spending import IS_DISBURSEMENT, IS_INCOMING, IS_SPENDING
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
-from aidloom.operators.graphs import connected_components, nearest_sources, page_rank, trace_roots
+from aidloom.operators.graphs import connected_components, edges_to_nodes, nearest_sources, page_rank, trace_roots
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import LookupJoin, join_lookup
-from aidloom.runtime.scratch import stage, stage_and_measure
-from aidloom.runtime.session import for_each
+from aidloom.operators.skew import join_lookup
+from aidloom.runtime.scratch import stage
 
 RANK_STEPS = 20
 RANK_DAMPING = 0.85
 
-TRACE_HOPS = 48
-TRACE_HOPS_PER_STAGE = 4
-TRACE_SMALLEST_USD = 0.005
-
 
 def _activities(records: NestedRecords) -> DataFrame:
     activities = records.table("activity", {"aididentifier": "string", "prefix": "string"}, keep_empty=True)
     return activities.where("aididentifier IS NOT NULL").withColumnRenamed("aididentifier", "node")
 
 
-def _only_nodes(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
-    """The edges whose ``end`` is one of the distinct nodes."""
-    known = nodes.selectExpr(f"node AS {end}", "true AS is_node")
-    return join_lookup(edges, known, end, other_end).where("is_node").drop("is_node")
-
-
 def _relations(records: NestedRecords, nodes: DataFrame) -> DataFrame:
     related = records.table("relatedactivity", dict.fromkeys(["aididentifier", "ref", "type"], "string"))
     edges = related.selectExpr("aididentifier AS source", "ref AS target", "type").where("source != target")
-    return _only_nodes(edges, nodes, "target", "source")
+    return edges_to_nodes(edges, nodes, "target", "source")
 
 
 def _parents(records: NestedRecords) -> DataFrame:
@@ -83,8 +71,8 @@ def funding_chain_depth(activities: DataFrame, transactions: DataFrame) -> DataF
     edges = transactions.where(IS_INCOMING).selectExpr(
         "providerorg_provideractivityid AS source", "aididentifier AS target"
     )
-    edges = _only_nodes(edges.where("source != target").distinct(), nodes, "source", "target")
-    reached = nearest_sources(nodes, _only_nodes(edges, nodes, "target", "source"))
+    edges = edges_to_nodes(edges.where("source != target").distinct(), nodes, "source", "target")
+    reached = nearest_sources(nodes, edges_to_nodes(edges, nodes, "target", "source"))
     return reached.withColumnsRenamed({"node": "identifier", "inflows": "funders"})
 
 
@@ -94,90 +82,3 @@ def organisation_rank(transactions: DataFrame) -> DataFrame:
     payments = payments.selectExpr("reportingorg_ref AS source", "receiverorg_ref AS target")
     ranked = page_rank(summarise(payments, ["source", "target"], weight="count(*)"), RANK_STEPS, RANK_DAMPING)
     return ranked.toDF("organisation", "payments_out", "payments_in", "score")
-
-
-def trace_funds_to_origin(converted: DataFrame, hops: int = TRACE_HOPS) -> DataFrame:
-    """Final spending per spending organisation and the organisation whose money it first was.
-
-    An activity's *final* spending is what it paid out, less what it passed on to other reporting activities, so a
-    dollar counts only where it leaves the data. Each activity is a pool: a dollar out of it came from each of its
-    inflows in proportion, and from the activity's own organisation as far as the inflows fall short. Final spending is
-    followed backwards through these pools. ``origin_kind`` says how the trail ended:
-
-    - ``own_funds``: at an activity that paid more than it received;
-    - ``outside_funder``: at incoming funds from a provider that reports no such activity;
-    - ``untraced``: in a ring of pools, still moving after ``hops`` steps or split into less than half a cent.
-
-    The rows add up to the total of final spending.
-    """
-    pools, inflows = _pools(converted)
-    sources = inflows.selectExpr("activity", "funder", "origin_ref", "'outside_funder' AS origin_kind", "usd").union(
-        pools.where("size > received").selectExpr("activity", "NULL", "owner", "'own_funds'", "size - received")
-    )
-    routes = join_lookup(sources, pools.select("activity", "size"), "activity", "funder, origin_ref").selectExpr(
-        "activity", "struct(funder, origin_ref, origin_kind, usd / size AS fraction) AS route"
-    )
-    routes = stage(routes, "routes")
-
-    keys = ["activity", "origin_ref", "origin_kind", "spender_ref"]
-    trails = pools.where("final > 0").selectExpr("activity", "string(NULL)", "'untraced'", "owner", "final")
-    trails = trails.toDF(*keys, "usd")
-    for hop in range(hops):
-        if hop % TRACE_HOPS_PER_STAGE == 0:
-            trails, moving = stage_and_measure(trails, "trails", "count(activity)")
-            if not moving:
-                break
-            along_routes = LookupJoin(inflows.selectExpr("funder AS activity"), "activity", "spender_ref, origin_ref")
-        stepped = along_routes(trails, routes).selectExpr(
-            "usd * coalesce(route.fraction, 1) AS part",
-            f"IF(part >= {TRACE_SMALLEST_USD}, route.funder, NULL) AS activity",
-            "route IS NOT NULL AND route.funder IS NULL AS arrived",
-            "IF(arrived, route.origin_ref, origin_ref) AS origin_ref",
-            "IF(arrived, route.origin_kind, origin_kind) AS origin_kind",
-            "spender_ref",
-        )
-        trails = summarise(stepped, keys, usd="sum(part)")
-    return summarise(trails, keys[1:], spent_usd="sum(usd)")
-
-
-def _pools(converted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each activity's ``owner``, ``final`` spending, dollars ``received`` and pool ``size``; and its net inflows.
-
-    A flow that both ends report counts once, at the greater of the two figures.
-    """
-    named = converted.where("value_usd IS NOT NULL").selectExpr(
-        "* EXCEPT (aididentifier)", "coalesce(aididentifier, concat('#', _link_activity)) AS aididentifier"
-    )
-    accounts = summarise(
-        named.selectExpr("*", "aididentifier AS activity"),
-        ["activity"],
-        owner="min(reportingorg_ref)",
-        paid=f"coalesce(sum(value_usd) FILTER (WHERE {IS_SPENDING}), 0)",
-    )
-    reported = summarise(
-        payments_between_activities(named).where("receiver IS NOT NULL AND NOT funder <=> receiver"),
-        ["receiver", "funder", "providerorg_ref", "is_sent"],
-        usd="sum(value_usd)",
-    )
-    accounts, reported = for_each(converted.sparkSession, lambda rows: stage(rows, "flows"), [accounts, reported])
-    nodes = accounts.selectExpr("activity AS node")
-    reported = _only_nodes(reported, nodes, "receiver", "funder")
-    flows = join_lookup(reported, nodes.selectExpr("node AS funder", "true AS reports"), "funder", "receiver")
-    inflows = summarise(
-        flows.selectExpr(
-            "receiver AS activity",
-            "IF(reports, funder, NULL) AS funder",
-            "IF(reports, NULL, providerorg_ref) AS origin_ref",
-            "is_sent",
-            "usd",
-        ),
-        ["activity", "funder", "origin_ref"],
-        usd="greatest(sum(usd) FILTER (WHERE is_sent), sum(usd) FILTER (WHERE NOT is_sent))",
-    )
-    inflows = stage(inflows.where("usd > 0"), "inflows")
-    ends = inflows.selectExpr("stack(2, activity, usd, 0D, funder, 0D, usd) AS (activity, received, passed_on)")
-    moved = summarise(ends, ["activity"], received="sum(received)", passed_on="sum(passed_on)")
-    pools = accounts.join(moved, "activity", "left").fillna(0).selectExpr(
-        "activity", "owner", "paid - passed_on AS final", "received", "greatest(received, paid, passed_on) AS size"
-    )
-    return pools, inflows

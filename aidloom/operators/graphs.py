@@ -11,6 +11,12 @@ from aidloom.operators.skew import LookupJoin, join_lookup
 from aidloom.runtime.scratch import stage, stage_and_measure
 
 
+def edges_to_nodes(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The edges whose ``end`` is one of the distinct nodes."""
+    known = nodes.selectExpr(f"node AS {end}", "true AS is_node")
+    return join_lookup(edges, known, end, other_end).where("is_node").drop("is_node")
+
+
 def trace_roots(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node``, following ``parent``; both are null in and below a ring.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.analysis import networks
+from aidloom.analysis import networks, tracing
 from aidloom.queries.inputs import Inputs
 
 
@@ -37,4 +37,4 @@ def organisation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_funds_to_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final spending attributed to the organisations whose money it first was."""
-    return networks.trace_funds_to_origin(Inputs(spark, data_dir).converted())
+    return tracing.trace_funds_to_origin(Inputs(spark, data_dir).converted())

@@ -8,6 +8,8 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 from tests.support import table_model, xml_model
 from tests.support.compare import table_rows
 from tests.support.table_model import allocated_transactions, code_lookup, column_name, total
@@ -347,3 +349,39 @@ def organisation_rank(data_dir):
             passed[b] += scores[a] / paid[a]
         scores = {name: 0.15 / len(scores) + 0.85 * (passed[name] + idle / len(scores)) for name in scores}
     return [(name, paid[name], got[name], score) for name, score in scores.items()]
+
+
+def origins_of_spending(transactions):
+    """Final spending per origin and kind of origin, from the exact solution of the pools' linear equations."""
+    paid, owners, reported = Counter(), defaultdict(set), defaultdict(Counter)
+    for row in transactions:
+        row["name"] = "#" + row["_link_activity"] if row["aididentifier"] is None else row["aididentifier"]
+        paid[row["name"]] += row["value_usd"] * (row["transactiontype_code"] in ("3", "4"))
+        owners[row["name"]] |= {row["reportingorg_ref"]} - {None}
+    for row in transactions:
+        name, code, funder = row["name"], row["transactiontype_code"], row["providerorg_provideractivityid"]
+        if code == "3" and (receiver := row["receiverorg_receiveractivityid"]) in paid and receiver != name:
+            reported[receiver, name][code] += row["value_usd"]
+        elif code == "1" and funder != name:
+            source = funder if funder in paid else (row["providerorg_ref"], "outside_funder")
+            reported[name, source][code] += row["value_usd"]
+    flows = {ends: usd for ends, sides in reported.items() if (usd := max(sides.values())) > 0}
+    received, passed_on = Counter(), Counter()
+    for (name, source), usd in flows.items():
+        received[name] += usd
+        passed_on[source] += usd
+    sizes = {name: max(received[name], passed_on[name], paid[name]) for name in paid}
+    flows |= {(name, (min(owners[name], default=None), "own_funds")): sizes[name] - received[name] for name in paid}
+    parts = {(name, source): usd / sizes[name] for (name, source), usd in flows.items() if usd > 0}
+
+    index = {name: place for place, name in enumerate(paid)}
+    equations = np.eye(len(index))
+    for (name, source), part in parts.items():
+        if source in index:
+            equations[index[source], index[name]] -= part
+    through = np.linalg.solve(equations, [max(paid[name] - passed_on[name], 0) for name in index])
+    origins = Counter()
+    for (name, source), part in parts.items():
+        if source not in index:
+            origins[source] += part * through[index[name]]
+    return origins

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from aidloom.analysis.networks import trace_funds_to_origin
+from aidloom.analysis.tracing import trace_funds_to_origin
 from aidloom.operators.allocation import Shares
 from aidloom.operators.currency import Conversion, by_activity
 from tests.support.compare import assert_same_rows
@@ -114,11 +114,11 @@ def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
     assert_same_rows(
         rows,
         [
-            ("donor-org", "own_funds", "fund-org", 6.0),
-            ("foundation", "outside_funder", "fund-org", 2.0),
-            ("donor-org", "own_funds", "charity-org", 30.0),
-            ("foundation", "outside_funder", "charity-org", 10.0),
-            ("charity-org", "own_funds", "charity-org", 10.0),
+            ("donor-org", "own_funds", 1, 6.0),
+            ("foundation", "outside_funder", 0, 2.0),
+            ("donor-org", "own_funds", 2, 30.0),
+            ("foundation", "outside_funder", 1, 10.0),
+            ("charity-org", "own_funds", 0, 10.0),
         ],
     )
 
@@ -126,5 +126,11 @@ def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
 def test_money_that_is_still_in_a_ring_is_reported_rather_than_lost(spark):
     ring = [("a", "1", 90, "b"), ("b", "1", 90, "a"), ("a", "1", 10, "outside"), ("a", "4", 100, None)]
     assert_same_rows(
-        traced(spark, *ring, hops=4), [("outside", "outside_funder", "a-org", 1.9), (None, "untraced", "a-org", 8.1)]
+        traced(spark, *ring, ring_hops=4),
+        [("outside", "outside_funder", 0, 1.0), ("outside", "outside_funder", 2, 0.9), (None, "untraced", None, 8.1)],
     )
+
+
+def test_a_chain_is_followed_to_its_end_whatever_the_limit_for_rings(spark):
+    chain = [(f"n{step}", "3", 10, f"n{step + 1}") for step in range(6)]
+    assert traced(spark, *chain, ring_hops=1) == [("n0-org", "own_funds", 5, 10.0)]

@@ -206,13 +206,15 @@ def test_extensions_become_columns_and_tables(rows):
 
 
 @checks(networks.trace_funds_to_origin)
-def test_traced_dollars_are_counted_at_most_once(rows, data_dir):
-    sql = f"""
-        SELECT sum(greatest(paid, 0)) FROM (
-            SELECT sum(value_usd) AS paid FROM ({money_sql.CONVERTED_TRANSACTIONS})
-            WHERE transactiontype_code IN ('3', '4') GROUP BY coalesce(aididentifier, '#' || _link_activity))"""
-    assert all(row.spent_usd > 0 for row in rows)
-    assert 0 < sum(row.spent_usd for row in rows) <= run_sql(data_dir, sql)[1][0][0]
+def test_traced_dollars_equal_the_exact_solution_but_for_what_is_left_in_rings(rows, data_dir):
+    columns, found = run_sql(data_dir, f"FROM ({money_sql.CONVERTED_TRANSACTIONS}) WHERE value_usd IS NOT NULL")
+    exact = expected.origins_of_spending([dict(zip(columns, row)) for row in found])
+    traced = Counter()
+    for row in rows:
+        traced[row.origin_ref, row.origin_kind] += row.spent_usd
+    assert traced.total() == pytest.approx(exact.total())
+    assert traced.pop((None, "untraced"), 0) < 0.01
+    assert {origin: traced[origin] for origin in exact} == pytest.approx(exact, rel=1e-9, abs=0.01)
 
 
 @checks(estimates.approx_field_cardinality)
