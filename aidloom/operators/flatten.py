@@ -252,6 +252,7 @@ class NestedRecords:
         rows = NestedRecords(spread(self.records), self.kinds).objects(describe).where("has_row")
         labelled = [self._labelled(level) for level in self.root.walk()]
         column = translate("path", {leaf.path: name for leaves in labelled for name, leaf in leaves.items()})
+        # {"column":"label"} becomes "column":"label", and is worked out once per code, in the lookup.
         member = f"regexp_replace(to_json(map(coalesce({column}, ''), name)), '(?s)^.(.*).$', '$1,')"
         slots = [f"_label{slot}" for slot in range(max(map(len, labelled)))]
         for index, slot in enumerate(slots):

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.runtime.files import hadoop_path
 
+Written = TypeVar("Written")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # All scratch space of this process lies in one folder of its own making.
@@ -63,10 +66,15 @@ def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_and_measure(rows: DataFrame, write: Callable[[DataFrame], Written], aggregate: str) -> tuple[Written, Any]:
+    """Write rows and evaluate one aggregate over them on the way, which saves reading them again."""
+    observation = Observation()
+    written = write(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return written, observation.get["measure"]
+
+
 def stage_and_measure(
     rows: DataFrame, purpose: str, aggregate: str, inside: str | None = None
 ) -> tuple[DataFrame, Any]:
-    """Like `stage`, and also evaluate one aggregate over the rows while they are written."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(f"{aggregate} AS measure")), purpose, inside)
-    return staged, observation.get["measure"]
+    """`stage` the rows with `write_and_measure`."""
+    return write_and_measure(rows, partial(stage, purpose=purpose, inside=inside), aggregate)

@@ -120,6 +120,10 @@ class Release(Tables):
             return f"{folder_name(name)}/{self.number:08d}-{self._writes:06d}-{uuid.uuid4().hex[:12]}"
 
     def _save(self, name: str, rows: DataFrame, keep: bool, **details: Any) -> DataFrame:
+        if keep and name in self:
+            stored = {(column.name, column.dataType.simpleString()) for column in self.schema(name)}
+            if unknown := [column for column, data_type in rows.dtypes if (column, data_type) not in stored]:
+                raise ValueError(f"Columns {unknown} don't fit the stored table {name}; replace it instead")
         part = {"folder": self._new_folder(name), **details}
         rows.write.parquet(f"{self.root}/{part['folder']}")
         if keep and name in self:

@@ -12,16 +12,16 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 from typing import BinaryIO
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aidloom.functions.sql import literal, translate
 from aidloom.kinds import KINDS, TAG_STEM, RecordKind, tag_aliases
-from aidloom.runtime.files import exists, full_uri, list_files, open_folder, path_inside, write_files
+from aidloom.runtime.files import exists, full_path, full_uri, list_files, open_folder, path_inside, write_files
 from aidloom.runtime.scratch import stage
 from aidloom.runtime.sizing import local_rows, spread, task_count
 from aidloom.sources.standard import Node
@@ -41,7 +41,11 @@ ROWS_PER_BATCH = 256
 _ROOT_TAGS = {kind.name: kind.root_tag for kind in KINDS}
 _RECORD_TAGS = {kind.name: kind.record_tag for kind in KINDS}
 
+# A file that has been decoded to text is no longer in the encoding that it declares.
+_AS_UTF8 = "'utf-8' AS encoding"
+
 Trees = Mapping[RecordKind, Node]
+_Shapes = dict[tuple[str | None, bool], Shape]
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class Dump:
     @classmethod
     def unpack(cls, files: DataFrame, folder: str) -> Dump:
         """Lay out a table of downloaded files (``path``, ``filetype``, ``content``) in a new folder and open it."""
-        texts = files.selectExpr("path", "filetype", "'utf-8' AS encoding", "content")
+        texts = files.selectExpr("path", "filetype", _AS_UTF8, "content")
         write_files(texts, folder, index=f"{folder}/registry")
         return cls.open(files.sparkSession, folder)
 
@@ -83,7 +87,19 @@ class Dump:
         spark = registry.sparkSession
         size = registry.selectExpr("coalesce(sum(bytes), 0)").first()[0]
         tasks = task_count(spark, size, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
-        return cls(registry.drop("bytes"), full_uri(spark, folder), tasks, tag_stem)
+        return cls(registry.drop("bytes"), folder, tasks, tag_stem)
+
+    def through_hadoop(self) -> Dump:
+        """The same folder read by Spark's file source, for storage or credentials that only Hadoop knows.
+
+        It costs a listing of all files and a shuffle of their content. Spark doesn't list empty files or those whose
+        names start with ``_`` or ``.``, so they count as missing.
+        """
+        spark = self.files.sparkSession
+        root = full_path(spark, self.folder)
+        stored = spark.read.load(f"{root}/data", "binaryFile", recursiveFileLookup=True)
+        contents = stored.selectExpr(f"substring(path, {len(root) + 2}) AS path", "content")
+        return replace(self, files=contents.join(self.files, "path", "right"), folder=None)
 
     def with_files(self, files: DataFrame) -> Dump:
         """The same dump with another selection of its files, or more columns on them."""
@@ -111,12 +127,12 @@ class Dump:
         """
 
         def describe(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
+            records = sum(1 for _ in file.records(_RECORD_TAGS.get(filetype)))
             if file.problem:
                 yield *file.problem, None, None, None, 0
             elif file.root != _ROOT_TAGS.get(filetype):
                 yield "wrong_root", f"root <{file.root}> does not fit filetype {filetype}", file.root, None, None, 0
             else:
-                records = sum(1 for _ in file.records(_RECORD_TAGS[filetype]))
                 yield "ok", None, file.root, file.version, file.legacy, records
 
         return self._read(
@@ -133,10 +149,9 @@ class Dump:
         shapes = _shapes(current, legacy)
 
         def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            if (shape := shapes.get((filetype, file.legacy))) is not None and _is_readable(file, filetype):
-                for pos, record in enumerate(file.records(_RECORD_TAGS[filetype])):
-                    document, unread = to_document(record, shape)
-                    yield file.version, file.legacy, pos, document, unread if list_unread and not file.legacy else []
+            for pos, record, shape in _wanted_records(file, filetype, shapes):
+                document, unread = to_document(record, shape)
+                yield file.version, file.legacy, pos, document, unread if list_unread and not file.legacy else []
 
         return self._read(cut, "version STRING, legacy BOOLEAN, pos INT, document STRING, unread ARRAY<STRING>")
 
@@ -150,10 +165,9 @@ class Dump:
         shapes = _shapes(current, legacy)
 
         def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            if (shape := shapes.get((filetype, file.legacy))) is not None and _is_readable(file, filetype):
-                for pos, record in enumerate(file.records(_RECORD_TAGS[filetype])):
-                    if not only_with_unread or to_document(record, shape)[1]:
-                        yield file.legacy, list(file.attributes.items()), pos, to_elements(record)
+            for pos, record, shape in _wanted_records(file, filetype, shapes):
+                if not only_with_unread or to_document(record, shape)[1]:
+                    yield file.legacy, list(file.attributes.items()), pos, to_elements(record)
 
         return self._read(
             cut, f"legacy BOOLEAN, root_attributes {ATTRIBUTES_TYPE}, pos INT, elements ARRAY<{ELEMENT_TYPE}>"
@@ -161,12 +175,14 @@ class Dump:
 
     def _read(self, rows_of: Callable[[XmlFile, str | None], Iterator[tuple]], schema: str) -> DataFrame:
         """Apply ``rows_of`` to every file, and put the file's own columns before each row that it gives."""
-        folder = self.folder
+        folder = self.folder and full_uri(self.files.sparkSession, self.folder)
         aliases = tag_aliases(self.tag_stem)
         if folder:
             files = self.files.repartition(self.tasks)
+        elif dict(self.files.dtypes)["content"] == "binary":
+            files = spread(self.files)
         else:
-            files = spread(self.files).withColumn("content", F.expr("CAST(content AS BINARY)"))
+            files = spread(self.files).selectExpr("* EXCEPT (content)", "binary(content) AS content", _AS_UTF8)
         carried = StructType([column for column in files.schema if column.name not in READING_COLUMNS])
         added = StructType.fromDDL(schema)
         carried_names = carried.names
@@ -185,7 +201,7 @@ class Dump:
         return files.mapInArrow(read, StructType([*carried, *added]).toNullable())
 
 
-def _shapes(current: Trees, legacy: Trees) -> dict[tuple[str, bool], Shape]:
+def _shapes(current: Trees, legacy: Trees) -> _Shapes:
     """The names in each tree as nested dicts, by filetype and whether it is for legacy files."""
 
     def shape(node: Node) -> Shape:
@@ -195,8 +211,12 @@ def _shapes(current: Trees, legacy: Trees) -> dict[tuple[str, bool], Shape]:
     return {(kind.name, old): shape(tree) for old, trees in by_version.items() for kind, tree in trees.items()}
 
 
-def _is_readable(file: XmlFile, filetype: str | None) -> bool:
-    return not file.problem and file.root == _ROOT_TAGS.get(filetype)
+def _wanted_records(file: XmlFile, filetype: str | None, shapes: _Shapes) -> Iterator[tuple[int, Element, Shape]]:
+    """The position, element and shape of each record of a readable file that there is a shape for."""
+    shape = shapes.get((filetype, file.legacy))
+    if shape is not None and file.root == _ROOT_TAGS[filetype]:
+        for pos, record in enumerate(file.records(_RECORD_TAGS[filetype])):
+            yield pos, record, shape
 
 
 def _open_content(content: bytes | None) -> BinaryIO:
@@ -206,11 +226,11 @@ def _open_content(content: bytes | None) -> BinaryIO:
 
 
 def _open_files(batch: pa.RecordBatch, folder: str | None, aliases: Mapping[str, str]) -> Iterator[XmlFile]:
-    if folder is None:
-        for content in batch["content"]:
-            yield XmlFile(partial(_open_content, content.as_py()), "utf-8", aliases)
-        return
-    filesystem, root = open_folder(folder)
-    for row in batch.to_pylist():
-        open_file = partial(filesystem.open_input_file, path_inside(root, row["path"]))
+    filesystem, root = open_folder(folder) if folder else (None, None)
+    for index in range(len(batch)):
+        (row,) = batch.slice(index, 1).to_pylist()
+        if folder:
+            open_file = partial(filesystem.open_input_file, path_inside(root, row["path"]))
+        else:
+            open_file = partial(_open_content, row["content"])
         yield XmlFile(open_file, row.get("encoding"), aliases)

@@ -11,12 +11,15 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers.expat import ExpatError, ParserCreate
+from xml.parsers.expat import ExpatError, ParserCreate, XMLParserType
 
 from aidloom.functions.lexical import WHITE_SPACE
 from aidloom.functions.names import TEXT
 
-CHUNK_BYTES = 1 << 20
+HEAD_BYTES = 512
+CHUNK_BYTES = 4 << 20
+
+# The version of a file that names none, and what the versions that need upgrading start with.
 DEFAULT_VERSION = "1.01"
 LEGACY_VERSIONS = "1"
 
@@ -24,43 +27,48 @@ Shape = dict[str, "Shape"]
 
 
 class XmlFile:
-    """One dataset. Creating it reads the file through once, so that a damaged file yields no record at all."""
+    """One dataset. Creating it reads no further than the root's start tag, which is all that routing needs.
+
+    ``problem`` is the status and reason of a file that can't be read. It is final once `records` has been exhausted.
+    """
 
     def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None, aliases: Mapping[str, str]):
         self._open = open_file
         self._encoding = encoding
         self._aliases = aliases
-        self.root: str | None = None
-        self.attributes: dict[str, str] = {}
-        self.problem = self._check()
+        self.problem: tuple[str, str] | None = None
+        started: list[tuple[str, dict[str, str]]] = []
+        parser = ParserCreate(encoding)
+        parser.StartElementHandler = lambda *element: started.append(element)
+        for _ in self._feed(parser, HEAD_BYTES):
+            if started:
+                break
+        tag, self.attributes = started[0] if started else (None, {})
+        self.root = aliases.get(tag, tag)
         self.version = self.attributes.get("version", DEFAULT_VERSION)
         self.legacy = self.version.startswith(LEGACY_VERSIONS)
 
-    def _check(self) -> tuple[str, str] | None:
-        parser = ParserCreate(self._encoding)
-
-        def note_root(tag: str, attributes: dict[str, str]) -> None:
-            self.root = self._aliases.get(tag, tag)
-            self.attributes = attributes
-            parser.StartElementHandler = None
-
-        parser.StartElementHandler = note_root
+    def _feed(self, parser: XMLParserType, chunk_bytes: int) -> Iterator[bool]:
+        """Parse the file, saying after each chunk whether it has ended. A problem is noted and stops the reading."""
         try:
-            for chunk in self._chunks():
-                parser.Parse(chunk, not chunk)
+            with self._open() as stream:
+                chunk = stream.read(chunk_bytes)
+                while following := stream.read(chunk_bytes):
+                    parser.Parse(chunk, False)
+                    yield False
+                    chunk = following
+            parser.Parse(chunk, True)
+            yield True
         except FileNotFoundError:
-            return "missing", "the file was not downloaded"
+            self.problem = "missing", "the file was not downloaded"
         except (ExpatError, LookupError, ValueError) as error:
-            return "malformed", str(error)
-        return None
+            self.problem = "malformed", str(error)
 
-    def _chunks(self) -> Iterator[bytes]:
-        with self._open() as stream:
-            yield from iter(lambda: stream.read(CHUNK_BYTES), b"")
-        yield b""
+    def records(self, tag: str | None) -> Iterator[Element]:
+        """The root's children with the tag; none at all if the file is damaged anywhere.
 
-    def records(self, tag: str) -> Iterator[Element]:
-        """The root's children with the tag. Only one chunk's worth is in memory, however large the file is."""
+        Only one chunk's worth is in memory, so a longer file is checked to its end before the first is given out.
+        """
         builder = TreeBuilder()
         document = builder.start("document", {})
         parser = ParserCreate(self._encoding)
@@ -68,10 +76,11 @@ class XmlFile:
         parser.StartElementHandler = builder.start
         parser.EndElementHandler = builder.end
         parser.CharacterDataHandler = builder.data
-        for chunk in self._chunks():
-            parser.Parse(chunk, not chunk)
+        for number, has_ended in enumerate(self._feed(parser, CHUNK_BYTES)):
+            if number == 0 and not has_ended and not any(self._feed(ParserCreate(self._encoding), CHUNK_BYTES)):
+                return
             for root in document:
-                finished = slice(-1 if chunk else None)
+                finished = slice(None if has_ended else -1)
                 for child in root[finished]:
                     for element in (child, *child) if self._aliases else ():
                         element.tag = self._aliases.get(element.tag, element.tag)

@@ -80,6 +80,20 @@ def test_a_stopped_load_resumes_without_reading_finished_files(spark, store, tmp
     assert store.read(load.REJECTS).select("path", "status").collect() == [("data/p/3.xml", "malformed")]
 
 
+def test_a_dump_that_changes_between_the_two_passes_is_not_published(spark, store, tmp_path, monkeypatch):
+    dump = Dump.unpack(frame(spark, "dump_files", FILES), str(tmp_path / "dump"))
+    number = load.with_first_ids
+
+    def change_a_file_and_number(*arguments):
+        (tmp_path / "dump/data/p/1.xml").write_text(activities("A"))
+        return number(*arguments)
+
+    monkeypatch.setattr(load, "with_first_ids", change_a_file_and_number)
+    with pytest.raises(RuntimeError, match="4 records became 3"):
+        load.load_dump(store, dump, LOADER)
+    assert store.names == []
+
+
 def test_the_records_of_a_very_large_file_are_shared_out_and_keep_their_ids(spark, store):
     names = [f"N{number}" for number in range(2 * load.LARGE_FILE_RECORDS)]
     files = frame(spark, "dump_files", [*FILES, ("data/q/1.xml", "activity", activities(*names))])

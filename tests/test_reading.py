@@ -33,15 +33,18 @@ def save(folder: Path, path: str, content: bytes) -> None:
 
 
 @given(chunk_bytes=st.integers(1, 400))
-def test_records_do_not_depend_on_where_chunks_end(chunk_bytes):
-    def read() -> list:
-        file = xml_reader.XmlFile(lambda: io.BytesIO(CURRENT_ACTIVITIES.encode()), "utf-8", {})
+def test_a_file_gives_all_its_records_or_none_wherever_chunks_end(chunk_bytes):
+    def read(content: str) -> list:
+        file = xml_reader.XmlFile(lambda: io.BytesIO(content.encode()), "utf-8", {})
+        assert (file.root, file.version) == ("aid-activities", "2.03")
         return [xml_reader.to_elements(record) for record in file.records("aid-activity")]
 
-    whole = read()
+    whole = read(CURRENT_ACTIVITIES)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(xml_reader, "CHUNK_BYTES", chunk_bytes)
-        assert read() == whole and len(whole) == 3
+        patch.setattr(xml_reader, "HEAD_BYTES", chunk_bytes)
+        assert read(CURRENT_ACTIVITIES) == whole and len(whole) == 3
+        assert read(CURRENT_ACTIVITIES[:-5]) == []
 
 
 def test_a_folder_without_a_registry_is_listed_and_read_in_its_own_encodings_and_tags(spark, tmp_path):
@@ -64,6 +67,9 @@ def test_a_folder_without_a_registry_is_listed_and_read_in_its_own_encodings_and
     identifiers = records.selectExpr("elements[1].node", "elements[1].text")
     assert identifiers.collect() == [("aid-activity/aid-identifier", "Café")] * 2
 
+    not_empty = dump.where("path != 'data/b/empty.xml'")
+    assert sorted(not_empty.through_hadoop().inspect().collect()) == sorted(not_empty.inspect().collect())
+
 
 @pytest.mark.parametrize("path", ["/etc/x.xml", "data/../../x.xml"])
 def test_a_path_from_data_cannot_leave_its_folder(path):

@@ -56,6 +56,12 @@ def test_upserts_and_deletes_apply_in_order_and_survive_compaction(spark, store,
     assert_same_rows(spark.read.parquet(store.location("t")).collect(), [("a", 3), ("b", 4), ("c", 5), (None, 3)])
 
 
+def test_rows_of_another_shape_are_refused_rather_than_half_read(spark, store):
+    publish(store, t=1)
+    with pytest.raises(ValueError, match="don't fit"), store.update() as release:
+        release.append("t", pairs(spark, ("b", 2)).selectExpr("*", "1 AS added"))
+
+
 def test_registering_replaces_its_own_entries_and_no_others(spark, store, tmp_path):
     neighbour = Store(spark, str(tmp_path / "neighbour"))
     publish(neighbour, gone=7)
