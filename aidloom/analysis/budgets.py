@@ -18,36 +18,42 @@ from aidloom.operators.skew import join_lookup
 # A day number of year * 512 + month * 32 + day sorts like the date's text and needs this many bits.
 _DAY_BITS = 23
 
+_AMOUNT_COLUMNS = {"_link": "string", "value": "number", "value_currency": "string", "value_valuedate": "string"}
 _PLAIN_NUMBER = r"\A *[+-]?[0-9]+([.][0-9]+)? *\z"
 
 
-def converted_items(
-    records: NestedRecords, table: str, columns: list[str], conversion: Conversion, **record_columns: str
-) -> DataFrame:
-    """The non-null items of a table of amounts with ``value_usd``, defaulting to their record's currency.
+def _in_dollars(amounts: DataFrame, conversion: Conversion) -> DataFrame:
+    return conversion.amounts(amounts.selectExpr("*", "coalesce(value_currency, defaultcurrency) AS currency"))
 
-    ``record_columns`` names further columns to take from the record's own row.
-    """
-    from_record = {"default_currency": "defaultcurrency", **record_columns}
-    texts = ["_link", *columns, "value_currency", "value_valuedate", ERROR_COLUMN]
+
+def record_payments(records: NestedRecords, columns: list[str], conversion: Conversion) -> DataFrame:
+    """The disbursements and expenditures in the records, with these text columns and ``value_usd``."""
+    wanted = dict.fromkeys(["transactiontype_code", *columns], "string") | _AMOUNT_COLUMNS
+    items = records.items("transaction", wanted, {"defaultcurrency": records.root.value("defaultcurrency")})
+    return _in_dollars(items.where(IS_SPENDING), conversion)
+
+
+def _budgets(records: NestedRecords, table: str, columns: list[str], conversion: Conversion) -> DataFrame:
+    """The non-null items of a budget table, with their period, these text columns and ``value_usd``."""
+    texts = [ERROR_COLUMN, "periodstart_isodate", "periodend_isodate", *columns]
     items = records.table(
         table,
-        {**dict.fromkeys(texts, "string"), "value": "number"},
+        dict.fromkeys(texts, "string") | _AMOUNT_COLUMNS,
         keep_empty=True,
-        from_record={name: records.root.value(column) for name, column in from_record.items()},
-    ).where(f"{ERROR_COLUMN} IS NULL")
-    return conversion.amounts(items.selectExpr("*", "coalesce(value_currency, default_currency) AS currency"))
+        from_record={name: records.root.value(name) for name in ("defaultcurrency", "organisationidentifier")},
+    )
+    return _in_dollars(items.where(f"{ERROR_COLUMN} IS NULL"), conversion)
 
 
 def budget_breakdown(records: NestedRecords, conversion: Conversion) -> DataFrame:
     """Each activity budget in dollars, allocated over sectors and places as transactions are."""
-    weighted = dict.fromkeys(["_link", "_link_activity", "vocabulary", "code", "codename"], "string")
+    texts = dict.fromkeys(["_link", "_link_activity", "vocabulary", "code", "codename"], "string")
     sectors, countries, regions = (
-        records.table(name, {**weighted, "percentage": "number"}, keep_empty=True)
+        records.items(name, texts | {"percentage": "number"})
         for name in ("sector", "recipientcountry", "recipientregion")
     )
     places = countries.selectExpr("*", "'country' AS locationtype").union(regions.selectExpr("*", "'region'"))
-    budgets = converted_items(records, "budget", ["_link_activity", "periodstart_isodate"], conversion)
+    budgets = _budgets(records, "budget", ["_link_activity"], conversion)
     return Shares.of(sectors, places).allocate(budgets, by_activity(budgets)).selectExpr(
         "_link AS _link_budget",
         "periodstart_isodate",
@@ -65,8 +71,7 @@ def quarterly_budgets(records: NestedRecords, conversion: Conversion) -> DataFra
     Publishers budget by years, quarters or anything else, and this puts them on one calendar. Budgets of the same
     period are summed before they are spread. One without a dollar value or a proper period is left out.
     """
-    columns = ["reportingorg_ref", "periodstart_isodate", "periodend_isodate"]
-    budgets = converted_items(records, "budget", columns, conversion).selectExpr(
+    budgets = _budgets(records, "budget", ["reportingorg_ref"], conversion).selectExpr(
         "reportingorg_ref",
         "try_cast(left(periodstart_isodate, 10) AS DATE) AS first_day",
         "try_cast(left(periodend_isodate, 10) AS DATE) AS last_day",
@@ -103,21 +108,16 @@ def organisation_budget_vs_spend(records: NestedRecords, conversion: Conversion)
     sizes = f"explode(sequence(0, {_DAY_BITS})) AS size"
     block_key = "concat(size, ' ', block, ' ', organisation) AS block_key"
 
-    columns = ["reportingorg_ref", "transactiontype_code", "transactiondate_isodate"]
-    payments = converted_items(records, "transaction", columns, conversion).where(IS_SPENDING)
-    payments = payments.selectExpr(
+    payments = record_payments(records, ["reportingorg_ref", "transactiondate_isodate"], conversion).selectExpr(
         "reportingorg_ref AS organisation", f"{_day_number('transactiondate_isodate')} AS day", "value_usd"
     )
     days = summarise(payments, ["organisation", "day"], payments="count(*)", spent_usd="sum(value_usd)")
     days = days.selectExpr("*", sizes).selectExpr("*", "shiftright(day, size) AS block", block_key)
     blocks = summarise(days, ["block_key"], payments="sum(payments)", spent_usd="sum(spent_usd)")
 
-    periods = ["periodstart_isodate", "periodend_isodate"]
-    budgets = converted_items(
-        records, "organisation_totalbudget", periods, conversion, organisation="organisationidentifier"
-    ).selectExpr(
+    budgets = _budgets(records, "organisation_totalbudget", [], conversion).selectExpr(
         "_link",
-        "organisation",
+        "organisationidentifier AS organisation",
         "periodstart_isodate AS period_start",
         "periodend_isodate AS period_end",
         "value_usd AS budget_usd",

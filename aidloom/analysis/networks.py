@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aidloom.analysis.budgets import converted_items
-from aidloom.analysis.spending import IS_DISBURSEMENT, IS_INCOMING, IS_SPENDING
+from aidloom.analysis.budgets import record_payments
+from aidloom.analysis.spending import IS_DISBURSEMENT, IS_INCOMING
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.graphs import connected_components, edges_to_nodes, nearest_sources, page_rank, trace_roots
@@ -42,8 +42,8 @@ def activity_hierarchy(records: NestedRecords) -> DataFrame:
 
 def programme_rollup(records: NestedRecords, conversion: Conversion) -> DataFrame:
     """Each activity's own spending, and its total with all activities below it. Rings of parents are left out."""
-    payments = converted_items(records, "transaction", ["aididentifier", "transactiontype_code"], conversion)
-    own = summarise(payments.where(IS_SPENDING), ["aididentifier"], own_usd="sum(value_usd)")
+    payments = record_payments(records, ["aididentifier"], conversion)
+    own = summarise(payments, ["aididentifier"], own_usd="sum(value_usd)")
     nodes = _parents(records).join(own.withColumnRenamed("aididentifier", "node"), "node", "left")
     nodes = stage(nodes.selectExpr("node", "parent", "coalesce(own_usd, 0) AS own_usd"), "programmes")
     totals = trace_roots(nodes.selectExpr("*", "1L AS members", "own_usd AS total_usd"), ["members", "total_usd"])

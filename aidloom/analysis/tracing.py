@@ -53,7 +53,8 @@ def trace_funds_to_origin(converted: DataFrame, ring_hops: int = RING_HOPS) -> D
         before = activities
         trails, (activities, moving) = stage_and_measure(stepped, "trails", _STILL_MOVING)
         # Every activity starts a trail, so fewer are reached with each hop for as long as any chain is running out.
-        ring_hops -= activities == before
+        if activities == before:
+            ring_hops -= 1
         hop += 1
     return summarise(trails, _KEYS[1:], spent_usd="sum(usd)").where("spent_usd > 0")
 

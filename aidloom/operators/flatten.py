@@ -17,6 +17,7 @@ from aidloom.functions.lists import last_of_type
 from aidloom.functions.sql import (
     NO_TEXT,
     array_of,
+    field,
     flat_map,
     joined,
     literal,
@@ -179,6 +180,22 @@ class NestedRecords:
             parts.append(rows.selectExpr(*named(chosen | dict(extra(level))), *from_record))
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
+    def items(self, name: str, columns: Mapping[str, str], from_record: Mapping[str, str] | None = None) -> DataFrame:
+        """A few columns of every item of a top-level list, like `table` with ``keep_empty`` but without labels.
+
+        Spark reads whole items once a list is exploded. Here only the fields behind the columns are zipped up and
+        exploded, so the rest is never read. In return, a null item can't be told from one without these values.
+        """
+        kind, level = next(place for place in self._places() if table_name(*place) == name)
+        members = {leaf.names[0]: None for column in columns for leaf in level.columns.get(column, [])}
+        zipped = f"arrays_zip({', '.join(field(level.items, member) for member in members)})"
+        rows = self._prepared.where(f"filetype = {literal(kind.name)}").selectExpr("*", *named(from_record or {}))
+        rows = rows.selectExpr(f"* EXCEPT ({RECORD})", f"{zipped} AS _items")
+        rows = rows.selectExpr("*", f"posexplode_outer(_items) AS ({level.position}, {level.item})")
+        values = {column: _text(key) for column, key in self._keys(level).items()} | self._values(level)
+        chosen = {column: first_as(values.get(column, _text(NO_TEXT)), to) for column, to in columns.items()}
+        return rows.where(f"{level.position} IS NOT NULL").selectExpr(*named(chosen), *(from_record or {}))
+
     def _with_values(
         self, rows: DataFrame, kind: RecordKind, level: Level, wanted: Container[str] | None
     ) -> tuple[DataFrame, dict[str, list[Value]]]:
@@ -204,13 +221,13 @@ class NestedRecords:
             return None if details is None else {"_name": literal(level.name), "object_key": level.key, **details}
 
         prefix = translate("filetype", {kind.name: kind.table_prefix for kind in self.kinds})
-        return self._visit(self._prepared, with_place).selectExpr(
+        return self._visit(with_place).selectExpr(
             "* EXCEPT (_name)",
             f"IF(object_key = '', filetype, concat({prefix}, _name)) AS table_name",
             "IF(object_key = '', string(id), concat(string(id), '.', object_key)) AS _link",
         )
 
-    def _visit(self, records: DataFrame, describe: Describe) -> DataFrame:
+    def _visit(self, describe: Describe) -> DataFrame:
         def gather(level: Level) -> list[str]:
             """The arrays of rows that the lists directly below a level give."""
             arrays = []
@@ -230,7 +247,7 @@ class NestedRecords:
             return None if details is None else struct_of({"has_row": level.has_row, **details})
 
         arrays = [f"array({own})"] if (own := row(self.root)) else []
-        present = records.where(f"{RECORD} IS NOT NULL")
+        present = spread(self._prepared).where(f"{RECORD} IS NOT NULL")
         return present.selectExpr(f"* EXCEPT ({RECORD})", f"inline({joined(arrays + gather(self.root))})")
 
     def raw_objects(self) -> DataFrame:
@@ -249,7 +266,7 @@ class NestedRecords:
                 "codes": array_of(code_key(literal(leaf.path), leaf.sql) for leaf in self._labelled(level).values()),
             }
 
-        rows = NestedRecords(spread(self.records), self.kinds).objects(describe).where("has_row")
+        rows = self.objects(describe).where("has_row")
         labelled = [self._labelled(level) for level in self.root.walk()]
         column = translate("path", {leaf.path: name for leaves in labelled for name, leaf in leaves.items()})
         # {"column":"label"} becomes "column":"label", and is worked out once per code, in the lookup.
@@ -279,7 +296,7 @@ class NestedRecords:
             codes = (leaf.sql for leaf in self._labelled(level).values())
             return {"level": str(levels.index(level)), "tokens": array_of([signature, *codes])}
 
-        objects = self._visit(spread(self._prepared), describe).where("has_row")
+        objects = self._visit(describe).where("has_row")
         tokens = objects.selectExpr("filetype", "level", "posexplode(tokens) AS (slot, token)")
         counted = summarise(tokens.where("token IS NOT NULL"), tokens.columns, count="count(*)")
         values = stage(counted, "signatures").join(self._token_columns(levels), ["filetype", "level", "slot"])

@@ -121,7 +121,7 @@ def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> Non
         entries = []
         rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
         for path, group in groupby(rows, key=lambda row: row["path"]):
-            entries.append(entry := next(group))
+            entries.append(entry := next(group) | {"bytes": 0})
             if (content := entry.pop("content")) is not None:
                 with _new_file(filesystem, path_inside(root, path)) as stream:
                     texts = chain([content], (row["content"] for row in group))

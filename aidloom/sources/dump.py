@@ -36,6 +36,7 @@ ELEMENT_TYPE = f"""STRUCT<
 
 LEAST_XML_BYTES_PER_TASK = 1 << 20
 MOST_XML_BYTES_PER_TASK = 512 << 20
+ASSUMED_FILE_BYTES = 64 << 10
 ROWS_PER_BATCH = 256
 
 _ROOT_TAGS = {kind.name: kind.root_tag for kind in KINDS}
@@ -53,13 +54,14 @@ class Dump:
     """Datasets to read.
 
     ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder`` or, without one, in a ``content``
-    column. Any other columns are passed on to the rows read from each file. ``tasks`` is how many tasks share the
-    files of a folder, and ``tag_stem`` what the files' root, record and identifier tags start with.
+    column. Any other columns are passed on to the rows read from each file. ``xml_bytes`` is about how much there
+    is in the folder, which decides how many tasks read it. ``tag_stem`` is what the files' root, record and identifier
+    tags start with.
     """
 
     files: DataFrame
     folder: str | None = None
-    tasks: int = 1
+    xml_bytes: float = 0
     tag_stem: str = TAG_STEM
 
     @classmethod
@@ -84,10 +86,8 @@ class Dump:
 
     @classmethod
     def _of_registry(cls, registry: DataFrame, folder: str, tag_stem: str) -> Dump:
-        spark = registry.sparkSession
-        size = registry.selectExpr("coalesce(sum(bytes), 0)").first()[0]
-        tasks = task_count(spark, size, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
-        return cls(registry.drop("bytes"), folder, tasks, tag_stem)
+        (xml_bytes,) = registry.selectExpr(f"sum(coalesce(bytes, {ASSUMED_FILE_BYTES}))").first()
+        return cls(registry.drop("bytes"), folder, xml_bytes or 0, tag_stem)
 
     def through_hadoop(self) -> Dump:
         """The same folder read by Spark's file source, for storage or credentials that only Hadoop knows.
@@ -105,6 +105,10 @@ class Dump:
         """The same dump with another selection of its files, or more columns on them."""
         return replace(self, files=files)
 
+    def sized_for(self, share: float) -> Dump:
+        """The same dump with the tasks for reading only a share of it, so that they don't write tiny files."""
+        return replace(self, xml_bytes=self.xml_bytes * share)
+
     def where(self, condition: str) -> Dump:
         """The files that meet a condition."""
         return self.with_files(self.files.where(condition))
@@ -118,7 +122,8 @@ class Dump:
         if size is None:
             return self
         chosen = self.files.select("path").orderBy("path").limit(size)
-        return replace(self, files=self.files.join(chosen, "path", "left_semi"), tasks=max(1, min(self.tasks, size)))
+        xml_bytes = min(self.xml_bytes, size * ASSUMED_FILE_BYTES)
+        return replace(self, files=self.files.join(chosen, "path", "left_semi"), xml_bytes=xml_bytes)
 
     def inspect(self) -> DataFrame:
         """One row per file: its ``status`` with a ``reason``, ``root``, ``version``, ``legacy`` and ``records``.
@@ -175,10 +180,12 @@ class Dump:
 
     def _read(self, rows_of: Callable[[XmlFile, str | None], Iterator[tuple]], schema: str) -> DataFrame:
         """Apply ``rows_of`` to every file, and put the file's own columns before each row that it gives."""
-        folder = self.folder and full_uri(self.files.sparkSession, self.folder)
+        spark = self.files.sparkSession
+        folder = self.folder and full_uri(spark, self.folder)
         aliases = tag_aliases(self.tag_stem)
         if folder:
-            files = self.files.repartition(self.tasks)
+            tasks = task_count(spark, self.xml_bytes, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
+            files = self.files.repartition(tasks)
         elif dict(self.files.dtypes)["content"] == "binary":
             files = spread(self.files)
         else:

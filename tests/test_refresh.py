@@ -149,6 +149,7 @@ def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_p
     database.replace_tables({"ext:Kept": rows, "gone": rows}, {})
     database.replace_tables({"ext:Kept": rows}, {"ext:Kept": ["_link"]})
     assert sorted(database.read("ext_kept").collect()) == [("1", '["a"]', "é" * 40_000), ("2", None, "")]
+    assert [database.read("ext_kept", split_by).count() for split_by in ("_link", "tags")] == [2, 2]
     assert database.size("SOMEONE_ELSES") == (2, 1)
     with pytest.raises(Exception, match="does not exist"):
         database.size("gone")

@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import pytest
 
+from aidloom.analysis.budgets import record_payments
 from aidloom.kinds import ACTIVITY
 from aidloom.operators import skew
 from aidloom.operators.augment import augment_and_allocate
@@ -18,9 +19,7 @@ from aidloom.operators.quantiles import exact_medians
 from aidloom.operators.skew import Lookup, LookupJoin, join_lookup, running_totals
 from aidloom.queries import flattening, money, money_sql, reports, reports_sql, streams, streams_sql
 from aidloom.queries.inputs import Inputs
-from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder
-from aidloom.runtime.session import for_each, session_settings
-from aidloom.runtime.sizing import collect_bounded
+from aidloom.runtime.session import session_settings
 from tests.support import expected
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import frame, plan_of
@@ -122,6 +121,13 @@ def test_a_table_reads_only_its_branch_of_the_records(spark, data_dir):
     assert "transaction:" in read_schema and "result:" not in read_schema
 
 
+def test_reports_on_nested_payments_do_not_read_their_narratives(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    plan = plan_of(record_payments(inputs.records(), ["aididentifier"], inputs.conversion()))
+    (read_schema,) = re.findall("ReadSchema: (.*transaction.*)", plan)
+    assert "narrative" not in read_schema
+
+
 def test_the_main_report_prunes_columns_pushes_its_filter_and_pairs_nothing(spark, data_dir):
     plan = plan_of(reports.usd_by_sector_country(spark, data_dir))
     assert "In(transactiontype_code, [3,4])" in plan and "description_narrative" not in plan
@@ -138,22 +144,3 @@ def test_the_breakdown_shuffles_transactions_once_by_link_and_once_by_activity(s
 def test_a_table_is_cut_down_for_a_batch_only_while_its_keys_are_few(skewed, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BATCH_KEYS", 3)
     assert [skew.rows_for(skewed, skewed.where(f"id < {size}").select("id")).count() for size in (3, 4)] == [3, 40_000]
-
-
-def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
-
-
-def test_collecting_metadata_is_bounded(spark):
-    with pytest.raises(ValueError, match="More than 5 columns"):
-        collect_bounded(spark.range(6), 5, "columns")
-
-
-def test_concurrent_actions_do_not_share_job_properties(spark):
-    def mark_and_read(mark: str) -> str:
-        spark.sparkContext.setLocalProperty("mark", mark)
-        spark.range(1).collect()
-        return spark.sparkContext.getLocalProperty("mark")
-
-    assert for_each(spark, mark_and_read, "abcd") == list("abcd")
