@@ -8,7 +8,7 @@ from aidloom.analysis.spending import IS_DISBURSEMENT, IS_INCOMING
 from aidloom.functions import lineage
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup, running_totals
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import sized, stage
 
 CONFIRMATION_DAYS = 30
 
@@ -42,7 +42,7 @@ def latest_activity_copies(activities: DataFrame, transactions: DataFrame) -> Da
     )
     counts = summarise(transactions, ["_link_activity"], transactions="count(*)")
     return (
-        join_lookup(rows, groups.where("copies > 1"), "identifier", "_link_activity")
+        join_lookup(rows, sized(groups.where("copies > 1"), "copies"), "identifier", "_link_activity")
         .join(counts, "_link_activity", "left")
         .selectExpr(
             "_link_activity",

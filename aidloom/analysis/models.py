@@ -15,7 +15,7 @@ from aidloom.functions.sql import literals
 from aidloom.operators.allocation import IN_DEFAULT_VOCABULARY
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup
-from aidloom.runtime.scratch import stage_and_measure
+from aidloom.runtime.scratch import sized, stage_and_measure
 from aidloom.runtime.session import for_each
 from aidloom.runtime.sizing import collect_bounded
 
@@ -105,6 +105,6 @@ def cluster_publishers(sectors: DataFrame, families: int = FAMILIES) -> DataFram
     means = summarise(parts, ["cluster", "place"], share="avg(share)")
     centres = summarise(means, ["cluster"], centre="sort_array(collect_list(struct(place, share))).share")
     squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return join_lookup(assigned, centres, "cluster", "prefix").selectExpr(
+    return join_lookup(assigned, sized(centres, "centres"), "cluster", "prefix").selectExpr(
         "* EXCEPT (profile, centre)", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
     )

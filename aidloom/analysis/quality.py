@@ -20,7 +20,7 @@ from aidloom.operators.quantiles import exact_medians
 from aidloom.operators.skew import SIDE_TABLE_BYTES, join_lookup
 from aidloom.operators.validation import violation_count
 from aidloom.operators.written import activity_headers, first_text
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import sized, stage
 from aidloom.sources.dump import Dump
 from aidloom.sources.standard import Standard
 
@@ -100,8 +100,8 @@ def unusual_amounts(converted: DataFrame, ratio: float = UNUSUAL_RATIO) -> DataF
     columns = ["_link", "prefix", "transactiontype_code", "value_usd"]
     amounts = stage(converted.where("value_usd > 0").select(*columns), "amounts")
     amounts = amounts.selectExpr("*", "concat_ws(' ', length(prefix), prefix, transactiontype_code) AS peers")
-    compared = join_lookup(amounts, exact_medians(amounts, "peers", "value_usd", "_link"), "peers", "_link")
-    return compared.selectExpr(
+    medians = sized(exact_medians(amounts, "peers", "value_usd", "_link"), "medians")
+    return join_lookup(amounts, medians, "peers", "_link").selectExpr(
         *columns, "median AS median_usd", "value_usd / median AS ratio", "size AS group_size"
     ).where(f"ratio > {ratio} AND round(ratio, 6) > {ratio}")
 

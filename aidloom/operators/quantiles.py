@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup, running_totals
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import sized, stage
 
 _ACCURACY = 10_000
 
@@ -27,7 +27,7 @@ def exact_medians(rows: DataFrame, key: str, value: str, spread_by: str) -> Data
     groups = summarise(rows, [key], size="count(*)", ends=sketch)
     choices = (f"WHEN size >= {size} THEN slice(ends, {2 * place + 1}, 2)" for place, size in enumerate(_MARGINS))
     brackets = groups.selectExpr(key, "size", f"CASE {' '.join(choices)} END AS bracket")
-    clamped = join_lookup(rows, brackets, key, spread_by).selectExpr(
+    clamped = join_lookup(rows, sized(brackets, "brackets"), key, spread_by).selectExpr(
         key, "size", f"least(greatest({value}, bracket[0]), bracket[1]) AS candidate"
     )
     counted = stage(summarise(clamped, clamped.columns, copies="count(*)"), "candidates")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.runtime.files import hadoop_path
+from aidloom.runtime.sizing import is_small
 
 Written = TypeVar("Written")
 
@@ -66,6 +67,11 @@ def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def sized(summary: DataFrame, purpose: str) -> DataFrame:
+    """Stage a summary of a large input, so that it is broadcast or not by its own size rather than by its input's."""
+    return summary if is_small(summary) else stage(summary, purpose)
+
+
 def write_and_measure(rows: DataFrame, write: Callable[[DataFrame], Written], aggregate: str) -> tuple[Written, Any]:
     """Write rows and evaluate one aggregate over them on the way, which saves reading them again."""
     observation = Observation()

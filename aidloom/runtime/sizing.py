@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ LEAST_BYTES_PER_TASK = 256 << 10
 MAX_TASKS = 1_000_000
 
 
+def _sql_conf(spark: SparkSession) -> Any:
+    return spark._jsparkSession.sessionState().conf()
+
+
 def _sources(rows: DataFrame) -> list[tuple[int, Any]]:
     """The stored size and plan node of everything ``rows`` is computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -32,7 +37,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_conf(spark).autoBroadcastJoinThreshold()
 
 
 def is_small(rows: DataFrame, allowance: int = -1) -> bool:
@@ -53,10 +58,23 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     size, source = max(_sources(rows), key=lambda found: found[0])
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / LEAST_BYTES_PER_TASK))
-    if tasks <= max(1, 2 * size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()):
+    if tasks <= max(1, 2 * size / _sql_conf(spark).filesMaxPartitionBytes()):
         return rows
-    is_files = source.nodeName() == "LogicalRelation" and "FsRelation" in source.relation().getClass().getName()
-    return rows if is_files and 2 * len(source.relation().inputFiles()) > tasks else rows.repartition(tasks)
+    return rows if 2 * _splits(spark, source) > tasks else rows.repartition(tasks)
+
+
+def _splits(spark: SparkSession, source: Any) -> int:
+    """About how many tasks get rows from a modest source. A Parquet file divides only between row groups."""
+    if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
+        return 1
+    files = source.relation().inputFiles()
+    if len(files) != 1:
+        return len(files)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsparkSession.sessionState().newHadoopConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return min(reader.getRowGroups().size(), math.ceil(file.getLength() / _sql_conf(spark).filesOpenCostInBytes()))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from aidloom.operators import skew
 from aidloom.runtime.scratch import remove_scratch
@@ -15,17 +16,21 @@ from aidloom.sources.standard import Standard
 from aidloom.sources.tables import read_table
 from tests.support.odd_rows import write_with_odd_rows
 
+# Examples share the machine with a busy JVM, so how long one takes says nothing about the code.
+settings.register_profile("beside-spark", deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
+settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     yield session
     remove_scratch(session)
 

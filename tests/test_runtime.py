@@ -9,7 +9,7 @@ import pytest
 
 from aidloom.runtime.files import exists
 from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_folder
-from aidloom.runtime.session import case_sensitive, for_each
+from aidloom.runtime.session import case_sensitive, for_each, session_settings
 from aidloom.runtime.sizing import collect_bounded, spread
 from tests.support.frames import plan_of
 
@@ -43,6 +43,13 @@ def test_only_a_sizeable_input_with_too_few_files_is_spread(spark, rows, files,
     assert ("Exchange" in plan_of(spread(table))) == (is_spread and spark.sparkContext.defaultParallelism > 1)
 
 
+def test_one_file_with_enough_row_groups_is_not_spread(spark, tmp_path):
+    noise = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS noise")
+    noise.write.option("parquet.block.size", 100_000).parquet(f"{tmp_path}/a table")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "100000"}):
+        assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/a table")))
+
+
 def test_case_sensitivity_lasts_until_the_last_overlapping_block_ends(spark):
     first, second = ExitStack(), ExitStack()
     first.enter_context(case_sensitive(spark))
