@@ -8,6 +8,7 @@ import shutil
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from itertools import chain, groupby
 from typing import Any
 
@@ -162,10 +163,11 @@ def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
 
 
 def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened = cache(open_folder)
     for batch in batches:
         for row in batch.to_pylist():
-            source, source_root = open_folder(row["source"])
-            target, target_root = open_folder(row["target"])
+            source, source_root = opened(row["source"])
+            target, target_root = opened(row["target"])
             with (
                 source.open_input_stream(f"{source_root}/{row['path']}", compression=None) as original,
                 _new_file(target, f"{target_root}/{row['path']}") as copy,

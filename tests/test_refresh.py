@@ -14,7 +14,7 @@ from aidloom.cli import main
 from aidloom.plans import export
 from aidloom.sinks import portable
 from aidloom.sinks.csv_files import read_csv, write_csv
-from aidloom.sinks.database import EmbeddedDatabase
+from aidloom.sinks.database import DatabaseTable, EmbeddedDatabase
 from aidloom.sinks.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -146,8 +146,8 @@ def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_p
     database = EmbeddedDatabase(spark, str(tmp_path), index_keys=True)
     rows = frame(spark, "_link STRING, tags ARRAY<STRING>, text STRING", [("1", ["a"], "é" * 40_000), ("2", None, "")])
     rows.select("_link").write.jdbc(database.url, "someone_elses")
-    database.replace_tables({"ext:Kept": rows, "gone": rows}, {})
-    database.replace_tables({"ext:Kept": rows}, {"ext:Kept": ["_link"]})
+    database.replace_tables(dict.fromkeys(["ext:Kept", "gone"], DatabaseTable(rows, 2)))
+    database.replace_tables({"ext:Kept": DatabaseTable(rows, 2, ["_link"])})
     assert sorted(database.read("ext_kept").collect()) == [("1", '["a"]', "é" * 40_000), ("2", None, "")]
     assert [database.read("ext_kept", split_by).count() for split_by in ("_link", "tags")] == [2, 2]
     assert database.size("SOMEONE_ELSES") == (2, 1)
@@ -156,6 +156,19 @@ def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_p
     database.close()
 
 
+def test_a_table_whose_rows_were_inserted_twice_is_loaded_again(spark, tmp_path, monkeypatch):
+    database = EmbeddedDatabase(spark, str(tmp_path))
+
+    def write_doubled_once(name, table):
+        monkeypatch.undo()
+        database._write(name, table._replace(rows=table.rows.union(table.rows)))
+
+    monkeypatch.setattr(database, "_write", write_doubled_once)
+    database.replace_tables({"t": DatabaseTable(spark.range(3), 3)})
+    assert database.size("t") == (3, 1)
+    database.close()
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " a ", "a\rb", "a\r\nb", '"', '\\"', "a,b", "NULL", "#x", "\x00", "\ufeff", "00010"]
     schema = "text STRING, moment TIMESTAMP_NTZ, number DOUBLE, list ARRAY<STRING>"
