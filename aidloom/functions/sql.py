@@ -16,10 +16,12 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | bool | None) -> str:
+def literal(value: str | bytes | int | bool | None) -> str:
     """A constant."""
     if value is None:
         return "NULL"
+    if isinstance(value, bytes | bytearray):
+        return f"X'{value.hex()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return str(value)

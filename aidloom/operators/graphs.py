@@ -1,14 +1,19 @@
-"""Graph algorithms on DataFrames. Each step is written to the shared checkpoint folder, which cuts the lineage."""
+"""Graph algorithms on DataFrames.
+
+Each step is written to the shared checkpoint folder, which cuts the lineage, and is freed once the next one is there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import LookupJoin, join_lookup
-from aidloom.runtime.scratch import stage, stage_and_measure
+from aidloom.operators.skew import MAX_BATCH_KEYS, LookupJoin, join_lookup
+from aidloom.runtime.scratch import stage, stage_and_measure, steps
+from aidloom.runtime.sizing import is_small
 
 
 def edges_to_nodes(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
@@ -29,25 +34,30 @@ def trace_roots(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     start = nodes.selectExpr(
         "node", "coalesce(parent, node) AS above", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done", *totals
     )
-    state, open_nodes = stage_and_measure(start, "roots", "count_if(NOT done)")
-    before = None
-    while open_nodes not in (0, before):
-        climbing = state.where("NOT done")
-        further = state.selectExpr("node AS above", "struct(above, depth, done) AS next")
-        moved = join_lookup(climbing, further, "above", "node").selectExpr(
-            "node", "next.above", "depth + next.depth AS depth", "next.done", *totals
-        )
-        stepped = state.where("done").unionByName(moved)
-        if totals:
-            handed = summarise(climbing, ["above"], **{f"_{name}": f"sum({name})" for name in totals})
-            stepped = stepped.join(handed.withColumnRenamed("above", "node"), "node", "left").selectExpr(
-                "node", "above", "depth", "done", *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in totals)
-            )
-        before = open_nodes
-        state, open_nodes = stage_and_measure(stepped.hint("rebalance"), "roots", "count_if(NOT done)")
+    with steps(nodes.sparkSession, "roots") as work:
+        state, open_nodes = work.measure(start, "count_if(NOT done)")
+        before = None
+        while open_nodes not in (0, before):
+            before = open_nodes
+            state, open_nodes = work.measure(_look_further(state, totals), "count_if(NOT done)", replacing=state)
     return state.selectExpr("node", "IF(done, above, NULL) AS root", "IF(done, depth, NULL) AS depth", *totals)
 
 
+def _look_further(state: DataFrame, totals: Sequence[str]) -> DataFrame:
+    climbing = state.where("NOT done")
+    further = state.selectExpr("node AS above", "struct(above, depth, done) AS next")
+    moved = join_lookup(climbing, further, "above", "node").selectExpr(
+        "node", "next.above", "depth + next.depth AS depth", "next.done", *totals
+    )
+    stepped = state.where("done").unionByName(moved)
+    if totals:
+        handed = summarise(climbing, ["above"], **{f"_{name}": f"sum({name})" for name in totals})
+        stepped = stepped.join(handed.withColumnRenamed("above", "node"), "node", "left").selectExpr(
+            "node", "above", "depth", "done", *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in totals)
+        )
+    return stepped.hint("rebalance")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node of its ``component`` for each ``node`` of undirected edges (``source``, ``target``).
 
@@ -57,18 +67,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    links, moved = stage_and_measure(links.distinct(), "components", "count(*)")
-    while moved:
-        lowest = summarise(links, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
-        large = join_lookup(links, lowest, "low", "high").selectExpr(
-            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-        )
-        small = LookupJoin(links, "high", "low")(large, summarise(large, ["high"], lowest="min(low)")).selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-        )
-        merged = summarise(small, ["high", "low"], moved="bool_or(moved)")
-        links, moved = stage_and_measure(merged, "components", "count_if(moved)")
-        links = links.drop("moved")
+    with steps(edges.sparkSession, "components") as work:
+        links, moved = work.measure(links.distinct())
+        while moved:
+            lowest = summarise(links, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
+            large = join_lookup(links, lowest, "low", "high").selectExpr(
+                "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+            )
+            small = LookupJoin(links, "high", "low")(large, summarise(large, ["high"], lowest="min(low)")).selectExpr(
+                "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+            )
+            merged = summarise(small, ["high", "low"], moved="bool_or(moved)")
+            links, moved = work.measure(merged, "count_if(moved)", replacing=links)
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -76,7 +86,8 @@ def nearest_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``: its ``inflows``, the least ``hops`` from a node without any, and the least such ``origin``.
 
     ``edges`` (``source``, ``target``) must be distinct. Runs of nodes with a single inflow are first contracted by
-    `trace_roots`, so the search takes a step per junction rather than per hop.
+    `trace_roots`, so the search takes a step per junction rather than per hop. A step writes only the junctions whose
+    way it improves, and while those are few it shuffles neither the edges nor the ways found before.
     """
     edges = stage(edges, "edges")
     inflows = summarise(edges, ["target"], inflows="count(*)", parent="IF(count(*) = 1, min(source), NULL)")
@@ -84,27 +95,40 @@ def nearest_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     anchors = trace_roots(nodes)
     jumps = edges.join(nodes.where("inflows > 1").selectExpr("node AS target"), "target", "left_semi")
     jumps = LookupJoin(edges, "source", "target")(jumps, anchors.withColumnRenamed("node", "source"))
-    jumps = stage(summarise(jumps.where("root IS NOT NULL"), ["root", "target"], length="min(depth) + 1"), "jumps")
-
-    from_root = LookupJoin(jumps, "root", "target")
-    best = nodes.where("inflows = 0").selectExpr("node AS root", "struct(0 AS hops, node AS origin) AS way")
-    frontier = best
-    improved = True
-    while improved:
-        offers = from_root(jumps, frontier).where("way IS NOT NULL")
-        offers = offers.selectExpr("target AS root", "struct(way.hops + length AS hops, way.origin) AS way")
-        ways = best.selectExpr("*", "false AS is_new").union(offers.selectExpr("*", "true"))
-        chosen = summarise(ways, ["root"], first="min(struct(way, is_new))").select("root", "first.*")
-        state, improved = stage_and_measure(chosen, "sources", "count_if(is_new)")
-        best = state.drop("is_new")
-        frontier = state.where("is_new").drop("is_new")
-
+    jumps = summarise(jumps.where("root IS NOT NULL"), ["root", "target"], length="min(depth) + 1")
+    sources = nodes.where("inflows = 0").selectExpr("node AS root", "struct(0 AS hops, node AS origin) AS way")
+    best = _shortest_ways(sources, jumps)
     reached = join_lookup(anchors, best, "root", "node").selectExpr("node", "way.hops + depth AS hops", "way.origin")
     return nodes.select("node", "inflows").join(reached, "node")
 
 
-def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` of weighted edges after exactly ``steps`` steps, with its weight in and out.
+def _shortest_ways(sources: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The least ``way`` to every ``root`` that the jumps lead to. A root's ``onward`` jumps bound the next step."""
+    with steps(jumps.sparkSession, "sources") as work:
+        plain = work.stage(jumps)
+        degrees = summarise(plain, ["root"], onward="count(*)")
+        jumps = work.stage(join_lookup(plain, degrees.withColumnRenamed("root", "target"), "target", "root"))
+        frontier, offered = work.measure(sources.join(degrees, "root", "left"), "sum(onward)", replacing=plain)
+        from_root, frontiers = LookupJoin(jumps, "root", "target"), [frontier]
+        while offered:
+            are_few = offered <= MAX_BATCH_KEYS
+            active, known = frontier.where("onward > 0").drop("onward"), work.union(frontiers)
+            offers = jumps.join(F.broadcast(active), "root") if are_few else from_root(jumps, active)
+            offers = offers.where("way IS NOT NULL").selectExpr(
+                "target AS root", "struct(way.hops + length AS hops, way.origin) AS way", "onward"
+            )
+            if are_few and not is_small(known):
+                known = known.join(F.broadcast(offers.select("root")), "root", "left_semi")
+            ways = known.selectExpr("*", "false AS is_new").union(offers.selectExpr("*", "true"))
+            chosen = summarise(ways, ["root"], first="min(struct(way, is_new, onward))").where("first.is_new")
+            frontier, offered = work.measure(chosen.select("root", "first.way", "first.onward"), "sum(onward)")
+            frontiers.append(frontier)
+        work.free(jumps)
+        return summarise(work.union(frontiers), ["root"], way="min(way)")
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``score`` of each ``node`` of weighted edges after exactly ``iterations`` steps, with its weight in and out.
 
     A score is what the node ``received`` along edges, plus an even share of all that was not passed on. The total that
     was passed on is summed while a step is written, so a step is one join and one sum.
@@ -115,14 +139,15 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     nodes, count = stage_and_measure(nodes, "nodes", "greatest(count(*), 1)")
     from_source = LookupJoin(edges, "source", "target")
     weighed = from_source(edges, nodes.selectExpr("node AS source", "weight_out"))
-    links = stage(weighed.selectExpr("source", "target", f"{damping}D * weight / weight_out AS part"), "links")
-
     received = nodes.limit(0).selectExpr("node AS source", "0D AS received")
     even = 1 / count
-    for _ in range(steps):
-        score = f"coalesce(received, 0) + {even}D"
-        passed = summarise(from_source(links, received), ["target"], received=f"sum(part * ({score}))")
-        received, total = stage_and_measure(passed.toDF("source", "received"), "scores", "coalesce(sum(received), 0)")
-        even = (1 - total) / count
+    with steps(edges.sparkSession, "scores") as work:
+        links = work.stage(weighed.selectExpr("source", "target", f"{damping}D * weight / weight_out AS part"))
+        for _ in range(iterations):
+            score = f"coalesce(received, 0) + {even}D"
+            passed = summarise(from_source(links, received), ["target"], received=f"sum(part * ({score}))")
+            received, total = work.measure(passed.toDF("source", "received"), "sum(received)", replacing=received)
+            even = (1 - (total or 0)) / count
+        work.free(links)
     ranked = nodes.join(received.toDF("node", "received"), "node", "left")
     return ranked.selectExpr("* EXCEPT (received)", f"coalesce(received, 0) + {even}D AS score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.runtime.files import hadoop_path
+from aidloom.runtime.session import switched_on
 from aidloom.runtime.sizing import is_small
 
 Written = TypeVar("Written")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # All scratch space of this process lies in one folder of its own making.
 _RUN_FOLDER = f"aidloom-{uuid.uuid4().hex}"
@@ -84,3 +86,52 @@ def stage_and_measure(
 ) -> tuple[DataFrame, Any]:
     """`stage` the rows with `write_and_measure`."""
     return write_and_measure(rows, partial(stage, purpose=purpose, inside=inside), aggregate)
+
+
+class Workspace:
+    """The staged tables of one job with many steps, which frees each of them when it has served its purpose."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._names: dict[DataFrame, str] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """`stage` the rows until they are freed or the workspace is closed."""
+        name = uuid.uuid4().hex
+        table = stage(rows, name, self._folder)
+        self._names[table] = name
+        return table
+
+    def measure(
+        self, rows: DataFrame, aggregate: str = "count(*)", replacing: DataFrame | None = None
+    ) -> tuple[DataFrame, Any]:
+        """Stage the rows with `write_and_measure`, and then free the table that they are ``replacing``."""
+        measured = write_and_measure(rows, self.stage, aggregate)
+        self.free(replacing)
+        return measured
+
+    def union(self, tables: Sequence[DataFrame]) -> DataFrame:
+        """Tables of one schema that were staged here, read in one scan however many they are."""
+        folders = [f"{self._folder}/{self._names[table]}" for table in tables]
+        return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*folders)
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove those of the tables that were staged here."""
+        for table in tables:
+            if name := self._names.pop(table, None):
+                filesystem, path = hadoop_path(table.sparkSession, f"{self._folder}/{name}")
+                filesystem.delete(path, True)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A `Workspace` for the block. A step's shuffle files go as soon as it ends, since its result is then a table."""
+    with temporary_folder(spark, purpose) as folder, switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+        yield Workspace(folder)
+
+
+@contextmanager
+def steps(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Like `workspace`, but the tables that weren't freed stay after the block, as the result of a loop must."""
+    with switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+        yield Workspace(scratch_folder(spark, purpose))

@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,9 +27,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_case_lock = threading.Lock()
-_case_blocks: Counter[SparkSession] = Counter()
-_case_settings: dict[SparkSession, ExitStack] = {}
+_switch_lock = threading.Lock()
+_switch_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_switch_settings: dict[tuple[SparkSession, str], ExitStack] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,24 +61,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Tell column names apart by case inside the block, since publishers' own fields may differ in nothing else.
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a SQL setting on inside the block.
 
     Blocks may overlap in different threads: the setting is put back when the last of them ends.
     """
-    with _case_lock:
-        if not _case_blocks[spark]:
-            _case_settings[spark] = ExitStack()
-            _case_settings[spark].enter_context(session_settings(spark, {"spark.sql.caseSensitive": "true"}))
-        _case_blocks[spark] += 1
+    switch = spark, setting
+    with _switch_lock:
+        if not _switch_blocks[switch]:
+            _switch_settings[switch] = ExitStack()
+            _switch_settings[switch].enter_context(session_settings(spark, {setting: "true"}))
+        _switch_blocks[switch] += 1
     try:
         yield
     finally:
-        with _case_lock:
-            _case_blocks[spark] -= 1
-            if not _case_blocks[spark]:
-                del _case_blocks[spark]
-                _case_settings.pop(spark).close()
+        with _switch_lock:
+            _switch_blocks[switch] -= 1
+            if not _switch_blocks[switch]:
+                del _switch_blocks[switch]
+                _switch_settings.pop(switch).close()
+
+
+def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tell column names apart by case inside the block, since publishers' own fields may differ in nothing else."""
+    return switched_on(spark, "spark.sql.caseSensitive")
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -51,6 +51,11 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
     return min(MAX_TASKS, max(1, useful, math.ceil(work / most)))
 
 
+def tasks_by_size(rows: DataFrame) -> int:
+    """How many tasks it takes to give none more of the input of ``rows`` than the session's bytes per task."""
+    return min(MAX_TASKS, max(1, math.ceil(input_bytes(rows) / _sql_conf(rows.sparkSession).filesMaxPartitionBytes())))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits. Large inputs are left as they are."""
     if rows.isStreaming:

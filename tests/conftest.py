@@ -37,7 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
