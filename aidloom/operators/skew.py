@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -11,12 +13,15 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.sql import literals, named, quote
 from aidloom.runtime.scratch import stage
-from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
+from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small, tasks_by_size
 
-# A key is hot from this share and number of rows, so there are never more than a thousand hot keys.
-HOT_SHARE = 0.001
+# A key is hot from this part of one task's rows, so there are at most ten hot keys per task. Each salt gets a smaller
+# part, because salts are hashed to tasks and several may meet in one.
+HOT_PART = 0.1
+SALT_PART = 1 / 32
 HOT_ROWS = 1_000
-SALTS = 512
+# Keys are counted in a sample that holds about this many rows of the smallest key that can be hot.
+SAMPLED_ROWS = 30
 
 # From this many rows, one key of a lookup is worth repeating the facts for.
 CROWDED_ROWS = 5_000
@@ -29,18 +34,24 @@ MAX_BATCH_KEYS = 200_000
 UNSLICED_BYTES = 256 << 10
 
 
-def _is_hot(rows: DataFrame, key: str, least_rows: int) -> str | None:
-    """A test for the keys, null included, that have a large share of the rows. It takes one pass with a sketch."""
-    # With few partitions, it takes a larger share to unbalance them.
-    share = max(HOT_SHARE, 0.1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    most = round(1 / share)
-    sketch = f"approx_top_k({key}, {most}, {10 * most}) FILTER (WHERE {key} IS NOT NULL)"
-    top, nulls, total = rows.selectExpr(sketch, f"count_if({key} IS NULL)", "count(*)").first()
-    enough = max(least_rows, share * total)
-    tests = [f"{key} IS NULL"] if nulls >= enough else []
-    if hot := [value for value, count in top if count >= enough]:
-        tests.append(f"{key} IN ({literals(hot)})")
-    return " OR ".join(tests) or None
+def salt_counts(rows: DataFrame, key: str, least_rows: int) -> str | None:
+    """An expression for the number of salts that a row's key needs, or ``None`` if no key, null included, is hot.
+
+    A task's share follows from the shuffle partitions or from the bytes per task, whichever makes it smaller.
+    """
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks_by_size(rows))
+    fraction = min(1.0, SAMPLED_ROWS / least_rows)
+    counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).groupBy("key").count()
+    per_task = F.greatest(counts.agg(F.sum("count")).scalar() / tasks, F.lit(least_rows * fraction))
+    loads = counts.where(F.col("count") >= least_rows * fraction).select("key", (F.col("count") / per_task).alias("load"))
+    keys_by_salts = defaultdict(list)
+    for value, tasks_filled in loads.where(F.col("load") >= HOT_PART).collect():
+        keys_by_salts[2 ** math.ceil(math.log2(tasks_filled / SALT_PART))].append(value)
+    cases = [
+        f"WHEN {key} IN ({literals(keys)}){f' OR {key} IS NULL' if None in keys else ''} THEN {salts}"
+        for salts, keys in keys_by_salts.items()
+    ]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 
 
 class Lookup(NamedTuple):
@@ -73,8 +84,8 @@ class LookupJoin:
         self._salt = f"_salt_{key}"
 
     @cached_property
-    def _has_hot_key(self) -> str | None:
-        return _is_hot(self._facts, self._key, HOT_ROWS) if self._spread_by else None
+    def _salts(self) -> str | None:
+        return salt_counts(self._facts, self._key, HOT_ROWS) if self._spread_by else None
 
     def __call__(self, rows: DataFrame, *lookups: DataFrame | Lookup, more_to_come: bool = False) -> DataFrame:
         """Join each lookup in turn, shuffling the rows at most once for all of them.
@@ -89,30 +100,30 @@ class LookupJoin:
         return rows if more_to_come else rows.drop(self._salt)
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        if not self._has_hot_key or self._salt in rows.columns:
+        if not self._salts or self._salt in rows.columns:
             return rows
-        salt = f"IF({self._has_hot_key}, pmod(hash({self._spread_by}), {SALTS}), 0)"
-        return rows.selectExpr("*", f"{salt} AS {self._salt}")
+        return rows.selectExpr("*", f"int(pmod(xxhash64({self._spread_by}), {self._salts})) AS {self._salt}")
 
     def _join_by_salt(self, rows: DataFrame, lookup: DataFrame, condition: str) -> DataFrame:
-        if not self._has_hot_key:
+        if not self._salts:
             return _join(rows, lookup, [self._key], condition, "left")
-        salts = f"explode(sequence(0, IF({self._has_hot_key}, {SALTS - 1}, 0))) AS {self._salt}"
+        salts = f"explode(sequence(0, {self._salts} - 1)) AS {self._salt}"
         return _join(rows, lookup.selectExpr("*", salts), [self._key, self._salt], condition, "left")
 
     def _join_large(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
-        is_crowded = None
-        if lookup.counted_in is not None and (may_be := _is_hot(lookup.counted_in, self._key, CROWDED_ROWS)):
-            crowd = lookup.rows.where(may_be).where(f"{self._key} IS NOT NULL")
-            crowd = stage(crowd.selectExpr("*", f"int(rand() * {SALTS}) AS _piece"), "crowd")
-            is_crowded = _is_hot(crowd, self._key, CROWDED_ROWS)
-        if is_crowded is None:
+        pieces = None
+        if lookup.counted_in is not None and (at_most := salt_counts(lookup.counted_in, self._key, CROWDED_ROWS)):
+            crowd = lookup.rows.where(f"{at_most} > 1 AND {self._key} IS NOT NULL")
+            crowd = stage(crowd.selectExpr("*", "rand() AS _piece"), "crowd")
+            pieces = salt_counts(crowd, self._key, CROWDED_ROWS)
+        if pieces is None:
             return self._join_by_salt(rows, lookup.rows, lookup.condition)
         # For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
-        meets_crowd = f"({is_crowded} AND ({lookup.condition})) <=> true"
-        repeated = rows.where(meets_crowd).selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _piece")
+        meets_crowd = f"({pieces} > 1 AND ({lookup.condition})) <=> true"
+        repeated = rows.where(meets_crowd).selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _piece")
+        crowd = crowd.withColumn("_piece", F.expr(f"int(_piece * {pieces})"))
         met = _join(repeated, crowd, [self._key, "_piece"], "true", "inner").drop("_piece")
-        others = rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"NOT {is_crowded}")
+        others = rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"{pieces} = 1")
         return self._join_by_salt(*others, lookup.condition).unionByName(met)
 
 

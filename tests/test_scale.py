@@ -144,3 +144,12 @@ def test_the_breakdown_shuffles_transactions_once_by_link_and_once_by_activity(s
 def test_a_table_is_cut_down_for_a_batch_only_while_its_keys_are_few(skewed, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BATCH_KEYS", 3)
     assert [skew.rows_for(skewed, skewed.where(f"id < {size}").select("id")).count() for size in (3, 4)] == [3, 40_000]
+
+
+def test_a_key_far_below_a_thousandth_of_the_rows_is_split_when_it_exceeds_a_tasks_share(spark, as_if_large):
+    rows = spark.range(200_000).selectExpr("id", "IF(id < 100, -1, id) AS key")
+    assert skew.salt_counts(rows, "key", skew.HOT_ROWS) is None
+    for setting in ({"spark.sql.shuffle.partitions": "4000"}, {"spark.sql.files.maxPartitionBytes": "400"}):
+        with session_settings(spark, setting):
+            salts = skew.salt_counts(rows, "key", skew.HOT_ROWS)
+        assert rows.selectExpr("key", f"{salts} AS salts").where("salts > 1").distinct().collect() == [(-1, 64)]
