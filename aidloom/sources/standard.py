@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 
 from aidloom.functions.lists import NARRATIVE
 from aidloom.kinds import RecordKind
-from aidloom.runtime.sizing import collect_bounded
-
-MAX_NODES = 5_000
+from aidloom.runtime.limits import STANDARD_NODES
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class Standard:
     def read(cls, schema_nodes: DataFrame) -> Standard:
         """Build the trees from a table with one row per element or attribute."""
         columns = schema_nodes.select("node", "seq", "required", "repeats", "value_type", "legacy")
-        return cls(Node(*row) for row in collect_bounded(columns, MAX_NODES, "nodes in the standard"))
+        return cls(Node(*row) for row in STANDARD_NODES.collect(columns))
 
     def nodes(self) -> list[Node]:
         """Every node, in no particular order."""

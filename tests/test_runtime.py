@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from aidloom.runtime.files import exists
-from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_folder
+from aidloom.runtime.limits import TABLE_ROWS
+from aidloom.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, stage, steps, temporary_folder
 from aidloom.runtime.session import case_sensitive, for_each, session_settings
 from aidloom.runtime.sizing import collect_bounded, spread
 from tests.support.frames import plan_of
@@ -67,3 +68,17 @@ def test_concurrent_actions_do_not_share_job_properties(spark):
         return spark.sparkContext.getLocalProperty("mark")
 
     assert for_each(spark, mark_and_read, "abcd") == list("abcd")
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    with steps(spark, "test") as work:
+        first, _ = work.measure(spark.range(3))
+        (file, *_) = first.inputFiles()
+        second, total = work.measure(first.selectExpr("id + 1 AS id"), "sum(id)", replacing=first)
+    assert total == 6 and second.count() == 3 and not exists(spark, file)
+
+
+def test_a_limit_is_a_setting_that_its_error_names(spark):
+    with session_settings(spark, {TABLE_ROWS.setting: "2"}), pytest.raises(ValueError, match=TABLE_ROWS.setting):
+        TABLE_ROWS.collect(spark.range(3))
+    assert len(TABLE_ROWS.collect(spark.range(3))) == 3
