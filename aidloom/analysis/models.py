@@ -7,7 +7,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
@@ -15,15 +15,16 @@ from aidloom.functions.sql import literals
 from aidloom.operators.allocation import IN_DEFAULT_VOCABULARY
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup
+from aidloom.runtime.limits import SECTOR_CATEGORIES
 from aidloom.runtime.scratch import sized, stage_and_measure
 from aidloom.runtime.session import for_each
-from aidloom.runtime.sizing import collect_bounded
 
 log = logging.getLogger(__name__)
 
-# These bound the size of the models, which have a weight per category and word, or per category and family.
-MAX_CATEGORIES = 20_000
-MAX_WORD_WEIGHTS = 1 << 23
+# Words are hashed into this many features; into fewer if there are few titles or the model would get too many weights.
+WORD_FEATURES = 1 << 18
+FEATURES_PER_TITLE = 8
+MODEL_WEIGHTS = 1 << 22
 
 SMOOTHING = 0.3
 FAMILIES = 5
@@ -35,11 +36,14 @@ def _categories(sectors: DataFrame) -> DataFrame:
     return usable.selectExpr("_link_activity", "prefix", "left(code, 3) AS category")
 
 
-def predict_sectors(activities: DataFrame, sectors: DataFrame) -> tuple[DataFrame, float | None]:
+def predict_sectors(
+    activities: DataFrame, sectors: DataFrame, weights: int = MODEL_WEIGHTS
+) -> tuple[DataFrame, float | None]:
     """A ``predicted`` category for every activity from its title, and the accuracy on the held-out activities.
 
     An activity is labelled if all its sectors are in one category. Every fifth labelled one is held out; a multinomial
-    naive Bayes model learns from the rest in a single pass.
+    naive Bayes model learns from the rest in a single pass. Words are hashed, so every one of them reaches a model
+    of about ``weights`` numbers and no vocabulary is built.
     """
     labels = summarise(_categories(sectors), ["_link_activity"], label="min(category)", other="max(category)")
     examples = activities.join(labels.where("label = other"), "_link_activity", "left").selectExpr(
@@ -47,8 +51,7 @@ def predict_sectors(activities: DataFrame, sectors: DataFrame) -> tuple[DataFram
         "label",
         """CASE WHEN label IS NULL THEN 'unlabelled'
                 WHEN right(_link_activity, 1) IN ('0', '5') THEN 'test' ELSE 'train' END AS role""",
-        # Every title gets one word, so that there is a vocabulary even if none has any.
-        "concat_ws(' ', 'title', title_narrative) AS title",
+        "coalesce(title_narrative, '') AS title",
     )
     taught = "IF(role = 'train', label, NULL)"
     figures = f"array(count({taught}), approx_count_distinct({taught}))"
@@ -57,10 +60,11 @@ def predict_sectors(activities: DataFrame, sectors: DataFrame) -> tuple[DataFram
     if not training_rows:
         return examples.selectExpr(*columns, "string(NULL) AS predicted", "0D AS confidence"), None
 
+    features = min(WORD_FEATURES, 1 + weights // categories, FEATURES_PER_TITLE * training_rows)
     stages = [
         StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORD_WEIGHTS // categories, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(labelCol="index", smoothing=SMOOTHING),
     ]
     model = Pipeline(stages=stages).fit(examples.where("role = 'train'"))
@@ -82,7 +86,7 @@ def cluster_publishers(sectors: DataFrame, families: int = FAMILIES) -> DataFram
     The best of several starts is kept, since a single one can settle on a poor grouping.
     """
     counts = summarise(_categories(sectors), ["prefix", "category"], uses="count(*)")
-    found = collect_bounded(counts.select("category").distinct(), MAX_CATEGORIES, "sector categories")
+    found = SECTOR_CATEGORIES.collect(counts.select("category").distinct())
     categories = f"array({literals(sorted(row.category for row in found) or [''])})"
     publishers = summarise(
         counts,

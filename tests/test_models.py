@@ -39,6 +39,20 @@ def test_sectors_are_predicted_for_held_out_activities(spark, tables):
     assert np.mean([row.predicted == row.label for row in held_out]) >= 0.65
 
 
+def test_even_the_rarest_word_counts_and_held_out_labels_do_not(spark):
+    titles = {f"{n}{digit}": f"common word{n}" for n in range(1, 41) for digit in "15"}
+    activities = frame(spark, "activities", [{"_link_activity": k, "title_narrative": v} for k, v in titles.items()])
+
+    def predict(held_out_code: str) -> dict:
+        codes = {link: held_out_code if link[-1] == "5" else ("111", "222")[int(link[:-1]) % 2] for link in titles}
+        sectors = frame(spark, "activity_sectors", [{"_link_activity": k, "code": v} for k, v in codes.items()])
+        return {row[0]: row[3:] for row in models.predict_sectors(activities, sectors)[0].collect()}
+
+    predictions = predict("111")
+    assert predictions == predict("999")
+    assert np.mean([found[0] == ("111", "222")[int(link[:-1]) % 2] for link, found in predictions.items()]) > 0.9
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     activities = frame(spark, "activities", [{"_link_activity": "5", "title_narrative": "Wells"}])
     sectors = frame(spark, "activity_sectors", [{"_link_activity": "5", "code": "14030"}])
