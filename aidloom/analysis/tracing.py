@@ -7,56 +7,101 @@ proportion, and from the activity's own organisation as far as the inflows fall
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from aidloom.analysis.matching import payments_between_activities
 from aidloom.analysis.spending import IS_SPENDING
 from aidloom.operators.graphs import edges_to_nodes
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import LookupJoin, join_lookup
-from aidloom.runtime.scratch import stage, stage_and_measure
+from aidloom.operators.skew import Lookup, LookupJoin, join_lookup
+from aidloom.runtime.scratch import stage, steps
 from aidloom.runtime.session import for_each
 
-RING_HOPS = 50
 NEGLIGIBLE_USD = 0.005
+# An activity is bypassed only if that adds no more routes than this.
+ADDED_ROUTES = 16
 
-_KEYS = ["activity", "origin_ref", "origin_kind", "hops"]
-_STILL_MOVING = "struct(count(activity), coalesce(sum(IF(activity IS NULL, 0, usd)), 0))"
+_ORIGIN = ["origin_ref", "origin_kind"]
+_STILL_MOVING = "coalesce(sum(IF(activity IS NULL AND funder IS NOT NULL, part, 0)), 0)"
 
 
-def trace_funds_to_origin(converted: DataFrame, ring_hops: int = RING_HOPS) -> DataFrame:
-    """Final spending per original funder and the number of ``hops`` between activities that it took to be spent.
+def trace_funds_to_origin(converted: DataFrame) -> DataFrame:
+    """Final spending per original funder, with the ``mean_hops`` between activities that a dollar took to be spent.
 
     ``origin_kind`` says how the trail ended:
 
     - ``own_funds``: at an activity that paid more than it received;
-    - ``outside_funder``: at incoming funds from a provider that reports no such activity;
-    - ``untraced``: nowhere, because activities fund each other in a ring.
+    - ``outside_funder``: at incoming funds from a provider that reports no such activity.
+
+    Activities that no origin reaches can only fund each other, and so have no final spending. Every other trail is
+    followed until less than half a cent in all is still moving, which is reported as ``untraced`` so that the rows
+    add up to the total of final spending.
 
-    The rows add up to the total of final spending. Each hop moves one sum per activity back to its funders, so the
-    work is linear in the flows, and chains are followed however long they are. A ring lets only a part of its money
-    out per lap. Once nothing but rings is left, it is followed for ``ring_hops`` more or until half a cent remains.
+    Each step moves all money one route back, and lets the routes bypass some of the activities. Chains and rings
+    thereby shrink by a constant share per step, and a ring that has shrunk to one activity is solved exactly, however
+    little of its money leaves it per lap.
     """
     pools, inflows = _pools(converted)
-    routes = stage(_routes(pools, inflows), "routes")
-    from_activity = LookupJoin(routes, "activity", "funder, origin_ref")
-
-    start = pools.selectExpr("activity", "string(NULL)", "'untraced'", "int(NULL)", "greatest(final, 0)")
-    trails, (activities, moving) = stage_and_measure(start.toDF(*_KEYS, "usd"), "trails", _STILL_MOVING)
-    hop = 0
-    while moving > NEGLIGIBLE_USD and ring_hops > 0:
-        held = trails.where("activity IS NOT NULL").select("activity", "usd")
-        moved = from_activity(routes, held).where("usd IS NOT NULL")
-        hops = f"IF(funder IS NULL, {hop}, NULL)"
-        moved = moved.selectExpr("funder", "origin_ref", "origin_kind", hops, "usd * part")
-        stepped = summarise(trails.where("activity IS NULL").union(moved), _KEYS, usd="sum(usd)")
-        before = activities
-        trails, (activities, moving) = stage_and_measure(stepped, "trails", _STILL_MOVING)
-        # Every activity starts a trail, so fewer are reached with each hop for as long as any chain is running out.
-        if activities == before:
-            ring_hops -= 1
-        hop += 1
-    return summarise(trails, _KEYS[1:], spent_usd="sum(usd)").where("spent_usd > 0")
+    # Spending is a route from nowhere whose part is in dollars. A route's ``length`` is its part times its hops.
+    spending = pools.where("final > 0").selectExpr("NULL", "activity", "NULL", "'untraced'", "final", "0")
+    start = _routes(pools, inflows).selectExpr("*", "IF(funder IS NULL, 0, part) AS length").union(spending)
+    with steps(converted.sparkSession, "trails") as work:
+        routes, moving = work.measure(start, _STILL_MOVING)
+        for step in count():
+            if moving <= NEGLIGIBLE_USD:
+                break
+            activities = work.stage(_choose_bypasses(routes, step))
+            routes, moving = work.measure(_step_back(routes, activities), _STILL_MOVING, replacing=routes)
+            work.free(activities)
+    trails = routes.where("activity IS NULL AND part > 0")
+    return summarise(trails, _ORIGIN, mean_hops="sum(length) / sum(part)", spent_usd="sum(part)")
+
+
+def _choose_bypasses(routes: DataFrame, step: int) -> DataFrame:
+    """For each ``activity`` that a route leads to: its loop, the part that ``leaves``, and whether to ``bypass`` it.
+
+    An activity is bypassed if it draws a lower lot than all its neighbours, so no two of them are.
+    """
+    ends = routes.selectExpr(
+        "part", "length", "stack(2, activity, funder, true, funder, activity, false) AS (own, other, is_out)"
+    )
+    ends = ends.where("own IS NOT NULL").selectExpr("*", "own AS activity", "own <=> other AS is_loop")
+    totals = summarise(
+        ends,
+        ["activity"],
+        is_reached="bool_or(NOT is_out AND NOT is_loop)",
+        ins="count_if(NOT is_out AND other != own)",
+        outs="count_if(is_out AND NOT is_loop)",
+        leaves="sum(IF(is_out AND NOT is_loop, part, 0))",
+        loop_length="sum(IF(is_out AND is_loop, length, 0))",
+        is_lowest=f"coalesce(bool_and(IF(other != own, xxhash64(own, {step}) < xxhash64(other, {step}), NULL)), false)",
+    )
+    bypass = f"is_lowest AND double(ins) * outs <= ins + outs + {ADDED_ROUTES} AS bypass"
+    return totals.where("is_reached AND leaves > 0").selectExpr("activity", "leaves", "loop_length", bypass)
+
+
+def _step_back(routes: DataFrame, activities: DataFrame) -> DataFrame:
+    """Solve the loops, and extend the spending and each route into a bypassed activity by that activity's routes."""
+    solved = join_lookup(routes.where("activity IS NOT NULL"), activities, "activity", "funder, origin_ref")
+    solved = solved.where("leaves IS NOT NULL AND NOT funder <=> activity").selectExpr(
+        "activity", "funder", *_ORIGIN, "part / leaves AS part", "(length + part * loop_length / leaves) / leaves AS length"
+    )
+    current = solved.union(routes.where("activity IS NULL"))
+    inner = current.where("funder IS NOT NULL")
+    by_funder = LookupJoin(routes.where("funder IS NOT NULL"), "funder", "activity")
+    marked = by_funder(inner, activities.selectExpr("activity AS funder", "bypass"), more_to_come=True)
+    onward = solved.selectExpr("activity AS funder", "struct(funder, origin_ref, origin_kind, part, length) AS next")
+    extended = by_funder(marked, Lookup(onward, "bypass OR activity IS NULL", routes.selectExpr("activity AS funder")))
+    extended = extended.selectExpr(
+        "activity",
+        *(f"IF(next IS NULL, {name}, next.{name}) AS {name}" for name in ["funder", *_ORIGIN]),
+        "coalesce(part * next.part, part) AS part",
+        "coalesce(length * next.part + part * next.length, length) AS length",
+    )
+    stepped = extended.union(current.where("funder IS NULL"))
+    return summarise(stepped, ["activity", "funder", *_ORIGIN], part="sum(part)", length="sum(length)")
 
 
 def _routes(pools: DataFrame, inflows: DataFrame) -> DataFrame:

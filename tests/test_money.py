@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 
 from aidloom.analysis.tracing import trace_funds_to_origin
 from aidloom.operators.allocation import Shares
 from aidloom.operators.currency import Conversion, by_activity
+from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 
@@ -82,7 +84,7 @@ def test_amounts_are_split_by_their_activitys_weights(spark):
     )
 
 
-def traced(spark, *payments: tuple, **options) -> list:
+def converted(spark, *payments: tuple):
     """A payment is an activity, a transaction type, dollars, and the activity or organisation at the other end."""
     rows = [
         {
@@ -97,8 +99,11 @@ def traced(spark, *payments: tuple, **options) -> list:
         }
         for activity, code, dollars, other in payments
     ]
-    converted = frame(spark, "aid_transactions", rows).selectExpr("*", "value AS value_usd")
-    return trace_funds_to_origin(converted, **options).collect()
+    return frame(spark, "aid_transactions", rows).selectExpr("*", "value AS value_usd")
+
+
+def traced(spark, *payments: tuple) -> list:
+    return trace_funds_to_origin(converted(spark, *payments)).collect()
 
 
 def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
@@ -114,23 +119,26 @@ def test_pooled_spending_is_traced_in_proportion_and_counted_once(spark):
     assert_same_rows(
         rows,
         [
-            ("donor-org", "own_funds", 1, 6.0),
-            ("foundation", "outside_funder", 0, 2.0),
-            ("donor-org", "own_funds", 2, 30.0),
-            ("foundation", "outside_funder", 1, 10.0),
-            ("charity-org", "own_funds", 0, 10.0),
+            ("donor-org", "own_funds", (1 * 6 + 2 * 30) / 36, 36.0),
+            ("foundation", "outside_funder", (0 * 2 + 1 * 10) / 12, 12.0),
+            ("charity-org", "own_funds", 0.0, 10.0),
         ],
     )
 
 
-def test_money_that_is_still_in_a_ring_is_reported_rather_than_lost(spark):
-    ring = [("a", "1", 90, "b"), ("b", "1", 90, "a"), ("a", "1", 10, "outside"), ("a", "4", 100, None)]
-    assert_same_rows(
-        traced(spark, *ring, ring_hops=4),
-        [("outside", "outside_funder", 0, 1.0), ("outside", "outside_funder", 2, 0.9), (None, "untraced", None, 8.1)],
-    )
+def test_a_ring_that_lets_out_a_millionth_per_lap_is_solved_exactly(spark):
+    ring = [("a", "1", 9_999_990, "b"), ("b", "1", 9_999_990, "a"), ("a", "1", 10, "outside"), ("a", "4", 10**7, None)]
+    assert_same_rows(traced(spark, *ring), [("outside", "outside_funder", 2 * 999_999.0, 10.0)])
+
+
+def test_a_long_chain_into_rings_is_followed_to_the_cent(spark):
+    chain = [(f"n{step}", "3", 100, f"n{step + 1}") for step in range(60)]
+    rings = [(one, "3", 1, other) for one, other in permutations(["n60", "a", "b", "c"], 2)]
+    payments = converted(spark, *chain, *rings, ("b", "1", 30, "outside"), ("b", "4", 9, None), ("n60", "4", 100, None))
+    exact = expected.origins_of_spending([row.asDict() for row in payments.collect()])
+    found = {row[:2]: row.spent_usd for row in trace_funds_to_origin(payments).collect()}
+    assert found.pop((None, "untraced"), 0) <= 0.005 and found == pytest.approx(exact, abs=0.005)
 
 
-def test_a_chain_is_followed_to_its_end_whatever_the_limit_for_rings(spark):
-    chain = [(f"n{step}", "3", 10, f"n{step + 1}") for step in range(6)]
-    assert traced(spark, *chain, ring_hops=1) == [("n0-org", "own_funds", 5, 10.0)]
+def test_a_ring_without_an_origin_has_no_final_spending(spark):
+    assert traced(spark, ("a", "3", 5, "b"), ("b", "3", 5, "a"), ("c", "4", 1, None)) == [("c-org", "own_funds", 0, 1)]
