@@ -69,7 +69,8 @@ def quarterly_budgets(records: NestedRecords, conversion: Conversion) -> DataFra
     """Budgeted dollars per reporting organisation and calendar quarter, each budget spread evenly over its days.
 
     Publishers budget by years, quarters or anything else, and this puts them on one calendar. Budgets of the same
-    period are summed before they are spread. One without a dollar value or a proper period is left out.
+    period are summed before they are spread. Those without a dollar value or a proper period can't be placed; they
+    are counted, with the dollars that they have, under a null quarter.
     """
     budgets = _budgets(records, "budget", ["reportingorg_ref"], conversion).selectExpr(
         "reportingorg_ref",
@@ -78,18 +79,18 @@ def quarterly_budgets(records: NestedRecords, conversion: Conversion) -> DataFra
         "value_usd",
     )
     periods = summarise(
-        budgets.where("first_day <= last_day AND value_usd IS NOT NULL"),
-        ["reportingorg_ref", "first_day", "last_day"],
+        budgets.selectExpr("*", "(first_day <= last_day AND value_usd IS NOT NULL) <=> true AS is_placed"),
+        ["reportingorg_ref", "first_day", "last_day", "is_placed"],
         budgets="count(*)",
-        usd_per_day="sum(value_usd) / (datediff(last_day, first_day) + 1)",
+        usd="sum(value_usd)",
     )
-    quarters = "explode(sequence(trunc(first_day, 'quarter'), last_day, INTERVAL 3 MONTHS)) AS quarter"
+    quarters = "IF(is_placed, sequence(trunc(first_day, 'quarter'), last_day, INTERVAL 3 MONTHS), NULL)"
     days = "datediff(least(last_day + 1, add_months(quarter, 3)), greatest(first_day, quarter))"
     return summarise(
-        periods.selectExpr("*", quarters),
+        periods.selectExpr("*", f"explode_outer({quarters}) AS quarter"),
         ["reportingorg_ref", "quarter"],
         budgets="sum(budgets)",
-        budget_usd=f"sum(usd_per_day * {days})",
+        budget_usd=f"sum(IF(is_placed, usd / (datediff(last_day, first_day) + 1) * {days}, usd))",
     )
 
 

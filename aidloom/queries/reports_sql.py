@@ -107,12 +107,13 @@ WITH budgets AS (
            generate_series(try_cast(item."period-start"."@iso-date" AS DATE),
                            try_cast(item."period-end"."@iso-date" AS DATE), INTERVAL 1 DAY) AS days
     FROM ({items_in_dollars("activity", "budget")})
-    WHERE usd IS NOT NULL
 )
 SELECT reporter AS reportingorg_ref, date_trunc('quarter', day)::DATE AS quarter, count(DISTINCT _link) AS budgets,
        sum(usd_per_day) AS budget_usd
-FROM (SELECT _link, reporter, usd / len(days) AS usd_per_day, unnest(days) AS day FROM budgets)
+FROM (SELECT _link, reporter, usd / len(days) AS usd_per_day, unnest(days) AS day FROM budgets WHERE usd IS NOT NULL)
 GROUP BY ALL
+UNION ALL
+SELECT reporter, NULL, count(*), sum(usd) FROM budgets WHERE usd IS NULL OR coalesce(len(days), 0) = 0 GROUP BY reporter
 """
 
 BUDGETS_AND_SPEND = f"""
