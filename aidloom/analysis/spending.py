@@ -14,6 +14,7 @@ from aidloom.operators.allocation import Shares
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import LookupJoin, running_totals
 from aidloom.runtime.scratch import stage
+from aidloom.runtime.sizing import is_small
 
 # Transaction types: 1 is incoming funds, 2 a commitment, 3 a disbursement and 4 an expenditure.
 IS_INCOMING = "transactiontype_code = '1'"
@@ -27,7 +28,10 @@ _OWN_CODES = ["sector_code", "recipientcountry_code", "recipientregion_code"]
 
 
 def _allocated_bundles(augmented: DataFrame, shares: Shares, **keys: str) -> DataFrame:
-    """Spending summed per activity, own codes and ``keys``, then allocated."""
+    """Spending summed per activity, own codes and ``keys``, then allocated.
+
+    Where the shares are too large to broadcast, the sums are staged so that their hot activities can be salted.
+    """
     spending = augmented.where(IS_SPENDING).selectExpr("_link_activity", *_OWN_CODES, *named(keys), "value_usd")
     bundles = summarise(
         spending,
@@ -36,7 +40,9 @@ def _allocated_bundles(augmented: DataFrame, shares: Shares, **keys: str) -> Dat
         transactions="count(*)",
         unconverted="count_if(value_usd IS NULL)",
     )
-    return shares.allocate(bundles, LookupJoin(bundles, "_link_activity", spread_by=None))
+    if not (is_small(shares.sectors) and is_small(shares.places)):
+        bundles = stage(bundles, "bundles")
+    return shares.allocate(bundles, LookupJoin(bundles, "_link_activity", ", ".join([*_OWN_CODES, *keys])))
 
 
 def usd_by_sector_country(augmented: DataFrame, shares: Shares) -> DataFrame:

@@ -99,7 +99,7 @@ def geography_shares(places: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shares:
-    """The usable shares of every activity on both axes, and the tables they came from unless they were `merged`."""
+    """The usable shares of all activities on both axes, and the tables in which crowded activities can be counted."""
 
     sectors: DataFrame
     places: DataFrame
@@ -122,6 +122,7 @@ class Shares:
         return Shares(
             merge(self.sectors, ["code"] if by_sector else []),
             merge(self.places, ["country_code", "region_code"] if by_region else ["country_code"]),
+            self.sources,
         )
 
     def allocate(self, amounts: DataFrame, join: LookupJoin) -> DataFrame:
