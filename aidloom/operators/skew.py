@@ -153,6 +153,15 @@ def rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def rows_of_batch(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """Like `rows_for`, for tables that are bucketed by the key: however many keys there are, only they are moved."""
+    if all(map(is_small, tables)):
+        return list(tables)
+    distinct = keys.distinct()
+    wanted = F.broadcast(distinct) if are_few(distinct) else distinct.hint("shuffle_hash")
+    return [table.join(wanted, keys.columns, "left_semi") for table in tables]
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],

@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aidloom.runtime.files import hadoop_path
+from aidloom.runtime.files import full_path, hadoop_path
 from aidloom.runtime.session import switched_on
 from aidloom.runtime.sizing import is_small
 
@@ -69,6 +69,21 @@ def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """`stage` the rows in buckets by a key, so that no later join on that key shuffles them."""
+    spark = rows.sparkSession
+    if is_small(rows):
+        return stage(rows, "buckets")
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"aidloom_{uuid.uuid4().hex}"
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(
+        name, "parquet", path=full_path(spark, scratch_folder(spark, "buckets"))
+    )
+    # Buckets can only be declared through the catalog. The DataFrame remembers them, so the entry needn't stay.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def sized(summary: DataFrame, purpose: str) -> DataFrame:
     """Stage a summary of a large input, so that it is broadcast or not by its own size rather than by its input's."""
     return summary if is_small(summary) else stage(summary, purpose)

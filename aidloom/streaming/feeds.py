@@ -7,11 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aidloom.runtime.session import session_settings
 from aidloom.runtime.sizing import LEAST_BYTES_PER_TASK, input_bytes, task_count
 from aidloom.sinks.store import Release, Store
 
 REPLAY_BYTES_PER_FILE = 64 << 20
 
+# State grows with the keys ever seen, so it is kept on disk, and each batch uploads only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
@@ -60,6 +69,9 @@ def start_upserts(
     aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregate, writing only the rows that each batch changes."""
-    return start_into_store(
-        aggregate, store, table, lambda release, changed: release.upsert(table, changed, keys), "update", interval
-    )
+
+    def upsert(release: Release, changed: DataFrame) -> None:
+        release.upsert(table, changed, keys)
+
+    with session_settings(aggregate.sparkSession, STATE_ON_DISK):
+        return start_into_store(aggregate, store, table, upsert, "update", interval)

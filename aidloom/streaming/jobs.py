@@ -1,7 +1,7 @@
 """The streaming jobs. Each starts a query that keeps tables of a store current, and resumes where it stopped.
 
-None has a watermark, because an update counts however late it comes. Their state has a row per update, path or field
-and never holds file content; give large feeds Spark's RocksDB state store.
+None has a watermark, because an update counts however late it comes. Their state has a row per update, path or field,
+never holds file content, and is kept off the heap in Spark's RocksDB state store.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aidloom.analysis.spending import MONTHLY_KEYS, monthly_shares, monthly_spend
+from aidloom.analysis.spending import IS_SPENDING, MONTHLY_KEYS, monthly_shares, monthly_spend
 from aidloom.functions import lineage
 from aidloom.operators.allocation import Shares
 from aidloom.operators.augment import augment_transactions
 from aidloom.operators.census import resolve_types, typed_values
 from aidloom.operators.currency import Conversion
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import rows_for
+from aidloom.operators.skew import rows_of_batch
 from aidloom.operators.updates import UPDATE_ORDER
 from aidloom.plans.load import DATASETS, Loader, unfinished
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import stage_in_buckets
 from aidloom.runtime.session import for_each
 from aidloom.sinks.store import Release, Store
 from aidloom.sources.dump import Dump
@@ -52,7 +52,7 @@ def load_files(files: DataFrame, store: Store, loader: Loader, interval: str | N
 
 def track_current_files(updates: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``current_files``: each changed path with its winning update, and whether it is live, broken or deleted."""
-    inspected = Dump(updates).inspect().selectExpr(
+    inspected = Dump(updates.dropDuplicates(["update_id"])).inspect().selectExpr(
         "path",
         "fetched_at",
         "update_id",
@@ -61,7 +61,7 @@ def track_current_files(updates: DataFrame, store: Store, interval: str | None =
         "IF(action = 'delete', 0, records) AS records",
     )
     files = summarise(
-        inspected.dropDuplicates(["update_id"]),
+        inspected,
         ["path"],
         winner=f"max(struct({UPDATE_ORDER}, action, state, records))",
         updates="count(*)",
@@ -102,21 +102,24 @@ def track_monthly_spend(
 ) -> StreamingQuery:
     """Keep ``monthly_spend``: dollars per month and country, from streamed transactions and otherwise static tables.
 
-    The shares are worked out once. Each batch is reduced to its own totals, which are added to the stored ones.
+    The static tables are reduced to what is needed and stored once, in buckets by their join keys. A batch picks its
+    rows from them without shuffling them, and is reduced to its own totals, which are added to the stored ones.
     """
     merged = monthly_shares(Shares.of(tables.sectors, tables.places))
-    shares = Shares(*for_each(store.spark, lambda axis: stage(axis, "shares"), [merged.sectors, merged.places]))
+    static = [
+        (tables.activities.select("_link_activity", "defaultcurrency"), "_link_activity"),
+        (merged.sectors, "_link_activity"),
+        (merged.places, "_link_activity"),
+        (tables.transaction_sectors.drop("_link_activity"), "_link_transaction"),
+    ]
+    *by_activity, by_transaction = for_each(store.spark, lambda entry: stage_in_buckets(*entry), static)
 
     def add(release: Release, batch: DataFrame) -> None:
-        owners = batch.select("_link_activity")
-        links = batch.selectExpr("_link AS _link_transaction")
-        arrived = replace(
-            tables,
-            transactions=batch,
-            activities=rows_for(tables.activities, owners),
-            transaction_sectors=rows_for(tables.transaction_sectors, links),
-        )
-        their_shares = Shares(rows_for(shares.sectors, owners), rows_for(shares.places, owners))
+        batch = batch.where(IS_SPENDING)
+        activities, sectors, places = rows_of_batch(by_activity, batch.select("_link_activity"))
+        (own_sectors,) = rows_of_batch([by_transaction], batch.selectExpr("_link AS _link_transaction"))
+        arrived = replace(tables, transactions=batch, activities=activities, transaction_sectors=own_sectors)
+        their_shares = Shares(sectors, places)
         totals = monthly_spend(augment_transactions(arrived, conversion), their_shares)
         if MONTHLY_SPEND in release:
             sums = {name: f"sum({name})" for name in totals.columns if name not in MONTHLY_KEYS}

@@ -6,7 +6,9 @@ import random
 import re
 import statistics
 from itertools import accumulate
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from aidloom.analysis.budgets import record_payments
@@ -19,6 +21,7 @@ from aidloom.operators.quantiles import exact_medians
 from aidloom.operators.skew import Lookup, LookupJoin, join_lookup, running_totals
 from aidloom.queries import flattening, money, money_sql, reports, reports_sql, streams, streams_sql
 from aidloom.queries.inputs import Inputs
+from aidloom.runtime.scratch import Workspace, stage_in_buckets
 from aidloom.runtime.session import session_settings
 from tests.support import expected
 from tests.support.compare import assert_same_rows, run_sql
@@ -153,3 +156,26 @@ def test_a_key_far_below_a_thousandth_of_the_rows_is_split_when_it_exceeds_a_tas
         with session_settings(spark, setting):
             salts = skew.salt_counts(rows, "key", skew.HOT_ROWS)
         assert rows.selectExpr("key", f"{salts} AS salts").where("salts > 1").distinct().collect() == [(-1, 64)]
+
+
+def test_a_batch_with_many_keys_does_not_shuffle_a_bucketed_table(spark, skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BATCH_KEYS", 3)
+    (rows,) = skew.rows_of_batch([stage_in_buckets(skewed, "id")], spark.range(20).selectExpr("id % 10 AS id"))
+    assert rows.count() == 10 and not re.search(r"Exchange\nInput [^\n]*value#", plan_of(rows))
+
+
+def test_a_search_down_a_ladder_writes_each_junction_about_once(spark, monkeypatch):
+    nodes = [f"{level:03d}{side}" for level in range(100) for side in "ab"]
+    edges = [(source, target) for source in nodes for target in nodes if int(target[:3]) == int(source[:3]) + 1]
+    written, staging = [], Workspace.stage
+
+    def stage_and_note(work, rows):
+        table = staging(work, rows)
+        if "way" in table.columns:
+            written.extend(pq.read_metadata(urlparse(file).path).num_rows for file in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(Workspace, "stage", stage_and_note)
+    found = nearest_sources(frame(spark, "node STRING", zip(nodes)), frame(spark, EDGES, edges))
+    assert_same_rows(found.collect(), expected.nearest_sources(nodes, edges))
+    assert sum(written) == len(nodes)
