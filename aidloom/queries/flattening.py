@@ -62,13 +62,16 @@ def split_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.records()
     with inputs.new_store().replace() as release:
         split_records(release, [records])
-    return summarise(
-        records.objects(lambda level: {"depth": str(level.depth)}),
-        ["table_name", "depth"],
-        row_count="count_if(has_row)",
-        dropped="count_if(NOT has_row)",
-        records="count(DISTINCT IF(has_row, id, NULL))",
+    objects = records.objects(lambda level: {"depth": str(level.depth)})
+    written = summarise(
+        release.read_across(release.names, "_link STRING"),
+        ["table_name"],
+        row_count="count(*)",
+        records="count(DISTINCT substring_index(_link, '.', 1))",
     )
+    tables = summarise(objects, ["table_name", "depth"], dropped="count_if(NOT has_row)")
+    counted = tables.join(written, "table_name", "left").fillna(0)
+    return counted.select("table_name", "depth", "row_count", "dropped", "records")
 
 
 def link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
