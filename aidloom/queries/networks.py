@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.analysis import networks, tracing
+from aidloom.analysis import directory, networks, tracing
 from aidloom.queries.inputs import Inputs
 
 
@@ -38,3 +38,8 @@ def organisation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_funds_to_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final spending attributed to the organisations whose money it first was."""
     return tracing.trace_funds_to_origin(Inputs(spark, data_dir).converted())
+
+
+def organisation_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every organisation that the records refer to, with its usual name and the roles that it plays."""
+    return directory.organisation_directory(Inputs(spark, data_dir)["raw_records"])

@@ -58,3 +58,30 @@ WITH RECURSIVE links AS (
 )
 SELECT identifier, group_id, group_size, publishers FROM members JOIN sizes USING (group_id)
 """
+
+ORGANISATION_DIRECTORY = """
+WITH mentions AS (
+    SELECT id, prefix, kind, ref, role, list_filter(list_transform(narrative, n -> n."$"), t -> t != '')[1] AS name
+    FROM (
+        SELECT id, prefix, 'participating' AS kind, e."@ref" AS ref, e."@role" AS role, e.narrative
+        FROM (SELECT id, prefix, unnest(object."participating-org") AS e FROM raw_records)
+        UNION ALL SELECT id, prefix, 'reporting', e."@ref", NULL, e.narrative
+        FROM (SELECT id, prefix, object."reporting-org" AS e FROM raw_records)
+        UNION ALL SELECT id, prefix, 'providing', e."provider-org"."@ref", NULL, e."provider-org".narrative
+        FROM (SELECT id, prefix, unnest(object."transaction") AS e FROM raw_records)
+        UNION ALL SELECT id, prefix, 'receiving', e."receiver-org"."@ref", NULL, e."receiver-org".narrative
+        FROM (SELECT id, prefix, unnest(object."transaction") AS e FROM raw_records)
+        UNION ALL SELECT id, prefix, 'receiving', e."recipient-org"."@ref", NULL, e."recipient-org".narrative
+        FROM (SELECT id, prefix, unnest(object."recipient-org-budget") AS e FROM raw_records)
+    )
+    WHERE ref != ''
+)
+SELECT ref, first(name ORDER BY name IS NULL, uses DESC, name) AS name, count(DISTINCT name) AS names,
+       count(*) FILTER (kind = 'reporting') AS reporting, count(*) FILTER (kind = 'participating') AS participating,
+       count(*) FILTER (kind = 'providing') AS providing, count(*) FILTER (kind = 'receiving') AS receiving,
+       coalesce(string_agg(DISTINCT role, ',' ORDER BY role), '') AS roles,
+       count(DISTINCT id) AS records, count(DISTINCT prefix) AS publishers,
+       EXISTS (FROM raw_records WHERE filetype = 'organisation' AND object."organisation-identifier" = ref) AS has_record
+FROM (SELECT *, count(*) OVER (PARTITION BY ref, name) AS uses FROM mentions)
+GROUP BY ref
+"""
