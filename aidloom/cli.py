@@ -11,9 +11,9 @@ from pyspark.sql import SparkSession
 
 from aidloom.kinds import TAG_STEM
 from aidloom.operators.ordering import sort_records, write_sorted_dump
-from aidloom.plans.export import export_all
+from aidloom.plans.export import FORMATS, export_all
 from aidloom.plans.load import FILES_PER_STEP, Loader, merge_updates, resume_load
-from aidloom.plans.refresh import RefreshOptions, Source, full_refresh, rebuild_tables
+from aidloom.plans.refresh import OPTIONAL_INPUTS, RefreshOptions, Source, full_refresh, rebuild_tables
 from aidloom.queries.index import Query, all_queries
 from aidloom.runtime.scratch import remove_scratch
 from aidloom.runtime.session import build_session
@@ -37,7 +37,11 @@ def _standard(spark: SparkSession, args: argparse.Namespace) -> Standard:
 
 
 def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
-    return Loader(_standard(spark, args), args.lossy)
+    return Loader(_standard(spark, args), args.lossy, args.keep_extensions)
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    return Source.open(spark, args.source, args.tag_stem, args.without)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,10 +52,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         keep_extensions=args.keep_extensions,
         namespace=args.namespace,
         export=args.export,
+        formats=args.formats,
         database=_database(spark, args),
         destination=args.destination,
     )
-    full_refresh(Source.open(spark, args.source, args.tag_stem), args.target, args.as_of, args.sample, options)
+    full_refresh(_source(spark, args), args.target, args.as_of, args.sample, options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,17 +74,26 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the relational tables from the stored raw tables."""
     options = RefreshOptions(rate_month=args.rate_month, namespace=args.namespace)
-    rebuild_tables(_tables(spark, args), Source.open(spark, args.source, args.tag_stem), args.as_of, options)
+    rebuild_tables(_tables(spark, args), _source(spark, args), args.as_of, options)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published tables in every format."""
-    export_all(_tables(spark, args), Store(spark, f"{args.target}/exports"), _database(spark, args), args.destination)
+    exports = Store(spark, f"{args.target}/exports")
+    export_all(_tables(spark, args), exports, _database(spark, args), args.destination, args.formats)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced tables and exports, which a retention job may remove."""
+    for store in (_tables(spark, args), Store(spark, f"{args.target}/exports")):
+        for folder in store.superseded():
+            print(folder)
 
 
 def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a dump's current records to a new dump, with their elements in the standard's order."""
-    write_sorted_dump(sort_records(Dump.open(spark, args.source), _standard(spark, args)), args.sorted_dump)
+    dump = Dump.open(spark, args.source, args.tag_stem)
+    write_sorted_dump(sort_records(dump, _standard(spark, args)), args.sorted_dump)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,6 +133,8 @@ _ARGUMENTS = {
     "--files-per-step": {"type": int, "default": FILES_PER_STEP, "help": "publish after so many files"},
     "--namespace": {"help": "database of Spark's catalog in which to register the tables"},
     "--export": {"action": argparse.BooleanOptionalAction, "default": True},
+    "--formats": {"nargs": "+", "choices": FORMATS, "default": FORMATS, "help": "the formats to export (default: all)"},
+    "--without": {"nargs": "+", "choices": OPTIONAL_INPUTS, "default": (), "help": "side files to do without"},
     "--database-url": {"help": "JDBC URL of the database to export to"},
     "--index-keys": {"action": "store_true", "help": "index the link columns in that database"},
     "--destination": {"help": "folder to copy the exports to"},
@@ -127,12 +143,13 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     _refresh: """source target --tag-stem --as-of --rate-month --sample --lossy --keep-extensions --namespace
-                 --export --database-url --index-keys --destination""",
-    _load: "source target --tag-stem --lossy --files-per-step",
-    _merge: "source target updates --tag-stem --lossy",
-    _process: "source target --tag-stem --as-of --rate-month --namespace",
-    _export: "target --database-url --index-keys --destination",
-    _sort: "source sorted_dump",
+                 --without --export --formats --database-url --index-keys --destination""",
+    _load: "source target --tag-stem --lossy --keep-extensions --files-per-step",
+    _merge: "source target updates --tag-stem --lossy --keep-extensions",
+    _process: "source target --tag-stem --as-of --rate-month --namespace --without",
+    _export: "target --formats --database-url --index-keys --destination",
+    _superseded: "target",
+    _sort: "source sorted_dump --tag-stem",
     _query: "name data_dir --output",
 }
 

@@ -14,7 +14,8 @@ from aidloom.functions.values import members
 from aidloom.kinds import ACTIVITY, ACTIVITY_DATES, ORGANISATION
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import running_totals
-from aidloom.runtime.sizing import collect_bounded, local_rows, spread
+from aidloom.runtime.limits import CATALOG_ROWS
+from aidloom.runtime.sizing import local_rows, spread
 
 FIELDS = "_fields"
 TABLES = "_tables"
@@ -27,8 +28,6 @@ TABLES_SCHEMA = "table_name STRING, table_order INT, rows BIGINT, row_count BIGI
 FIRST_STANDARD_ORDER = 10
 UNKNOWN_ORDER = 9999
 
-MAX_FIELDS = 200_000
-
 
 class Field(NamedTuple):
     """One row of ``_fields``."""
@@ -189,4 +188,4 @@ def columns_by_table(fields: Iterable[Field]) -> dict[str, list[Field]]:
 
 def collect_fields(fields: DataFrame) -> list[Field]:
     """Fetch ``_fields``, which decides the schemas of the tables. It has a row per column, not per record."""
-    return [Field(*row) for row in collect_bounded(fields.select(*Field._fields), MAX_FIELDS, "columns in all tables")]
+    return [Field(*row) for row in CATALOG_ROWS.collect(fields.select(*Field._fields))]

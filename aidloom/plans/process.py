@@ -12,14 +12,15 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from aidloom.functions.sql import literal, named, quote
 from aidloom.operators.allocation import Shares, transaction_breakdown
 from aidloom.operators.augment import TRANSACTION, augment_while_splitting
-from aidloom.operators.catalog import MAX_FIELDS, METADATA, METADATA_FIELDS
+from aidloom.operators.catalog import METADATA, METADATA_FIELDS
 from aidloom.operators.census import resolve_types
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
 from aidloom.plans.enrich import Derived, register_derived, write_breakdown, write_transactions
 from aidloom.plans.materialize import infer_fields, write_catalogs
+from aidloom.runtime.limits import CATALOG_ROWS
 from aidloom.runtime.session import case_sensitive, for_each, together
-from aidloom.runtime.sizing import collect_bounded, input_bytes, local_rows, spread, task_count
+from aidloom.runtime.sizing import local_rows, spread, task_count, tasks_by_size
 from aidloom.sinks.store import Release, Tables
 from aidloom.sources.tables import SCHEMAS
 
@@ -27,10 +28,9 @@ RAW_OBJECTS = "_raw_objects"
 
 LEAST_VALUES_PER_FILE = 200_000
 MOST_VALUES_PER_FILE = 20_000_000
-MOST_RECORD_BYTES_PER_TASK = 4 << 30
 
 _WEIGHTED_TABLES = ("sector", "recipientcountry", "recipientregion")
-_AUGMENTED_SCHEMA = f"{SCHEMAS['aid_transactions']}, value_usd DOUBLE, sector_code STRING, sector_codename STRING"
+AUGMENTED_SCHEMA = f"{SCHEMAS['aid_transactions']}, value_usd DOUBLE, sector_code STRING, sector_codename STRING"
 
 
 class _Splitter:
@@ -42,8 +42,7 @@ class _Splitter:
         self._conversion = conversion
         self.columns: dict[str, dict[str, str | None]] = defaultdict(dict)
         self._values: Counter[str] = Counter()
-        stored = sum(input_bytes(source.records) for source in sources)
-        self._reading_tasks = task_count(self.spark, stored, MOST_RECORD_BYTES_PER_TASK, MOST_RECORD_BYTES_PER_TASK)
+        self._reading_tasks = max(tasks_by_size(source.records) for source in sources)
 
     def census(self) -> DataFrame:
         return reduce(DataFrame.union, for_each(self.spark, NestedRecords.type_census, self._sources))
@@ -53,12 +52,16 @@ class _Splitter:
         self._values[table] += count
 
     def table(self, name: str) -> DataFrame:
-        """Most tables hold a small part of the records, so their splits are merged rather than left as tiny files."""
+        """Most tables hold a small part of the records, so their rows are gathered rather than left as tiny files.
+
+        Splits are merged only while that gives no task more than its share to read. Beyond that, the records are
+        scanned at full width and the table's rows are rebalanced.
+        """
         holders = [source for source in self._sources if source.has_table(name)] or self._sources[:1]
         columns = self.columns.get(name, {})
         rows = reduce(DataFrame.union, (self._rows(source, name, columns) for source in holders))
         for_writing = task_count(self.spark, self._values[name], LEAST_VALUES_PER_FILE, MOST_VALUES_PER_FILE)
-        return rows.coalesce(max(for_writing, self._reading_tasks))
+        return rows.coalesce(for_writing) if for_writing >= self._reading_tasks else rows.hint("rebalance")
 
     def _rows(self, source: NestedRecords, name: str, columns: Mapping[str, str | None]) -> DataFrame:
         if name == TRANSACTION and self._conversion:
@@ -76,7 +79,7 @@ def split_records(
     """
     splitter = _Splitter(sources)
     with case_sensitive(release.spark):
-        types = collect_bounded(resolve_types(splitter.census()), MAX_FIELDS, "columns in all tables")
+        types = CATALOG_ROWS.collect(resolve_types(splitter.census()))
         for row in sorted(types, key=lambda row: (not row.key.startswith("_link"), row.key)):
             if only is None or row.object_type in only:
                 splitter.add_column(row.object_type, row.key, row.value_type if infer_types else None, row["count"])
@@ -93,7 +96,7 @@ def process_records(
     """Write the typed tables, the catalogs and ``metadata``; with a conversion, also enrich and allocate transactions.
 
     One scan of the records decides every column's type. Each table is then written straight from its own branch of
-    the records. Only the breakdown shuffles, and it runs beside the tables that it doesn't depend on.
+    the records. Only the breakdown joins large tables, and it runs beside the tables that it doesn't depend on.
     """
     spark = release.spark
     splitter = _Splitter(sources, conversion)
@@ -109,7 +112,7 @@ def process_records(
             lambda: write_transactions(release, splitter.table(TRANSACTION)),
             *(partial(write, name) for name in _WEIGHTED_TABLES if name in splitter.columns),
         )
-        augmented = spread(_conformed(release, TRANSACTION, _AUGMENTED_SCHEMA))
+        augmented = spread(conformed(release, TRANSACTION, AUGMENTED_SCHEMA))
         return [transactions, write_breakdown(release, transaction_breakdown(augmented, _shares(release)))]
 
     with case_sensitive(spark):
@@ -129,7 +132,7 @@ def process_records(
 
 
 def _shares(tables: Tables) -> Shares:
-    sectors, countries, regions = (_conformed(tables, name, SCHEMAS["activity_sectors"]) for name in _WEIGHTED_TABLES)
+    sectors, countries, regions = (conformed(tables, name, SCHEMAS["activity_sectors"]) for name in _WEIGHTED_TABLES)
     countries, regions = (
         places.selectExpr("*", f"{literal(location_type)} AS locationtype")
         for location_type, places in (("country", countries), ("region", regions))
@@ -137,7 +140,7 @@ def _shares(tables: Tables) -> Shares:
     return Shares.of(sectors, countries.union(regions))
 
 
-def _conformed(tables: Tables, name: str, schema: str) -> DataFrame:
+def conformed(tables: Tables, name: str, schema: str) -> DataFrame:
     """A table with the columns of a schema, even if the data never produced the table or some of them.
 
     Dates that were inferred as text stay text.

@@ -10,7 +10,7 @@ from aidloom.operators.catalog import FIELDS, FIRST_STANDARD_ORDER, TABLES, UNKN
 from aidloom.operators.grouping import measure
 from aidloom.plans import materialize
 from aidloom.queries.inputs import Inputs
-from aidloom.queries.stored import describe_tables, materialized
+from aidloom.queries.stored import column_summaries, materialized
 from aidloom.sinks.store import Store
 
 
@@ -76,4 +76,4 @@ def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = """
         table_name STRING, field STRING, position INT, type STRING, row_count BIGINT, filled BIGINT,
         number_sum DOUBLE, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"""
-    return describe_tables(spark, tables, describe, schema)
+    return column_summaries(spark, tables, describe, schema)

@@ -35,3 +35,26 @@ FROM (SELECT *, unnest(['dump', 'csv', 'database', 'portable']) AS format FROM (
 GROUP BY format, table_name
 HAVING format != 'csv' OR max(field_order) > 10
 """
+
+COUNTRY_EXTRACT_SIZES = """
+WITH listed AS (
+    SELECT DISTINCT _link_activity, code AS country FROM recipient_places WHERE locationtype = 'country' AND code != ''
+), paid AS (
+    SELECT _link, _link_activity, recipientcountry_code AS country FROM aid_transactions WHERE country != ''
+    UNION ALL
+    SELECT _link, _link_activity, country FROM aid_transactions JOIN listed USING (_link_activity)
+    WHERE recipientcountry_code IS NULL AND recipientregion_code IS NULL
+), reached AS (
+    FROM listed UNION SELECT _link_activity, country FROM paid
+)
+SELECT country, table_name, count(*) AS row_count, count(DISTINCT _link_activity) AS activities
+FROM (
+    SELECT 'aid_transactions' AS table_name, _link_activity, country FROM paid
+    UNION ALL SELECT 'transaction_sectors', s._link_activity, country
+              FROM transaction_sectors s JOIN paid ON paid._link = s._link_transaction
+    UNION ALL SELECT 'activities', reached.* FROM activities JOIN reached USING (_link_activity)
+    UNION ALL SELECT 'activity_sectors', reached.* FROM activity_sectors JOIN reached USING (_link_activity)
+    UNION ALL SELECT 'recipient_places', reached.* FROM recipient_places JOIN reached USING (_link_activity)
+)
+GROUP BY ALL
+"""

@@ -42,9 +42,9 @@ class Inputs:
         """The dump, read from its table."""
         return Dump(self["dump_files"])
 
-    def unpacked_dump(self) -> Dump:
-        """The dump as XML files in publisher folders."""
-        return Dump.unpack(self["dump_files"], scratch_folder(self.spark, "dump"))
+    def unpacked_dump(self, sample: int | None = None) -> Dump:
+        """The dump, or only its first ``sample`` files, as XML files in publisher folders."""
+        return Dump.unpack(self.dump().sample(sample).files, scratch_folder(self.spark, "dump"))
 
     def unpacked_side_files(self) -> SideFiles:
         """The side files as files."""

@@ -7,26 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions import lineage
-from aidloom.functions.sql import bind, cells, literal, quote, struct_of
+from aidloom.functions.sql import bind, struct_of
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.decoding import checked_records, decoded_values
-from aidloom.operators.extensions import extended_tables
 from aidloom.operators.grouping import summarise
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.operators.record_ids import with_first_ids
 from aidloom.operators.validation import violations
 from aidloom.operators.written import scan_records
-from aidloom.plans.load import REJECTS, Loader, rejected
-from aidloom.plans.process import split_records
-from aidloom.plans.refresh import stored_records, with_extensions
+from aidloom.plans import refresh
+from aidloom.plans.extend import published_extensions
+from aidloom.plans.load import REJECTS, rejected
 from aidloom.queries.inputs import Inputs
 from aidloom.runtime.scratch import scratch_folder, stage
-from aidloom.runtime.session import case_sensitive, for_each, together
-from aidloom.runtime.sizing import local_rows
-
-_EXTENSION_SCHEMA = """
-    table_name STRING, own_table BOOLEAN, _link STRING, prefix STRING, dataset STRING,
-    column_name STRING, value STRING"""
+from aidloom.runtime.session import for_each, together
+from aidloom.sources.dump import Dump
+from aidloom.sources.side_files import unknown_metadata
 
 
 def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +78,7 @@ def load_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table, loaded from CSV files."""
     inputs = Inputs(spark, data_dir)
     with inputs.new_store().replace() as release:
-        return release.write("_exchange_rates", inputs.unpacked_side_files().exchange_rates())
+        return release.write(refresh.EXCHANGE_RATES, inputs.unpacked_side_files().exchange_rates())
 
 
 def canonicalize_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,24 +111,13 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(found, ["path", "pos", "node", "rule"], violations="count(*)")
 
 
-def keep_extension_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value in the extra columns and tables that publishers' own elements and attributes give.
+def keep_extension_elements(spark: SparkSession, data_dir: str, files: str = "dump_files") -> DataFrame:
+    """Every value of publishers' own elements and attributes, read back from where a refresh published it.
 
-    ``own_table`` tells a table made for a repeating extension from a standard table that gained a column.
+    That is an extra column of a standard table, a column of its ``own_table``, or else ``_extension_values``.
     """
     inputs = Inputs(spark, data_dir)
-    dump = inputs.dump()
-    standard = inputs.standard()
-    values = local_rows(spark, [], _EXTENSION_SCHEMA)
-    with case_sensitive(spark), inputs.new_store().replace() as release:
-        Loader(with_extensions(release, dump, standard)).add(release, dump)
-        sources = stored_records(release)
-        extended = {table.name: table for source in sources for table in extended_tables(source, standard)}
-        split_records(release, sources, only=extended)
-        for name in sorted(extended.keys() & release.names):
-            rows = release.read(name)
-            _, is_new, columns = extended[name]
-            texts = cells({column: f"string({quote(column)})" for column in rows.columns if column in columns})
-            place = literal(name), literal(is_new), "_link", "string(prefix)", "string(dataset)"
-            values = values.union(rows.selectExpr(*place, f"inline({texts})"))
-        return stage(values.where("value IS NOT NULL"), "extension-values")
+    source = refresh.Source(Dump(inputs[files]), inputs["schema_nodes"], None, unknown_metadata(spark))
+    options = refresh.RefreshOptions(keep_extensions=True, export=False)
+    tables = refresh.full_refresh(source, scratch_folder(spark, "refresh"), inputs.as_of, options=options)
+    return published_extensions(tables)

@@ -6,7 +6,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from itertools import chain, groupby
@@ -16,8 +16,10 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.runtime.sizing import local_rows, task_count
+
 COPY_BUFFER_BYTES = 8 << 20
-COPY_BYTES_PER_TASK = 512 << 20
+ENTRIES_PER_TASK = 200
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -126,7 +128,7 @@ def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> Non
             if (content := entry.pop("content")) is not None:
                 with _new_file(filesystem, path_inside(root, path)) as stream:
                     texts = chain([content], (row["content"] for row in group))
-                    entry["bytes"] = sum(stream.write(text.encode()) for text in texts)
+                    entry["bytes"] = sum(stream.write(_as_bytes(text)) for text in texts)
         schema = first.drop_columns("content").schema.append(pa.field("bytes", pa.int64()))
         yield pa.RecordBatch.from_pylist(entries, schema)
 
@@ -137,29 +139,45 @@ def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> Non
         writer.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of every file below a folder by relative path, hidden files aside."""
-    filesystem, root = open_folder(full_uri(spark, folder))
-    found = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    return {
-        posixpath.relpath(info.path, root): info.size
-        for info in found
-        if info.is_file and not info.base_name.startswith(".")
-    }
+def _as_bytes(content: str | bytes) -> bytes:
+    return content.encode() if isinstance(content, str) else content
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and ``bytes`` of every file below a folder, hidden files aside.
+
+    Only the folder's own entries are listed here. Tasks list what is below them.
+    """
+    uri = full_uri(spark, folder)
+    filesystem, root = open_folder(uri)
+    entries = filesystem.get_file_info(pyarrow.fs.FileSelector(root))
+    return _listed(spark, [(uri, None, entry.base_name) for entry in entries]).select("path", "bytes")
 
 
 def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
     """Copy each source folder to its target folder, byte for byte, in one distributed job."""
-    copies = []
-    size = 0
-    for source, target in targets.items():
-        files = list_files(spark, source)
-        ends = {"source": full_uri(spark, source), "target": full_uri(spark, target)}
-        copies += [{**ends, "path": path} for path in files]
-        size += sum(files.values())
-    if copies:
-        files = spark.createDataFrame(pa.Table.from_pylist(copies)).repartition(1 + size // COPY_BYTES_PER_TASK)
-        files.mapInArrow(_copy_files, files.schema).write.format("noop").mode("append").save()
+    ends = [(full_uri(spark, source), full_uri(spark, target), "") for source, target in targets.items()]
+    files = _listed(spark, ends).repartition(spark.sparkContext.defaultParallelism)
+    files.mapInArrow(_copy_files, files.schema).write.format("noop").mode("append").save()
+
+
+def _listed(spark: SparkSession, entries: Sequence[tuple[str, str | None, str]]) -> DataFrame:
+    """One row per file at or below each ``path`` of a ``source`` folder."""
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for entry in batch.to_pylist():
+                filesystem, root = open_folder(entry["source"])
+                found = [top := filesystem.get_file_info(f"{root}/{entry['path']}".rstrip("/"))]
+                if not top.is_file:
+                    found = filesystem.get_file_info(pyarrow.fs.FileSelector(top.path, recursive=True))
+                files = (info for info in found if info.is_file and not info.base_name.startswith("."))
+                rows = [entry | {"path": posixpath.relpath(info.path, root), "bytes": info.size} for info in files]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema.append(pa.field("bytes", pa.int64())))
+
+    schema = "source STRING, target STRING, path STRING"
+    tasks = task_count(spark, len(entries), ENTRIES_PER_TASK, ENTRIES_PER_TASK)
+    return local_rows(spark, entries, schema).coalesce(tasks).mapInArrow(list_below, f"{schema}, bytes BIGINT")
 
 
 def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

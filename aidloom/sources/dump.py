@@ -16,19 +16,22 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aidloom.functions.sql import literal, translate
+from aidloom.functions.sql import NO_TEXT, literal, translate
 from aidloom.kinds import KINDS, TAG_STEM, RecordKind, tag_aliases
+from aidloom.operators import skew
+from aidloom.operators.grouping import measure
 from aidloom.runtime.files import exists, full_path, full_uri, list_files, open_folder, path_inside, write_files
-from aidloom.runtime.scratch import stage
-from aidloom.runtime.sizing import local_rows, spread, task_count
+from aidloom.runtime.scratch import scratch_folder, stage
+from aidloom.runtime.sizing import spread, task_count
 from aidloom.sources.standard import Node
 from aidloom.sources.xml_reader import Shape, XmlFile, to_document, to_elements
 
 REGISTRY_SCHEMA = "path STRING, filetype STRING, encoding STRING, bytes BIGINT"
-READING_COLUMNS = ("content", "encoding")
+READING_COLUMNS = ("content", "encoding", "turn")
 ATTRIBUTES_TYPE = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 ELEMENT_TYPE = f"""STRUCT<
     node: STRING, locator: STRING, lineage: ARRAY<INT>, attributes: {ATTRIBUTES_TYPE},
@@ -37,6 +40,8 @@ ELEMENT_TYPE = f"""STRUCT<
 LEAST_XML_BYTES_PER_TASK = 1 << 20
 MOST_XML_BYTES_PER_TASK = 512 << 20
 ASSUMED_FILE_BYTES = 64 << 10
+# Opening a file costs about as much as reading this much of it.
+OPENING_BYTES = 1 << 10
 ROWS_PER_BATCH = 256
 
 _ROOT_TAGS = {kind.name: kind.root_tag for kind in KINDS}
@@ -72,22 +77,34 @@ class Dump:
         """
         if exists(spark, f"{folder}/registry"):
             return cls._of_registry(spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry"), folder, tag_stem)
-        found = [(f"data/{path}", None, None, size) for path, size in list_files(spark, f"{folder}/data").items()]
-        listed = cls._of_registry(local_rows(spark, found, REGISTRY_SCHEMA), folder, tag_stem)
+        found = list_files(spark, f"{folder}/data").selectExpr("concat('data/', path) AS path", "bytes")
+        listed = cls._of_registry(stage(found, "listing").selectExpr("*", f"{NO_TEXT} AS filetype"), folder, tag_stem)
+        roots = listed.with_files(listed.files.selectExpr("*", "turn AS kept_turn"))._read(_root, "root STRING")
         filetype = translate("root", {tag: name for name, tag in _ROOT_TAGS.items()})
-        return listed.with_files(stage(listed.inspect().selectExpr("path", f"{filetype} AS filetype"), "registry"))
+        registry = roots.selectExpr("path", f"{filetype} AS filetype", "kept_turn AS turn")
+        return listed.with_files(stage(registry, "registry"))
 
     @classmethod
-    def unpack(cls, files: DataFrame, folder: str) -> Dump:
+    def unpack(cls, files: DataFrame, folder: str, tag_stem: str = TAG_STEM) -> Dump:
         """Lay out a table of downloaded files (``path``, ``filetype``, ``content``) in a new folder and open it."""
-        texts = files.selectExpr("path", "filetype", _AS_UTF8, "content")
+        encoding = "encoding" if "encoding" in files.columns else f"{NO_TEXT} AS encoding"
+        is_binary = dict(files.dtypes)["content"] == "binary"
+        texts = files.selectExpr("path", "filetype", encoding if is_binary else _AS_UTF8, "content")
         write_files(texts, folder, index=f"{folder}/registry")
-        return cls.open(files.sparkSession, folder)
+        return cls.open(files.sparkSession, folder, tag_stem)
 
     @classmethod
     def _of_registry(cls, registry: DataFrame, folder: str, tag_stem: str) -> Dump:
-        (xml_bytes,) = registry.selectExpr(f"sum(coalesce(bytes, {ASSUMED_FILE_BYTES}))").first()
-        return cls(registry.drop("bytes"), folder, xml_bytes or 0, tag_stem)
+        """Give each file its ``turn``: where its middle lies, from 0 to 1, when all are laid end to end at random.
+
+        Equal ranges of turns then hold equal bytes, so large files can't pile up in one task.
+        """
+        size = f"(coalesce(bytes, {ASSUMED_FILE_BYTES}) + {OPENING_BYTES})"
+        (xml_bytes,) = measure(registry, [f"coalesce(sum({size}), 1)"])
+        mixed = registry.selectExpr("*", "0 AS _dump", "hash(path) AS _lot")
+        laid_out = skew.running_totals(mixed, ["_dump"], ["_lot", "path"], {"_through": size})
+        turn = f"(_through - {size} / 2) / {xml_bytes} AS turn"
+        return cls(laid_out.selectExpr("* EXCEPT (bytes, _dump, _lot, _through)", turn), folder, xml_bytes, tag_stem)
 
     def through_hadoop(self) -> Dump:
         """The same folder read by Spark's file source, for storage or credentials that only Hadoop knows.
@@ -122,8 +139,22 @@ class Dump:
         if size is None:
             return self
         chosen = self.files.select("path").orderBy("path").limit(size)
-        xml_bytes = min(self.xml_bytes, size * ASSUMED_FILE_BYTES)
-        return replace(self, files=self.files.join(chosen, "path", "left_semi"), xml_bytes=xml_bytes)
+        sampled = self.joined(chosen, size, "left_semi")
+        return replace(sampled, xml_bytes=min(sampled.xml_bytes, size * ASSUMED_FILE_BYTES))
+
+    def joined(self, rows: DataFrame, count: int, how: str = "inner", scratch: str | None = None) -> Dump:
+        """The files joined by ``path`` to at most ``count`` rows, without shuffling any content.
+
+        A table of files meets few rows by broadcast. For many, it is first unpacked below ``scratch``, by default into
+        the session's scratch space, so that only its registry is joined.
+        """
+        if count <= skew.MAX_BATCH_KEYS:
+            return self.with_files(self.files.join(F.broadcast(rows), "path", how))
+        dump = self
+        if not self.folder:
+            home = f"{scratch}/dump" if scratch else scratch_folder(rows.sparkSession, "dump")
+            dump = self.unpack(self.files, home, self.tag_stem)
+        return dump.with_files(dump.files.join(rows, "path", how))
 
     def inspect(self) -> DataFrame:
         """One row per file: its ``status`` with a ``reason``, ``root``, ``version``, ``legacy`` and ``records``.
@@ -132,7 +163,7 @@ class Dump:
         """
 
         def describe(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            records = sum(1 for _ in file.records(_RECORD_TAGS.get(filetype)))
+            records = file.count(_RECORD_TAGS.get(filetype))
             if file.problem:
                 yield *file.problem, None, None, None, 0
             elif file.root != _ROOT_TAGS.get(filetype):
@@ -185,7 +216,7 @@ class Dump:
         aliases = tag_aliases(self.tag_stem)
         if folder:
             tasks = task_count(spark, self.xml_bytes, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
-            files = self.files.repartition(tasks)
+            files = self.files.repartitionById(tasks, F.expr(f"int(turn * {tasks})"))
         elif dict(self.files.dtypes)["content"] == "binary":
             files = spread(self.files)
         else:
@@ -208,6 +239,10 @@ class Dump:
         return files.mapInArrow(read, StructType([*carried, *added]).toNullable())
 
 
+def _root(file: XmlFile, _: str | None) -> Iterator[tuple]:
+    yield (file.root,)
+
+
 def _shapes(current: Trees, legacy: Trees) -> _Shapes:
     """The names in each tree as nested dicts, by filetype and whether it is for legacy files."""
 

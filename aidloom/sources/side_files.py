@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.sql import literal, literals
 from aidloom.functions.values import from_text
-from aidloom.kinds import ACTIVITY
+from aidloom.kinds import ACTIVITY, TAG_STEM
 from aidloom.runtime.files import exists, write_files
 from aidloom.runtime.sizing import local_rows
 from aidloom.sinks.csv_files import reading_options
@@ -24,9 +24,15 @@ PINNED_CODELISTS = {
     "Country": ("recipientcountry/@code", "transaction/recipientcountry/@code"),
 }
 
+# The start of a mapping's path, whatever stem the record's tag has there.
+_RECORD_STEP = f"^//[^/]+{ACTIVITY.record_tag.removeprefix(TAG_STEM)}/"
+
 
 class SideFiles:
-    """``mappings.json``, ``metadata.json``, ``codelists/*.json`` and ``rates/*.csv`` in one folder."""
+    """``mappings.json``, ``metadata.json``, ``codelists/*.json`` and ``rates/*.csv`` in one folder.
+
+    Reading one that isn't there is an error, since a run without it would replace good tables by poorer ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,7 +50,7 @@ class SideFiles:
     def _read(self, path: str, schema: str, file_format: str, **options: str | bool) -> DataFrame:
         location = f"{self.folder}/{path}"
         if not exists(self.spark, location):
-            return local_rows(self.spark, [], schema)
+            raise FileNotFoundError(f"The source lacks {location}")
         return self.spark.read.load(location, file_format, schema, **options)
 
     def codelists(self) -> DataFrame:
@@ -77,6 +83,11 @@ def metadata_from_table(files: DataFrame, now: datetime | None = None) -> DataFr
     return run_metadata(parse_json_files(files, "metadata.json", "updated_at STRING"), now)
 
 
+def unknown_metadata(spark: SparkSession) -> DataFrame:
+    """The `run_metadata` of a dump that doesn't say when it was taken."""
+    return run_metadata(local_rows(spark, [(None,)], "updated_at STRING"))
+
+
 def code_lookup(mappings: DataFrame, codelists: DataFrame) -> DataFrame:
     """One row per record ``path`` and ``code``, with its ``name`` and the ``codelist`` that gave it.
 
@@ -85,7 +96,7 @@ def code_lookup(mappings: DataFrame, codelists: DataFrame) -> DataFrame:
     pinned = [(path, codelist) for codelist, paths in PINNED_CODELISTS.items() for path in paths]
     paths = (
         mappings.where(f"path IS NOT NULL AND codelist NOT IN ({literals(PINNED_CODELISTS)})")
-        .selectExpr(f"replace(regexp_replace(path, '^//{ACTIVITY.record_tag}/', ''), '-') AS path", "codelist")
+        .selectExpr(f"replace(regexp_replace(path, {literal(_RECORD_STEP)}, ''), '-') AS path", "codelist")
         .union(local_rows(mappings.sparkSession, pinned, MAPPING_SCHEMA))
     )
     return (

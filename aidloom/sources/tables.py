@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "dump_files": "path STRING, filetype STRING, content STRING",
+    "extension_files": "path STRING, filetype STRING, content STRING",
     "file_updates": """
         update_id BIGINT, path STRING, filetype STRING, action STRING,
         fetched_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, content STRING""",

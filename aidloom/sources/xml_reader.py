@@ -29,7 +29,7 @@ Shape = dict[str, "Shape"]
 class XmlFile:
     """One dataset. Creating it reads no further than the root's start tag, which is all that routing needs.
 
-    ``problem`` is the status and reason of a file that can't be read. It is final once `records` has been exhausted.
+    ``problem`` is the status and reason of a file that can't be read. It is final after `count` or all `records`.
     """
 
     def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None, aliases: Mapping[str, str]):
@@ -64,6 +64,25 @@ class XmlFile:
         except (ExpatError, LookupError, ValueError) as error:
             self.problem = "malformed", str(error)
 
+    def count(self, tag: str | None) -> int:
+        """The number of the root's children with the tag, from a pass that checks the file but builds nothing."""
+        depth = found = 0
+
+        def enter(name: str, _: list[str]) -> None:
+            nonlocal depth, found
+            depth += 1
+            if depth == 2 and self._aliases.get(name, name) == tag:
+                found += 1
+
+        def leave(_: str) -> None:
+            nonlocal depth
+            depth -= 1
+
+        parser = ParserCreate(self._encoding)
+        parser.ordered_attributes = True
+        parser.StartElementHandler, parser.EndElementHandler = enter, leave
+        return found if any(self._feed(parser, CHUNK_BYTES)) else 0
+
     def records(self, tag: str | None) -> Iterator[Element]:
         """The root's children with the tag; none at all if the file is damaged anywhere.
 

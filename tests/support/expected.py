@@ -200,6 +200,31 @@ def full_refresh(data_dir):
         yield *key, len(group), len({part[1] for part in group}), total(part[2] for part in group)
 
 
+def rebuild_after_merge(data_dir):
+    rows = []
+    for record in xml_model.raw_records(data_dir, xml_model.updated_files(data_dir)):
+        found = [(o.table, None) for o in table_model.objects([record]) if o.has_row and o.table != "transaction"]
+        for _, dollars, splits in allocated_transactions(data_dir, record):
+            found.append(("transaction", dollars))
+            found += [("transaction_breakdown", dollars and dollars * split[2]) for split in splits]
+        rows += [((table, record["prefix"]), record["id"], dollars) for table, dollars in found]
+    for key, group in _grouped(rows, lambda row: row[0]):
+        yield *key, len(group), len({row[1] for row in group}), total(row[2] for row in group), len(group), 0
+
+
+def audit_dollar_values(data_dir):
+    rates = [row for row in table_rows(data_dir, "exchange_rates") if None not in (row["date"], row["currency"])]
+    quotes, rows = Counter((row["date"][:7], row["currency"].lower()) for row in rates), []
+    for record in xml_model.raw_records(data_dir, files(data_dir)):
+        for row, dollars, _ in allocated_transactions(data_dir, record):
+            currency = row.get("value_currency", record["object"].get("@default-currency"))
+            rows.append(((currency, max(row.get("value_valuedate", "")[:7], "2024-05")), dollars))
+    for (currency, month), group in _grouped(rows, lambda row: row[0]):
+        key, dollars = (month, currency and currency.lower()), [row[1] for row in group if row[1] is not None]
+        rate = table_model.monthly_rates(data_dir).get(key)
+        yield currency, month, rate, quotes[key], len(group), len(dollars), total(dollars), total(dollars), 0
+
+
 def sample_refresh(data_dir, sample=50):
     for file in sorted(files(data_dir), key=lambda file: file.path)[:sample]:
         stored = xml_model.raw_records(data_dir, [file])

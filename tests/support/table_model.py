@@ -141,7 +141,7 @@ def objects(records: list[dict]) -> Iterator[Object]:
 
 
 @cache
-def _monthly_rates(data_dir: str) -> dict[tuple[str, str], float | None]:
+def monthly_rates(data_dir: str) -> dict[tuple[str, str], float | None]:
     rows = [row for row in table_rows(data_dir, "exchange_rates") if None not in (row["date"], row["currency"])]
     rows.sort(key=lambda row: (row["date"], row["rate"] is None, row["rate"] or 0), reverse=True)
     return {(row["date"][:7], row["currency"].lower()): row["rate"] for row in rows}
@@ -170,7 +170,7 @@ def allocated_transactions(data_dir: str, record: dict) -> Iterator[tuple[dict,
         for activity in table("activity") if "value" in row else []:
             currency = row.get("value_currency", activity.get("defaultcurrency"))
             month = max(row.get("value_valuedate", "")[:7], "2024-05")
-            rate = 1 if currency == "USD" else _monthly_rates(data_dir).get((month, currency and currency.lower()))
+            rate = 1 if currency == "USD" else monthly_rates(data_dir).get((month, currency and currency.lower()))
             dollars = row["value"] / rate if rate else None
         own_sector = defaults.get(row["_link"])
         has_place = "recipientcountry_code" in row or "recipientregion_code" in row

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from aidloom.kinds import ACTIVITY, ORGANISATION
+from aidloom.operators import skew
 from aidloom.operators.currency import Conversion
 from aidloom.plans import load
+from aidloom.queries.inputs import Inputs
+from aidloom.runtime.files import list_files
 from aidloom.sinks import store as store_module
 from aidloom.sources.dump import Dump
 from aidloom.sources.standard import Node, Standard
 from aidloom.sources.tables import SCHEMAS, LinkedTables
 from aidloom.streaming import jobs
 from aidloom.streaming.feeds import read_feed
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 from tests.support.odd_rows import activities, update
 
 LOADER = load.Loader(
@@ -102,6 +106,20 @@ def test_the_records_of_a_very_large_file_are_shared_out_and_keep_their_ids(spar
     assert len(store.read(ACTIVITY.raw_table).inputFiles()) >= spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("few", [100, 0], ids=["broadcast", "unpacked"])
+def test_no_content_is_shuffled_by_key(spark, store, as_if_large, monkeypatch, few):
+    plans, append = [], store_module.Release.append
+    monkeypatch.setattr(skew, "MAX_BATCH_KEYS", few)
+    monkeypatch.setattr(store_module.Release, "append", lambda *given: plans.append(plan_of(given[2])) or append(*given))
+    load.load_dump(store, Dump(frame(spark, "dump_files", FILES)), LOADER)
+    assert stored(store) == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
+    assert not re.search(r"Exchange\nInput [^\n]*content#[^\n]*\nArguments: (hash|range)partitioning", "".join(plans))
+
+
+def test_only_sampled_files_are_unpacked(spark, data_dir):
+    assert 0 < list_files(spark, f"{Inputs(spark, data_dir).unpacked_dump(3).folder}/data").count() <= 3
+
+
 def test_merging_keeps_untouched_ids_and_ignores_old_and_repeated_updates(spark, store):
     assert load.load_dump(store, Dump(frame(spark, "dump_files", FILES)), LOADER) == {"activity": 4, "organisation": 0}
     first = [update(1, "data/p/1.xml", 5, 5, None), update(2, "data/p/3.xml", 5, 5, activities("MENDED"))]
@@ -154,7 +172,9 @@ def test_update_streams_remember_what_they_saw_before_a_stop(spark, store, tmp_p
     stop_at(monkeypatch, 1, after_publishing=True)
     with pytest.raises(Exception, match="stopped"):
         job(feed.stream(), store).awaitTermination()
-    job(feed.add(delete, older_put).stream(), store).awaitTermination()
+    query = job(feed.add(delete, older_put).stream(), store)
+    query.awaitTermination()
+    assert all("rocksdbPutCount" in operator.customMetrics for operator in query.lastProgress.stateOperators)
     assert [row.asDict() for row in store.read(table).select(*wanted).collect()] == [wanted]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
 from collections import Counter
@@ -33,7 +34,7 @@ from aidloom.queries import (
     streams_sql,
     upgrading,
 )
-from tests.support import expected
+from tests.support import expected, table_model, xml_model
 from tests.support.compare import assert_same_rows, run_sql, table_rows
 
 WITH_SQL = {
@@ -59,6 +60,7 @@ WITH_SQL = {
     exporting.export_relational: exporting_sql.DATABASE_COLUMNS,
     exporting.export_portable: exporting_sql.PORTABLE_COLUMNS,
     exporting.export_all: exporting_sql.EXPORT_SIZES,
+    exporting.country_extracts: exporting_sql.COUNTRY_EXTRACT_SIZES,
     reports.usd_by_sector_country: reports_sql.DOLLARS_BY_SECTOR_AND_COUNTRY,
     reports.top_funders_by_country: reports_sql.TOP_FUNDERS,
     reports.commitment_vs_spend: reports_sql.COMMITMENT_AND_SPEND,
@@ -82,10 +84,13 @@ WITH_SQL = {
     networks.activity_hierarchy: networks_sql.ACTIVITY_HIERARCHY,
     networks.programme_rollup: networks_sql.PROGRAMME_TOTALS,
     networks.related_activity_groups: networks_sql.RELATED_GROUPS,
+    networks.organisation_directory: networks_sql.ORGANISATION_DIRECTORY,
     estimates.frequent_receivers: estimates_sql.FREQUENT_RECEIVERS,
 }
 
 WITH_MODEL = [
+    refreshing.rebuild_after_merge,
+    refreshing.audit_dollar_values,
     refreshing.full_refresh,
     refreshing.sample_refresh,
     refreshing.republish_tables,
@@ -126,6 +131,19 @@ WITH_MODEL = [
     networks.organisation_rank,
 ]
 
+JOINING = [
+    refreshing.merge_file_updates,
+    refreshing.audit_dollar_values,
+    exporting.country_extracts,
+    flattening.label_codes,
+    cataloguing.analyse_schema,
+    *(
+        query
+        for query in [*WITH_MODEL, *WITH_SQL]
+        if inspect.getmodule(query) in (money, reports, audits, networks, estimates)
+    ),
+]
+
 # What is left open in a result is put into one fixed form before it is compared.
 NORMAL_FORMS = {
     refreshing.load_dump: lambda row: (*row[:-1], len(row.error.splitlines())),
@@ -141,19 +159,23 @@ def checks(*queries):
 def results(request, spark, data_dir):
     """The selected queries, started a few at a time in sessions of their own, since none fills the machine alone."""
 
-    def run(query):
-        result = query(spark.newSession(), data_dir)
+    def run(query, broadcasts):
+        session = spark.newSession()
+        if not broadcasts:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = query(session, data_dir)
         return result.columns, result.collect()
 
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = dict.fromkeys((params["query"], params.get("broadcasts", True)) for params in selected)
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in dict.fromkeys(selected)}
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def rows(results, query):
-    return results[query].result()[1]
+    return results[query, True].result()[1]
 
 
 @checks(*WITH_MODEL)
@@ -164,11 +186,19 @@ def test_equals_brute_force(rows, query, data_dir):
 
 @checks(*WITH_SQL)
 def test_equals_sql(results, query, data_dir):
-    (columns, rows), (expected_columns, expected_rows) = results[query].result(), run_sql(data_dir, WITH_SQL[query])
+    columns, rows = results[query, True].result()
+    expected_columns, expected_rows = run_sql(data_dir, WITH_SQL[query])
     assert rows and columns == expected_columns
     assert_same_rows(rows, expected_rows)
 
 
+@checks(*JOINING)
+@pytest.mark.parametrize("broadcasts", [False])
+def test_joins_give_the_same_rows_without_broadcasts(results, query, broadcasts, data_dir):
+    wanted = run_sql(data_dir, WITH_SQL[query])[1] if query in WITH_SQL else getattr(expected, query.__name__)(data_dir)
+    assert_same_rows(results[query, broadcasts].result()[1], wanted)
+
+
 @checks(money.transaction_breakdown)
 def test_every_transaction_is_allocated_in_full(rows, data_dir):
     fractions = Counter()
@@ -190,19 +220,40 @@ def test_statistics_hold_the_catalogs_and_both_times(rows, data_dir):
 
 
 @checks(reading.keep_extension_elements)
-def test_extensions_become_columns_and_tables(rows):
+def test_extensions_become_columns_and_tables(rows, data_dir):
     found = [(row.table_name, row.own_table, row.column_name, row.value) for row in rows if row.prefix == "0odd"]
     assert set(found) >= {
-        ("activity", False, "ext:grade", "A"),
-        ("activity", False, "ext:Grade", "b"),
-        ("activity", False, "internalid", "7"),
-        ("ext:review", True, "stage", 'a\n"b'),
-        ("ext:review", True, "stage", "2"),
-        ("ext:review", True, "ext:note", "kept"),
-        ("transaction_remarks", True, "_", "late "),
-        ("transaction_remarks", True, "b", "again"),
+        ("activity", False, "ext_Grade", "b"),
+        ("activity", False, "ext_internalid", "7"),
+        ("ext_review", True, "ext_stage", 'a\n"b'),
+        ("ext_review", True, "ext_stage", "2"),
+        ("ext_review", True, "ext_note", "kept"),
+        ("ext_transaction_remarks", True, "ext_text", "late "),
+        ("ext_transaction_remarks", True, "ext_b", "again"),
     }
-    assert not {"aididentifier", "activitywebsite", "coordinates_latitude"} & {row.column_name for row in rows}
+    known = {row["node"] for row in table_rows(data_dir, "schema_nodes")}
+    current = list(xml_model.records(xml_model.files(data_dir), legacy=False))
+    paths = {file.path for file, _, _ in current}
+    wanted = [
+        (file.path, pos, locator, value)
+        for file, pos, record in current
+        for _, node, locator, value in record.values()
+        if node not in known and value is not None and "@xmlns" not in node
+    ]
+    assert_same_rows(((row.path, row.pos, row.locator, row.value) for row in rows if row.path in paths), wanted)
+    assert not [row for row in rows if row.path not in paths and row.locator.startswith("activity-website")]
+
+
+@checks(refreshing.describe_tables)
+def test_sql_users_see_every_column_with_its_description(rows, data_dir):
+    objects = [found for found in table_model.objects(table_rows(data_dir, "raw_records")) if found.has_row]
+    filled = Counter((found.table, name) for found in objects for name in found.row(table_model.code_lookup(data_dir)))
+    derived = [row for row in rows if row[:2] not in filled]
+    assert {row[:2]: row.filled for row in rows if row not in derived} == filled and len(derived) == 3 + 19
+    assert all(row.description and row.schema_docs is None for row in rows if row in derived or row.position < 4)
+    docs = {path: text for path, _, text in run_sql(data_dir, cataloguing_sql.STANDARD_DICTIONARY)[1] if text}
+    documented = [row for row in rows if f"{row.table_name}_{row.column_name}" in docs and row not in derived]
+    assert documented and all(row[-2:] == (docs[f"{row.table_name}_{row.column_name}"],) * 2 for row in documented)
 
 
 @checks(networks.trace_funds_to_origin)

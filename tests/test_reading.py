@@ -12,11 +12,10 @@ from hypothesis import strategies as st
 from aidloom.functions.lexical import FORMS, decoded
 from aidloom.kinds import ACTIVITY
 from aidloom.operators.decoding import decode_records
-from aidloom.operators.extensions import extension_values, learn_extensions
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.runtime.files import path_inside
 from aidloom.sources import xml_reader
-from aidloom.sources.dump import Dump
+from aidloom.sources.dump import REGISTRY_SCHEMA, Dump
 from aidloom.sources.standard import Node
 from tests.support import xml_model
 from tests.support.frames import frame
@@ -122,8 +121,9 @@ def test_sorting_loses_nothing_and_sorting_again_changes_nothing(spark, standard
     assert [row.changed for row in sort_records(Dump.open(spark, str(folder)), standard).collect()] == [False] * 6
 
 
-def test_only_the_most_used_extensions_are_promoted_but_all_values_are_kept(spark, standard):
-    common, rare = activities("A", "B", body="<common/><common>1</common>"), activities("C", body="<rare>2</rare>")
-    values = extension_values(dump_of(spark, common, rare), standard)
-    assert [(node.name, node.repeats) for node in learn_extensions(values, most=1)] == [("common", True)]
-    assert ("rare[0]", "2") in values.select("locator", "value").collect()
+def test_files_are_dealt_to_tasks_by_their_bytes(spark, tmp_path):
+    sizes = {f"data/p/{number}.xml": 10_000_000 if number % 8 == 0 else 1_000 for number in range(64)}
+    registry = frame(spark, REGISTRY_SCHEMA, [(path, "activity", None, size) for path, size in sizes.items()])
+    registry.write.parquet(f"{tmp_path}/registry")
+    large = [row.turn for row in Dump.open(spark, str(tmp_path)).files.collect() if sizes[row.path] > 1_000]
+    assert sorted(int(8 * turn) for turn in large) == list(range(8))

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from aidloom.cli import main
-from aidloom.plans import export
+from aidloom.plans import export, load
+from aidloom.plans.extracts import read_extracts, write_country_extracts
+from aidloom.plans.materialize import materialize_tables
+from aidloom.plans.reconcile import export_sizes
+from aidloom.queries.inputs import Inputs
+from aidloom.sinks import database as database_module
 from aidloom.sinks import portable
 from aidloom.sinks.csv_files import read_csv, write_csv
 from aidloom.sinks.database import DatabaseTable, EmbeddedDatabase
 from aidloom.sinks.store import Store
+from aidloom.sources.tables import LinkedTables
 from tests.support.compare import assert_same_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 from tests.support.odd_rows import activities, update
 
 WELLS = """<aid-activities version="2.03"><aid-activity default-currency="EUR">
@@ -116,19 +124,22 @@ def test_a_failed_portable_export_is_left_out_but_any_other_failure_stops_the_jo
 
     monkeypatch.setattr(export, "write_portable", fail)
     export.export_all(tables, store)
-    assert store.names == ["csv", "database", "dump", "identifiers", "stats"]
+    assert store.names == ["csv", "database", "dump", "identifiers", "stats"] and store.state["failed"] == ["portable"]
     monkeypatch.setattr(export, "write_csv", fail)
     with pytest.raises(OSError, match="no space"):
         export.export_all(tables, store)
     assert Store(store.spark, store.root).number == 1
 
 
-def test_a_later_run_drops_what_the_dump_no_longer_has(spark, data_dir, target, tmp_path):
+def test_a_later_run_drops_what_the_dump_no_longer_has(spark, data_dir, target, tmp_path, capsys):
     again = str(shutil.copytree(target / "tables", tmp_path / "target/tables").parent)
     main(["refresh", source_folder(tmp_path / "source", data_dir, bare=activities("B")), again, "--no-export"], spark)
     tables = Store(spark, f"{again}/tables")
     assert "sector" not in tables and tables.read("transaction_breakdown").isEmpty()
     assert tables.read("activity").select("aididentifier").collect() == [("B",)]
+    main(["superseded", again], spark)
+    listed = capsys.readouterr().out.split()
+    assert any("/sector/" in folder for folder in listed) and tables.location("activity") not in listed
 
 
 def test_tables_can_be_rebuilt_from_merged_raw_tables(spark, data_dir, tmp_path):
@@ -140,6 +151,58 @@ def test_tables_can_be_rebuilt_from_merged_raw_tables(spark, data_dir, tmp_path)
     assert spark.sql("SELECT aididentifier, sum(value_usd) FROM merged.transaction GROUP BY 1").collect() == [
         ("XX-1-A", 2100.0)
     ]
+    assert ("value_usd", "double", "The amount in US dollars.") in spark.sql("DESCRIBE merged.transaction").collect()
+    assert [spark.table(f"merged.{name}").count() for name in ("_raw_activity", "_monthly_currency")] == [1, 2]
+
+
+def test_another_tag_stem_gives_the_same_labels_and_missing_side_files_must_be_waived(spark, data_dir, tmp_path):
+    source = source_folder(tmp_path / "source", data_dir, wells=WELLS.replace("aid-", "open-"))
+    mapping = {"path": "//open-activity/sector/@code", "codelist": "Sector"}
+    Path(source, "mappings.json").write_text(json.dumps([mapping]))
+    Path(source, "codelists/s.json").write_text('{"attributes": {"name": "Sector"}, "data": {"14030": {"name": "Water"}}}')
+    main(["sort", source, f"{tmp_path}/sorted", "--tag-stem=open"], spark)
+    assert (tmp_path / "sorted/data/pub1/wells.xml").exists()
+
+    bare = str(shutil.copytree(source, tmp_path / "bare", ignore=shutil.ignore_patterns("rates")))
+    command = ["refresh", bare, f"{tmp_path}/target", "--tag-stem=open", "--no-export"]
+    with pytest.raises(FileNotFoundError, match="rates"):
+        main(command, spark)
+    main([*command, "--without", "rates"], spark)
+    sectors = Store(spark, f"{tmp_path}/target/tables").read("sector")
+    assert ("14030", "Water") in sectors.select("code", "codename").collect()
+
+
+def test_a_format_that_cannot_be_written_stops_the_job_unless_it_is_left_out(
+    spark, data_dir, tables, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(database_module, "runs_in_one_process", lambda _: False)
+    monkeypatch.setattr(load.Loader, "add", lambda *_: pytest.fail("The load began"))
+    with pytest.raises(ValueError, match="leave that format out"):
+        main(["refresh", source_folder(tmp_path / "source", data_dir, wells=WELLS), f"{tmp_path}/target"], spark)
+    export.export_all(tables, store, formats=["dump", "csv"])
+    assert store.names == ["csv", "dump", "identifiers", "stats"] and store.state["left_out"] == ["database", "portable"]
+
+
+def test_an_odd_name_affects_one_table_and_long_keys_fit_the_database(spark, data_dir, store, tmp_path):
+    rows = {"plain": {"_link": "1" + ".deep.0" * 300, "first": 1}, "odd": {"_link": "1", "2nd": 2}}
+    objects = frame(spark, "raw_objects", [{"object_type": name, "object": json.dumps(rows[name])} for name in rows])
+    inputs, exports = Inputs(spark, data_dir), Store(spark, f"{tmp_path}/exports")
+    with store.replace() as release:
+        materialize_tables(release, objects, inputs["schema_nodes"], inputs.metadata())
+    exporter = export.export_all(store, exports, formats=["portable", "database"])
+    written = {(path.parent.name, path.suffix) for path in Path(exports.location("portable")).glob("*/part-*")}
+    assert written == {("plain", ".avro"), ("metadata", ".avro"), ("odd", ".parquet")}
+    assert {row[2:] for row in export_sizes(exporter, exports).collect()} == {(1, 2)}
+
+
+def test_one_countrys_extract_is_read_alone_and_countries_that_are_gone_are_dropped(spark, store):
+    empty = LinkedTables(*(frame(spark, name, []) for name in LinkedTables.NAMES))
+    for codes in (["UG"], ["KE", "KE", "ke", "KE "]):
+        places = [{"_link_activity": "1", "locationtype": "country", "code": code} for code in codes]
+        write_country_extracts(store, replace(empty, places=frame(spark, "recipient_places", places)))
+    extracts = {code: read_extracts(store, "recipient_places", code) for code in ("KE", "ke", "UG", None)}
+    assert [extract.count() for extract in extracts.values()] == [4, 4, 0, 12]
+    assert re.search(r"PartitionFilters: .*extract#\d+ = KE", plan_of(extracts["KE"]))
 
 
 def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_path):
