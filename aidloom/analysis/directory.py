@@ -52,8 +52,5 @@ def organisation_directory(records: DataFrame) -> DataFrame:
     )
     identifier = field("object", ORGANISATION.identifier_tag)
     known = records.where(f"filetype = {literal(ORGANISATION.name)}").selectExpr(f"{identifier} AS ref", "1 AS known")
-    return (
-        totals.join(names, "ref", "left")
-        .join(known.distinct(), "ref", "left")
-        .selectExpr("ref", "name", "coalesce(names, 0) AS names", *totals.columns[1:], "known IS NOT NULL AS has_record")
-    )
+    entries = totals.join(names, "ref", "left").join(known.distinct(), "ref", "left").fillna({"names": 0})
+    return entries.selectExpr("ref", "name", "names", *totals.columns[1:], "known IS NOT NULL AS has_record")

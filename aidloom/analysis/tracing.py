@@ -86,7 +86,11 @@ def _step_back(routes: DataFrame, activities: DataFrame) -> DataFrame:
     """Solve the loops, and extend the spending and each route into a bypassed activity by that activity's routes."""
     solved = join_lookup(routes.where("activity IS NOT NULL"), activities, "activity", "funder, origin_ref")
     solved = solved.where("leaves IS NOT NULL AND NOT funder <=> activity").selectExpr(
-        "activity", "funder", *_ORIGIN, "part / leaves AS part", "(length + part * loop_length / leaves) / leaves AS length"
+        "activity",
+        "funder",
+        *_ORIGIN,
+        "part / leaves AS part",
+        "(length + part * loop_length / leaves) / leaves AS length",
     )
     current = solved.union(routes.where("activity IS NULL"))
     inner = current.where("funder IS NOT NULL")

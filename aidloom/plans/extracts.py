@@ -26,7 +26,8 @@ def write_country_extracts(store: Store, tables: LinkedTables) -> None:
     with workspace(store.spark, "extracts") as work, store.replace() as release:
         listed = tables.places.where(f"{IS_COUNTRY} AND code != ''").selectExpr("_link_activity", "code AS country")
         listed = work.stage(listed.distinct())
-        own = tables.transactions.where("recipientcountry_code != ''").selectExpr("*", "recipientcountry_code AS country")
+        own = tables.transactions.where("recipientcountry_code != ''")
+        own = own.selectExpr("*", "recipientcountry_code AS country")
         inherited = by_activity(tables.transactions)(tables.transactions.where(f"NOT {_HAS_OWN_PLACE}"), listed)
         transactions = own.unionByName(inherited.where("country IS NOT NULL"))
         of_transaction = transactions.selectExpr("_link AS _link_transaction", "country")
@@ -49,7 +50,8 @@ def write_country_extracts(store: Store, tables: LinkedTables) -> None:
 
 def read_extracts(extracts: Tables, name: str, country: str | None = None) -> DataFrame:
     """One of the five tables with each row's ``country``. Given a country, only its folder is read."""
-    rows = extracts.spark.read.schema(f"{SCHEMAS[name]}, country STRING, extract STRING").parquet(extracts.location(name))
+    schema = f"{SCHEMAS[name]}, country STRING, extract STRING"
+    rows = extracts.spark.read.schema(schema).parquet(extracts.location(name))
     return (rows if country is None else rows.where(f"extract = {_folder(literal(country))}")).drop("extract")
 
 

@@ -61,7 +61,7 @@ SELECT identifier, group_id, group_size, publishers FROM members JOIN sizes USIN
 
 ORGANISATION_DIRECTORY = """
 WITH mentions AS (
-    SELECT id, prefix, kind, ref, role, list_filter(list_transform(narrative, n -> n."$"), t -> t != '')[1] AS name
+    SELECT id, prefix, kind, ref, role, [n."$" FOR n IN narrative IF n."$" != ''][1] AS name
     FROM (
         SELECT id, prefix, 'participating' AS kind, e."@ref" AS ref, e."@role" AS role, e.narrative
         FROM (SELECT id, prefix, unnest(object."participating-org") AS e FROM raw_records)
@@ -81,7 +81,8 @@ SELECT ref, first(name ORDER BY name IS NULL, uses DESC, name) AS name, count(DI
        count(*) FILTER (kind = 'providing') AS providing, count(*) FILTER (kind = 'receiving') AS receiving,
        coalesce(string_agg(DISTINCT role, ',' ORDER BY role), '') AS roles,
        count(DISTINCT id) AS records, count(DISTINCT prefix) AS publishers,
-       EXISTS (FROM raw_records WHERE filetype = 'organisation' AND object."organisation-identifier" = ref) AS has_record
+       EXISTS (FROM raw_records WHERE filetype = 'organisation' AND object."organisation-identifier" = ref)
+           AS has_record
 FROM (SELECT *, count(*) OVER (PARTITION BY ref, name) AS uses FROM mentions)
 GROUP BY ref
 """

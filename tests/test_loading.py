@@ -109,8 +109,13 @@ def test_the_records_of_a_very_large_file_are_shared_out_and_keep_their_ids(spar
 @pytest.mark.parametrize("few", [100, 0], ids=["broadcast", "unpacked"])
 def test_no_content_is_shuffled_by_key(spark, store, as_if_large, monkeypatch, few):
     plans, append = [], store_module.Release.append
+
+    def note_plan_and_append(release, name, rows):
+        plans.append(plan_of(rows))
+        return append(release, name, rows)
+
     monkeypatch.setattr(skew, "MAX_BATCH_KEYS", few)
-    monkeypatch.setattr(store_module.Release, "append", lambda *given: plans.append(plan_of(given[2])) or append(*given))
+    monkeypatch.setattr(store_module.Release, "append", note_plan_and_append)
     load.load_dump(store, Dump(frame(spark, "dump_files", FILES)), LOADER)
     assert stored(store) == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
     assert not re.search(r"Exchange\nInput [^\n]*content#[^\n]*\nArguments: (hash|range)partitioning", "".join(plans))

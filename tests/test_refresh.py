@@ -159,7 +159,8 @@ def test_another_tag_stem_gives_the_same_labels_and_missing_side_files_must_be_w
     source = source_folder(tmp_path / "source", data_dir, wells=WELLS.replace("aid-", "open-"))
     mapping = {"path": "//open-activity/sector/@code", "codelist": "Sector"}
     Path(source, "mappings.json").write_text(json.dumps([mapping]))
-    Path(source, "codelists/s.json").write_text('{"attributes": {"name": "Sector"}, "data": {"14030": {"name": "Water"}}}')
+    codelist = {"attributes": {"name": "Sector"}, "data": {"14030": {"name": "Water"}}}
+    Path(source, "codelists/sector.json").write_text(json.dumps(codelist))
     main(["sort", source, f"{tmp_path}/sorted", "--tag-stem=open"], spark)
     assert (tmp_path / "sorted/data/pub1/wells.xml").exists()
 
@@ -180,7 +181,8 @@ def test_a_format_that_cannot_be_written_stops_the_job_unless_it_is_left_out(
     with pytest.raises(ValueError, match="leave that format out"):
         main(["refresh", source_folder(tmp_path / "source", data_dir, wells=WELLS), f"{tmp_path}/target"], spark)
     export.export_all(tables, store, formats=["dump", "csv"])
-    assert store.names == ["csv", "dump", "identifiers", "stats"] and store.state["left_out"] == ["database", "portable"]
+    assert store.names == ["csv", "dump", "identifiers", "stats"]
+    assert store.state["left_out"] == ["database", "portable"]
 
 
 def test_an_odd_name_affects_one_table_and_long_keys_fit_the_database(spark, data_dir, store, tmp_path):
