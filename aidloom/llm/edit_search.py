@@ -127,7 +127,7 @@ class ItemIndex:
             low, high = texts.bounds[text : text + 2]
             spans = _merged((start - 2 * allowed, start + len(item) + 2 * allowed) for _, _, start in group)
             passages = (words[max(start, low) : min(end, high)].tolist() for start, end in spans)
-            close = (passage for passage in passages if sum(map(own_words.__contains__, passage)) >= len(item) - allowed)
+            close = (near for near in passages if sum(word in own_words for word in near) >= len(item) - allowed)
             if (edits := min((least_edits(item, passage) for passage in close), default=len(item))) <= allowed:
                 yield text, number, edits
 
@@ -147,7 +147,8 @@ class ItemIndex:
         """The items' words and bounds, and the item and shift of windows that cover them at every alignment."""
         lengths = np.array([len(item) for item in items])
         owners, shifts = spell_out(lengths - size + 1)
-        is_kept = (shifts % max(size // 2, self._stride) < self._stride) | (shifts + size + self._stride > lengths[owners])
+        is_last = shifts + size + self._stride > lengths[owners]
+        is_kept = is_last | (shifts % max(size // 2, self._stride) < self._stride)
         return np.concatenate(items), bounds_of(lengths), owners[is_kept], shifts[is_kept]
 
     def _calibrate(self, size: int, lengths: Sequence[int]) -> int:

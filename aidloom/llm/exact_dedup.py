@@ -35,7 +35,7 @@ def md5_bytes(content: Column) -> Column:
 
 
 def exact_groups(docs: DataFrame, carry: Sequence[Column] = (), content_hash: ContentHash = md5_bytes) -> DataFrame:
-    """For every row: ``doc_id``, the ``keep_id`` and ``group_size`` of its text, ``kept``, and the columns to ``carry``.
+    """For every row: ``doc_id``, its text's ``keep_id`` and ``group_size``, ``kept``, and the columns to ``carry``.
 
     Of equal texts (see `normal_content`) of any length, exactly one row is kept: that with the smallest id, also if
     the row is repeated. A null id is kept only if its group has no other. Other columns are ignored, and no rows give

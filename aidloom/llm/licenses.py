@@ -29,6 +29,8 @@ STRIDE = WINDOW_SHINGLES - PIECE_SHINGLES + 1
 SIGNATURE_HASHES = 128
 
 _WORDS = r"array_remove(split(lower(text), '[^\\p{L}\\p{N}]+'), '')"
+_SHINGLE_COUNT = f"(size(words) - {SHINGLE_WORDS - 1})"
+_SHINGLES = f"transform(sequence(1, {_SHINGLE_COUNT}), at -> array_join(slice(words, at, {SHINGLE_WORDS}), ' '))"
 _HASHES = [f"hash_{place}" for place in range(WINDOW_SHINGLES)]
 
 
@@ -45,7 +47,7 @@ class Banding(NamedTuple):
         return next(option for option in options if option.bands * option.rows <= SIGNATURE_HASHES or option.rows == 1)
 
     def with_keys(self, sets: DataFrame) -> DataFrame:
-        """Repeat rows of shingle hashes once per band, with its ``key``. Every step is a generated scalar expression."""
+        """Repeat rows of shingle hashes once per band, with its ``key``. Only scalar expressions are involved."""
         generator = random.Random(0)
         factors = [[generator.getrandbits(31) | 1 for _ in range(self.rows)] for _ in range(self.bands)]
         banded = sets.select("*", F.explode(F.lit(factors)).alias("factors"))
@@ -72,9 +74,10 @@ def scan_licenses(
     Null and empty texts have no license, and long ones are scanned in full. Rows that share an id, null included, are
     one document. Other columns are ignored, and no documents or no templates give no rows.
     """
-    listed = local_rows(docs.sparkSession, enumerate(templates), "template INT, entry STRUCT<license STRING, text STRING>")
-    known = listed.select("template", "entry.*").selectExpr("template", "license", f"{_WORDS} AS words")
-    fewest = known.selectExpr(f"coalesce(min({_shingle_count()}), {PIECE_SHINGLES})").first()[0]
+    numbered = ((number, *template) for number, template in enumerate(templates))
+    listed = local_rows(docs.sparkSession, numbered, "template INT, license STRING, text STRING")
+    known = listed.selectExpr("template", "license", f"{_WORDS} AS words")
+    fewest = known.selectExpr(f"coalesce(min({_SHINGLE_COUNT}), {PIECE_SHINGLES})").first()[0]
     if fewest < 1:
         raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
     pieces = _windows(known, PIECE_SHINGLES, 1).selectExpr(
@@ -92,11 +95,11 @@ def scan_licenses(
     passage = f"slice(words, 1 + int(greatest(0, start DIV span - 1) * span), 3 * span + {WINDOW_SHINGLES})"
     passages = hits.selectExpr("doc_id", "template", f"{passage} AS words").distinct()
 
-    wanted = known.selectExpr("template", "license", f"array_distinct({_shingles()}) AS wanted")
+    wanted = known.selectExpr("template", "license", f"array_distinct({_SHINGLES}) AS wanted")
     compared = passages.join(F.broadcast(wanted), "template").selectExpr(
-        "doc_id", "template", "license", "size(wanted) AS size", f"array_intersect(wanted, {_shingles()}) AS shingles"
+        "doc_id", "template", "license", "size(wanted) AS size", f"array_intersect(wanted, {_SHINGLES}) AS shingles"
     )
-    matches = compared.withColumn("containment", F.expr("size(shingles) / size")).where(f"containment >= {containment}D")
+    matches = compared.selectExpr("*", "size(shingles) / size AS containment").where(f"containment >= {containment}D")
     best = summarise(matches, ["doc_id", "template"], match="max(struct(containment, shingles, license))")
     explains = """
         size(array_except(own.shingles, other.shingles)) = 0
@@ -107,21 +110,13 @@ def scan_licenses(
     return summarise(found, ["doc_id", "license"], containment="max(containment)")
 
 
-def _shingle_count() -> str:
-    return f"(size(words) - {SHINGLE_WORDS - 1})"
-
-
-def _shingles() -> str:
-    return f"transform(sequence(1, {_shingle_count()}), at -> array_join(slice(words, at, {SHINGLE_WORDS}), ' '))"
-
-
 def _windows(texts: DataFrame, shingles: int, stride: int) -> DataFrame:
-    """One row per window of ``words``, with its ``start`` and a 31-bit hash in each column; the last one is repeated."""
-    last_start = f"greatest(0, {_shingle_count()} - {shingles - stride + 1})"
+    """One row per window of ``words``, with its ``start`` and 31-bit hashes, of which the last fills the rest."""
+    last_start = f"greatest(0, {_SHINGLE_COUNT} - {shingles - stride + 1})"
     windows = texts.selectExpr("*", f"explode(sequence(0, {last_start}, {stride})) AS start")
     hashes = []
     for place, name in enumerate(_HASHES):
-        first = f"least(start + {min(place, shingles - 1)}, {_shingle_count()} - 1)"
+        first = f"least(start + {min(place, shingles - 1)}, {_SHINGLE_COUNT} - 1)"
         words = ", ".join(f"get(words, {first} + {word})" for word in range(SHINGLE_WORDS))
         hashes.append(f"shiftrightunsigned(xxhash64({words}), 33) AS {name}")
     return windows.selectExpr("*", *hashes)

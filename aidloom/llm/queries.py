@@ -72,7 +72,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_network(spark: SparkSession, data_dir: str) -> QualityNetwork:
     """The quality classifier that the labels of the documents which aren't held out give."""
-    return train_quality_network(_texts(spark, data_dir), read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return train_quality_network(_texts(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that are equal but for white space, and which of them stays."""
-    return exact_groups(_texts(spark, data_dir), carry=[F.sha2(normal_content(F.col("text")), 256).alias("text_sha256")])
+    digest = F.sha2(normal_content(F.col("text")), 256).alias("text_sha256")
+    return exact_groups(_texts(spark, data_dir), carry=[digest])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def test_backpropagation_through_time_equals_finite_differences():
 
 def test_the_filters_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network, chunks, labels = QualityNetwork.untrained(6, random), random.integers(50, size=(3, 2, 12)), np.array([0, 1, 1])
+    network = QualityNetwork.untrained(6, random)
+    chunks, labels = random.integers(50, size=(3, 2, 12)), np.array([0, 1, 1])
 
     def loss():
         good = sigmoid(network.log_odds(chunks.reshape(6, 12)).reshape(3, 2).mean(axis=1))
@@ -84,9 +85,8 @@ def test_languages_of_odd_rows(spark):
 
 def test_without_languages_to_learn_all_are_undetermined(spark):
     docs = documents(spark, ODD_ROWS)
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, train_language_network(docs)).collect()} == {
-        ("und", 0)
-    }
+    rows = identify_languages(docs, train_language_network(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in rows} == {("und", 0)}
 
 
 def test_quality_of_odd_rows(spark):
@@ -124,8 +124,10 @@ def test_held_out_labels_are_predicted_but_never_seen(
 ):
     rows = sorted(query(spark, corpus).collect())
     truth = {row["doc_id"]: row[label] for row in table_rows(corpus, table)}
-    assert len(rows) == len(table_rows(corpus, "documents")) and all(row.held_out == is_held_out(row.doc_id) for row in rows)
-    assert np.mean([row[prediction] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) > accuracy
+    assert len(rows) == len(table_rows(corpus, "documents"))
+    assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    assert np.mean([row[prediction] == truth[row.doc_id] for row in judged]) > accuracy
 
     spoilt = [row | {label: wrong} if is_held_out(row["doc_id"]) else row for row in table_rows(corpus, table)]
     for name, content in {"documents": table_rows(corpus, "documents"), table: spoilt}.items():

@@ -26,7 +26,8 @@ def total(counts):
 def cut_up(rows, window):
     for doc_id, text in rows:
         ids = np.array(token_ids(text, 1), "<u4")
-        yield from ((doc_id, start, len(ids), ids[start : start + window].tobytes()) for start in range(0, len(ids), window))
+        for start in range(0, len(ids), window):
+            yield doc_id, start, len(ids), ids[start : start + window].tobytes()
 
 
 def sequence_lengths(pieces, window):

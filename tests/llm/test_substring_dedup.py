@@ -25,7 +25,8 @@ def assert_sorts(data):
 
 def assert_like_brute_force(spark, rows, width):
     found = remove_repeats(documents(spark, rows), width).collect()
-    assert_same_rows(((row.doc_id, list(map(tuple, row.removed)), row.kept) for row in found), without_repeats(rows, width))
+    plain = ((row.doc_id, list(map(tuple, row.removed)), row.kept) for row in found)
+    assert_same_rows(plain, without_repeats(rows, width))
 
 
 @given(st.lists(st.sampled_from(b"\0ab\xff"), max_size=40).map(bytes), st.integers(1, 12))
@@ -45,7 +46,8 @@ def test_suffixes_of_prose_counters_and_fibonacci_words_are_sorted():
 def around_the_width():
     text = "".join(random.Random(0).choices("abcdefgh", k=400))
     periodic = [(40 + size, (text[size : 2 * size].upper() * 200)[: 100 + size]) for size in (1, 2, 7, 45, 60, 61, 99)]
-    return [(30, text), (31, f"<{text[:99]}>"), (32, f"<{text[100:200]}>"), (33, text[200:260]), (34, text[260:320]), *periodic]
+    parts = [text, f"<{text[:99]}>", f"<{text[100:200]}>", text[200:260], text[260:320]]
+    return [*enumerate(parts, 30), *periodic]
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS + around_the_width(), []], ids=["odd", "none"])
