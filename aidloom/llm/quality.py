@@ -101,12 +101,21 @@ class QualityNetwork:
 
 
 def train_quality_network(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, filters: int = 32, steps: int = 800, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8_000,
+    filters: int = 32,
+    steps: int = 1_000,
+    respelt: float = 0.5,
+    seed: int = 0,
 ) -> QualityNetwork:
     """Learn ``labels`` (``doc_id``, ``quality`` 0 or 1) from at most ``max_rows`` texts, chosen by `sample_examples`.
 
-    Good and bad texts weigh the same, however common they are. Null or other labels, and labels without a document,
-    are passed over. Unless there are examples of both kinds, nothing is learned and every text scores one half.
+    Good and bad texts weigh the same, however common they are. The share ``respelt`` of each batch is shown with its
+    alphabet shuffled, so that few labels teach the form of bad text rather than the words that it happened to have.
+
+    Null or other labels, and labels without a document, are passed over. Unless there are examples of both kinds,
+    nothing is learned and every text scores one half.
     """
     usable = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     examples = sample_examples(docs, usable, CHUNK, max_rows)
@@ -114,7 +123,10 @@ def train_quality_network(
     network = QualityNetwork.untrained(filters, random)
 
     def gradients() -> Weights:
-        return network.gradients(*examples.draw(random, BATCH_DOCUMENTS, CHUNKS_PER_DOCUMENT))
+        documents, is_good = examples.draw(random, BATCH_DOCUMENTS, CHUNKS_PER_DOCUMENT)
+        for chunks in documents[: round(respelt * BATCH_DOCUMENTS)]:
+            chunks[:] = _shuffled_alphabet(random)[chunks]
+        return network.gradients(documents, is_good)
 
     if examples.labels == [0, 1]:
         descend(network.weights, gradients, steps, LEARNING_RATE, WEIGHT_DECAY)
@@ -137,3 +149,10 @@ def drop_low_quality(docs: DataFrame, network: QualityNetwork, least_score: floa
 
 def _score(network: QualityNetwork) -> Column:
     return map_texts(lambda texts: pa.array(network.probabilities(texts)), "DOUBLE")
+
+
+def _shuffled_alphabet(random: np.random.Generator) -> np.ndarray:
+    symbols, letters = np.arange(SYMBOLS), random.permutation(26)
+    for first in b"Aa":
+        symbols[first : first + len(letters)] = first + letters
+    return symbols
