@@ -1,8 +1,8 @@
 """Finding the documents that hold a benchmark item, word for word or lightly edited.
 
 Words are runs of letters and digits in lower case, so case, punctuation and spacing never count as edits. The benchmark
-is indexed in blocks of bounded size (see `ItemIndex`). Each block is broadcast and searched for in all documents where
-they lie, so the corpus is never shuffled.
+is indexed in blocks of bounded size (see `ItemIndex`). One block at a time is broadcast and searched for in all
+documents where they lie, so the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from aidloom.llm.batches import Texts, map_texts, resident
 from aidloom.llm.documents import TEXT_BYTES
 from aidloom.llm.edit_search import ItemIndex, Tolerance
 from aidloom.llm.words import Hashes, folding, hash_words
+from aidloom.runtime.scratch import steps
 from aidloom.runtime.sizing import spread
 
 BLOCK_BYTES = 2 << 20
@@ -40,14 +41,15 @@ def find_leaks(
     its text only, so null ids and repeated rows are like any other. No documents give no rows, and no items no leaks.
     An input column named ``leaks`` is replaced.
     """
-    return spread(docs).withColumn("leaks", F.sort_array(_leaks(benchmark, tolerance, block_bytes)))
+    searched = _search(docs.drop("leaks"), benchmark, tolerance, block_bytes)
+    return searched.selectExpr("row.*", "sort_array(leaks) AS leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with their columns unchanged."""
-    return spread(docs).where(F.size(_leaks(benchmark, tolerance, block_bytes)) == 0)
+    return _search(docs, benchmark, tolerance, block_bytes).where("size(leaks) = 0").select("row.*")
 
 
 def plain_words(texts: Texts) -> Hashes:
@@ -57,9 +59,21 @@ def plain_words(texts: Texts) -> Hashes:
     return hash_words(Texts.of(spaced), _AT_PUNCTUATION)
 
 
-def _leaks(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Column:
-    found = (_block_leaks(benchmark.sparkSession, block, tolerance) for block in _blocks(benchmark, block_bytes))
-    return F.concat(*found)
+def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
+    """Each whole ``row`` with its ``leaks``. Rows are written down between blocks, so that no task holds two."""
+    spark, staged = docs.sparkSession, None
+    rows = spread(docs).select(F.struct("*").alias("row"), _no_leaks().alias("leaks"))
+    with steps(spark, "leaks") as work:
+        for number, block in enumerate(_blocks(benchmark, block_bytes)):
+            if number:
+                rows = staged = work.measure(rows, replacing=staged)[0]
+            leaks = F.concat("leaks", _block_leaks(spark, block, tolerance))
+            rows = rows.select("*", "row.text").select("row", leaks.alias("leaks"))
+    return rows
+
+
+def _no_leaks() -> Column:
+    return F.array().cast(from_arrow_type(_LEAKS))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -74,7 +88,7 @@ def _block_leaks(spark: SparkSession, block: list[Row], tolerance: Tolerance) ->
     items = np.split(hashed.values.view(np.int64), hashed.bounds[1:-1])
     item_ids = [row.item_id for row, item in zip(block, items) if len(item)]
     if not item_ids:
-        return F.array().cast(from_arrow_type(_LEAKS))
+        return _no_leaks()
     shipped = resident(spark, (ItemIndex([item for item in items if len(item)], tolerance), item_ids))
 
     def search(texts: Texts) -> pa.Array:
