@@ -19,7 +19,7 @@ from aidloom.functions.sql import literal
 from aidloom.llm.arrays import bounds_of, spell_out
 from aidloom.llm.batches import resident, text_batches
 from aidloom.llm.documents import id_and_text
-from aidloom.llm.tokens import ID_TYPE, TOKENIZER_BATCH_BYTES, Tokenizer, ids_column
+from aidloom.llm.tokens import ID_TYPE, Tokenizer, ids_column
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import running_totals
 from aidloom.runtime.scratch import stage
@@ -50,7 +50,7 @@ def pack_documents(docs: DataFrame, end_id: int, window: int = 2048, tokenizer_f
     tokenizer, narrow = resident(spark, loaded), np.min_scalar_type(max(loaded.highest_id, end_id))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, content in text_batches(batches, TOKENIZER_BATCH_BYTES):
+        for rows, content in text_batches(batches):
             ids = ids_column(*tokenizer().encode(content, end_id), narrow)
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 

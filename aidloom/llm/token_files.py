@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidloom.llm.arrays import bounds_of
 from aidloom.llm.batches import resident, text_batches
 from aidloom.llm.documents import TEXT_BYTES
-from aidloom.llm.tokens import ID_TYPE, TOKENIZER_BATCH_BYTES, Tokenizer, ids_column
+from aidloom.llm.tokens import ID_TYPE, Tokenizer, ids_column
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import running_totals
 from aidloom.runtime.files import create_text, exists, full_uri, open_folder, read_text
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
     order = [texts.doc_id.asc_nulls_last(), texts.tie]
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-        for rows, content in text_batches(batches, TOKENIZER_BATCH_BYTES):
+        for rows, content in text_batches(batches):
             yield Block(rows["doc_id"], *tokenizer().encode(content, end_id))
 
     with temporary_folder(spark, "drafts") as drafts, switched_on(spark, SHUFFLE_CLEANUP_SETTING):

@@ -5,26 +5,29 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
-from functools import cached_property
-from itertools import batched
+from functools import cached_property, reduce
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
 
+from aidloom.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, eight_bytes, mix
 from aidloom.llm.batches import Texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# The more text a batch holds, the smaller is the share of its words that are distinct.
-TOKENIZER_BATCH_BYTES = 4 << 20
-CACHE_BYTES = 128 << 20
-CACHE_ENTRY_BYTES = 150
-PIECES_PER_CALL = 10_000
+PIECES_PER_CALL = 256
 
+# The cache has one entry of 64 bytes per slot: a piece with its length, and its ids with their number.
+CACHE_SLOT_BITS = 21
+_KEY_WORDS = 3
+_ENTRY_WORDS = 8
+
+# A Unicode noncharacter, which keeps the pieces of one call to the library apart.
+_SEPARATOR = "\ufdd0"
 # What words are cut at, and the first UTF-8 bytes of all white space beyond ASCII.
 _MARKS = b" \n.,"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -34,8 +37,8 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 class Tokenizer:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, several times faster on prose.
 
-    Byte-level BPE never merges across the start of a word. Texts are therefore cut there, the library encodes each
-    distinct piece once, and its ids are remembered. Tokenizers of any other kind get whole texts.
+    Byte-level BPE never merges across the start of a word. Texts are therefore cut there, and the library encodes only
+    the pieces that aren't in a cache of fixed size. Tokenizers of any other kind get whole texts.
 
     The file at ``path``, by default in the folder ``TOKENIZER_DIR``, is read here and travels with this object.
     """
@@ -43,13 +46,10 @@ class Tokenizer:
     def __init__(self, path: str | None = None):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self._starts_word = _word_starts(json.loads(self._definition))
-        vocabulary = tokenizers.Tokenizer.from_str(self._definition).get_vocab()
-        self.highest_id = max(vocabulary.values())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self.highest_id = max(tokenizers.Tokenizer.from_str(self._definition).get_vocab().values())
+        self._id_type = np.promote_types(np.uint16, np.min_scalar_type(self.highest_id))
 
-    @cached_property
-    def _library(self) -> tokenizers.Tokenizer:
+    def _load(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = tokenizers.Tokenizer.from_str(self._definition)
@@ -57,15 +57,56 @@ class Tokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _separating_library(self) -> tokenizers.Tokenizer:
+        library = self._load()
+        library.add_special_tokens([_SEPARATOR])
+        return library
+
+    @cached_property
+    def _cache(self) -> np.ndarray:
+        return np.zeros((1 << CACHE_SLOT_BITS, _ENTRY_WORDS), np.uint64)
+
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text among them."""
-        cuts = self._cuts(texts)
-        pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        ids_of_piece = pa.array([*self._look_up(pieces.dictionary.to_pylist()), _packed([end_id])], pa.large_binary())
-        piece_bounds = np.searchsorted(cuts, texts.bounds)
-        with_ends = np.insert(pieces.indices.to_numpy(), piece_bounds[1:], len(pieces.dictionary))
-        ids = Texts.of(ids_of_piece.take(with_ends))
-        return ids.data.view(ID_TYPE), ids.bounds[piece_bounds + np.arange(len(piece_bounds))] // ID_TYPE.itemsize
+        pieces = Texts(texts.data, self._cuts(texts))
+        keys, slots = _cache_keys(pieces)
+        entries = self._cache.take(slots, axis=0)
+        (missed,) = np.logical_or.reduce([entries[:, word] != key for word, key in enumerate(keys)]).nonzero()
+        distinct = pieces.to_arrow().take(missed).dictionary_encode()
+        fresh, fresh_bounds = self._encode_pieces(distinct.dictionary.to_pylist())
+        numbers = distinct.indices.to_numpy()
+
+        cached = entries.view(self._id_type)
+        width = cached.shape[1]
+        first_id = width * _KEY_WORDS // _ENTRY_WORDS
+        firsts, counts = np.arange(first_id, cached.size, width), cached[:, -1].astype(np.int64)
+        firsts[missed], counts[missed] = cached.size + fresh_bounds[numbers], np.diff(fresh_bounds)[numbers]
+        pool, bounds = np.concatenate([cached.ravel(), fresh.astype(self._id_type)]), bounds_of(counts)
+        ids = pool.take((firsts - bounds[:-1]).repeat(counts) + np.arange(bounds[-1]))
+
+        new = missed[(pieces.lengths[missed] < 8 * _KEY_WORDS) & (counts[missed] < width - first_id)]
+        rows = pool.take(firsts[new, None] + np.arange(-first_id, width - first_id), mode="clip")
+        rows[:, -1] = counts[new]
+        rows.view(np.uint64)[:, :_KEY_WORDS] = np.stack([key[new] for key in keys], axis=1)
+        self._cache[slots[new]] = rows.view(np.uint64)
+
+        bounds = bounds[np.searchsorted(pieces.bounds, texts.bounds)]
+        return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for the pieces, and the bounds of each among them."""
+        if self._starts_word is not None and _SEPARATOR.encode() not in b" ".join(pieces):
+            calls = (_SEPARATOR.encode().join([*some, b""]) for some in batched(pieces, PIECES_PER_CALL))
+            ids = np.fromiter(chain.from_iterable(_ids(self._separating_library, call) for call in calls), ID_TYPE)
+            (ends,) = (ids == self._separating_library.token_to_id(_SEPARATOR)).nonzero()
+            return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        each = [_ids(self._library, piece) for piece in pieces]
+        return np.fromiter(chain.from_iterable(each), ID_TYPE), bounds_of([len(ids) for ids in each])
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         """Positions that no token spans, among them both ends of every text."""
@@ -81,25 +122,26 @@ class Tokenizer:
                 is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], PIECES_PER_CALL):
-            spelt = [pieces[at].decode(errors="replace") for at in missing]
-            for at, encoding in zip(missing, self._library.encode_batch_fast(spelt, add_special_tokens=False)):
-                found[at] = self._known[pieces[at]] = _packed(encoding.ids)
-                self._known_bytes += CACHE_ENTRY_BYTES + len(pieces[at]) + len(found[at])
-        return found
-
 
 def ids_column(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype = ID_TYPE) -> pa.Array:
     """Lists of ids as a binary column for ``numpy.frombuffer``; by default little-endian unsigned 32-bit integers."""
     return Texts(ids.astype(kind, copy=False).view(np.uint8), bounds * kind.itemsize).to_arrow()
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+def _ids(library: tokenizers.Tokenizer, text: bytes) -> list[int]:
+    return library.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+
+def _cache_keys(pieces: Texts) -> tuple[list[np.ndarray], np.ndarray]:
+    """The first bytes and the length of each piece, which spell out any that is short enough to cache, and its slot."""
+    chunks, starts, lengths = eight_bytes(pieces.data), pieces.bounds[:-1], pieces.lengths
+    keys = [chunks[starts] & LOW_BYTES.take(lengths, mode="clip")]
+    for done in range(8, 8 * _KEY_WORDS, 8):
+        (longer,) = (lengths > done).nonzero()
+        keys.append(np.zeros(len(starts), np.uint64))
+        keys[-1][longer] = chunks[starts[longer] + done] & LOW_BYTES.take(lengths[longer] - done, mode="clip")
+    keys[-1] = keys[-1] << 8 | np.minimum(lengths, 255).view(np.uint64)
+    return keys, (mix(reduce(lambda hashes, key: hashes * GOLDEN + key, keys)) >> 64 - CACHE_SLOT_BITS).view(np.int64)
 
 
 def _word_starts(definition: dict) -> np.ndarray | None:

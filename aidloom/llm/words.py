@@ -7,13 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from aidloom.llm.arrays import GOLDEN, eight_bytes, mix
+from aidloom.llm.arrays import GOLDEN, LOW_BYTES, eight_bytes, mix
 from aidloom.llm.batches import Texts
 
 SPACE = ord(" ")
 # Words up to this length are hashed together, eight bytes at a time; the few longer ones one by one.
 SHORT_WORD_BYTES = 32
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Hashes(NamedTuple):
@@ -39,10 +38,10 @@ def hash_words(texts: Texts, table: bytes) -> Hashes:
     lengths = ends - starts
 
     chunks = eight_bytes(data)
-    hashes = mix(lengths.astype(np.uint64) * GOLDEN ^ chunks[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes = mix(lengths.astype(np.uint64) * GOLDEN ^ chunks[starts] & LOW_BYTES.take(lengths, mode="clip"))
     for done in range(8, SHORT_WORD_BYTES, 8):
         (longer,) = (lengths > done).nonzero()
-        chunk = chunks[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+        chunk = chunks[starts[longer] + done] & LOW_BYTES.take(lengths[longer] - done, mode="clip")
         hashes[longer] = mix(hashes[longer] ^ chunk)
     for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])

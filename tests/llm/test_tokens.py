@@ -21,10 +21,10 @@ from aidloom.llm.token_files import decode_ranks, encode_ranks, read_token_files
 from aidloom.llm.tokens import DEFAULT_VOCABULARY, Tokenizer
 from aidloom.runtime.session import session_settings
 from tests.llm.brute_force import by_id, token_ids
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, table_rows
 
-FRAGMENTS = [" ", " ", "\n", "\n\n", "\t", ".", ",", "'s", "'", "a", "The", "é", "12", " ", " ", "\x85", "\x1c", "語"]
+FRAGMENTS = [*"  \n\t.,'aé語\xa0\u2003\x85\x1c\ufdd0", "\n\n", "'s", "The", "12"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join), max_size=8)
 
 
@@ -45,9 +45,12 @@ def test_cutting_texts_into_words_changes_no_id(name, texts):
     assert encoded(texts, name) == [token_ids(text, 7, name) for text in texts]
 
 
-def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 0)
-    assert encoded(["one two"]) == encoded(["one two"]) == [token_ids("one two", 7)]
+def test_a_crowded_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_SLOT_BITS", 3)
+    texts = [prose(0, 200), *(f"{letter * size}{end}" for letter in "a\x01" for size in range(17, 27) for end in "b\0")]
+    crowded, content = Tokenizer(), Texts.of(pa.array(texts))
+    for _ in range(3):
+        assert crowded.encode(content, 7)[0].tolist() == [token for text in texts for token in token_ids(text, 7)]
 
 
 def test_lengths_are_in_the_control_bytes_and_values_in_as_few_bytes_as_they_need():
