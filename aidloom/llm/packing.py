@@ -56,7 +56,8 @@ def pack_documents(docs: DataFrame, end_id: int, window: int = 2048, tokenizer_f
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, content in text_batches(batches, column="ids"):
-            yield _pieces(rows.drop_columns("ids"), content.data.view(narrow), content.bounds // narrow.itemsize, window)
+            ids, bounds = content.data.view(narrow), content.bounds // narrow.itemsize
+            yield _pieces(rows.drop_columns("ids"), ids, bounds, window)
 
     measures = [f"length(ids) DIV {narrow.itemsize} AS tokens", "xxhash64(ids) AS tie"]
     encoded = id_and_text(docs).mapInArrow(tokenize, "doc_id BIGINT, ids BINARY")
@@ -66,7 +67,7 @@ def pack_documents(docs: DataFrame, end_id: int, window: int = 2048, tokenizer_f
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` filled up with ``pad_id``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: ``ids`` filled up with ``pad_id``, and its pieces' ``doc_ids`` and ``lengths``."""
     ordered = summarise(pieces, ["sequence_id"], pieces="array_sort(collect_list(struct(offset, doc_id, length, ids)))")
     content = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
     padded = f"rpad({content}, {window * ID_TYPE.itemsize}, {literal(np.array(pad_id, ID_TYPE).tobytes())})"
