@@ -20,7 +20,8 @@ from aidloom.runtime.scratch import stage, steps
 from aidloom.runtime.session import for_each
 
 NEGLIGIBLE_USD = 0.005
-# An activity is bypassed only if that adds no more routes than this.
+# An activity is bypassed only if that adds no more routes than this for each step taken. So dense rings are left
+# alone while their money drains quickly, and solved if it doesn't.
 ADDED_ROUTES = 16
 
 _ORIGIN = ["origin_ref", "origin_kind"]
@@ -33,11 +34,11 @@ def trace_funds_to_origin(converted: DataFrame) -> DataFrame:
     ``origin_kind`` says how the trail ended:
 
     - ``own_funds``: at an activity that paid more than it received;
-    - ``outside_funder``: at incoming funds from a provider that reports no such activity.
+    - ``outside_funder``: at incoming funds from a provider that reports no such activity;
+    - ``untraced``: nowhere, in a ring that no origin funds.
 
-    Activities that no origin reaches can only fund each other, and so have no final spending. Every other trail is
-    followed until less than half a cent in all is still moving, which is reported as ``untraced`` so that the rows
-    add up to the total of final spending.
+    Trails of any length are followed until less than half a cent in all is still moving, so the rows add up to the
+    total of final spending.
 
     Each step moves all money one route back, and lets the routes bypass some of the activities. Chains and rings
     thereby shrink by a constant share per step, and a ring that has shrunk to one activity is solved exactly, however
@@ -55,7 +56,7 @@ def trace_funds_to_origin(converted: DataFrame) -> DataFrame:
             activities = work.stage(_choose_bypasses(routes, step))
             routes, moving = work.measure(_step_back(routes, activities), _STILL_MOVING, replacing=routes)
             work.free(activities)
-    trails = routes.where("activity IS NULL AND part > 0")
+    trails = routes.where("activity IS NULL AND funder IS NULL AND part > 0")
     return summarise(trails, _ORIGIN, mean_hops="sum(length) / sum(part)", spent_usd="sum(part)")
 
 
@@ -78,7 +79,7 @@ def _choose_bypasses(routes: DataFrame, step: int) -> DataFrame:
         loop_length="sum(IF(is_out AND is_loop, length, 0))",
         is_lowest=f"coalesce(bool_and(IF(other != own, xxhash64(own, {step}) < xxhash64(other, {step}), NULL)), false)",
     )
-    bypass = f"is_lowest AND double(ins) * outs <= ins + outs + {ADDED_ROUTES} AS bypass"
+    bypass = f"is_lowest AND double(ins) * outs <= ins + outs + {ADDED_ROUTES * (step + 1)} AS bypass"
     return totals.where("is_reached AND leaves > 0").selectExpr("activity", "leaves", "loop_length", bypass)
 
 
@@ -100,7 +101,8 @@ def _step_back(routes: DataFrame, activities: DataFrame) -> DataFrame:
     extended = by_funder(marked, Lookup(onward, "bypass OR activity IS NULL", routes.selectExpr("activity AS funder")))
     extended = extended.selectExpr(
         "activity",
-        *(f"IF(next IS NULL, {name}, next.{name}) AS {name}" for name in ["funder", *_ORIGIN]),
+        "IF(next IS NULL AND activity IS NOT NULL, funder, next.funder) AS funder",
+        *(f"IF(next IS NULL, {name}, next.{name}) AS {name}" for name in _ORIGIN),
         "coalesce(part * next.part, part) AS part",
         "coalesce(length * next.part + part * next.length, length) AS length",
     )

@@ -137,7 +137,7 @@ def test_a_long_chain_into_rings_is_followed_to_the_cent(spark):
     payments = converted(spark, *chain, *rings, ("b", "1", 30, "outside"), ("b", "4", 9, None), ("n60", "4", 100, None))
     exact = expected.origins_of_spending([row.asDict() for row in payments.collect()])
     found = {row[:2]: row.spent_usd for row in trace_funds_to_origin(payments).collect()}
-    assert found.pop((None, "untraced"), 0) <= 0.005 and found == pytest.approx(exact, abs=0.005)
+    assert found == pytest.approx(exact, abs=0.005)
 
 
 def test_a_ring_without_an_origin_has_no_final_spending(spark):
