@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from aidloom.functions.sql import bind, literal, struct_of, translate
+from aidloom.functions.sql import array_of, bind, literal, struct_of, translate, when
 from aidloom.kinds import KINDS
 from aidloom.runtime.files import write_files
 from aidloom.sources.dump import Dump
@@ -66,13 +66,16 @@ def sort_records(dump: Dump, standard: Standard) -> DataFrame:
 def write_sorted_dump(records: DataFrame, folder: str) -> None:
     """Write `sort_records` as a new dump, with one XML file for each dataset that has records.
 
-    Records are shuffled and written one by one, so no file is ever held in memory.
+    Records are shuffled and written one by one, so no file is ever held in memory. A file's first record brings its
+    start and end tags along.
     """
     root = translate("filetype", {kind.name: kind.root_tag for kind in KINDS})
-    is_last = "lead(pos) OVER (PARTITION BY path ORDER BY pos) IS NULL"
-    content = f"""concat(
-        IF(pos = 0, concat({_start_tag(root, 'root_attributes')}, '\\n'), ''),
-        xml, '\\n',
-        IF({is_last}, concat('</', {root}, '>\\n'), ''))"""
-    pieces = records.repartition("path").selectExpr("path", "pos", "filetype", f"{content} AS content")
-    write_files(pieces.sortWithinPartitions("path", "pos").drop("pos"), folder, index=f"{folder}/registry")
+    pieces = {
+        "-1": when("pos = 0", _start_tag(root, "root_attributes")),
+        "pos": "xml",
+        str(_LAST): when("pos = 0", f"concat('</', {root}, '>')"),
+    }
+    lines = array_of(struct_of({"place": place, "content": f"concat({text}, '\\n')"}) for place, text in pieces.items())
+    placed = records.selectExpr("path", "filetype", f"inline({lines})").where("content IS NOT NULL")
+    ordered = placed.repartition("path").sortWithinPartitions("path", "place")
+    write_files(ordered.drop("place"), folder, index=f"{folder}/registry")
