@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidloom.functions import lineage
 from aidloom.functions.sql import bind, struct_of
 from aidloom.kinds import ACTIVITY, KINDS
+from aidloom.operators import extensions
 from aidloom.operators.decoding import checked_records, decoded_values
 from aidloom.operators.grouping import summarise
 from aidloom.operators.ordering import sort_records, write_sorted_dump
@@ -121,3 +122,10 @@ def keep_extension_elements(spark: SparkSession, data_dir: str, files: str = "du
     options = refresh.RefreshOptions(keep_extensions=True, export=False)
     tables = refresh.full_refresh(source, scratch_folder(spark, "refresh"), inputs.as_of, options=options)
     return published_extensions(tables)
+
+
+def extension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each of the publishers' own elements and attributes is used, which shows what the standard lacks."""
+    inputs = Inputs(spark, data_dir)
+    dump = Dump(inputs["dump_files"].union(inputs["extension_files"]))
+    return extensions.extension_usage(extensions.extension_values(dump, inputs.standard()))

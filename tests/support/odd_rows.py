@@ -297,6 +297,7 @@ RECIPIENT_PLACES = [
 ]
 
 ODD_ROWS = {
+    "extension_files": [],
     "dump_files": DUMP_FILES,
     "file_updates": FILE_UPDATES,
     "side_files": SIDE_FILES,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
@@ -244,6 +244,21 @@ def test_extensions_become_columns_and_tables(rows, data_dir):
     assert not [row for row in rows if row.path not in paths and row.locator.startswith("activity-website")]
 
 
+@checks(reading.extension_usage)
+def test_the_use_of_every_prefixed_extension_is_counted(rows, data_dir):
+    files = [*xml_model.files(data_dir), *map(xml_model.File, table_rows(data_dir, "extension_files"))]
+    uses = defaultdict(list)
+    for file, pos, record in xml_model.records(files):
+        for _, node, _, value in record.values():
+            if "ext:" in node and "@xmlns" not in node:
+                uses[node].append(((file.path, pos), file.path, file.prefix, value is not None))
+    wanted = []
+    for node, found in uses.items():
+        *places, filled = zip(*found)
+        wanted.append((node, len(found), sum(filled), *(len(set(values)) for values in places)))
+    assert_same_rows((row for row in rows if "ext:" in row.node), wanted)
+
+
 @checks(refreshing.describe_tables)
 def test_sql_users_see_every_column_with_its_description(rows, data_dir):
     objects = [found for found in table_model.objects(table_rows(data_dir, "raw_records")) if found.has_row]
@@ -257,14 +272,14 @@ def test_sql_users_see_every_column_with_its_description(rows, data_dir):
 
 
 @checks(networks.trace_funds_to_origin)
-def test_traced_dollars_equal_the_exact_solution_but_for_what_is_left_in_rings(rows, data_dir):
+def test_traced_dollars_equal_the_exact_solution(rows, data_dir):
     columns, found = run_sql(data_dir, f"FROM ({money_sql.CONVERTED_TRANSACTIONS}) WHERE value_usd IS NOT NULL")
     exact = expected.origins_of_spending([dict(zip(columns, row)) for row in found])
     traced = Counter()
     for row in rows:
         traced[row.origin_ref, row.origin_kind] += row.spent_usd
     assert traced.total() == pytest.approx(exact.total())
-    assert traced.pop((None, "untraced"), 0) < 0.01
+    assert (None, "untraced") not in traced
     assert {origin: traced[origin] for origin in exact} == pytest.approx(exact, rel=1e-9, abs=0.01)
 
 
