@@ -1,9 +1,12 @@
 """Groups of near copies: SuperMinHash bands propose links, full shingle sets confirm them, union-find joins them.
 
-A bucket is never paired up as a whole. Its members are compared with a few *pivots*, which then leave it, and it is
-finished as soon as all that remain are in one group. A family of any size is thus joined by about one comparison per
-member. Texts that are in a bucket only for a passage they share leave it by an exact bound: too few of their shingles
-occur outside their own group. Whatever is left gets more pivots each time, so no link in a bucket is lost.
+A bucket is never paired up as a whole. Its members are compared with its least one, the *pivot*, which joins a family
+of any size by about one comparison per member. That settles a bucket if the other members end up in one group.
+
+The members of the other buckets are searched exactly, so that no link is lost. With shingles ordered by rarity, two
+sets overlap by no more than what follows their first common one (Xiao et al., "Efficient similarity joins for near
+duplicate detection", 2008). They are therefore bucketed again by their rare shingles, where texts that only share a
+passage, or just miss a family, don't meet. There the members outside a bucket's largest group take turns as pivots.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from aidloom.llm.batches import Texts, map_texts
 from aidloom.llm.documents import id_and_text, with_ids, without_ids
@@ -26,10 +29,12 @@ from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup
 from aidloom.runtime.scratch import Workspace, stage, workspace
 
-PIVOT_GROWTH = 16
+# The pivots per bucket of rare shingles, in the first turn and at most.
+FIRST_PIVOTS = 1 << 10
+MOST_PIVOTS = 1 << 15
+LINKS_PER_TASK = 1_000_000
 
 _SKETCH = "size BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>"
-_MEMBER = ["bucket", "node", "component", "size", "reach"]
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,10 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
 
-    def is_reached(self, overlap: str, size: str, other_size: str) -> str:
-        """A test, in whole numbers, of whether sets of these sizes with this overlap are linked."""
+    def largest_partner(self, size: str, overlap: str) -> str:
+        """The size, worked out in whole numbers, up to which a set with this overlap is linked to one of this size."""
         above, below = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-        return f"{above + below}L * {overlap} >= {above}L * ({size} + {other_size})"
+        return f"({above + below}L * {overlap} DIV {above} - {size})"
 
     def shingles(self, texts: Texts) -> pa.Array:
         """Each text's set."""
@@ -96,11 +101,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 class _BucketSearch:
-    """Finds every link that a shared bucket proposes and that would join two groups.
-
-    A member of a ``bucket`` is a ``node`` in a ``component``, with a set of ``size`` shingles of which no more than
-    ``reach`` can be in a set of another component.
-    """
+    """Finds every link that a shared band proposes and that would join two groups. A ``node`` is a document's id."""
 
     def __init__(self, similarity: Similarity, work: Workspace):
         self._similarity = similarity
@@ -110,85 +111,98 @@ class _BucketSearch:
         """The least id of its ``component`` for every other ``node``."""
         work = self._work
         # Equal sets need no search, so one document stands for them all.
-        firsts = {"node": "min(doc_id)", "copies": "count(*)", "size": "first(size)", "buckets": "first(buckets)"}
+        firsts = {"node": "min(doc_id)", "copies": "count(*)", "buckets": "first(buckets)"}
         distinct = work.stage(summarise(sketches, ["fingerprint"], **firsts))
         copied = distinct.where("copies > 1").select("fingerprint", "node")
-        groups = join_lookup(sketches, copied, "fingerprint", "doc_id").where("doc_id != node").select("doc_id", "node")
+        copies = join_lookup(sketches, copied, "fingerprint", "doc_id").where("doc_id != node").select("doc_id", "node")
 
-        banded = distinct.selectExpr("explode(buckets) AS bucket", "node", "node AS component", "size", "size AS reach")
-        members, waiting = self._open_buckets(banded, pivots=0)
-        candidates = with_ids(texts, members.selectExpr("node AS doc_id").distinct())
+        banded = distinct.selectExpr("explode(buckets) AS bucket", "node")
+        pivots = work.stage(summarise(banded, ["bucket"], pivot="nullif(min(node), max(node))").dropna())
+        members = work.stage(join_lookup(banded, pivots.hint("shuffle_hash"), "bucket", "node").where("node > pivot"))
+        candidates = with_ids(texts, members.selectExpr("explode(array(node, pivot)) AS doc_id").distinct())
         shingles = map_texts(self._similarity.shingles, "ARRAY<BIGINT>")
         sets = work.stage(candidates.select("doc_id", shingles).toDF("node", "shingles"))
-        pivots = 1
+        groups = self._unite(copies, members, sets)
+
+        members = work.stage(_labelled(members, groups))
+        unsettled = summarise(members, ["bucket"], is_open="min(component) < max(component)").where("is_open")
+        nodes = join_lookup(members, unsettled, "bucket", "node").where("is_open").select("node", "component")
+        sets, count = work.measure(sets.join(nodes.distinct(), "node"), replacing=sets)
+        return self._settle(groups, sets) if count else groups
+
+    def _settle(self, groups: DataFrame, sets: DataFrame) -> DataFrame:
+        """Join the groups by all links between these sets."""
+        work, members, pivots = self._work, self._by_rare_shingles(sets), FIRST_PIVOTS
         while True:
-            links = work.stage(groups.union(self._confirmed_links(members, sets)))
-            groups = connected_components(links.mapInArrow(_union_find, "source BIGINT, target BIGINT"))
-            work.free(links)
-            if not waiting.others:
-                return groups
-            pivots *= PIVOT_GROWTH
-            others = members.where("NOT is_pivot").drop("component").join(groups, "node", "left")
-            others = others.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
-            members, waiting = self._reopen(members, others, pivots)
-            if waiting.members:
-                nodes = members.select("node", "component").distinct()
-                earlier, sets = sets, work.stage(sets.select("node", "shingles").join(nodes, "node"))
-                work.free(earlier)
-                members, waiting = self._reopen(members, self._within_reach(members, sets), pivots)
-            if not waiting.members:
+            members = work.stage(members)
+            buckets = summarise(
+                summarise(members, ["bucket", "component"], count="count(*)", size="min(size)"),
+                ["bucket"],
+                largest="max(struct(count, component)).component",
+                outsiders="sum(count) - max(count)",
+                least_size="min(size)",
+            )
+            is_drawn = f"pmod(xxhash64(node, outsiders), outsiders) < {pivots}"
+            joined = join_lookup(members, buckets.where("outsiders > 0"), "bucket", "node").where("room >= least_size")
+            marked = joined.selectExpr(*members.columns, f"IF(component = largest, NULL, {is_drawn}) AS is_pivot")
+            members, (drawn, waiting) = work.measure(marked, "array(bool_or(is_pivot), bool_or(NOT is_pivot))", members)
+            if drawn:
+                groups = self._unite(groups, _pivot_pairs(members), sets)
+            if not waiting:
                 return groups
+            members = _labelled(members.where("is_pivot IS NOT TRUE").drop("is_pivot"), groups)
+            pivots = min(MOST_PIVOTS, 8 * pivots)
 
-    def _open_buckets(self, members: DataFrame, pivots: int) -> tuple[DataFrame, Row]:
-        """The members of buckets that hold several groups, and their numbers.
+    def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
+        """A ``bucket`` for each shingle that can be the rarest one that a set shares with a linked set of another group.
 
-        A bucket's least node is a pivot, and so are about ``pivots`` more.
+        ``room`` is the size of the largest set for which it can be that.
         """
-        totals = {"members": "count(*)", "first": "min(node)", "least_size": "min(size)"}
-        buckets = summarise(members, ["bucket"], is_open="min(component) < max(component)", **totals)
-        buckets = self._work.stage(buckets.where("is_open"))
-        is_pivot = f"node = first OR pmod(xxhash64(node, {pivots}), members) < {pivots}"
-        joined = join_lookup(members, buckets.hint("shuffle_hash"), "bucket", "node").where("is_open")
-        counts = "struct(count(*) AS members, count_if(NOT is_pivot) AS others)"
-        found = self._work.measure(joined.selectExpr(*_MEMBER, "least_size", f"{is_pivot} AS is_pivot"), counts)
-        self._work.free(buckets)
-        return found
-
-    def _reopen(self, members: DataFrame, remaining: DataFrame, pivots: int) -> tuple[DataFrame, Row]:
-        remaining = self._work.stage(remaining.select(*_MEMBER))
-        found = self._open_buckets(remaining, pivots)
-        self._work.free(members, remaining)
-        return found
-
-    def _confirmed_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the full set of each member with those of its buckets' pivots in other groups."""
-        pivots = members.where("is_pivot").selectExpr("bucket", "struct(node, component, size, reach) AS other")
-        pairs = (
-            join_lookup(members, pivots, "bucket", "node")
-            .where("component != other.component AND (NOT is_pivot OR node > other.node)")
-            .where(self._similarity.is_reached("least(reach, other.reach)", "size", "other.size"))
-            .selectExpr("node", "other.node AS pivot")
-        )
-        pairs = self._work.stage(pairs.distinct())
+        held = sets.selectExpr("explode(shingles) AS bucket", "node", "component", "size(shingles) AS size")
+        counts = summarise(held, ["bucket"], uses="IF(min(component) < max(component), count(*), NULL)")
+        shared = join_lookup(held, self._work.stage(counts.dropna()), "bucket", "node").dropna()
+        overlap = "dense_rank() OVER (PARTITION BY node, size ORDER BY uses DESC, bucket)"
+        room = f"{self._similarity.largest_partner('size', 'overlap')} AS room"
+        ranked = shared.selectExpr("* EXCEPT (uses)", f"{overlap} AS overlap").selectExpr("*", room)
+        return ranked.where("room >= overlap").drop("overlap")
+
+    def _unite(self, groups: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Compare the full sets of each ``node`` and ``pivot``, and join the groups of those that are linked.
+
+        Each task builds a forest from a bounded number of links, and several forests are then merged.
+        """
+        work = self._work
+        pairs = work.stage(pairs.select("node", "pivot").distinct())
         halves = join_lookup(pairs, sets.selectExpr("node AS pivot", "shingles AS theirs"), "pivot", "node")
-        overlap = "size(array_intersect(shingles, theirs))"
-        is_link = self._similarity.is_reached(overlap, "size(shingles)", "size(theirs)")
-        return halves.join(sets, "node").where(is_link).select("node", "pivot")
-
-    def _within_reach(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """The members whose group shares enough shingles with other groups for any link in their bucket."""
-        held = sets.selectExpr("explode(shingles) AS shingle", "component").distinct()
-        holders = summarise(held, ["shingle"], component="min(component)", groups="count(*)")
-        private = holders.where("groups = 1").selectExpr("component", "-1")
-        signed = held.selectExpr("component", "1 AS sign").union(private)
-        shared = self._work.stage(summarise(signed, ["component"], shared="sum(sign)"))
-        bounded = join_lookup(members, shared, "component", "node")
-        bounded = bounded.selectExpr("* EXCEPT (reach)", "least(reach, shared) AS reach")
-        return bounded.where(self._similarity.is_reached("reach", "size", "greatest(least_size, reach)"))
+        room = self._similarity.largest_partner("size(shingles)", "size(array_intersect(shingles, theirs))")
+        confirmed = halves.join(sets, "node").where(f"size(theirs) <= {room}").select("node", "pivot")
+        links, count = work.measure(groups.union(confirmed), replacing=groups)
+        tasks = 1 + count // LINKS_PER_TASK
+        forests = links.repartition(tasks).mapInArrow(_union_find, "source BIGINT, target BIGINT")
+        merged = connected_components(forests) if tasks > 1 else forests.toDF("node", "component")
+        return work.measure(merged, replacing=links)[0]
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = members.drop("component").join(groups, "node", "left")
+    return joined.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
+
+
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each member with the pivots of other groups that its size allows. Most members are ruled out for all at once."""
+    listed = {"pivots": "collect_list(struct(node, component, size, room))", "most": "max(room)", "least": "min(size)"}
+    may_link = """
+        component != other.component AND size <= other.room AND room >= other.size
+        AND (is_pivot IS NOT TRUE OR node > other.node)"""
+    return (
+        join_lookup(members, summarise(members.where("is_pivot"), ["bucket"], **listed), "bucket", "node")
+        .where("size <= most AND room >= least")
+        .selectExpr("node", f"explode(filter(pivots, other -> {may_link}).node) AS pivot")
+    )
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one task's links to a forest of stars around least nodes. Forests are then merged across tasks."""
+    """Reduce one task's links to a forest of stars around least nodes."""
     parents: dict[int, int] = {}
 
     def find(node: int) -> int:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from aidloom.llm import queries
+from aidloom.llm import near_dedup, queries
 from aidloom.llm.arrays import GOLDEN, bounds_of, mix
 from aidloom.llm.near_dedup import Similarity, near_copy_groups
 from aidloom.llm.superminhash import FRACTION_BITS, band_count, band_keys, signatures
@@ -66,7 +66,9 @@ def test_odd_rows_are_grouped_like_by_all_pairs(spark, rows):
     assert_same_rows(found.collect(), brute_force.near_copy_groups(rows, "0.85"))
 
 
-def test_no_link_is_lost_in_chains_and_loose_families(spark):
+def test_no_link_is_lost_in_chains_and_loose_families(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FIRST_PIVOTS", 2)
+    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 50)
     texts = [prose(1, 120)]
     for step in range(40):
         texts.append(edited(texts[-1], step, 1))
