@@ -42,6 +42,7 @@ def salt_counts(rows: DataFrame, key: str, least_rows: int) -> str | None:
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks_by_size(rows))
     fraction = min(1.0, SAMPLED_ROWS / least_rows)
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).groupBy("key").count()
+    counts = counts.coalesce(math.ceil(fraction * tasks))
     per_task = F.greatest(counts.agg(F.sum("count")).scalar() / tasks, F.lit(least_rows * fraction))
     loads = counts.where(F.col("count") >= least_rows * fraction).select("key", (F.col("count") / per_task).alias("load"))
     keys_by_salts = defaultdict(list)
