@@ -154,7 +154,7 @@ class _BucketSearch:
             pivots = min(MOST_PIVOTS, 8 * pivots)
 
     def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
-        """A ``bucket`` for each shingle that can be the rarest one that a set shares with a linked set of another group.
+        """A ``bucket`` for each shingle that can be the rarest that a set shares with a linked set of another group.
 
         ``room`` is the size of the largest set for which it can be that.
         """

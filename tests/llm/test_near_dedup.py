@@ -57,7 +57,7 @@ def test_bands_find_pairs_at_the_threshold_as_often_as_promised():
 
 def at_the_threshold():
     words = [f"w{n}" for n in range(24)]
-    return [(30, " ".join(words)), (31, " ".join(words[:21]).upper()), (32, " ".join(words[4:])), (33, "é"), (34, "É")]
+    return list(enumerate([" ".join(words), " ".join(words[:21]).upper(), " ".join(words[4:]), "é", "É"], 30))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS + at_the_threshold(), []], ids=["odd", "none"])
