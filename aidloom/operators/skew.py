@@ -44,7 +44,8 @@ def salt_counts(rows: DataFrame, key: str, least_rows: int) -> str | None:
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).groupBy("key").count()
     counts = counts.coalesce(math.ceil(fraction * tasks))
     per_task = F.greatest(counts.agg(F.sum("count")).scalar() / tasks, F.lit(least_rows * fraction))
-    loads = counts.where(F.col("count") >= least_rows * fraction).select("key", (F.col("count") / per_task).alias("load"))
+    frequent = counts.where(F.col("count") >= least_rows * fraction)
+    loads = frequent.select("key", (F.col("count") / per_task).alias("load"))
     keys_by_salts = defaultdict(list)
     for value, tasks_filled in loads.where(F.col("load") >= HOT_PART).collect():
         keys_by_salts[2 ** math.ceil(math.log2(tasks_filled / SALT_PART))].append(value)
