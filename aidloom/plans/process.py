@@ -51,6 +51,9 @@ class _Splitter:
         self.columns[table][column] = column_type
         self._values[table] += count
 
+    def largest_first(self) -> list[str]:
+        return [name for name, _ in self._values.most_common()]
+
     def table(self, name: str) -> DataFrame:
         """Most tables hold a small part of the records, so their rows are gathered rather than left as tiny files.
 
@@ -125,7 +128,7 @@ def process_records(
             enrich,
             partial(write_catalogs, release, fields),
             partial(release.write, METADATA, metadata),
-            *(partial(write, name) for name in sorted(plain)),
+            *(partial(write, name) for name in splitter.largest_first() if name in plain),
         )
         if derived:
             register_derived(release, *derived)

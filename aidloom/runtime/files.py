@@ -21,6 +21,9 @@ from aidloom.runtime.sizing import local_rows, task_count
 COPY_BUFFER_BYTES = 8 << 20
 ENTRIES_PER_TASK = 200
 
+# Writer options for folders that are known to be complete by a manifest, or by the job that goes on to read them.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind a location."""

@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aidloom.runtime.files import full_path, hadoop_path
+from aidloom.runtime.files import NO_MARKER, full_path, hadoop_path
 from aidloom.runtime.session import switched_on
 from aidloom.runtime.sizing import is_small
 
@@ -65,7 +65,7 @@ def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame
     They stay until `remove_scratch`, unless they are put ``inside`` a `temporary_folder`.
     """
     folder = f"{inside}/{purpose}" if inside else scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**NO_MARKER).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from aidloom.functions.sql import literal, named, quote
+from aidloom.runtime.files import NO_MARKER
 from aidloom.runtime.sizing import spread
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,7 +23,8 @@ def reading_options() -> dict[str, str | bool]:
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write gzipped parts with a header each. Lists become JSON text and timestamps ``YYYY-MM-DD hh:mm:ss``."""
     texts = {column.name: _as_text(column) for column in table.schema}
-    spread(table).selectExpr(*named(texts)).write.csv(folder, compression="gzip", lineSep="\n", **_DIALECT)
+    writer = spread(table).selectExpr(*named(texts)).write.options(**NO_MARKER)
+    writer.csv(folder, compression="gzip", lineSep="\n", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

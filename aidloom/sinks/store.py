@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from aidloom.functions.names import folder_name
 from aidloom.functions.sql import quote, translate
-from aidloom.runtime.files import copy_folders, create_text, last_match, read_text, subfolders
+from aidloom.runtime.files import NO_MARKER, copy_folders, create_text, last_match, read_text, subfolders
 from aidloom.runtime.sizing import local_rows
 
 MANIFESTS = "manifests.d"
@@ -125,7 +125,7 @@ class Release(Tables):
             if unknown := [column for column, data_type in rows.dtypes if (column, data_type) not in stored]:
                 raise ValueError(f"Columns {unknown} don't fit the stored table {name}; replace it instead")
         part = {"folder": self._new_folder(name), **details}
-        rows.write.parquet(f"{self.root}/{part['folder']}")
+        rows.write.options(**NO_MARKER).parquet(f"{self.root}/{part['folder']}")
         if keep and name in self:
             self._manifest["tables"][name]["parts"].append(part)
         else:
