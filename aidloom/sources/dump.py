@@ -60,8 +60,8 @@ class Dump:
 
     ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder`` or, without one, in a ``content``
     column. Any other columns are passed on to the rows read from each file. ``xml_bytes`` is about how much there
-    is in the folder, which decides how many tasks read it. ``tag_stem`` is what the files' root, record and identifier
-    tags start with.
+    is in the folder, which decides how many tasks read it; `open` gives its files the ``turn`` that deals them out.
+    ``tag_stem`` is what the files' root, record and identifier tags start with.
     """
 
     files: DataFrame
