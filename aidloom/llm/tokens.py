@@ -19,6 +19,7 @@ from aidloom.llm.batches import Texts
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
+PIECES_PER_LOOKUP = 1 << 16
 PIECES_PER_CALL = 256
 
 # The cache has one entry of 64 bytes per slot: a piece with its length, and its ids with their number.
@@ -73,7 +74,15 @@ class Tokenizer:
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text among them."""
-        pieces = Texts(texts.data, self._cuts(texts))
+        cuts = self._cuts(texts)
+        blocks = (cuts[at : at + PIECES_PER_LOOKUP + 1] for at in range(0, len(cuts), PIECES_PER_LOOKUP))
+        found = [self._look_up(Texts(texts.data[block[0] : block[-1]], block - block[0])) for block in blocks]
+        ids, counts = map(np.concatenate, zip(*found))
+        bounds = bounds_of(counts)[np.searchsorted(cuts, texts.bounds)]
+        return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _look_up(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces and how many each has. New pieces that fit take over their slots in the cache."""
         keys, slots = _cache_keys(pieces)
         entries = self._cache.take(slots, axis=0)
         (missed,) = np.logical_or.reduce([entries[:, word] != key for word, key in enumerate(keys)]).nonzero()
@@ -81,6 +90,7 @@ class Tokenizer:
         fresh, fresh_bounds = self._encode_pieces(distinct.dictionary.to_pylist())
         numbers = distinct.indices.to_numpy()
 
+        # Ids are gathered from one pool: the entries that were fetched, followed by the fresh ids.
         cached = entries.view(self._id_type)
         width = cached.shape[1]
         first_id = width * _KEY_WORDS // _ENTRY_WORDS
@@ -94,9 +104,7 @@ class Tokenizer:
         rows[:, -1] = counts[new]
         rows.view(np.uint64)[:, :_KEY_WORDS] = np.stack([key[new] for key in keys], axis=1)
         self._cache[slots[new]] = rows.view(np.uint64)
-
-        bounds = bounds[np.searchsorted(pieces.bounds, texts.bounds)]
-        return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return ids, counts
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids for the pieces, and the bounds of each among them."""
@@ -115,7 +123,7 @@ class Tokenizer:
         is_cut[texts.bounds] = True
         if self._starts_word is not None:
             spaces, breaks, *punctuation = (np.flatnonzero(data[1:-1] == mark) + 1 for mark in _MARKS)
-            is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+            is_cut[spaces[self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
             ends_line = (data[breaks - 1] > ord(" ")) & (data[breaks - 1] <= ord("~"))
             is_cut[breaks[ends_line & self._starts_word[data[breaks + 1]]] + 1] = True
             for marks in punctuation:

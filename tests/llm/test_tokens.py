@@ -12,6 +12,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +46,13 @@ def test_cutting_texts_into_words_changes_no_id(name, texts):
     assert encoded(texts, name) == [token_ids(text, 7, name) for text in texts]
 
 
+def test_spaces_at_the_end_of_a_text_are_not_cut_for_the_next_one(tmp_path):
+    library = tokenizers.Tokenizer(tokenizers.models.BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")]))
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(path := str(tmp_path / "spaces.json"))
+    assert encoded(["a  ", "a"], path) == [[0, 2, 7], [0, 7]]
+
+
 def test_a_crowded_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_SLOT_BITS", 3)
     texts = [prose(0, 200), *(f"{letter * size}{end}" for letter in "a\x01" for size in range(17, 27) for end in "b\0")]
