@@ -7,11 +7,13 @@ import json
 import re
 import shutil
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from aidloom.analysis.published import audit_dollar_values, compare_builds
 from aidloom.cli import main
 from aidloom.plans import export, load
 from aidloom.plans.extracts import read_extracts, write_country_extracts
@@ -110,6 +112,17 @@ def test_the_statistics_describe_every_table_as_stored(spark, target, tables):
     assert orders["transaction_breakdown"] == orders["result_indicator_period_actual"] < orders["metadata"]
 
 
+def test_a_changed_dollar_value_is_found_by_the_audit_and_by_a_comparison(tables, store):
+    with store.replace() as release:
+        release.copy_from(tables, [name for name in tables.names if name != "sector"])
+        changed = F.expr("IF(value = 800, 999, value_usd * (1 + 1e-12))")
+        release.write("transaction", tables.read("transaction").withColumn("value_usd", changed))
+    audit = audit_dollar_values(store, date(2024, 6, 30)).select("currency", "mismatches")
+    assert sorted(audit.collect()) == [("EUR", 1), ("USD", 0)]
+    differences = compare_builds(store, tables).where("differing > 0").select("table_name", "differing")
+    assert sorted(differences.collect()) == [("sector", 3), ("transaction", 2)]
+
+
 def test_the_database_records_relations_and_keeps_orphans(spark, target):
     database = EmbeddedDatabase(spark, Store(spark, str(target / "public")).location("database"))
     relations = database.read("_foreign_keys").collect()
