@@ -36,8 +36,9 @@ def spell_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of equal values."""
-    is_edge = np.ones(len(values) + 1, bool)
-    is_edge[1:-1] = values[1:] != values[:-1]
+    is_edge = np.empty(len(values) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
     (edges,) = is_edge.nonzero()
     return edges[:-1], edges[1:] - edges[:-1]
 

@@ -21,7 +21,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -36,11 +35,11 @@ from aidloom.runtime.scratch import Workspace, stage, workspace
 
 # Long texts are cut into overlapping passages of this many windows, so that no row grows with them.
 PASSAGE_WINDOWS = 1 << 14
-# A part holds up to about PART_RUNS copies of one stretch of PLACE_WINDOWS windows, which is one suffix array's worth.
+# A part holds up to about PART_RUNS copies of one stretch of PLACE_WINDOWS windows, which bounds a suffix array.
 PLACE_WINDOWS = 2048
 PART_RUNS = 512
-SUFFIX_ARRAY_BYTES = 1 << 20
-# Hashing and comparing are fastest on pieces that stay in the processor's cache.
+# Sorting, hashing and comparing are fastest on pieces that stay in the processor's cache.
+SUFFIX_ARRAY_BYTES = 1 << 18
 HASHED_BYTES = 1 << 16
 COMPARED_WINDOWS = 1 << 13
 
@@ -193,9 +192,11 @@ def _search(excerpts: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     suffixes = suffixes[is_window[suffixes]]
 
     differs = np.ones(len(suffixes), bool)
+    all_windows = np.ndarray(len(texts.data) - width + 1, f"V{width}", texts.data, strides=(1,))
     for at in range(1, len(suffixes), COMPARED_WINDOWS):
-        windows = sliding_window_view(texts.data, width)[suffixes[at - 1 : at + COMPARED_WINDOWS]]
-        differs[at : at + COMPARED_WINDOWS] = (windows[1:] != windows[:-1]).any(axis=1)
+        windows = all_windows[suffixes[at - 1 : at + COMPARED_WINDOWS]].view(np.uint8)
+        unequal = (windows[width:] != windows[:-width]).reshape(-1, width)
+        differs[at : at + COMPARED_WINDOWS] = unequal[:, 0] | (unequal.argmax(axis=1) > 0)
     # The excerpts are in corpus order, so the least position among equal windows is the earliest.
     is_earliest = np.zeros(len(texts.data), bool)
     is_earliest[np.minimum.reduceat(suffixes, np.flatnonzero(differs))] = True

@@ -16,7 +16,9 @@ import numpy as np
 
 from aidloom.llm.arrays import bounds_of, runs
 
+# How many slots a step looks at for groups to take together. More would be looked at in vain too often.
 LEAST_LOOKAHEAD = 256
+MOST_LOOKAHEAD = 4096
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ class _LyndonGroups:
         """Go through the groups from the highest down, until each holds the suffixes with one Lyndon prefix."""
         top, taken = self.length, 0
         while top:
-            members = self._highest_groups(top, max(LEAST_LOOKAHEAD, 2 * taken))
+            members = self._highest_groups(top, min(MOST_LOOKAHEAD, LEAST_LOOKAHEAD + taken + taken // 2))
             taken = len(members)
             top -= taken
             self._append_to_parents(np.sort(members))
@@ -58,25 +60,29 @@ class _LyndonGroups:
         """The members of as many groups below slot ``top`` as have no neighbours in each other."""
         low = min(max(top - lookahead, 0), self.group[self.order[top - 1]])
         members = self.order[low:top]
+        if len(members) > lookahead:
+            return members
         own, neighbours = self.group[members], self.group[self.previous[members]]
-        waiting = np.minimum(own, neighbours)[own != neighbours].max()
+        waiting = ((np.minimum(own, neighbours) + 1) * (own != neighbours)).max() - 1
         if low:
             waiting = max(waiting, self.group[self.order[low - 1]])
         return members[own.searchsorted(waiting, "right") :]
 
     def _append_to_parents(self, members: np.ndarray) -> None:
         """Unlink the members. A run of adjacent ones, which have equal prefixes, shares its previous smaller suffix."""
-        own, previous = self.group[members], self.previous[members]
-        heads, counts = runs((self.group[previous] != own).cumsum())
-        lasts = heads + counts - 1
-        parents, ends = previous[heads], self.next[members[lasts]]
-        self.next[parents] = ends
-        self.previous[ends] = parents
-        if len(heads) < len(members):
+        appended, parents = self.group[members], self.previous[members]
+        is_head = self.group[parents] != appended
+        ends = self.next[members]
+        if not is_head.all():
+            (heads,) = is_head.nonzero()
+            lasts = np.append(heads[1:], len(members)) - 1
+            counts = lasts - heads + 1
+            # A run is no longer than its group, so adding its length orders runs by group and then by length.
+            appended, parents, ends = appended[heads] + counts - 1, parents[heads], ends[lasts]
             self.next[members] = ends.repeat(counts)
             self.repeats[members] = lasts.repeat(counts) - np.arange(len(members))
-        # A run is no longer than its group, so this number orders runs by group and then by length.
-        appended = own[heads] + counts - 1
+        self.next[parents] = ends
+        self.previous[ends] = parents
         inside = int(parents[0] < 0)
         self._promote(parents[inside:], appended[inside:])
 
@@ -94,7 +100,8 @@ class _LyndonGroups:
 
         vacated, occupants = self.slot[parents], self.order[slots]
         self.slot[parents] = -1
-        free, displaced = vacated[vacated < tops.repeat(counts)], occupants[self.slot[occupants] >= 0]
+        free = vacated.compress(vacated < tops.repeat(counts))
+        displaced = occupants.compress(self.slot[occupants] >= 0)
         self.order[free], self.slot[displaced] = displaced, free
         self.order[slots], self.slot[parents] = parents, slots
 
