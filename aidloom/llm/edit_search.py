@@ -58,25 +58,32 @@ class Embedding:
         self._coins = _odd_numbers(random, 2 * WINDOW_WORDS[-1])
         shape = SAMPLINGS_PER_EMBEDDING, sampled_steps
         # A walk takes two steps per word. A key samples one step in each of some equal parts, short of the likely end.
-        self._steps = {
+        steps = {
             size: ((np.arange(sampled_steps) + random.random(shape)) * 1.8 * size / sampled_steps).astype(int)
             for size in WINDOW_WORDS
         }
-        self._weights = {size: _odd_numbers(random, shape) for size in WINDOW_WORDS}
+        # For each step: the size, sampling and weight of every key that takes it.
+        self._samples = defaultdict(list)
+        for size in WINDOW_WORDS:
+            for place, weight in np.ndenumerate(_odd_numbers(random, shape)):
+                self._samples[steps[size][place]].append((size, place[0], weight))
+        self._last_step = {size: steps[size].max() for size in WINDOW_WORDS}
 
     def keys(self, words: np.ndarray, starts: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """The keys (size and sampling, start) of the windows of each size. One walk serves all sizes."""
-        trail, at = [], starts
-        for coin in self._coins[: max(self._steps[size].max() for size in sizes) + 1]:
-            word = words.take(at, mode="clip")
-            trail.append((at, word))
-            at = at - (word * coin >> 63)
         keys = np.zeros((len(sizes), SAMPLINGS_PER_EMBEDDING, len(starts)), np.int64)
-        for size, keys_of_size in zip(sizes, keys):
-            for key, steps, weights in zip(keys_of_size, self._steps[size], self._weights[size]):
-                for step, weight in zip(steps, weights):
-                    at, word = trail[step]
-                    key += weight * (word if step < size else word * (at < starts + size))
+        keys_of, ends = dict(zip(sizes, keys)), {size: starts + size for size in sizes}
+        at, word, product = starts.copy(), np.empty_like(starts), np.empty_like(starts)
+        for step, coin in enumerate(self._coins[: max(map(self._last_step.get, sizes)) + 1]):
+            words.take(at, mode="wrap", out=word)
+            for size, sampling, weight in self._samples[step]:
+                if size in keys_of:
+                    np.multiply(word, weight, out=product)
+                    if step >= size:
+                        product[at >= ends[size]] = 0
+                    keys_of[size][sampling] += product
+            np.multiply(word, coin, out=product)
+            at -= np.right_shift(product, 63, out=product)
         return keys.reshape(-1, len(starts))
 
 
@@ -106,7 +113,7 @@ class ItemIndex:
         keys, owners, shifts = map(np.concatenate, zip(*entries))
         ascending = keys.argsort()
         self._keys, self._owners, self._shifts = keys[ascending], owners[ascending], shifts[ascending]
-        self._dropped_bits = 64 - min(FILTER_BITS, len(keys).bit_length() + 4)
+        self._dropped_bits = 64 - min(FILTER_BITS, len(keys).bit_length() + 6)
         self._may_be_key = np.zeros(1 << 64 - self._dropped_bits, bool)
         self._may_be_key[keys >> self._dropped_bits] = True
 
@@ -127,7 +134,7 @@ class ItemIndex:
             low, high = texts.bounds[text : text + 2]
             spans = _merged((start - 2 * allowed, start + len(item) + 2 * allowed) for _, _, start in group)
             passages = (words[max(start, low) : min(end, high)].tolist() for start, end in spans)
-            close = (near for near in passages if sum(word in own_words for word in near) >= len(item) - allowed)
+            close = (near for near in passages if sum(map(own_words.__contains__, near)) >= len(item) - allowed)
             if (edits := min((least_edits(item, passage) for passage in close), default=len(item))) <= allowed:
                 yield text, number, edits
 
