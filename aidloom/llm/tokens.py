@@ -23,7 +23,7 @@ PIECES_PER_LOOKUP = 1 << 16
 PIECES_PER_CALL = 256
 
 # The cache has one entry of 64 bytes per slot: a piece with its length, and its ids with their number.
-CACHE_SLOT_BITS = 21
+CACHE_SLOT_BITS = 20
 _KEY_WORDS = 3
 _ENTRY_WORDS = 8
 
