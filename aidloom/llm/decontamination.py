@@ -2,18 +2,17 @@
 
 Words are runs of letters and digits in lower case, so case, punctuation and spacing never count as edits. The benchmark
 is indexed in blocks of bounded size (see `ItemIndex`). One block at a time is broadcast and searched for in all
-documents where they lie, so the corpus is never shuffled.
+documents where they lie. Between blocks only the findings are kept, and they are joined back once at the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,11 +20,14 @@ from aidloom.llm.batches import Texts, map_texts, resident
 from aidloom.llm.documents import TEXT_BYTES
 from aidloom.llm.edit_search import ItemIndex, Tolerance
 from aidloom.llm.words import Hashes, folding, hash_words
-from aidloom.runtime.scratch import steps
+from aidloom.operators.grouping import summarise
+from aidloom.operators.skew import join_lookup
+from aidloom.runtime.scratch import stage, workspace
 from aidloom.runtime.sizing import spread
 
 BLOCK_BYTES = 2 << 20
 
+_DIGEST = f"unhex(sha2({TEXT_BYTES}, 256)) AS digest"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 _AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
@@ -60,36 +62,45 @@ def plain_words(texts: Texts) -> Hashes:
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    """Each whole ``row`` with its ``leaks``. Rows are written down between blocks, so that no task holds two."""
-    spark, staged = docs.sparkSession, None
-    rows = spread(docs).select(F.struct("*").alias("row"), _no_leaks().alias("leaks"))
-    with steps(spark, "leaks") as work:
-        for number, block in enumerate(_blocks(benchmark, block_bytes)):
-            if number:
-                rows = staged = work.measure(rows, replacing=staged)[0]
-            leaks = F.concat("leaks", _block_leaks(spark, block, tolerance))
-            rows = rows.select("*", "row.text").select("row", leaks.alias("leaks"))
-    return rows
+    """Each whole ``row`` with its ``leaks``. Every block gets a pass of its own, so that no task holds two."""
+    *earlier, last = _blocks(benchmark, block_bytes)
+    rows, leaks = spread(docs).select(F.struct("*").alias("row"), "text"), _block_leaks(last, tolerance)
+    if earlier:
+        found = _leaks_by_digest(rows.select("text"), earlier, tolerance)
+        rows = join_lookup(rows.selectExpr("row", _DIGEST), found, "digest", "row.doc_id").select("*", "row.text")
+        leaks = F.concat(F.coalesce("found", _no_leaks()), leaks)
+    return rows.select("row", leaks.alias("leaks"))
+
+
+def _leaks_by_digest(texts: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
+    """What is ``found`` of these blocks, once per ``digest`` of a text that holds any. No text is written down."""
+    with workspace(texts.sparkSession, "leaks") as work:
+        passes = []
+        for block in blocks:
+            hits = texts.select(F.expr(_DIGEST), _block_leaks(block, tolerance).alias("leaks"))
+            passes.append(work.stage(hits.selectExpr("digest", "explode_outer(leaks) AS leak").dropna().distinct()))
+        return stage(summarise(work.union(passes), ["digest"], found="collect_list(leak)"), "leaks")
 
 
 def _no_leaks() -> Column:
     return F.array().cast(from_arrow_type(_LEAKS))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes``, which are fetched one at a time."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by hash into one or more blocks of about ``block_bytes``."""
     items = benchmark.groupBy(F.expr(f"{TEXT_BYTES} AS text")).agg(F.min("item_id").alias("item_id"))
     count = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / block_bytes)
-    return (items.where(f"pmod(xxhash64(text), {count}) = {number}").collect() for number in range(count))
+    return [items.where(f"pmod(xxhash64(text), {count}) = {number}") for number in range(count)]
 
 
-def _block_leaks(spark: SparkSession, block: list[Row], tolerance: Tolerance) -> Column:
-    hashed = plain_words(Texts.of(pa.array([row.text for row in block], pa.binary())))
+def _block_leaks(block: DataFrame, tolerance: Tolerance) -> Column:
+    rows = block.collect()
+    hashed = plain_words(Texts.of(pa.array([row.text for row in rows], pa.binary())))
     items = np.split(hashed.values.view(np.int64), hashed.bounds[1:-1])
-    item_ids = [row.item_id for row, item in zip(block, items) if len(item)]
+    item_ids = [row.item_id for row, item in zip(rows, items) if len(item)]
     if not item_ids:
         return _no_leaks()
-    shipped = resident(spark, (ItemIndex([item for item in items if len(item)], tolerance), item_ids))
+    shipped = resident(block.sparkSession, (ItemIndex([item for item in items if len(item)], tolerance), item_ids))
 
     def search(texts: Texts) -> pa.Array:
         index, ids = shipped()
