@@ -1,8 +1,11 @@
 """Packing tokenized documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it must be: into full windows and one tail. How to combine the tails depends on nothing
-but the number of tails of each length, so the plan is made from a histogram no larger than the window, however many
-documents there are. Spark then numbers the tails of each length and looks up their places in the plan.
+A document is cut into full windows and one tail. How to combine the tails depends on nothing but the number of tails
+of each length, so the plan is made from a histogram no larger than the window, however many documents there are. Spark
+then numbers the tails of each length and looks up their places in the plan.
+
+Some lengths fill no window well, such as those of many copies just over half of one. On request, those windows alone
+are pushed together, which cuts a tail wherever a sequence ends.
 """
 
 from __future__ import annotations
@@ -28,23 +31,29 @@ from aidloom.runtime.sizing import local_rows
 PIECE_SCHEMA = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"""
 _PLAN_SCHEMA = """
-    tail BIGINT, first_rank BIGINT, end_rank BIGINT, per_sequence BIGINT, first_sequence BIGINT, first_offset BIGINT,
+    tail BIGINT, first_rank BIGINT, end_rank BIGINT, per_pattern BIGINT, first_position BIGINT, stride BIGINT,
     windows_before BIGINT"""
 
 
-def pack_documents(docs: DataFrame, end_id: int, window: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, end_id: int, window: int = 2048, tokenizer_file: str | None = None, max_slack: float = 1.0
+) -> DataFrame:
     """Place the ids of every text, followed by ``end_id``, in sequences of at most ``window`` ids.
 
     There is one row per piece: ``length`` ``ids`` (see `ids_column`) from ``start`` on among the ``doc_tokens`` of
     ``doc_id`` lie at ``offset`` in ``sequence_id``. Sequences and offsets are gapless from 0, and don't depend on how
     the input is partitioned. The ids wait in their narrowest form while the plan is made from lengths alone.
 
+    No sequence but the last leaves more than the share ``max_slack`` of its window empty. At 1, no tail is ever cut.
+
     A null or empty text is the end id alone, and a long one takes as many windows as it needs. Every row is packed,
     also if its id is null or the row is repeated. Ties between equal lengths go by id. Other columns are ignored, and
     no documents give no pieces.
     """
     if window < 1:
         raise ValueError("A window holds at least one id")
+    if not 0 <= max_slack <= 1:
+        raise ValueError("The slack is a share of the window, from 0 to 1")
     spark = docs.sparkSession
     loaded = Tokenizer(tokenizer_file)
     tokenizer, narrow = resident(spark, loaded), np.min_scalar_type(max(loaded.highest_id, end_id))
@@ -62,8 +71,8 @@ def pack_documents(docs: DataFrame, end_id: int, window: int = 2048, tokenizer_f
     measures = [f"length(ids) DIV {narrow.itemsize} AS tokens", "xxhash64(ids) AS tie"]
     encoded = id_and_text(docs).mapInArrow(tokenize, "doc_id BIGINT, ids BINARY")
     encoded = stage(encoded.selectExpr("*", *measures, "monotonically_increasing_id() AS row"), "tokens")
-    placed = encoded.select("row", "doc_id", "ids").join(_places(encoded, window).hint("shuffle_hash"), "row")
-    return placed.mapInArrow(cut, PIECE_SCHEMA)
+    places = _places(encoded, window, max_slack).hint("shuffle_hash")
+    return encoded.select("row", "doc_id", "ids").join(places, "row").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -116,51 +125,64 @@ def least_slack_patterns(counts: Mapping[int, int], window: int) -> Iterator[tup
         yield pattern, repeats
 
 
-def _plan(tails: Mapping[int, int], full_windows: Mapping[int, int], window: int) -> Iterator[tuple[int, ...]]:
-    """Where each range of ranks among the tails of one length goes. All full windows come before the first tail."""
-    *befores, sequence = bounds_of(np.array(list(full_windows.values()), np.int64)).tolist()
-    windows_before, placed = dict(zip(full_windows, befores)), Counter()
-    for pattern, repeats in least_slack_patterns(tails, window):
+def _plan(
+    tails: Mapping[int, int], full_windows: Mapping[int, int], window: int, max_slack: float
+) -> Iterator[tuple[int, ...]]:
+    """Where each range of ranks among the tails of one length goes, as positions in all sequences laid end to end.
+
+    Full windows come first, then the patterns that take a window each, and last those that are pushed together.
+    """
+
+    def stride(pattern: Counter[int]) -> int:
+        fill = sum(length * count for length, count in pattern.items())
+        return fill if window - fill > max_slack * window else window
+
+    *befores, sequences = bounds_of(np.array(list(full_windows.values()), np.int64)).tolist()
+    windows_before, placed, position = dict(zip(full_windows, befores)), Counter(), sequences * window
+    for pattern, repeats in sorted(least_slack_patterns(tails, window), key=lambda found: stride(found[0]) < window):
         offset = 0
         for length, count in pattern.items():
             end_rank = placed[length] + repeats * count
-            yield length, placed[length], end_rank, count, sequence, offset, windows_before[length]
+            yield length, placed[length], end_rank, count, position + offset, stride(pattern), windows_before[length]
             placed[length] = end_rank
             offset += length * count
-        sequence += repeats
+        position += repeats * stride(pattern)
 
 
-def _places(measured: DataFrame, window: int) -> DataFrame:
-    """For each measured document: the sequence of its first full window, and the sequence and offset of its tail."""
+def _places(measured: DataFrame, window: int, max_slack: float) -> DataFrame:
+    """For each measured document: the sequence of its first full window, and the position of its tail."""
     split = measured.selectExpr(
         "row", "doc_id", "tie", f"(tokens - 1) DIV {window} AS windows", f"(tokens - 1) % {window} + 1 AS tail"
     )
     histogram = sorted(summarise(split, ["tail"], tails="count(*)", windows="sum(windows)").collect())
-    plan = _plan({row.tail: row.tails for row in histogram}, {row.tail: row.windows for row in histogram}, window)
+    tails, full_windows = ({row.tail: row[name] for row in histogram} for name in ("tails", "windows"))
+    plan = local_rows(measured.sparkSession, _plan(tails, full_windows, window, max_slack), _PLAN_SCHEMA)
     ranked = running_totals(split, ["tail"], ["doc_id", "tie", "row"], {"number": "1", "windows_through": "windows"})
-    planned = ranked.join(F.broadcast(local_rows(measured.sparkSession, plan, _PLAN_SCHEMA)), "tail")
-    return planned.where("number > first_rank AND number <= end_rank").selectExpr(
+    planned = ranked.join(F.broadcast(plan), "tail").where("number > first_rank AND number <= end_rank")
+    return planned.selectExpr("*", "number - 1 - first_rank AS turn").selectExpr(
         "row",
         "windows_before + windows_through - windows AS first_window",
-        "first_sequence + (number - 1 - first_rank) DIV per_sequence AS tail_sequence",
-        "first_offset + (number - 1 - first_rank) % per_sequence * tail AS tail_offset",
+        "first_position + turn DIV per_pattern * stride + turn % per_pattern * tail AS tail_position",
     )
 
 
 def _pieces(places: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, window: int) -> pa.RecordBatch:
-    owners, numbers = spell_out((np.diff(bounds) - 1) // window + 1)
-    starts, tokens = numbers * window, np.diff(bounds)[owners]
-    lengths = np.minimum(window, tokens - starts)
-    is_tail = starts + lengths == tokens
-    place = places.take(owners)
+    tokens = np.diff(bounds)
+    tail_sequences, tail_offsets = np.divmod(places["tail_position"].to_numpy(), window)
+    owners, numbers = spell_out((tokens + tail_offsets - 1) // window + 1)
+    # Below 0 for a full window, 0 for the tail, and 1 for what of it runs on into the next sequence.
+    parts = numbers - (tokens[owners] - 1) // window
+    starts, offsets = numbers * window - tail_offsets[owners] * (parts > 0), tail_offsets[owners] * (parts == 0)
+    lengths = np.minimum(window - offsets, tokens[owners] - starts)
+    own_windows = places["first_window"].to_numpy()[owners] + numbers
     return pa.record_batch(
         {
-            "doc_id": place["doc_id"],
+            "doc_id": places["doc_id"].take(owners),
             "start": starts,
             "length": lengths,
-            "doc_tokens": tokens,
-            "sequence_id": np.where(is_tail, place["tail_sequence"], place["first_window"].to_numpy() + numbers),
-            "offset": np.where(is_tail, place["tail_offset"], 0),
+            "doc_tokens": tokens[owners],
+            "sequence_id": np.where(parts < 0, own_windows, tail_sequences[owners] + parts),
+            "offset": offsets,
             "ids": ids_column(ids, bounds_of(lengths)),
         }
     )

@@ -75,6 +75,21 @@ def test_a_common_length_is_packed_alike_in_any_partitioning(spark, as_if_large)
     assert sorted(first) == sorted(second) and np.mean(list(sequence_lengths(first, 64))) > 0.98 * 64
 
 
+@pytest.mark.parametrize("max_slack", [0, 0.1])
+def test_slack_is_bounded_when_copies_just_over_half_a_window_abound(spark, as_if_large, max_slack):
+    copied = prose(7, 30)
+    window = 2 * len(token_ids(copied, 1)) - 1
+    rows = [(n, copied if n % 3 else prose(n, 3 * n)) for n in range(120)]
+    pieces = pack_documents(documents(spark, rows), 1, window, max_slack=max_slack).collect()
+    *lengths, _ = sequence_lengths(pieces, window)
+    assert min(lengths) >= (1 - max_slack) * window
+    joined = defaultdict(list)
+    for piece in sorted(pieces):
+        assert piece.start == len(joined[piece.doc_id]) and 0 < 4 * piece.length == len(piece.ids)
+        joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert joined == {doc_id: token_ids(text, 1) for doc_id, text in rows}
+
+
 def test_the_query_pads_little(spark, corpus):
     pieces = queries.packed_sequences(spark, corpus).collect()
     wanted = cut_up(((row["doc_id"], row["text"]) for row in table_rows(corpus, "documents")), 2048)
