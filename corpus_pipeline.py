@@ -7,6 +7,9 @@ Every stage reads whole texts, takes a null text as empty, and gives no rows for
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.llm.decontamination import drop_contaminated
@@ -15,7 +18,9 @@ from aidloom.llm.near_dedup import Similarity, drop_near_copies
 from aidloom.llm.packing import pack_documents
 from aidloom.llm.quality import drop_low_quality
 from aidloom.llm.queries import quality_network
-from aidloom.runtime.scratch import stage, workspace
+from aidloom.runtime.files import exists
+from aidloom.runtime.scratch import remove_scratch, stage, workspace
+from aidloom.runtime.session import build_session
 from aidloom.sources.tables import read_table
 
 
@@ -50,7 +55,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, ended by id 1, in sequences of 2,048 tokens, with their ids and a checksum of them."""
-    return pack_documents(docs, end_id=1, window=2048).selectExpr(
+    return pack_documents(docs, end_id=1, window=2048, max_slack=0.1).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
@@ -73,3 +78,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, work.stage(apply(spark, docs, sf_dir))
             work.free(earlier)
         return stage(last_stage(spark, docs, sf_dir), last_name)
+
+
+def write_pieces(spark: SparkSession, source: str, target: str) -> None:
+    """`run` the stages and store the pieces as Parquet. A ``target`` that exists is refused before any work."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    run(spark, source).write.parquet(target)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """`write_pieces` in a session of its own, as under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("source", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    try:
+        write_pieces(spark, args.source, args.target)
+    finally:
+        remove_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
