@@ -26,6 +26,8 @@ MAX_EMBEDDINGS = 1_000
 CALIBRATION_TRIALS = 600
 LANES = 8192
 FILTER_BITS = 24
+# Keys pass filters with 2 to these powers as many slots as the index has keys. The first is small, and so fast.
+FILTER_SPARE_BITS = (3, 7)
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,18 @@ class Embedding:
         return keys.reshape(-1, len(starts))
 
 
+class _KeyFilter:
+    """Rules out most keys that aren't in a set by their leading bits, and never one that is."""
+
+    def __init__(self, keys: np.ndarray, spare_bits: int):
+        self._dropped_bits = 64 - min(FILTER_BITS, len(keys).bit_length() + spare_bits)
+        self._is_taken = np.zeros(1 << 64 - self._dropped_bits, bool)
+        self._is_taken[keys >> self._dropped_bits] = True
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return self._is_taken.take((keys.view(np.uint64) >> self._dropped_bits).view(np.int64))
+
+
 class ItemIndex:
     """The keys of some items, which are non-empty arrays of word hashes.
 
@@ -113,9 +127,7 @@ class ItemIndex:
         keys, owners, shifts = map(np.concatenate, zip(*entries))
         ascending = keys.argsort()
         self._keys, self._owners, self._shifts = keys[ascending], owners[ascending], shifts[ascending]
-        self._dropped_bits = 64 - min(FILTER_BITS, len(keys).bit_length() + 6)
-        self._may_be_key = np.zeros(1 << 64 - self._dropped_bits, bool)
-        self._may_be_key[keys >> self._dropped_bits] = True
+        self._coarse, self._fine = (_KeyFilter(keys, spare_bits) for spare_bits in FILTER_SPARE_BITS)
 
     def search(self, texts: Hashes) -> Iterator[tuple[int, int, int]]:
         """The numbers of each text and item that it holds, with the least number of edits between them."""
@@ -143,7 +155,8 @@ class ItemIndex:
         for number, embedding in enumerate(self._embeddings):
             sizes = [size for size, repetitions in self._repetitions.items() if number < repetitions]
             keys = embedding.keys(words, starts, sizes).ravel()
-            (likely,) = self._may_be_key.take((keys.view(np.uint64) >> self._dropped_bits).view(np.int64)).nonzero()
+            (likely,) = self._coarse.may_hold(keys).nonzero()
+            likely = likely[self._fine.may_hold(keys[likely])]
             firsts = self._keys.searchsorted(keys[likely])
             is_key = self._keys.take(firsts, mode="clip") == keys[likely]
             likely, firsts = likely[is_key], firsts[is_key]
