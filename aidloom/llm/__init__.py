@@ -1,5 +1,5 @@
-"""Operators that turn a corpus of texts into training data for language models.
+"""Operators that turn a corpus into training data for language models.
 
-They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and read every text in full. Nothing else
-in the library depends on this package.
+Most take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and read every text in full. The others
+work on the ``url`` of pages or on embeddings. Nothing else in the library depends on this package.
 """

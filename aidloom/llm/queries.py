@@ -16,13 +16,24 @@ from aidloom.llm.quality import QualityNetwork, score_quality, train_quality_net
 from aidloom.llm.sharding import shuffle_into_shards
 from aidloom.llm.substring_dedup import remove_repeats
 from aidloom.llm.token_files import read_token_files, write_token_files
+from aidloom.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA, judge_urls, write_url_rules
 from aidloom.operators.grouping import summarise
 from aidloom.runtime.scratch import scratch_folder
+from aidloom.runtime.sizing import local_rows
 from aidloom.sources.tables import read_table
 
 # The third of the documents that no model learns from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
+# The hosts and paths whose pages may or may not be used.
+PAGE_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 uniformly shuffled shards with equal numbers of rows."""
@@ -117,5 +128,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest of the `PAGE_RULES` that fits each page's URL as written. A page without one is allowed."""
+    rules = write_url_rules(local_rows(spark, PAGE_RULES.items(), RULES_SCHEMA), scratch_folder(spark, "rules"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules, bare_hosts=False)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
