@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from aidloom.functions.sql import named, quote
 from aidloom.operators.currency import by_activity
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import Lookup, LookupJoin, join_lookup
+from aidloom.operators.skew import Lookup, LookupJoin
 
 WEIGHT = "coalesce(percentage, 100D)"
 IN_DEFAULT_VOCABULARY = "coalesce(vocabulary, '1') = '1'"
@@ -63,7 +63,7 @@ def sector_shares(sectors: DataFrame) -> DataFrame:
         "_link", "_link_activity", "code", "codename", f"{WEIGHT} AS weight"
     )
     totals = summarise(kept, ["_link_activity"], _total=_divisor("sum(weight)"))
-    weighed = join_lookup(kept, totals, "_link_activity", "_link")
+    weighed = by_activity(sectors)(kept, totals)
     return weighed.selectExpr("* EXCEPT (_total)", "weight / _total AS share")
 
 
@@ -83,7 +83,7 @@ def geography_shares(places: DataFrame) -> DataFrame:
         f"{_divisor('IF(_covered, countries, both)')} AS _total",
     )
     return (
-        join_lookup(kept, totals, "_link_activity", "_link")
+        by_activity(places)(kept, totals)
         .where(f"{IS_COUNTRY} OR NOT _covered")
         .selectExpr(
             "_link",

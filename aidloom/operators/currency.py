@@ -26,9 +26,9 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
     return summarise(known, ["yearmonth", "currency"], rate="min(struct(date, rate IS NULL, rate)).rate")
 
 
-def by_activity(transactions: DataFrame) -> LookupJoin:
-    """Joins from transactions to what is known of their activities, one of which may hold a large share of them."""
-    return LookupJoin(transactions, "_link_activity", "_link")
+def by_activity(children: DataFrame) -> LookupJoin:
+    """Joins from a child table's rows to what is known of their activities, some of which may hold a large share."""
+    return LookupJoin(children, "_link_activity", "_link")
 
 
 def with_currency(transactions: DataFrame, activities: DataFrame, join: LookupJoin | None = None) -> DataFrame:

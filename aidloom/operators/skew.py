@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -11,18 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.sql import literals, named, quote
+from aidloom.functions.sql import named, quote
+from aidloom.operators.hot_keys import HotKeys, find_hot_keys
 from aidloom.runtime.scratch import stage
-from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small, tasks_by_size
+from aidloom.runtime.sizing import broadcast_limit, input_bytes, is_small
 
-# A key is hot from this part of one task's rows, so there are at most ten hot keys per task. Each salt gets a smaller
-# part, because salts are hashed to tasks and several may meet in one.
-HOT_PART = 0.1
-SALT_PART = 1 / 32
+# A key with fewer rows than this is never worth splitting.
 HOT_ROWS = 1_000
-# Keys are counted in a sample that holds about this many rows of the smallest key that can be hot.
-SAMPLED_ROWS = 30
-
 # From this many rows, one key of a lookup is worth repeating the facts for.
 CROWDED_ROWS = 5_000
 
@@ -34,48 +27,30 @@ MAX_BATCH_KEYS = 200_000
 UNSLICED_BYTES = 256 << 10
 
 
-def salt_counts(rows: DataFrame, key: str, least_rows: int) -> str | None:
-    """An expression for the number of salts that a row's key needs, or ``None`` if no key, null included, is hot.
-
-    A task's share follows from the shuffle partitions or from the bytes per task, whichever makes it smaller.
-    """
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks_by_size(rows))
-    fraction = min(1.0, SAMPLED_ROWS / least_rows)
-    counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).groupBy("key").count()
-    counts = counts.coalesce(math.ceil(fraction * tasks))
-    per_task = F.greatest(counts.agg(F.sum("count")).scalar() / tasks, F.lit(least_rows * fraction))
-    frequent = counts.where(F.col("count") >= least_rows * fraction)
-    loads = frequent.select("key", (F.col("count") / per_task).alias("load"))
-    keys_by_salts = defaultdict(list)
-    for value, tasks_filled in loads.where(F.col("load") >= HOT_PART).collect():
-        keys_by_salts[2 ** math.ceil(math.log2(tasks_filled / SALT_PART))].append(value)
-    cases = [
-        f"WHEN {key} IN ({literals(keys)}){f' OR {key} IS NULL' if None in keys else ''} THEN {salts}"
-        for salts, keys in keys_by_salts.items()
-    ]
-    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
-
-
 class Lookup(NamedTuple):
     """A table to join to the rows that meet ``condition``.
 
-    If a key may have any number of rows in it, ``counted_in`` is the cheaper table that they were drawn from.
+    If a key may have any number of rows in it, ``counted_in`` is the cheaper table that they were drawn from; the
+    condition may then speak of the facts only. A lookup that is ``hashed`` spares sorting the facts when it is too
+    large to broadcast, but each task's part of it must fit in memory.
     """
 
     rows: DataFrame
     condition: str = "true"
     counted_in: DataFrame | None = None
+    hashed: bool = False
 
 
 class LookupJoin:
     """Left joins from a large table to lookups on one key.
 
-    A lookup whose input is within the broadcast threshold, or ``allowance`` bytes, is broadcast. Beyond that, the rows
-    of each hot key are salted by a hash of ``spread_by``, and the lookup's rows for that key are repeated once per
-    salt. Adaptive execution can't be relied on here: it doesn't split a join whose other side ends in an aggregate.
+    A lookup whose input is within the broadcast threshold, or ``allowance`` bytes, is broadcast. Beyond that, both
+    sides are joined to the salt table of the `HotKeys`. The rows of each hot key are salted by a hash of ``spread_by``,
+    and the lookup's rows for that key are repeated once per salt. Adaptive execution can't be relied on here: it
+    doesn't split a join whose other side ends in an aggregate.
 
-    Hot keys are found in ``facts``, once and only if they are needed. Rows that were already aggregated to a few per
-    key have none, and give ``None`` for ``spread_by``.
+    Hot keys are found in ``facts``, and only if they are needed. That is best the stored table from which the joined
+    rows derive. Rows that were already aggregated to a few per key have none, and give ``None`` for ``spread_by``.
     """
 
     def __init__(self, facts: DataFrame, key: str, spread_by: str | None, allowance: int = -1):
@@ -86,8 +61,9 @@ class LookupJoin:
         self._salt = f"_salt_{key}"
 
     @cached_property
-    def _salts(self) -> str | None:
-        return salt_counts(self._facts, self._key, HOT_ROWS) if self._spread_by else None
+    def _hot(self) -> HotKeys | None:
+        found = find_hot_keys(self._facts, self._key, HOT_ROWS) if self._spread_by else None
+        return found if found and found.rows else None
 
     def __call__(self, rows: DataFrame, *lookups: DataFrame | Lookup, more_to_come: bool = False) -> DataFrame:
         """Join each lookup in turn, shuffling the rows at most once for all of them.
@@ -102,31 +78,36 @@ class LookupJoin:
         return rows if more_to_come else rows.drop(self._salt)
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        if not self._salts or self._salt in rows.columns:
+        if not self._hot or self._salt in rows.columns:
             return rows
-        return rows.selectExpr("*", f"int(pmod(xxhash64({self._spread_by}), {self._salts})) AS {self._salt}")
+        salt = F.expr(f"int(pmod(xxhash64({self._spread_by}), {self._salt}))")
+        return self._hot.attach(rows, self._key, self._salt).withColumn(self._salt, salt)
 
-    def _join_by_salt(self, rows: DataFrame, lookup: DataFrame, condition: str) -> DataFrame:
-        if not self._salts:
-            return _join(rows, lookup, [self._key], condition, "left")
-        salts = f"explode(sequence(0, {self._salts} - 1)) AS {self._salt}"
-        return _join(rows, lookup.selectExpr("*", salts), [self._key, self._salt], condition, "left")
+    def _join_by_salt(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+        keys, theirs = [self._key], lookup.rows
+        if self._hot:
+            keys.append(self._salt)
+            each_salt = F.explode(F.sequence(F.lit(0), F.col(self._salt) - 1))
+            theirs = self._hot.attach(theirs, self._key, self._salt).withColumn(self._salt, each_salt)
+        return _join(rows, theirs.hint("shuffle_hash") if lookup.hashed else theirs, keys, lookup.condition, "left")
 
     def _join_large(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
-        pieces = None
-        if lookup.counted_in is not None and (at_most := salt_counts(lookup.counted_in, self._key, CROWDED_ROWS)):
-            crowd = lookup.rows.where(f"{at_most} > 1 AND {self._key} IS NOT NULL")
-            crowd = stage(crowd.selectExpr("*", "rand() AS _piece"), "crowd")
-            pieces = salt_counts(crowd, self._key, CROWDED_ROWS)
-        if pieces is None:
-            return self._join_by_salt(rows, lookup.rows, lookup.condition)
-        # For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
-        meets_crowd = f"({pieces} > 1 AND ({lookup.condition})) <=> true"
-        repeated = rows.where(meets_crowd).selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _piece")
-        crowd = crowd.withColumn("_piece", F.expr(f"int(_piece * {pieces})"))
+        """For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
+
+        In the ordinary join one stand-in takes the place of those rows, and tells the facts how often to repeat.
+        """
+        crowded = None if lookup.counted_in is None else find_hot_keys(lookup.counted_in, self._key, HOT_ROWS)
+        if not crowded or crowded.rows < CROWDED_ROWS:
+            return self._join_by_salt(rows, lookup)
+        marked = crowded.attach(lookup.rows.where(f"{self._key} IS NOT NULL"), self._key, "_pieces", CROWDED_ROWS)
+        crowd = stage(marked.where("_pieces > 1").selectExpr("*", "int(rand() * _pieces) AS _piece"), "crowd")
+        stand_ins = crowd.select(self._key, "_pieces").distinct()
+        others = marked.where("_pieces = 1").unionByName(stand_ins, allowMissingColumns=True)
+        joined = self._join_by_salt(rows, lookup._replace(rows=others))
+        each_piece = "explode(sequence(0, _pieces - 1)) AS _piece"
+        repeated = joined.where("_pieces > 1").selectExpr(*map(quote, rows.columns), each_piece)
         met = _join(repeated, crowd, [self._key, "_piece"], "true", "inner").drop("_piece")
-        others = rows.where(f"NOT {meets_crowd}"), lookup.rows.where(f"{pieces} = 1")
-        return self._join_by_salt(*others, lookup.condition).unionByName(met)
+        return joined.where("coalesce(_pieces, 1) = 1").unionByName(met).drop("_pieces")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
@@ -135,7 +116,9 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: st
     return rows.join(lookup.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, allowance: int = -1) -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame | Lookup, key: str, spread_by: str, allowance: int = -1
+) -> DataFrame:
     """One `LookupJoin`."""
     return LookupJoin(facts, key, spread_by, allowance)(facts, lookup)
 

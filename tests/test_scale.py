@@ -6,6 +6,7 @@ import random
 import re
 import statistics
 from itertools import accumulate
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -13,10 +14,11 @@ import pytest
 
 from aidloom.analysis.budgets import record_payments
 from aidloom.kinds import ACTIVITY
-from aidloom.operators import skew
+from aidloom.operators import hot_keys, skew
 from aidloom.operators.augment import augment_and_allocate
 from aidloom.operators.decoding import decode_records
 from aidloom.operators.graphs import connected_components, nearest_sources, trace_roots
+from aidloom.operators.hot_keys import find_hot_keys
 from aidloom.operators.quantiles import exact_medians
 from aidloom.operators.skew import Lookup, LookupJoin, join_lookup, running_totals
 from aidloom.queries import flattening, money, money_sql, reports, reports_sql, streams, streams_sql
@@ -141,7 +143,7 @@ def test_the_breakdown_shuffles_transactions_once_by_link_and_once_by_activity(s
     inputs = Inputs(spark, data_dir)
     plan = plan_of(augment_and_allocate(inputs.linked(), inputs.conversion()))
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*value_currency", plan)) == 2
-    assert re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan) == ["_lookup_rate_key"]
+    assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) == {"_key_hash", "_lookup_rate_key"}
 
 
 def test_a_table_is_cut_down_for_a_batch_only_while_its_keys_are_few(skewed, as_if_large, monkeypatch):
@@ -149,13 +151,58 @@ def test_a_table_is_cut_down_for_a_batch_only_while_its_keys_are_few(skewed, as_
     assert [skew.rows_for(skewed, skewed.where(f"id < {size}").select("id")).count() for size in (3, 4)] == [3, 40_000]
 
 
+def salted_keys(rows) -> list:
+    salted = find_hot_keys(rows, "key", skew.HOT_ROWS).attach(rows, "key", "salts")
+    return salted.where("salts > 1").select("key", "salts").distinct().collect()
+
+
 def test_a_key_far_below_a_thousandth_of_the_rows_is_split_when_it_exceeds_a_tasks_share(spark, as_if_large):
     rows = spark.range(200_000).selectExpr("id", "IF(id < 100, -1, id) AS key")
-    assert skew.salt_counts(rows, "key", skew.HOT_ROWS) is None
+    assert salted_keys(rows) == []
     for setting in ({"spark.sql.shuffle.partitions": "4000"}, {"spark.sql.files.maxPartitionBytes": "400"}):
         with session_settings(spark, setting):
-            salts = skew.salt_counts(rows, "key", skew.HOT_ROWS)
-        assert rows.selectExpr("key", f"{salts} AS salts").where("salts > 1").distinct().collect() == [(-1, 64)]
+            assert salted_keys(rows) == [(-1, 64)]
+
+
+def test_ten_thousand_hot_keys_are_neither_collected_nor_written_into_the_plan(spark, as_if_large, monkeypatch):
+    facts = spark.range(250_000).selectExpr("id", "concat('activity-', IF(id < 200000, id % 10000, id)) AS key")
+    lookup = spark.range(0, 250_000, 2).selectExpr("concat('activity-', id) AS key", "id AS number")
+    monkeypatch.setattr(hot_keys, "tasks_by_size", lambda _: 2_000)
+    with monkeypatch.context() as patch:
+        for fetch in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(facts), fetch, lambda *_: pytest.fail("Rows were fetched"))
+        joined = join_lookup(facts, lookup, "key", "id")
+    assert len(salted_keys(facts)) == 10_000 and not re.search(r"activity-\d", plan_of(joined))
+    is_right = "number <=> IF(id % 2 = 0, IF(id < 200000, id % 10000, id), NULL)"
+    assert joined.selectExpr("count(*)", "count(DISTINCT id)", f"count_if({is_right})").first() == (250_000,) * 3
+
+
+def test_the_salt_table_has_a_bound_and_keeps_the_hottest_keys(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 10)
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 20) AS key")
+    assert [row.key for row in salted_keys(rows)] == [-1]
+
+
+def test_keys_of_different_types_meet_under_every_salt(spark, as_if_large):
+    facts = spark.range(3_000).selectExpr("id", "int(id % 3) AS key")
+    lookup = frame(spark, "key BIGINT, name STRING", [(1, "one"), (2**40, "too large")])
+    assert join_lookup(facts, lookup, "key", "id").selectExpr("count(*)", "count(name)").first() == (3_000, 1_000)
+
+
+def test_each_table_is_counted_once_for_all_joins_and_jobs(spark, data_dir, as_if_large, monkeypatch):
+    counted, count = [], hot_keys._count
+    monkeypatch.setattr(hot_keys, "_found", {})
+    monkeypatch.setattr(hot_keys, "_count", lambda keys, *rest: counted.extend(keys.inputFiles()) or count(keys, *rest))
+    for query in (money.convert_currency, money.augment_transactions, money.sector_shares, money.transaction_breakdown):
+        query(spark, data_dir)
+    assert sorted(Path(file).stem for file in counted) == ["activity_sectors", "aid_transactions", "recipient_places"]
+
+
+def test_the_breakdown_is_the_same_when_activities_are_hot_on_both_sides(spark, data_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 3)
+    rows = money.transaction_breakdown(spark, data_dir).collect()
+    assert_same_rows(rows, run_sql(data_dir, money_sql.TRANSACTION_BREAKDOWN)[1])
 
 
 def test_a_batch_with_many_keys_does_not_shuffle_a_bucketed_table(spark, skewed, as_if_large, monkeypatch):
