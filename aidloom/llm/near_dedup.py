@@ -26,7 +26,7 @@ from aidloom.llm.documents import id_and_text, with_ids, without_ids
 from aidloom.llm.superminhash import band_count, band_keys, shingle_sets, signatures
 from aidloom.operators.graphs import connected_components
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import join_lookup
+from aidloom.operators.skew import Lookup, join_lookup
 from aidloom.runtime.scratch import Workspace, stage, workspace
 
 # The pivots per bucket of rare shingles, in the first turn and at most.
@@ -118,7 +118,7 @@ class _BucketSearch:
 
         banded = distinct.selectExpr("explode(buckets) AS bucket", "node")
         pivots = work.stage(summarise(banded, ["bucket"], pivot="nullif(min(node), max(node))").dropna())
-        members = work.stage(join_lookup(banded, pivots.hint("shuffle_hash"), "bucket", "node").where("node > pivot"))
+        members = work.stage(join_lookup(banded, Lookup(pivots, hashed=True), "bucket", "node").where("node > pivot"))
         candidates = with_ids(texts, members.selectExpr("explode(array(node, pivot)) AS doc_id").distinct())
         shingles = map_texts(self._similarity.shingles, "ARRAY<BIGINT>")
         sets = work.stage(candidates.select("doc_id", shingles).toDF("node", "shingles"))

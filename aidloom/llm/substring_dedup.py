@@ -30,7 +30,7 @@ from aidloom.llm.batches import Texts, byte_lengths, slices, text_batches
 from aidloom.llm.documents import id_and_text
 from aidloom.llm.suffix_array import suffix_array
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import join_lookup
+from aidloom.operators.skew import Lookup, join_lookup
 from aidloom.runtime.scratch import Workspace, stage, workspace
 
 # Long texts are cut into overlapping passages of this many windows, so that no row grows with them.
@@ -100,7 +100,7 @@ def _excerpts(passages: DataFrame, width: int, anchor_width: int, seed: int, wor
     salts = f"shiftleft(1L, int(greatest(0, ceil(log2(weight / {PART_RUNS}))))) AS salts"
     shared = work.stage(totals.where("weight > 1").selectExpr("anchor", "place", salts))
 
-    routed = join_lookup(anchored, shared.hint("shuffle_hash"), "anchor", "passage").where("salts IS NOT NULL")
+    routed = join_lookup(anchored, Lookup(shared, hashed=True), "anchor", "passage").where("salts IS NOT NULL")
     routed = routed.selectExpr(
         "passage", "first", "windows", "xxhash64(place, salts, pmod(passage, salts)) AS part", "salts > 1 AS is_salted"
     )
