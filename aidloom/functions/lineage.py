@@ -21,3 +21,7 @@ def dataset(path: str = "path") -> str:
 def position(link: str = "_link") -> str:
     """A child row's place among its siblings: the number that ends its link."""
     return f"try_cast(substring_index({link}, '.', -1) AS BIGINT)"
+
+
+# The order of the files of one kind in which their records are numbered.
+NUMBERING_ORDER = (prefix(), filename(), "path")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from aidloom.functions.sql import array_of, bind, literal, struct_of, translate, when
 from aidloom.kinds import KINDS
-from aidloom.runtime.files import write_files
+from aidloom.sinks.large_files import write_in_order
 from aidloom.sources.dump import Dump
 from aidloom.sources.standard import Standard
 
 _LAST = 2**31 - 1
+_TAG = "substring_index(e.node, '/', -1)"
 
 # XML escapes. White space is escaped where a parser would otherwise normalise it.
 _TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -30,6 +31,25 @@ def _start_tag(tag: str, attributes: str) -> str:
     return f"concat_ws('', '<', {tag}, transform({attributes}, a -> {attribute}), '>')"
 
 
+def _tokens(rank: str) -> str:
+    """The start and end ``markup`` of all ``elements``, siblings by the rank of ``e`` and then as written."""
+    key = "transform(e.lineage, step -> steps[step])"
+    opening = f"concat_ws('', {_start_tag(_TAG, 'e.attributes')}, {_escaped('e.head', _TEXT_ESCAPES)})"
+    closing = f"concat_ws('', '</', {_TAG}, '>', {_escaped('e.tail', _TEXT_ESCAPES)})"
+    start = struct_of({"key": key, "tag": f"IF(size(e.lineage) > 1, {_TAG}, NULL)", "markup": opening})
+    end = struct_of({"key": f"array_append({key}, {_LAST << 32})", "tag": "string(NULL)", "markup": closing})
+    return bind(
+        "steps",
+        f"transform(elements, (e, position) -> shiftleft({rank}, 32) + position)",
+        f"sort_array(flatten(transform(elements, e -> array({start}, {end}))))",
+    )
+
+
+def xml_as_written() -> str:
+    """The ``elements`` of a record as XML in their own order, without comments."""
+    return f"array_join({_tokens('0L')}.markup, '')"
+
+
 def sort_records(dump: Dump, standard: Standard) -> DataFrame:
     """The records of the current files with their sorted ``xml``, its ``outline`` of tags, and whether it ``changed``.
 
@@ -38,19 +58,8 @@ def sort_records(dump: Dump, standard: Standard) -> DataFrame:
     ancestors and itself, so one array sort per record orders every depth at once.
     """
     ranks = {node.path: node.seq for node in standard.nodes() if not node.is_attribute}
-    rank = f"bigint(coalesce({translate('e.node', ranks)}, {_LAST - 1}))"
-    tag = "substring_index(e.node, '/', -1)"
-    key = "transform(e.lineage, step -> steps[step])"
-    opening = f"concat_ws('', {_start_tag(tag, 'e.attributes')}, {_escaped('e.head', _TEXT_ESCAPES)})"
-    closing = f"concat_ws('', '</', {tag}, '>', {_escaped('e.tail', _TEXT_ESCAPES)})"
-    start = struct_of({"key": key, "tag": f"IF(size(e.lineage) > 1, {tag}, NULL)", "markup": opening})
-    end = struct_of({"key": f"array_append({key}, {_LAST << 32})", "tag": "string(NULL)", "markup": closing})
-    tokens = bind(
-        "steps",
-        f"transform(elements, (e, position) -> shiftleft({rank}, 32) + position)",
-        f"sort_array(flatten(transform(elements, e -> array({start}, {end}))))",
-    )
-    original = f"transform(slice(elements, 2, size(elements)), e -> {tag})"
+    tokens = _tokens(f"bigint(coalesce({translate('e.node', ranks)}, {_LAST - 1}))")
+    original = f"transform(slice(elements, 2, size(elements)), e -> {_TAG})"
     return (
         dump.elements({kind: standard.record(kind) for kind in KINDS}, legacy={})
         .selectExpr("* EXCEPT (legacy, elements)", f"{tokens} AS tokens", f"array_join({original}, ' ') AS original")
@@ -63,11 +72,11 @@ def sort_records(dump: Dump, standard: Standard) -> DataFrame:
     )
 
 
-def write_sorted_dump(records: DataFrame, folder: str) -> None:
-    """Write `sort_records` as a new dump, with one XML file for each dataset that has records.
+def write_sorted_dump(records: DataFrame, folder: str) -> int:
+    """Write stored `sort_records` as a new dump, with one XML file for each dataset that has records.
 
     Records are shuffled and written one by one, so no file is ever held in memory. A file's first record brings its
-    start and end tags along.
+    start and end tags along. Returns in how many ranges the large files were written; see `write_in_order`.
     """
     root = translate("filetype", {kind.name: kind.root_tag for kind in KINDS})
     pieces = {
@@ -77,5 +86,4 @@ def write_sorted_dump(records: DataFrame, folder: str) -> None:
     }
     lines = array_of(struct_of({"place": place, "content": f"concat({text}, '\\n')"}) for place, text in pieces.items())
     placed = records.selectExpr("path", "filetype", f"inline({lines})").where("content IS NOT NULL")
-    ordered = placed.repartition("path").sortWithinPartitions("path", "place")
-    write_files(ordered.drop("place"), folder, index=f"{folder}/registry")
+    return write_in_order(placed, folder, index=f"{folder}/registry")

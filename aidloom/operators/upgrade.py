@@ -22,10 +22,10 @@ from aidloom.functions.lexical import trimmed
 from aidloom.functions.lists import LANGUAGE, NARRATIVE
 from aidloom.functions.names import TEXT
 from aidloom.functions.sql import NO_TEXT, field, literal, struct_of, translate, when
-from aidloom.kinds import RecordKind
+from aidloom.kinds import KINDS, RecordKind
 from aidloom.operators.written import field_type, scan_records
-from aidloom.sources.dump import Dump
-from aidloom.sources.standard import Node, outline
+from aidloom.sources.dump import Dump, Trees
+from aidloom.sources.standard import Node, Standard, outline
 
 CARRIED_MODES = ("all", "first", "merge")
 
@@ -243,3 +243,9 @@ class Upgrade:
             carried = f"CAST(NULL AS {field_type(node)})"
         rewrite = self.rewrites.get(node.path)
         return rewrite.build(Site(node, parent, carried, lossy)) if rewrite else carried
+
+
+def reading_trees(standard: Standard) -> tuple[Trees, Trees]:
+    """What a load reads of each kind's current records, and of its legacy ones."""
+    trees = {kind: standard.record(kind) for kind in KINDS}
+    return trees, {kind: Upgrade(tree).legacy_tree() for kind, tree in trees.items()}

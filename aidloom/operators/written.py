@@ -40,7 +40,7 @@ def scan_records(
 ) -> DataFrame:
     """The records of one kind from its current files, or from its legacy ones, as a ``record`` column."""
     current, old = ({}, {kind: tree}) if legacy else ({kind: tree}, {})
-    documents = dump.of_kind(kind).documents(current, old, list_unread)
+    documents = dump.documents(current, old, list_unread)
     return documents.selectExpr("* EXCEPT (document)", f"{parsed(tree)} AS record")
 
 
@@ -55,7 +55,7 @@ def activity_headers(dump: Dump, legacy_only: bool = False) -> DataFrame:
     These are written alike in all versions, so nothing else is read and nothing is upgraded.
     """
     tree = outline(ACTIVITY.record_tag, [ACTIVITY.identifier_tag, "@last-updated-datetime", "transaction"])
-    documents = dump.of_kind(ACTIVITY).documents({} if legacy_only else {ACTIVITY: tree}, {ACTIVITY: tree})
+    documents = dump.documents({} if legacy_only else {ACTIVITY: tree}, {ACTIVITY: tree})
     header = {
         "identifier": first_text("record", ACTIVITY.identifier_tag),
         "updated": field("record", "@last-updated-datetime"),

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.runtime.sizing import local_rows, task_count
+from aidloom.runtime.sizing import local_rows, spread, task_count
 
 COPY_BUFFER_BYTES = 8 << 20
 ENTRIES_PER_TASK = 200
@@ -99,7 +99,7 @@ def path_inside(folder: str, relative: str) -> str:
 
 
 @contextmanager
-def _new_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def new_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name first, so that a lost or repeated task never leaves half a file."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
@@ -109,11 +109,12 @@ def _new_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.Nativ
     filesystem.move(draft, path)
 
 
-def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> None:
+def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> DataFrame | None:
     """Write ``content`` to ``path`` in a new folder; rows that follow each other with one path make up one file.
 
     Spark's own writers choose their file names, whereas a dump is addressed by name. Null content writes no file.
     ``index`` names a Parquet table that receives one row per path, with the other columns and the size in ``bytes``.
+    That table is returned.
     """
     if exists(pieces.sparkSession, folder):
         raise FileExistsError(folder)
@@ -129,17 +130,17 @@ def write_files(pieces: DataFrame, folder: str, index: str | None = None) -> Non
         for path, group in groupby(rows, key=lambda row: row["path"]):
             entries.append(entry := next(group) | {"bytes": 0})
             if (content := entry.pop("content")) is not None:
-                with _new_file(filesystem, path_inside(root, path)) as stream:
+                with new_file(filesystem, path_inside(root, path)) as stream:
                     texts = chain([content], (row["content"] for row in group))
                     entry["bytes"] = sum(stream.write(_as_bytes(text)) for text in texts)
         schema = first.drop_columns("content").schema.append(pa.field("bytes", pa.int64()))
         yield pa.RecordBatch.from_pylist(entries, schema)
 
     writer = pieces.mapInArrow(write, listed).write
-    if index:
-        writer.parquet(index)
-    else:
-        writer.format("noop").mode("append").save()
+    if not index:
+        return writer.format("noop").mode("append").save()
+    writer.parquet(index)
+    return pieces.sparkSession.read.schema(listed).parquet(index)
 
 
 def _as_bytes(content: str | bytes) -> bytes:
@@ -157,6 +158,21 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listed(spark, [(uri, None, entry.base_name) for entry in entries]).select("path", "bytes")
 
 
+def with_file_status(files: DataFrame, folder: str) -> DataFrame:
+    """Look up the ``bytes`` of each ``path`` in a folder and when it was ``modified``; 0 if it is missing."""
+    uri = full_uri(files.sparkSession, folder)
+    known = files.drop("bytes")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_folder(uri)
+        for batch in batches:
+            found = filesystem.get_file_info([path_inside(root, path) for path in batch["path"].to_pylist()])
+            batch = batch.append_column("bytes", pa.array([info.size or 0 for info in found], pa.int64()))
+            yield batch.append_column("modified", pa.array([info.mtime_ns or 0 for info in found], pa.int64()))
+
+    return spread(known).mapInArrow(look_up, known.selectExpr("*", "0L AS bytes", "0L AS modified").schema.toNullable())
+
+
 def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
     """Copy each source folder to its target folder, byte for byte, in one distributed job."""
     ends = [(full_uri(spark, source), full_uri(spark, target), "") for source, target in targets.items()]
@@ -191,7 +207,7 @@ def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target, target_root = opened(row["target"])
             with (
                 source.open_input_stream(f"{source_root}/{row['path']}", compression=None) as original,
-                _new_file(target, f"{target_root}/{row['path']}") as copy,
+                new_file(target, f"{target_root}/{row['path']}") as copy,
             ):
                 shutil.copyfileobj(original, copy, COPY_BUFFER_BYTES)
         yield batch

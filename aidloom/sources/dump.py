@@ -1,37 +1,34 @@
 """The dump: one XML file per dataset, in a folder per publisher.
 
 A dump is read from its *registry*, a table with a row per file, and each task opens the files of its own rows. So
-sampling, skipping finished files and attaching ids are small joins on the registry that never move a file's content.
+sampling and skipping finished files are small joins on the registry that never move a file's content. Whatever
+selection is left is then dealt to tasks by its bytes, with large files cut into ranges.
 """
 
 from __future__ import annotations
 
-import io
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import islice
-from typing import BinaryIO
+from functools import cached_property
 from xml.etree.ElementTree import Element
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from aidloom.functions.sql import NO_TEXT, literal, translate
+from aidloom.functions import lineage
+from aidloom.functions.sql import NO_TEXT, literal, literals, struct_of, translate
 from aidloom.kinds import KINDS, TAG_STEM, RecordKind, tag_aliases
 from aidloom.operators import skew
 from aidloom.operators.grouping import measure
-from aidloom.runtime.files import exists, full_path, full_uri, list_files, open_folder, path_inside, write_files
-from aidloom.runtime.scratch import scratch_folder, stage
+from aidloom.runtime.files import exists, full_path, full_uri, list_files, with_file_status, write_files
+from aidloom.runtime.scratch import scratch_folder, stage, stage_and_measure
 from aidloom.runtime.sizing import spread, task_count
+from aidloom.sources.parts import Part, Shapes, index_records, read_parts
 from aidloom.sources.standard import Node
-from aidloom.sources.xml_reader import Shape, XmlFile, to_document, to_elements
+from aidloom.sources.xml_reader import HELD_BYTES, Shape, to_document, to_elements
 
 REGISTRY_SCHEMA = "path STRING, filetype STRING, encoding STRING, bytes BIGINT"
-READING_COLUMNS = ("content", "encoding", "turn")
 ATTRIBUTES_TYPE = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 ELEMENT_TYPE = f"""STRUCT<
     node: STRING, locator: STRING, lineage: ARRAY<INT>, attributes: {ATTRIBUTES_TYPE},
@@ -39,35 +36,28 @@ ELEMENT_TYPE = f"""STRUCT<
 
 LEAST_XML_BYTES_PER_TASK = 1 << 20
 MOST_XML_BYTES_PER_TASK = 512 << 20
-ASSUMED_FILE_BYTES = 64 << 10
 # Opening a file costs about as much as reading this much of it.
 OPENING_BYTES = 1 << 10
-ROWS_PER_BATCH = 256
 
-_ROOT_TAGS = {kind.name: kind.root_tag for kind in KINDS}
-_RECORD_TAGS = {kind.name: kind.record_tag for kind in KINDS}
-
-# A file that has been decoded to text is no longer in the encoding that it declares.
-_AS_UTF8 = "'utf-8' AS encoding"
+_VERDICT_SCHEMA = "status STRING, reason STRING, root STRING, version STRING, legacy BOOLEAN, records BIGINT"
 
 Trees = Mapping[RecordKind, Node]
-_Shapes = dict[tuple[str | None, bool], Shape]
 
 
 @dataclass(frozen=True)
 class Dump:
     """Datasets to read.
 
-    ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder`` or, without one, in a ``content``
-    column. Any other columns are passed on to the rows read from each file. ``xml_bytes`` is about how much there
-    is in the folder, which decides how many tasks read it; `open` gives its files the ``turn`` that deals them out.
-    ``tag_stem`` is what the files' root, record and identifier tags start with.
+    ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder``, and then the columns are those of
+    `REGISTRY_SCHEMA`; without a folder it is in a ``content`` column. Any other columns are passed on to the rows read
+    from each file. ``tag_stem`` is what the files' root, record and identifier tags start with. Content that has to be
+    laid out as files goes below ``scratch``, by default into the session's scratch space.
     """
 
     files: DataFrame
     folder: str | None = None
-    xml_bytes: float = 0
     tag_stem: str = TAG_STEM
+    scratch: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, tag_stem: str = TAG_STEM) -> Dump:
@@ -76,35 +66,19 @@ class Dump:
         Without a registry the files are listed, and each one's filetype is taken from its root element.
         """
         if exists(spark, f"{folder}/registry"):
-            return cls._of_registry(spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry"), folder, tag_stem)
-        found = list_files(spark, f"{folder}/data").selectExpr("concat('data/', path) AS path", "bytes")
-        listed = cls._of_registry(stage(found, "listing").selectExpr("*", f"{NO_TEXT} AS filetype"), folder, tag_stem)
-        roots = listed.with_files(listed.files.selectExpr("*", "turn AS kept_turn"))._read(_root, "root STRING")
-        filetype = translate("root", {tag: name for name, tag in _ROOT_TAGS.items()})
-        registry = roots.selectExpr("path", f"{filetype} AS filetype", "kept_turn AS turn")
-        return listed.with_files(stage(registry, "registry"))
+            return cls(spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry"), folder, tag_stem)
+        found = list_files(spark, f"{folder}/data").selectExpr("concat('data/', path) AS path", "bytes AS size")
+        listed, count = stage_and_measure(found, "listing", "count(*)")
+        heads = _located(listed, folder).repartition(_task_count(spark, count * OPENING_BYTES))
+        roots = read_parts(heads, tag_aliases(tag_stem), _roots, "root STRING")
+        filetype = translate("root", {kind.root_tag: kind.name for kind in KINDS})
+        registry = roots.selectExpr("path", f"{filetype} AS filetype", f"{NO_TEXT} AS encoding", "size AS bytes")
+        return cls(stage(registry, "registry"), folder, tag_stem)
 
     @classmethod
     def unpack(cls, files: DataFrame, folder: str, tag_stem: str = TAG_STEM) -> Dump:
         """Lay out a table of downloaded files (``path``, ``filetype``, ``content``) in a new folder and open it."""
-        encoding = "encoding" if "encoding" in files.columns else f"{NO_TEXT} AS encoding"
-        is_binary = dict(files.dtypes)["content"] == "binary"
-        texts = files.selectExpr("path", "filetype", encoding if is_binary else _AS_UTF8, "content")
-        write_files(texts, folder, index=f"{folder}/registry")
-        return cls.open(files.sparkSession, folder, tag_stem)
-
-    @classmethod
-    def _of_registry(cls, registry: DataFrame, folder: str, tag_stem: str) -> Dump:
-        """Give each file its ``turn``: where its middle lies, from 0 to 1, when all are laid end to end at random.
-
-        Equal ranges of turns then hold equal bytes, so large files can't pile up in one task.
-        """
-        size = f"(coalesce(bytes, {ASSUMED_FILE_BYTES}) + {OPENING_BYTES})"
-        (xml_bytes,) = measure(registry, [f"coalesce(sum({size}), 1)"])
-        mixed = registry.selectExpr("*", "0 AS _dump", "hash(path) AS _lot")
-        laid_out = skew.running_totals(mixed, ["_dump"], ["_lot", "path"], {"_through": size})
-        turn = f"(_through - {size} / 2) / {xml_bytes} AS turn"
-        return cls(laid_out.selectExpr("* EXCEPT (bytes, _dump, _lot, _through)", turn), folder, xml_bytes, tag_stem)
+        return cls(write_files(_as_bytes(files).drop("bytes"), folder, f"{folder}/registry"), folder, tag_stem)
 
     def through_hadoop(self) -> Dump:
         """The same folder read by Spark's file source, for storage or credentials that only Hadoop knows.
@@ -122,58 +96,41 @@ class Dump:
         """The same dump with another selection of its files, or more columns on them."""
         return replace(self, files=files)
 
-    def sized_for(self, share: float) -> Dump:
-        """The same dump with the tasks for reading only a share of it, so that they don't write tiny files."""
-        return replace(self, xml_bytes=self.xml_bytes * share)
-
     def where(self, condition: str) -> Dump:
         """The files that meet a condition."""
         return self.with_files(self.files.where(condition))
 
-    def of_kind(self, kind: RecordKind) -> Dump:
-        """The files registered as one kind."""
-        return self.where(f"filetype = {literal(kind.name)}")
-
     def sample(self, size: int | None) -> Dump:
         """The first ``size`` files by path, readable or not; all of them for ``None``."""
         if size is None:
             return self
-        chosen = self.files.select("path").orderBy("path").limit(size)
-        sampled = self.joined(chosen, size, "left_semi")
-        return replace(sampled, xml_bytes=min(sampled.xml_bytes, size * ASSUMED_FILE_BYTES))
+        return self.joined(self.files.select("path").orderBy("path").limit(size), size, "left_semi")
 
-    def joined(self, rows: DataFrame, count: int, how: str = "inner", scratch: str | None = None) -> Dump:
+    def joined(self, rows: DataFrame, count: int, how: str = "inner") -> Dump:
         """The files joined by ``path`` to at most ``count`` rows, without shuffling any content.
 
-        A table of files meets few rows by broadcast. For many, it is first unpacked below ``scratch``, by default into
-        the session's scratch space, so that only its registry is joined.
+        A table of files meets few rows by broadcast. For many, it is first unpacked, so that only its registry is
+        joined.
         """
         if count <= skew.MAX_BATCH_KEYS:
             return self.with_files(self.files.join(F.broadcast(rows), "path", how))
-        dump = self
-        if not self.folder:
-            home = f"{scratch}/dump" if scratch else scratch_folder(rows.sparkSession, "dump")
-            dump = self.unpack(self.files, home, self.tag_stem)
+        dump = self if self.folder else self._unpacked(self.files)
         return dump.with_files(dump.files.join(rows, "path", how))
 
+    def identity(self) -> DataFrame:
+        """Rows that change whenever a file does. In a folder that goes by size and time, so no file is opened."""
+        return with_file_status(self.files, self.folder) if self.folder else self.files
+
     def inspect(self) -> DataFrame:
         """One row per file: its ``status`` with a ``reason``, ``root``, ``version``, ``legacy`` and ``records``.
 
         The status is ``missing``, ``malformed``, ``wrong_root`` or ``ok``. Only an ok file has records.
         """
 
-        def describe(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            records = file.count(_RECORD_TAGS.get(filetype))
-            if file.problem:
-                yield *file.problem, None, None, None, 0
-            elif file.root != _ROOT_TAGS.get(filetype):
-                yield "wrong_root", f"root <{file.root}> does not fit filetype {filetype}", file.root, None, None, 0
-            else:
-                yield "ok", None, file.root, file.version, file.legacy, records
+        def describe(parts: Iterator[Part]) -> Iterator[tuple]:
+            return ((part.index, *part.verdict()) for part in parts if part.is_first)
 
-        return self._read(
-            describe, "status STRING, reason STRING, root STRING, version STRING, legacy BOOLEAN, records BIGINT"
-        )
+        return self._read(describe, _VERDICT_SCHEMA)
 
     def documents(self, current: Trees, legacy: Trees, list_unread: bool = False) -> DataFrame:
         """One row per record of the readable files: ``version``, ``legacy``, ``pos``, ``document`` and ``unread``.
@@ -184,12 +141,13 @@ class Dump:
         """
         shapes = _shapes(current, legacy)
 
-        def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            for pos, record, shape in _wanted_records(file, filetype, shapes):
-                document, unread = to_document(record, shape)
-                yield file.version, file.legacy, pos, document, unread if list_unread and not file.legacy else []
+        def cut(parts: Iterator[Part]) -> Iterator[tuple]:
+            for part in parts:
+                version, is_legacy = part.file.version, part.file.legacy
+                for pos, (document, unread) in part.records(shapes, to_document):
+                    yield part.index, version, is_legacy, pos, document, unread if list_unread and not is_legacy else []
 
-        return self._read(cut, "version STRING, legacy BOOLEAN, pos INT, document STRING, unread ARRAY<STRING>")
+        return self._read(cut, "version STRING, legacy BOOLEAN, pos INT, document STRING, unread ARRAY<STRING>", shapes)
 
     def elements(self, current: Trees, legacy: Trees, only_with_unread: bool = False) -> DataFrame:
         """Like `documents`, but with ``legacy``, ``root_attributes``, ``pos`` and a flat list of all ``elements``.
@@ -200,79 +158,134 @@ class Dump:
         """
         shapes = _shapes(current, legacy)
 
-        def cut(file: XmlFile, filetype: str | None) -> Iterator[tuple]:
-            for pos, record, shape in _wanted_records(file, filetype, shapes):
-                if not only_with_unread or to_document(record, shape)[1]:
-                    yield file.legacy, list(file.attributes.items()), pos, to_elements(record)
+        def convert(record: Element, shape: Shape) -> list[tuple] | None:
+            return to_elements(record) if not only_with_unread or to_document(record, shape)[1] else None
 
-        return self._read(
-            cut, f"legacy BOOLEAN, root_attributes {ATTRIBUTES_TYPE}, pos INT, elements ARRAY<{ELEMENT_TYPE}>"
-        )
+        def cut(parts: Iterator[Part]) -> Iterator[tuple]:
+            for part in parts:
+                for pos, elements in part.records(shapes, convert):
+                    if elements:
+                        yield part.index, part.file.legacy, list(part.file.attributes.items()), pos, elements
 
-    def _read(self, rows_of: Callable[[XmlFile, str | None], Iterator[tuple]], schema: str) -> DataFrame:
-        """Apply ``rows_of`` to every file, and put the file's own columns before each row that it gives."""
-        spark = self.files.sparkSession
-        folder = self.folder and full_uri(spark, self.folder)
-        aliases = tag_aliases(self.tag_stem)
-        if folder:
-            tasks = task_count(spark, self.xml_bytes, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
-            files = self.files.repartitionById(tasks, F.expr(f"int(turn * {tasks})"))
-        elif dict(self.files.dtypes)["content"] == "binary":
-            files = spread(self.files)
-        else:
-            files = spread(self.files).selectExpr("* EXCEPT (content)", "binary(content) AS content", _AS_UTF8)
-        carried = StructType([column for column in files.schema if column.name not in READING_COLUMNS])
-        added = StructType.fromDDL(schema)
-        carried_names = carried.names
-        added_schema = to_arrow_schema(added)
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                opened = zip(_open_files(batch, folder, aliases), batch["filetype"].to_pylist())
-                rows = ((index, *row) for index, file in enumerate(opened) for row in rows_of(*file))
-                while chunk := list(islice(rows, ROWS_PER_BATCH)):
-                    indexes, *columns = zip(*chunk)
-                    arrays = batch.select(carried_names).take(list(indexes)).columns
-                    arrays += [pa.array(values, column.type) for values, column in zip(columns, added_schema)]
-                    yield from pa.table(arrays, names=carried_names + added_schema.names).to_batches()
-
-        return files.mapInArrow(read, StructType([*carried, *added]).toNullable())
-
-
-def _root(file: XmlFile, _: str | None) -> Iterator[tuple]:
-    yield (file.root,)
-
-
-def _shapes(current: Trees, legacy: Trees) -> _Shapes:
-    """The names in each tree as nested dicts, by filetype and whether it is for legacy files."""
+        schema = f"legacy BOOLEAN, root_attributes {ATTRIBUTES_TYPE}, pos INT, elements ARRAY<{ELEMENT_TYPE}>"
+        return self._read(cut, schema, shapes)
 
-    def shape(node: Node) -> Shape:
-        return {child.name: shape(child) for child in node.children}
+    def parse(self, current: Trees, legacy: Trees, with_elements: bool = False) -> DataFrame:
+        """The rows of both `inspect` and `documents` from one pass; only those of files have a ``status``.
 
-    by_version = {False: current, True: legacy}
-    return {(kind.name, old): shape(tree) for old, trees in by_version.items() for kind, tree in trees.items()}
+        ``with_elements`` adds the `elements` of the records that have something unread. A record can get its id without
+        being shuffled: it lies ``after_lead`` records after the first of the file ``lead``. Tasks read a folder in the
+        order of ids, so there is about one lead per task. In a table every file leads itself, so one with too many
+        files to broadcast is unpacked first.
+        """
+        if not self.folder and self._sizes.files > skew.MAX_BATCH_KEYS:
+            return self._unpacked(self.files).parse(current, legacy, with_elements)
+        shapes, is_in_order = _shapes(current, legacy), bool(self.folder)
+
+        def convert(record: Element, shape: Shape) -> tuple:
+            document, unread = to_document(record, shape)
+            return document, unread, to_elements(record) if with_elements and unread else None
+
+        def cut(parts: Iterator[Part]) -> Iterator[tuple]:
+            run, lead, after_lead = None, None, 0
+            for part in parts:
+                file, records = part.file, None if part.shape(shapes) is None else 0
+                own_run = part.row["filetype"] if is_in_order else part.index
+                for pos, (document, unread, elements) in part.records(shapes, convert):
+                    is_lead, run, records = own_run != run, own_run, records + 1
+                    lead, after_lead = (part.row["path"], pos) if is_lead else (lead, after_lead + 1)
+                    content = document, [] if file.legacy else unread, elements
+                    of_file = None, None, None, file.version, file.legacy, None
+                    yield part.index, *of_file, pos, is_lead, lead, after_lead, *content
+                if part.is_first:
+                    yield part.index, *part.verdict(records), *[None] * 7
+
+        schema = f"""
+            {_VERDICT_SCHEMA}, pos INT, is_lead BOOLEAN, lead STRING, after_lead BIGINT,
+            document STRING, unread ARRAY<STRING>, elements ARRAY<{ELEMENT_TYPE}>"""
+        return self._read(cut, schema)
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        """What is to be read, dealt to tasks: a row per ordinary file, and per range of one that would crowd a task."""
+        xml_bytes, largest, _, unsized = self._sizes
+        if unsized:
+            return self.with_files(stage(with_file_status(self.files, self.folder).drop("modified"), "sizes")).parts
+        tasks = _task_count(self.files.sparkSession, xml_bytes)
+        range_bytes = min(HELD_BYTES, max(LEAST_XML_BYTES_PER_TASK, xml_bytes // (2 * tasks)))
+        if not self.folder:
+            return self._parts_of_table(f"length(content) > {range_bytes}" if largest > range_bytes else None)
 
+        parts = _located(self.files, self.folder)
+        if largest > range_bytes:
+            large = parts.where(f"bytes > {range_bytes}")
+            ranges = large.drop("bytes").join(index_records(large, self._aliases, range_bytes, tasks), "path")
+            parts = parts.where(f"bytes <= {range_bytes}").unionByName(ranges, allowMissingColumns=True)
+        start = "coalesce(indexed.start, 0)" if largest > range_bytes else "0"
+        place = f"struct(filetype, {', '.join(lineage.NUMBERING_ORDER)}, {start}) AS _place"
+        size = f"(bytes + IF({start} = 0, {OPENING_BYTES}, 0))"
+        laid_out = skew.running_totals(parts.selectExpr("*", "0 AS _all", place), ["_all"], ["_place"], {"_end": size})
+        task = F.expr(f"int(least((_end - {size} / 2) / {xml_bytes} * {tasks}, {tasks - 1}))")
+        return laid_out.repartitionById(tasks, task).sortWithinPartitions("_end").drop("_all", "_place", "_end")
 
-def _wanted_records(file: XmlFile, filetype: str | None, shapes: _Shapes) -> Iterator[tuple[int, Element, Shape]]:
-    """The position, element and shape of each record of a readable file that there is a shape for."""
-    shape = shapes.get((filetype, file.legacy))
-    if shape is not None and file.root == _ROOT_TAGS[filetype]:
-        for pos, record in enumerate(file.records(_RECORD_TAGS[filetype])):
-            yield pos, record, shape
+    def _parts_of_table(self, is_large: str | None) -> DataFrame:
+        """A cell can't be read by range, so the large ones become files. A path may occur in several rows."""
+        if not is_large:
+            return _as_bytes(spread(self.files))
+        files = _as_bytes(self.files)
+        renamed = files.where(is_large).selectExpr("* EXCEPT (path)", "path AS _given_path", "uuid() AS path")
+        ranges = self._unpacked(renamed).parts.drop("path").withColumnRenamed("_given_path", "path")
+        return spread(files.where(f"NOT ({is_large}) <=> true")).unionByName(ranges, allowMissingColumns=True)
 
+    @cached_property
+    def _sizes(self) -> Row:
+        if self.files.isStreaming:
+            return Row(xml_bytes=1, largest=0, files=0, unsized=0)
+        size = "bytes" if self.folder else "coalesce(octet_length(content), 0L)"
+        totals = f"coalesce(sum({size} + {OPENING_BYTES}), 1)", f"coalesce(max({size}), 0)"
+        return measure(self.files, [*totals, "count(*) AS files", f"count_if({size} IS NULL)"])
 
-def _open_content(content: bytes | None) -> BinaryIO:
-    if content is None:
-        raise FileNotFoundError
-    return io.BytesIO(content)
+    @property
+    def _aliases(self) -> dict[str, str]:
+        return tag_aliases(self.tag_stem)
 
+    def _unpacked(self, files: DataFrame) -> Dump:
+        home = f"{self.scratch}/dump-{uuid.uuid4().hex}" if self.scratch else scratch_folder(files.sparkSession, "dump")
+        return self.unpack(files, home, self.tag_stem)
 
-def _open_files(batch: pa.RecordBatch, folder: str | None, aliases: Mapping[str, str]) -> Iterator[XmlFile]:
-    filesystem, root = open_folder(folder) if folder else (None, None)
-    for index in range(len(batch)):
-        (row,) = batch.slice(index, 1).to_pylist()
-        if folder:
-            open_file = partial(filesystem.open_input_file, path_inside(root, row["path"]))
-        else:
-            open_file = partial(_open_content, row["content"])
-        yield XmlFile(open_file, row.get("encoding"), aliases)
+    def _read(
+        self, rows_of: Callable[[Iterator[Part]], Iterator[tuple]], schema: str, shapes: Shapes | None = None
+    ) -> DataFrame:
+        """Read all parts, or those of the filetypes that there are shapes for."""
+        wanted = "true" if shapes is None else f"filetype IN ({literals([None, *(name for name, _ in shapes)])})"
+        return read_parts(self.parts.where(wanted), self._aliases, rows_of, schema)
+
+
+def _task_count(spark: SparkSession, xml_bytes: int) -> int:
+    return task_count(spark, xml_bytes, LEAST_XML_BYTES_PER_TASK, MOST_XML_BYTES_PER_TASK)
+
+
+def _located(files: DataFrame, folder: str) -> DataFrame:
+    location = {"folder": literal(full_uri(files.sparkSession, folder)), "path": "path"}
+    return files.selectExpr("*", f"{struct_of(location)} AS location")
+
+
+def _as_bytes(files: DataFrame) -> DataFrame:
+    """A file that has been decoded to text is no longer in the encoding that it declares."""
+    if dict(files.dtypes)["content"] != "binary":
+        return files.withColumns({"content": F.col("content").cast("binary"), "encoding": F.lit("utf-8")})
+    return files if "encoding" in files.columns else files.selectExpr("*", f"{NO_TEXT} AS encoding")
+
+
+def _roots(parts: Iterator[Part]) -> Iterator[tuple]:
+    return ((part.index, part.file.root) for part in parts)
+
+
+def _shapes(current: Trees, legacy: Trees) -> Shapes:
+    """The names in each tree as nested dicts."""
+
+    def shape(node: Node) -> Shape:
+        return {child.name: shape(child) for child in node.children}
+
+    by_version = {False: current, True: legacy}
+    return {(kind.name, old): shape(tree) for old, trees in by_version.items() for kind, tree in trees.items()}

@@ -1,4 +1,4 @@
-"""The part of reading XML that runs in Python tasks: checking a file and cutting it into records.
+"""The part of reading XML that runs in Python tasks: checking a file, or a span of it, and cutting out its records.
 
 Spark's XML source can't do this step. It accepts some damaged files, drops unknown elements without a trace and
 forgets the order of differently named siblings. Everything that interprets a record happens in Spark afterwards.
@@ -7,17 +7,24 @@ forgets the order of differently named siblings. Everything that interprets a re
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO
+from functools import cached_property
+from io import SEEK_END
+from typing import Any, BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers.expat import ExpatError, ParserCreate, XMLParserType
+from xml.parsers.expat import ErrorString, ExpatError, ParserCreate, XMLParserType
 
 from aidloom.functions.lexical import WHITE_SPACE
 from aidloom.functions.names import TEXT
 
 HEAD_BYTES = 512
-CHUNK_BYTES = 4 << 20
+SEARCH_BYTES = 64 << 10
+CHUNK_BYTES = 1 << 20
+# What is read from a file of up to this size can wait in memory until the file has ended well.
+HELD_BYTES = 16 << 20
+END_OF_FILE = 1 << 62
 
 # The version of a file that names none, and what the versions that need upgrading start with.
 DEFAULT_VERSION = "1.01"
@@ -26,16 +33,30 @@ LEGACY_VERSIONS = "1"
 Shape = dict[str, "Shape"]
 
 
+class Span(NamedTuple):
+    """Well-formed bytes with so many ``records``: from the file's or a record's start to a record's or the end."""
+
+    start: int
+    end: int
+    records: int
+
+
+class _Reached(Exception):
+    """Stops a parser at the offset of a record."""
+
+
 class XmlFile:
     """One dataset. Creating it reads no further than the root's start tag, which is all that routing needs.
 
-    ``problem`` is the status and reason of a file that can't be read. It is final after `count` or all `records`.
+    ``problem`` is the status and reason with which the latest reading failed, if it did. A span from the middle is
+    parsed behind the file's own head, so its encoding, entities and default attributes apply there too.
     """
 
     def __init__(self, open_file: Callable[[], BinaryIO], encoding: str | None, aliases: Mapping[str, str]):
         self._open = open_file
         self._encoding = encoding
         self._aliases = aliases
+        self._size = self._damaged_at = 0
         self.problem: tuple[str, str] | None = None
         started: list[tuple[str, dict[str, str]]] = []
         parser = ParserCreate(encoding)
@@ -43,35 +64,25 @@ class XmlFile:
         for _ in self._feed(parser, HEAD_BYTES):
             if started:
                 break
-        tag, self.attributes = started[0] if started else (None, {})
-        self.root = aliases.get(tag, tag)
+        self._written_root, self.attributes = started[0] if started else (None, {})
+        self.root = aliases.get(self._written_root, self._written_root)
         self.version = self.attributes.get("version", DEFAULT_VERSION)
         self.legacy = self.version.startswith(LEGACY_VERSIONS)
 
-    def _feed(self, parser: XMLParserType, chunk_bytes: int) -> Iterator[bool]:
-        """Parse the file, saying after each chunk whether it has ended. A problem is noted and stops the reading."""
-        try:
-            with self._open() as stream:
-                chunk = stream.read(chunk_bytes)
-                while following := stream.read(chunk_bytes):
-                    parser.Parse(chunk, False)
-                    yield False
-                    chunk = following
-            parser.Parse(chunk, True)
-            yield True
-        except FileNotFoundError:
-            self.problem = "missing", "the file was not downloaded"
-        except (ExpatError, LookupError, ValueError) as error:
-            self.problem = "malformed", str(error)
+    def scan(self, tag: str | None, start: int = 0, limit: int = END_OF_FILE, end: int = END_OF_FILE) -> Span | None:
+        """Check and count the root's children with the tag, from ``start`` to the first at or after ``limit``.
 
-    def count(self, tag: str | None) -> int:
-        """The number of the root's children with the tag, from a pass that checks the file but builds nothing."""
+        Nothing is built. There is no span if the file is damaged on the way, or if that way leads beyond ``end``.
+        """
         depth = found = 0
+        shift = self._shift(start)
 
         def enter(name: str, _: list[str]) -> None:
             nonlocal depth, found
             depth += 1
             if depth == 2 and self._aliases.get(name, name) == tag:
+                if (offset := parser.CurrentByteIndex + shift) >= limit:
+                    raise _Reached(offset)
                 found += 1
 
         def leave(_: str) -> None:
@@ -81,13 +92,44 @@ class XmlFile:
         parser = ParserCreate(self._encoding)
         parser.ordered_attributes = True
         parser.StartElementHandler, parser.EndElementHandler = enter, leave
-        return found if any(self._feed(parser, CHUNK_BYTES)) else 0
+        try:
+            is_whole = any(self._feed(parser, CHUNK_BYTES, start, end)) and end >= self._size
+        except _Reached as reached:
+            return Span(start, *reached.args, found)
+        return Span(start, END_OF_FILE, found) if is_whole else None
 
-    def records(self, tag: str | None) -> Iterator[Element]:
-        """The root's children with the tag; none at all if the file is damaged anywhere.
+    def guess(self, tag: str, low: int, high: int) -> Span | None:
+        """`scan` up to ``high`` from the first place after ``low`` that looks like a record and lets that succeed.
 
-        Only one chunk's worth is in memory, so a longer file is checked to its end before the first is given out.
+        The place may still lie in a comment or the like, which only the span before it can tell. Such a start could
+        make the rest of the file look like one token, so the scan gives up a range further on.
+        """
+        low, furthest = max(low, len(self._head)), min(END_OF_FILE, 2 * high - low)
+        while (start := self._find_start_tag(tag, low, high)) is not None:
+            if span := self.scan(tag, start, high, furthest):
+                return span
+            low = max(start + 1, self._damaged_at) if self.problem else high
+        return None
+
+    def records(
+        self, tag: str | None, convert: Callable[[Element], Any] = lambda record: record, span: Span | None = None
+    ) -> Iterator[Any]:
+        """The converted children with the tag of a checked span, or of a file; none if that is damaged anywhere.
+
+        A file of up to `HELD_BYTES` is parsed once. A longer one has to be checked first.
         """
+        if span is None and self._size <= HELD_BYTES:
+            held = list(map(convert, self._children(tag)))
+            yield from () if self.problem else held
+        elif span := span or self.scan(tag):
+            given = 0
+            for given, child in enumerate(self._children(tag, span.start, span.end), 1):
+                yield convert(child)
+            if self.problem or given != span.records:
+                raise RuntimeError(f"A file changed while it was read: {span.records} records became {given}")
+
+    def _children(self, tag: str | None, start: int = 0, end: int = END_OF_FILE) -> Iterator[Element]:
+        """Only one chunk's worth of elements is in memory at a time."""
         builder = TreeBuilder()
         document = builder.start("document", {})
         parser = ParserCreate(self._encoding)
@@ -95,9 +137,7 @@ class XmlFile:
         parser.StartElementHandler = builder.start
         parser.EndElementHandler = builder.end
         parser.CharacterDataHandler = builder.data
-        for number, has_ended in enumerate(self._feed(parser, CHUNK_BYTES)):
-            if number == 0 and not has_ended and not any(self._feed(ParserCreate(self._encoding), CHUNK_BYTES)):
-                return
+        for has_ended in self._feed(parser, CHUNK_BYTES, start, end):
             for root in document:
                 finished = slice(None if has_ended else -1)
                 for child in root[finished]:
@@ -107,6 +147,64 @@ class XmlFile:
                         yield child
                 del root[finished]
 
+    def _feed(self, parser: XMLParserType, chunk_bytes: int, start: int = 0, end: int = END_OF_FILE) -> Iterator[bool]:
+        """Parse bytes as a document, saying after each chunk whether it has ended. A problem is noted and stops it."""
+        shift, self.problem = self._shift(start), None
+        try:
+            with self._open() as stream:
+                self._size = stream.seek(0, SEEK_END)
+                parser.Parse(self._head if start else b"", False)
+                stream.seek(min(start, self._size))
+                for offset in range(start, min(end, self._size), chunk_bytes):
+                    parser.Parse(stream.read(min(chunk_bytes, end - offset, self._size - offset)), False)
+                    yield False
+            parser.Parse(self._encoded(f"</{self._written_root}>") if end < self._size else b"", True)
+            yield True
+        except FileNotFoundError:
+            self.problem = "missing", "the file was not downloaded"
+        except ExpatError as error:
+            self._damaged_at = max(0, parser.ErrorByteIndex + shift)
+            self.problem = "malformed", f"{ErrorString(error.code)} at byte {self._damaged_at}"
+        except (LookupError, ValueError) as error:
+            self.problem = "malformed", str(error)
+
+    def _shift(self, start: int) -> int:
+        """What turns the offsets of a parser that begins at ``start`` into those of the file."""
+        return start - len(self._head) if start else 0
+
+    @cached_property
+    def _head(self) -> bytes:
+        """Everything up to the end of the root's start tag."""
+        offsets: list[int] = []
+
+        def note_what_follows(*_: Any) -> None:
+            parser.StartElementHandler = None
+            parser.DefaultHandler = lambda _: offsets.append(parser.CurrentByteIndex)
+
+        parser = ParserCreate(self._encoding)
+        parser.StartElementHandler = note_what_follows
+        for _ in self._feed(parser, HEAD_BYTES):
+            if offsets:
+                break
+        with self._open() as stream:
+            return stream.read(offsets[0] if offsets else 0)
+
+    def _encoded(self, markup: str) -> bytes:
+        """The file's own bytes for markup. All encodings but UTF-16 agree on those, and the head ends with some."""
+        wide = (codec for codec in ("utf-16-le", "utf-16-be") if self._head.endswith(">".encode(codec)))
+        return markup.encode(next(wide, "utf-8"))
+
+    def _find_start_tag(self, tag: str, low: int, high: int) -> int | None:
+        names = [tag, *(alias for alias, meant in self._aliases.items() if meant == tag)]
+        openings = [self._encoded(f"<{name}{after}") for name in names for after in f"{WHITE_SPACE}/>"]
+        pattern, overlap = re.compile(b"|".join(map(re.escape, openings))), max(map(len, openings))
+        with self._open() as stream:
+            for offset in range(low, min(high, self._size), SEARCH_BYTES):
+                stream.seek(offset)
+                if found := pattern.search(stream.read(SEARCH_BYTES + overlap)):
+                    return offset + found.start() if offset + found.start() < high else None
+        return None
+
 
 def own_text(element: Element) -> str | None:
     """An element's character data, untrimmed; none if it is only white space."""

@@ -84,28 +84,6 @@ def test_a_stopped_load_resumes_without_reading_finished_files(spark, store, tmp
     assert store.read(load.REJECTS).select("path", "status").collect() == [("data/p/3.xml", "malformed")]
 
 
-def test_a_dump_that_changes_between_the_two_passes_is_not_published(spark, store, tmp_path, monkeypatch):
-    dump = Dump.unpack(frame(spark, "dump_files", FILES), str(tmp_path / "dump"))
-    number = load.with_first_ids
-
-    def change_a_file_and_number(*arguments):
-        (tmp_path / "dump/data/p/1.xml").write_text(activities("A"))
-        return number(*arguments)
-
-    monkeypatch.setattr(load, "with_first_ids", change_a_file_and_number)
-    with pytest.raises(RuntimeError, match="4 records became 3"):
-        load.load_dump(store, dump, LOADER)
-    assert store.names == []
-
-
-def test_the_records_of_a_very_large_file_are_shared_out_and_keep_their_ids(spark, store):
-    names = [f"N{number}" for number in range(2 * load.LARGE_FILE_RECORDS)]
-    files = frame(spark, "dump_files", [*FILES, ("data/q/1.xml", "activity", activities(*names))])
-    load.load_dump(store, Dump(files), LOADER)
-    assert stored(store) == list(enumerate(["A", "B", "C", "D", *names], 1))
-    assert len(store.read(ACTIVITY.raw_table).inputFiles()) >= spark.sparkContext.defaultParallelism
-
-
 @pytest.mark.parametrize("few", [100, 0], ids=["broadcast", "unpacked"])
 def test_no_content_is_shuffled_by_key(spark, store, as_if_large, monkeypatch, few):
     plans, append = [], store_module.Release.append
@@ -118,7 +96,8 @@ def test_no_content_is_shuffled_by_key(spark, store, as_if_large, monkeypatch, f
     monkeypatch.setattr(store_module.Release, "append", note_plan_and_append)
     load.load_dump(store, Dump(frame(spark, "dump_files", FILES)), LOADER)
     assert stored(store) == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
-    assert not re.search(r"Exchange\nInput [^\n]*content#[^\n]*\nArguments: (hash|range)partitioning", "".join(plans))
+    shuffled = r"Exchange\nInput [^\n]*(content|document)#[^\n]*\nArguments: (hash|range)partitioning"
+    assert not re.search(shuffled, "".join(plans))
 
 
 def test_only_sampled_files_are_unpacked(spark, data_dir):

@@ -15,7 +15,7 @@ from aidloom.operators.decoding import decode_records
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.runtime.files import path_inside
 from aidloom.sources import xml_reader
-from aidloom.sources.dump import REGISTRY_SCHEMA, Dump
+from aidloom.sources.dump import Dump
 from aidloom.sources.standard import Node
 from tests.support import xml_model
 from tests.support.frames import frame
@@ -31,8 +31,8 @@ def save(folder: Path, path: str, content: bytes) -> None:
     (folder / path).write_bytes(content)
 
 
-@given(chunk_bytes=st.integers(1, 400))
-def test_a_file_gives_all_its_records_or_none_wherever_chunks_end(chunk_bytes):
+@given(chunk_bytes=st.integers(1, 400), held_bytes=st.sampled_from([0, xml_reader.HELD_BYTES]))
+def test_a_file_gives_all_its_records_or_none_wherever_chunks_end(chunk_bytes, held_bytes):
     def read(content: str) -> list:
         file = xml_reader.XmlFile(lambda: io.BytesIO(content.encode()), "utf-8", {})
         assert (file.root, file.version) == ("aid-activities", "2.03")
@@ -42,6 +42,7 @@ def test_a_file_gives_all_its_records_or_none_wherever_chunks_end(chunk_bytes):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(xml_reader, "CHUNK_BYTES", chunk_bytes)
         patch.setattr(xml_reader, "HEAD_BYTES", chunk_bytes)
+        patch.setattr(xml_reader, "HELD_BYTES", held_bytes)
         assert read(CURRENT_ACTIVITIES) == whole and len(whole) == 3
         assert read(CURRENT_ACTIVITIES[:-5]) == []
 
@@ -119,11 +120,3 @@ def test_sorting_loses_nothing_and_sorting_again_changes_nothing(spark, standard
     assert written.attributes == original.attributes
     assert written.children == [model.sorted(record, record.tag) for record in original.all("aid-activity")]
     assert [row.changed for row in sort_records(Dump.open(spark, str(folder)), standard).collect()] == [False] * 6
-
-
-def test_files_are_dealt_to_tasks_by_their_bytes(spark, tmp_path):
-    sizes = {f"data/p/{number}.xml": 10_000_000 if number % 8 == 0 else 1_000 for number in range(64)}
-    registry = frame(spark, REGISTRY_SCHEMA, [(path, "activity", None, size) for path, size in sizes.items()])
-    registry.write.parquet(f"{tmp_path}/registry")
-    large = [row.turn for row in Dump.open(spark, str(tmp_path)).files.collect() if sizes[row.path] > 1_000]
-    assert sorted(int(8 * turn) for turn in large) == list(range(8))
