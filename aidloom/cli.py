@@ -14,8 +14,9 @@ from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.plans.export import FORMATS, export_all
 from aidloom.plans.load import FILES_PER_STEP, Loader, merge_updates, resume_load
 from aidloom.plans.refresh import OPTIONAL_INPUTS, RefreshOptions, Source, full_refresh, rebuild_tables
+from aidloom.plans.restore import RESTORABLE, restore_export
 from aidloom.queries.index import Query, all_queries
-from aidloom.runtime.scratch import remove_scratch
+from aidloom.runtime.scratch import remove_scratch, stage
 from aidloom.runtime.session import build_session
 from aidloom.sinks.database import Database
 from aidloom.sinks.store import Store
@@ -45,7 +46,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild all tables and exports from a dump."""
+    """Rebuild all tables and exports from a dump; after a failure, run it again to go on."""
     options = RefreshOptions(
         rate_month=args.rate_month,
         lossy=args.lossy,
@@ -55,6 +56,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         formats=args.formats,
         database=_database(spark, args),
         destination=args.destination,
+        index_keys=args.index_keys,
+        resume=args.resume,
     )
     full_refresh(_source(spark, args), args.target, args.as_of, args.sample, options)
 
@@ -80,7 +83,13 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published tables in every format."""
     exports = Store(spark, f"{args.target}/exports")
-    export_all(_tables(spark, args), exports, _database(spark, args), args.destination, args.formats)
+    delivery = args.destination, args.formats, args.resume, args.index_keys
+    export_all(_tables(spark, args), exports, _database(spark, args), *delivery)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn downloaded exports back into typed tables that SQL can query."""
+    restore_export(spark, args.exports, args.format, _tables(spark, args), args.namespace)
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +102,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a dump's current records to a new dump, with their elements in the standard's order."""
     dump = Dump.open(spark, args.source, args.tag_stem)
-    write_sorted_dump(sort_records(dump, _standard(spark, args)), args.sorted_dump)
+    write_sorted_dump(stage(sort_records(dump, _standard(spark, args)), "sorted-records"), args.sorted_dump)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,9 +126,11 @@ def _list_queries() -> None:
         print(f"{name:40} {query.__doc__.splitlines()[0]}")
 
 
+_ON_BY_DEFAULT = {"action": argparse.BooleanOptionalAction, "default": True}
 _ARGUMENTS = {
     "source": {"help": "folder with the dump, its side files and schema_nodes.parquet"},
     "target": {"help": "folder for the tables and exports"},
+    "exports": {"help": "folder of exports, as written or delivered"},
     "updates": {"help": "Parquet table of file updates"},
     "sorted_dump": {"help": "new folder for the sorted files"},
     "name": {"type": _named_query, "help": "a query, such as reports.usd_by_sector_country"},
@@ -132,22 +143,25 @@ _ARGUMENTS = {
     "--keep-extensions": {"action": "store_true", "help": "give publishers' own elements columns and tables"},
     "--files-per-step": {"type": int, "default": FILES_PER_STEP, "help": "publish after so many files"},
     "--namespace": {"help": "database of Spark's catalog in which to register the tables"},
-    "--export": {"action": argparse.BooleanOptionalAction, "default": True},
+    "--export": _ON_BY_DEFAULT,
     "--formats": {"nargs": "+", "choices": FORMATS, "default": FORMATS, "help": "the formats to export (default: all)"},
     "--without": {"nargs": "+", "choices": OPTIONAL_INPUTS, "default": (), "help": "side files to do without"},
     "--database-url": {"help": "JDBC URL of the database to export to"},
-    "--index-keys": {"action": "store_true", "help": "index the link columns in that database"},
+    "--index-keys": {**_ON_BY_DEFAULT, "help": "index the link columns in the exported database"},
+    "--resume": {**_ON_BY_DEFAULT, "help": "take over the finished stages of an attempt that stopped"},
+    "--format": {"choices": RESTORABLE, "default": "dump", "help": "the export to restore from"},
     "--destination": {"help": "folder to copy the exports to"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
 }
 
 _COMMANDS = {
     _refresh: """source target --tag-stem --as-of --rate-month --sample --lossy --keep-extensions --namespace
-                 --without --export --formats --database-url --index-keys --destination""",
+                 --without --export --formats --database-url --index-keys --destination --resume""",
     _load: "source target --tag-stem --lossy --keep-extensions --files-per-step",
     _merge: "source target updates --tag-stem --lossy --keep-extensions",
     _process: "source target --tag-stem --as-of --rate-month --namespace --without",
-    _export: "target --formats --database-url --index-keys --destination",
+    _export: "target --formats --database-url --index-keys --destination --resume",
+    _restore: "exports target --format --namespace",
     _superseded: "target",
     _sort: "source sorted_dump --tag-stem",
     _query: "name data_dir --output",

@@ -1,6 +1,6 @@
 """What `aidloom.queries.exporting` reads back from its exports, in DuckDB's SQL."""
 
-from aidloom.queries.cataloguing_sql import FIELD_CATALOG, TYPED_COLUMNS
+from aidloom.queries.cataloguing_sql import FIELD_CATALOG, TABLE_CATALOG, TYPED_COLUMNS, TYPED_VALUES
 
 DISTINCT_IDENTIFIERS = "SELECT DISTINCT aididentifier FROM activities"
 
@@ -11,8 +11,9 @@ SELECT _link, aididentifier, transactiontype_code, transactiondate_isodate, valu
 FROM aid_transactions
 """
 
-DATABASE_COLUMNS = f"""
-SELECT IF(c.table_name = 'transaction', 'trans', regexp_replace(lower(c.table_name), '[^a-z0-9]+', '_', 'g'))
+STORED_COLUMNS = f"""
+SELECT c.table_name AS object_type, field AS key,
+       IF(c.table_name = 'transaction', 'trans', regexp_replace(lower(c.table_name), '[^a-z0-9]+', '_', 'g'))
            AS table_name,
        position,
        IF(position = min(position) OVER (PARTITION BY c.table_name, lower(field)), field, field || '_' || position)
@@ -21,6 +22,32 @@ SELECT IF(c.table_name = 'transaction', 'trans', regexp_replace(lower(c.table_na
 FROM ({TYPED_COLUMNS}) c
 """
 
+DATABASE_COLUMNS = f"SELECT * EXCLUDE (object_type, key) FROM ({STORED_COLUMNS})"
+
+LINK_INDEXES = f"""
+WITH links AS (
+    SELECT object_type, key, count(*) AS uses FROM ({TYPED_VALUES})
+    WHERE starts_with(key, '_link') AND value_type != 'null' GROUP BY object_type, key, text
+)
+SELECT table_name, column_name, table_name || '_' || column_name AS index_name,
+       sum(uses)::BIGINT AS filled, count(*) AS links, max(uses) AS most_rows
+FROM ({STORED_COLUMNS}) JOIN links USING (object_type, key)
+GROUP BY table_name, column_name
+"""
+
+RESTORED_COLUMNS = f"""
+WITH sizes AS (
+    SELECT object_type AS table_name, key AS field, sum(length(text)) AS of_texts,
+           sum(length(array_to_string(from_json(IF(value_type = 'array', text, NULL), '["VARCHAR"]'), ''))) AS of_items
+    FROM ({TYPED_VALUES}) GROUP BY ALL
+)
+SELECT format, c.* EXCLUDE (format, schema_docs, longest),
+       CASE WHEN type = 'array' THEN coalesce(of_items, 0) WHEN longest IS NOT NULL THEN of_texts END::BIGINT
+           AS characters
+FROM (SELECT *, unnest(['dump', 'csv']) AS format FROM ({TYPED_COLUMNS})) c JOIN sizes USING (table_name, field)
+WHERE format = 'dump' OR table_name IN (SELECT table_name FROM ({TABLE_CATALOG}))
+"""
+
 PORTABLE_COLUMNS = rf"""
 SELECT table_name, position, regexp_replace(field, '[^\pL\pN_]', '', 'g') AS column_name,
        CASE type WHEN 'number' THEN 'double' WHEN 'datetime' THEN 'string' ELSE type END AS stored_type,

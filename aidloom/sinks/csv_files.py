@@ -22,7 +22,7 @@ def reading_options() -> dict[str, str | bool]:
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write gzipped parts with a header each. Lists become JSON text and timestamps ``YYYY-MM-DD hh:mm:ss``."""
-    texts = {column.name: _as_text(column) for column in table.schema}
+    texts = {column.name: as_text(column) for column in table.schema}
     writer = spread(table).selectExpr(*named(texts)).write.options(**NO_MARKER)
     writer.csv(folder, compression="gzip", lineSep="\n", **_DIALECT)
 
@@ -34,7 +34,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return rows.selectExpr(*named({column.name: _from_text(column) for column in schema}))
 
 
-def _as_text(column: StructField) -> str:
+def as_text(column: StructField) -> str:
+    """A column's values as they are exported."""
     name = quote(column.name)
     return f"to_json({name})" if isinstance(column.dataType, ArrayType) else f"CAST({name} AS STRING)"
 

@@ -30,6 +30,8 @@ STREAMS = "streams.d"
 # A table is rewritten once this many upserts and deletes lie on top of it.
 MAX_CHANGES = 32
 
+_made: dict[str, set[str]] = {}
+
 
 def read_folders(
     spark: SparkSession, folders: Mapping[str, str], file_format: str, schema: str, **options: str | bool
@@ -69,6 +71,17 @@ class Tables:
         """Small facts that are published together with the tables, such as the next free record id."""
         return self._manifest["state"]
 
+    @property
+    def folders(self) -> set[str]:
+        """Every folder that holds a part of these tables."""
+        parts = (part for table in self._manifest["tables"].values() for part in table["parts"])
+        return {f"{self.root}/{part['folder']}" for part in parts}
+
+    @property
+    def made_here(self) -> set[str]:
+        """The folders below the root that this very process has made."""
+        return _made.setdefault(self.root, set())
+
     def schema(self, name: str) -> StructType:
         """A table's columns."""
         return StructType.fromJson(self._manifest["tables"][name]["schema"])
@@ -117,7 +130,9 @@ class Release(Tables):
         """Versions sort in the order they were written, and never equal those of a run that stopped."""
         with self._lock:
             self._writes += 1
-            return f"{folder_name(name)}/{self.number:08d}-{self._writes:06d}-{uuid.uuid4().hex[:12]}"
+            folder = f"{folder_name(name)}/{self.number:08d}-{self._writes:06d}-{uuid.uuid4().hex[:12]}"
+        self.made_here.add(f"{self.root}/{folder}")
+        return folder
 
     def _save(self, name: str, rows: DataFrame, keep: bool, **details: Any) -> DataFrame:
         if keep and name in self:
@@ -166,6 +181,17 @@ class Release(Tables):
         for name in names:
             self._manifest["tables"][name] = {**source._manifest["tables"][name], **self._manifest["tables"][name]}
 
+    def excerpt(self, only: str | None = None) -> dict[str, Any]:
+        """What has been written so far, or ``only`` one entry of it, for another attempt to `adopt`."""
+        if only is None:
+            return self._manifest
+        return {"tables": {only: self._manifest["tables"][only]} if only in self else {}, "state": {}}
+
+    def adopt(self, excerpt: Mapping[str, Any]) -> None:
+        """List folders that an earlier attempt at this release wrote."""
+        for section in ("tables", "state"):
+            self._manifest[section].update(excerpt[section])
+
     def withdraw(self, name: str) -> None:
         """Stop listing a table."""
         self._manifest["tables"].pop(name, None)
@@ -208,11 +234,11 @@ class Store(Tables):
         """The folders of earlier and stopped runs that no current table uses."""
         if not self.number:
             return []
-        current = {part["folder"] for table in self._manifest["tables"].values() for part in table["parts"]}
-        return [
+        versions = {
             f"{self.root}/{table}/{version}"
             for table in subfolders(self.spark, self.root)
             if table == folder_name(table)
             for version in subfolders(self.spark, f"{self.root}/{table}")
-            if version[:8].isdigit() and int(version[:8]) <= self.number and f"{table}/{version}" not in current
-        ]
+            if version[:8].isdigit() and int(version[:8]) <= self.number
+        }
+        return sorted(versions - self.folders)

@@ -234,6 +234,22 @@ def test_a_second_database_export_drops_only_its_own_earlier_tables(spark, tmp_p
     database.close()
 
 
+def test_every_link_column_is_indexed_once_and_keeps_its_nulls(spark, data_dir, store, tmp_path):
+    long_name = "_link_" + "é" * 70
+    rows = [{"_link": "1", "_link_parent": "gone", "_link_Parent": ["a"], long_name: 2}, {"_link": "2", "_Link": "x"}]
+    objects = frame(spark, "raw_objects", [{"object_type": "transaction", "object": json.dumps(row)} for row in rows])
+    inputs, database = Inputs(spark, data_dir), EmbeddedDatabase(spark, f"{tmp_path}/database")
+    with store.replace() as release:
+        materialize_tables(release, objects, inputs["schema_nodes"], inputs.metadata())
+    for _ in range(2):
+        export.Exporter(store).database(database)
+    *named, (longest, shortened) = sorted(database.indexes("trans"))
+    assert named == [(column, f"trans_{column}") for column in ("_link", "_link_Parent", "_link_parent_2")]
+    assert longest == long_name and len(shortened.encode()) <= 128
+    assert sorted(database.read("trans").collect()) == [("1", '["a"]', "gone", 2, None), ("2", None, None, None, "x")]
+    database.close()
+
+
 def test_a_table_whose_rows_were_inserted_twice_is_loaded_again(spark, tmp_path, monkeypatch):
     database = EmbeddedDatabase(spark, str(tmp_path))
 
