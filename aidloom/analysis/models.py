@@ -21,11 +21,7 @@ from aidloom.runtime.session import for_each
 
 log = logging.getLogger(__name__)
 
-# Words are hashed into this many features; into fewer if there are few titles or the model would get too many weights.
-WORD_FEATURES = 1 << 18
-FEATURES_PER_TITLE = 8
-MODEL_WEIGHTS = 1 << 22
-
+WORD_FEATURES = 1 << 14
 SMOOTHING = 0.3
 FAMILIES = 5
 CLUSTERING_SEEDS = (1, 2, 3, 4)
@@ -37,13 +33,13 @@ def _categories(sectors: DataFrame) -> DataFrame:
 
 
 def predict_sectors(
-    activities: DataFrame, sectors: DataFrame, weights: int = MODEL_WEIGHTS
+    activities: DataFrame, sectors: DataFrame, features: int = WORD_FEATURES
 ) -> tuple[DataFrame, float | None]:
     """A ``predicted`` category for every activity from its title, and the accuracy on the held-out activities.
 
     An activity is labelled if all its sectors are in one category. Every fifth labelled one is held out; a multinomial
-    naive Bayes model learns from the rest in a single pass. Words are hashed, so every one of them reaches a model
-    of about ``weights`` numbers and no vocabulary is built.
+    naive Bayes model learns from the rest in a single pass. Words are hashed into ``features`` slots, so every one of
+    them reaches the model and no vocabulary is built. The model holds one number per slot and category.
     """
     labels = summarise(_categories(sectors), ["_link_activity"], label="min(category)", other="max(category)")
     examples = activities.join(labels.where("label = other"), "_link_activity", "left").selectExpr(
@@ -53,14 +49,11 @@ def predict_sectors(
                 WHEN right(_link_activity, 1) IN ('0', '5') THEN 'test' ELSE 'train' END AS role""",
         "coalesce(title_narrative, '') AS title",
     )
-    taught = "IF(role = 'train', label, NULL)"
-    figures = f"array(count({taught}), approx_count_distinct({taught}))"
-    examples, (training_rows, categories) = stage_and_measure(examples, "examples", figures)
+    examples, training_rows = stage_and_measure(examples, "examples", "count_if(role = 'train')")
     columns = ["_link_activity", "label", "role"]
     if not training_rows:
         return examples.selectExpr(*columns, "string(NULL) AS predicted", "0D AS confidence"), None
 
-    features = min(WORD_FEATURES, 1 + weights // categories, FEATURES_PER_TITLE * training_rows)
     stages = [
         StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
