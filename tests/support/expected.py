@@ -161,6 +161,29 @@ def dump_changes(data_dir):
             yield name, change, *(figure for pair in zip(old, new) for figure in pair)
 
 
+def activity_history(data_dir):
+    def content(element):
+        attributes = {name: value for name, value in element.attributes.items() if name.split(":")[0] != "xmlns"}
+        return element.tag, attributes, element.text, [content(child) for child in element.children]
+
+    states = defaultdict(dict, {file.path: {None: file} for file in files(data_dir)})
+    for row in sorted(table_rows(data_dir, "file_updates"), key=lambda row: (row["fetched_at"], row["update_id"])):
+        fetched = row if row["action"] == "put" else row | {"content": None}
+        states[row["path"]][row["fetched_at"]] = xml_model.File(fetched)
+    for path, by_time in states.items():
+        revisions, held = defaultdict(list), {}
+        for time, file in by_time.items():
+            found = (record for _, _, record in records([file], "activity"))
+            groups = {name: own for name, own in _grouped(found, lambda r: r.first_text("aid-identifier")) if name}
+            before, held = held, {name: list(map(content, own)) for name, own in groups.items()}
+            for name in (name for name in before if before[name] != held.get(name)):
+                revisions[name][-1][1:3] = time, "changed" if name in held else "removed"
+            for name in (name for name in held if before.get(name) != held[name]):
+                transactions = sum(len(record.all("transaction")) for record in groups[name])
+                revisions[name].append([time, None, None, len(groups[name]), transactions])
+        yield from ((path, name, n, *revision) for name, own in revisions.items() for n, revision in enumerate(own, 1))
+
+
 def load_dump(data_dir):
     """With the number of error lines in place of their wording."""
     standard, ids = Standard(data_dir), {(path, pos): number for path, pos, _, number in assign_record_ids(data_dir)}

@@ -60,6 +60,8 @@ WITH_SQL = {
     exporting.export_relational: exporting_sql.DATABASE_COLUMNS,
     exporting.export_portable: exporting_sql.PORTABLE_COLUMNS,
     exporting.export_all: exporting_sql.EXPORT_SIZES,
+    exporting.index_link_columns: exporting_sql.LINK_INDEXES,
+    exporting.restore_exports: exporting_sql.RESTORED_COLUMNS,
     exporting.country_extracts: exporting_sql.COUNTRY_EXTRACT_SIZES,
     reports.usd_by_sector_country: reports_sql.DOLLARS_BY_SECTOR_AND_COUNTRY,
     reports.top_funders_by_country: reports_sql.TOP_FUNDERS,
@@ -97,6 +99,7 @@ WITH_MODEL = [
     refreshing.load_dump,
     refreshing.process_records,
     refreshing.merge_file_updates,
+    refreshing.activity_history,
     reading.scan_xml_records,
     reading.split_malformed,
     reading.route_by_version,
