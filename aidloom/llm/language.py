@@ -129,12 +129,13 @@ def train_language_network(
 
     Rows with a null id or language are not learned from. Without any other, the network knows no language.
     """
-    examples = sample_examples(docs, docs.selectExpr("doc_id", "lang AS label"), WINDOW, max_rows)
+    labels = docs.selectExpr("doc_id", "lang AS label")
+    examples = sample_examples(docs, labels, max_rows, steps * BATCH_WINDOWS, 1, WINDOW)
     random = np.random.default_rng(seed)
     network = LanguageNetwork.untrained(examples.labels, units, random)
 
     def gradients() -> Weights:
-        windows, labels = examples.draw(random, BATCH_WINDOWS, 1)
+        windows, labels = examples.draw(random, BATCH_WINDOWS)
         # Some windows are cut short, as the last one of a text is.
         ends = random.integers(1, 6 * WINDOW, (BATCH_WINDOWS, 1))
         return network.gradients(np.where(np.arange(WINDOW) < ends, windows[:, 0], PAD), labels)

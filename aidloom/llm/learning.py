@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import Any, NamedTuple
+import math
+from collections.abc import Callable
+from itertools import cycle
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 from aidloom.functions.sql import translate
 from aidloom.llm.batches import Texts
 from aidloom.llm.documents import TEXT_BYTES
+from aidloom.runtime.scratch import workspace
 from aidloom.runtime.sizing import collect_bounded
 
 # The symbol after the end of a text, beside the 256 bytes.
 PAD = 256
 SYMBOLS = 257
-WINDOWS_PER_EXAMPLE = 8
 
 Weights = dict[str, np.ndarray]
 
@@ -32,50 +34,58 @@ def windows_at(texts: Texts, owners: np.ndarray, offsets: np.ndarray, size: int)
     return symbols
 
 
-class Examples(NamedTuple):
-    """The sorted ``labels``, and for each an array of its documents' windows: document, window, position."""
+class Examples:
+    """The sorted ``labels``, how many ``documents`` stand for each, and its ``windows``: draw, window, position."""
 
-    labels: list[Any]
-    windows: list[np.ndarray]
+    def __init__(self, documents: dict[Any, int], windows: list[np.ndarray]):
+        self.labels, self.documents, self.windows = list(documents), documents, windows
+        self._unused = list(map(cycle, windows))
 
-    def draw(self, random: np.random.Generator, documents: int, each: int) -> tuple[np.ndarray, np.ndarray]:
-        """A batch in which all labels are equally likely: ``each`` windows per document, and its label's number."""
-        numbers = random.integers(len(self.labels), size=documents)
-        rows = random.integers(np.array([len(windows) for windows in self.windows])[numbers])
-        picks = random.integers(WINDOWS_PER_EXAMPLE, size=(documents, each))
-        return np.stack([self.windows[number][row, pick] for number, row, pick in zip(numbers, rows, picks)]), numbers
+    def draw(self, random: np.random.Generator, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """A batch in which all labels are equally likely: the next windows of each document, and its label's number."""
+        numbers = random.integers(len(self.labels), size=count)
+        return np.stack([next(self._unused[number]) for number in numbers]), numbers
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, size: int, max_rows: int) -> Examples:
-    """Windows from all over the texts of at most ``max_rows`` documents, with an equal quota for each ``label``.
+def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, draws: int, each: int, size: int) -> Examples:
+    """All that a training will see: about ``draws`` times, a document and ``each`` fresh windows of ``size`` bytes.
 
-    Documents are chosen by a hash of ``doc_id``, so the sample doesn't depend on partitioning. It is drawn before the
-    texts are joined, which bounds both what is broadcast and what is collected. Null ids and labels are passed over.
+    At most ``max_rows`` documents are chosen, with an equal quota for each ``label``, and kept whole. Every window is
+    cut anew from any offset, so any byte of them may be learned from, and what is collected doesn't depend on their
+    length. All choices go by hashes, and so don't depend on partitioning. Null ids and labels are passed over.
     """
     labels = labels.select("doc_id", "label").dropna()
-    counts = dict(collect_bounded(labels.groupBy("label").count(), max_rows, "labels"))
-    if not counts:
-        return Examples([], [])
+    if not (counts := _label_counts(labels, max_rows)):
+        return Examples({}, [])
     turn = f"shiftrightunsigned(xxhash64(doc_id), 1) / pow(2, 63) * {translate('label', counts)}"
     chosen = labels.selectExpr("*", f"{turn} AS turn").where(f"turn <= {max_rows / len(counts)}").distinct()
     chosen = chosen.orderBy("turn", "label").limit(max_rows)
-
-    room = f"bigint(greatest(length(text) - {size}, 0))"
-    windows = (
-        f"substring(text, 1 + {room} * {number} DIV {WINDOWS_PER_EXAMPLE - 1}, {size})"
-        for number in range(WINDOWS_PER_EXAMPLE)
-    )
     texts = docs.selectExpr("doc_id", f"{TEXT_BYTES} AS text").join(F.broadcast(chosen), "doc_id")
-    cut = texts.selectExpr("turn", "label", f"array({', '.join(windows)}) AS windows")
-    rows = cut.orderBy(*cut.columns).limit(max_rows).collect()
-    found = sorted({row.label for row in rows})
-    return Examples(found, [_stacked((row.windows for row in rows if row.label == label), size) for label in found])
-
 
-def _stacked(documents: Iterable[list[bytes]], size: int) -> np.ndarray:
-    texts = Texts.of(pa.array([window for windows in documents for window in windows], pa.binary()))
-    owners = np.arange(len(texts.lengths))
-    return windows_at(texts, owners, np.zeros_like(owners), size).reshape(-1, WINDOWS_PER_EXAMPLE, size)
+    with workspace(docs.sparkSession, "examples") as work:
+        texts = work.stage(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        if not (documents := _label_counts(texts, max_rows)):
+            return Examples({}, [])
+        turns = {label: math.ceil(draws / len(documents) / count) for label, count in documents.items()}
+        # Offsets beyond either end are moved to it, or the first and last bytes would hardly ever be seen.
+        room = f"greatest(length(text) - {size}, 0)"
+        offset = f"pmod(xxhash64(doc_id, turn, number), {room} + {size}) - {size // 2}"
+        window = f"substring(text, 1 + int(least(greatest({offset}, 0), {room})), {size})"
+        drawn = texts.selectExpr("*", f"explode(sequence(1, {translate('label', turns)})) AS turn").selectExpr(
+            "label", "xxhash64(turn, doc_id) AS lot", f"transform(sequence(1, {each}), number -> {window}) AS windows"
+        )
+        rows = drawn.toArrow().sort_by("lot")
+
+    def stacked(label: Any) -> np.ndarray:
+        cut = Texts.of(rows.filter(pc.field("label") == label)["windows"].combine_chunks().flatten())
+        owners = np.arange(len(cut.lengths))
+        return windows_at(cut, owners, np.zeros_like(owners), size).reshape(-1, each, size)
+
+    return Examples(documents, list(map(stacked, documents)))
+
+
+def _label_counts(rows: DataFrame, most: int) -> dict[Any, int]:
+    return dict(sorted(collect_bounded(rows.groupBy("label").count(), most, "labels")))
 
 
 def initial(random: np.random.Generator, spread: float, *shape: int) -> np.ndarray:

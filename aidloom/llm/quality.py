@@ -118,12 +118,12 @@ def train_quality_network(
     nothing is learned and every text scores one half.
     """
     usable = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
-    examples = sample_examples(docs, usable, CHUNK, max_rows)
+    examples = sample_examples(docs, usable, max_rows, steps * BATCH_DOCUMENTS, CHUNKS_PER_DOCUMENT, CHUNK)
     random = np.random.default_rng(seed)
     network = QualityNetwork.untrained(filters, random)
 
     def gradients() -> Weights:
-        documents, is_good = examples.draw(random, BATCH_DOCUMENTS, CHUNKS_PER_DOCUMENT)
+        documents, is_good = examples.draw(random, BATCH_DOCUMENTS)
         for chunks in documents[: round(respelt * BATCH_DOCUMENTS)]:
             chunks[:] = _shuffled_alphabet(random)[chunks]
         return network.gradients(documents, is_good)

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from aidloom.llm import queries
-from aidloom.llm.language import LanguageNetwork, identify_languages, train_language_network
-from aidloom.llm.learning import PAD, sample_examples, sigmoid
-from aidloom.llm.quality import QualityNetwork, drop_low_quality, score_quality, train_quality_network
+from aidloom.llm.batches import Texts
+from aidloom.llm.language import WINDOW, LanguageNetwork, identify_languages, train_language_network
+from aidloom.llm.learning import PAD, SYMBOLS, sample_examples, sigmoid
+from aidloom.llm.quality import CHUNK, QualityNetwork, drop_low_quality, score_quality, train_quality_network
 from tests.llm.corpora import ODD_ROWS, documents, ids_and_texts, prose
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.frames import frame, plan_of
@@ -64,8 +65,72 @@ def test_the_filters_gradients_equal_finite_differences():
 
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = spark.range(5_000).selectExpr("id AS doc_id", "repeat('ab', 500) AS text", "int(id < 20) AS label")
-    common, rare = sample_examples(docs, docs, 16, max_rows=100).windows
-    assert len(rare) == 20 and 30 <= len(common) <= 80 and common.shape[2] == 16
+    examples = sample_examples(docs, docs, max_rows=100, draws=400, each=3, size=16)
+    assert examples.documents[1] == 20 and 30 <= examples.documents[0] <= 80
+    assert all(200 <= len(windows) < 280 and windows.shape[1:] == (3, 16) for windows in examples.windows)
+
+
+def test_every_byte_of_a_chosen_text_can_be_drawn(spark):
+    docs = frame(spark, "doc_id BIGINT, text BINARY, label INT", [(1, bytes(range(250)), 0)])
+    (windows,) = sample_examples(docs, docs, max_rows=1, draws=2_000, each=1, size=4).windows
+    assert set(windows.ravel()) == set(range(250))
+
+
+def test_junk_is_learned_from_wherever_it_lies_in_long_texts(spark):
+    def text(seed: int) -> bytes:
+        """A bad one is good only around eight evenly spaced places."""
+        good, bad = (np.frombuffer(words(seed, 3_000).encode()[:14_000], np.uint8) for words in (prose, shouted))
+        return np.where((np.arange(14_000) + 40) % 1_982 < 210, good, (bad, good)[seed % 2]).tobytes()
+
+    docs = frame(spark, "doc_id BIGINT, text BINARY, quality INT", [(n, text(n), n % 2) for n in range(60)])
+    network = train_quality_network(docs, docs.where("doc_id < 30"), steps=150)
+    rows = score_quality(docs.where("doc_id >= 30"), network).collect()
+    assert np.mean([(row.score >= 0.5) == row.quality for row in rows]) >= 0.95
+
+
+def with_random_weights(network):
+    random = np.random.default_rng(2)
+    network.weights.update({name: random.normal(0, 0.4, values.shape) for name, values in network.weights.items()})
+    return network
+
+
+@pytest.mark.parametrize("size", [1, WINDOW, 2 * WINDOW + 5])
+def test_language_probabilities_equal_a_loop_over_bytes(size):
+    network = with_random_weights(LanguageNetwork.untrained(["a", "b", "c"], 4, np.random.default_rng(0)))
+    weights, text, total = network.weights, prose(1, 100).encode()[:size], np.zeros(3)
+    for window in (list(text[start : start + WINDOW]) for start in range(0, size, WINDOW)):
+        symbols, logits = window + [PAD] * (WINDOW - len(window)), np.tile(weights["bias"].T, (WINDOW, 1))
+        for way, places in enumerate([range(WINDOW), reversed(range(WINDOW))]):
+            state = np.zeros(4)
+            for place in places:
+                given, fed = weights["inputs"][:, way * SYMBOLS + symbols[place]], state @ weights["recurrent"][:, way]
+                update, reset = 1 / (1 + np.exp(-given[:2] - fed[:2]))
+                state = (1 - update) * state + update * np.tanh(given[2] + reset * fed[2])
+                logits[place] += weights["output"][way] @ state
+        total += sum(np.exp(own) / np.exp(own).sum() for own in logits[: len(window)])
+    assert network.probabilities(Texts.of(pa.array([text])))[0] == pytest.approx(total / size)
+
+
+@pytest.mark.parametrize("size", [0, 3, CHUNK, 3 * CHUNK + 5])
+def test_quality_scores_equal_a_loop_over_bytes(size):
+    network = with_random_weights(QualityNetwork.untrained(5, np.random.default_rng(0)))
+    weights, text, log_odds = network.weights, prose(1, 100).encode()[:size], []
+    for start in {min(start, max(0, size - CHUNK)) for start in range(0, size + 1, CHUNK - 3)}:
+        symbols = [*text[start:], *[PAD] * CHUNK][:CHUNK]
+        responses = [sum(weights["filters"][k, symbols[at + k]] for k in range(4)) for at in range(CHUNK - 3)]
+        hidden = np.maximum(0, np.max(responses, axis=0) @ weights["hidden"] + weights["hidden_bias"])
+        log_odds.append(hidden @ weights["output"] + weights["output_bias"])
+    assert network.probabilities(Texts.of(pa.array([text])))[0] == pytest.approx(1 / (1 + np.exp(-np.mean(log_odds))))
+
+
+def test_tied_languages_go_by_name_and_a_score_of_one_half_counts_as_good(spark, tmp_path):
+    network = LanguageNetwork.untrained(["de", "en"], 4, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    docs = documents(spark, [(1, "text")]).select("doc_id", "text")
+    assert identify_languages(docs, network).first()[2:] == ("de", 0.5)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.quality_scores(spark, str(tmp_path)).first()[2:] == (0.5, 1)
 
 
 def test_languages_of_odd_rows(spark):
