@@ -4,14 +4,15 @@ A document is cut into full windows and one tail. How to combine the tails depen
 of each length, so the plan is made from a histogram no larger than the window, however many documents there are. Spark
 then numbers the tails of each length and looks up their places in the plan.
 
-Some lengths fill no window well, such as those of many copies just over half of one. On request, those windows alone
-are pushed together, which cuts a tail wherever a sequence ends.
+Some lengths fill no window well, such as those of many copies just over half of one. On request, some tails of such a
+length are cut in two, and both pieces go back into the histogram. Every window is still filled by the same search.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,17 @@ from aidloom.runtime.sizing import local_rows
 PIECE_SCHEMA = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"""
 _PLAN_SCHEMA = """
-    tail BIGINT, first_rank BIGINT, end_rank BIGINT, per_pattern BIGINT, first_position BIGINT, stride BIGINT,
-    windows_before BIGINT"""
+    tail BIGINT, first_rank BIGINT, end_rank BIGINT, skipped BIGINT,
+    length BIGINT, first_turn BIGINT, per_window BIGINT, first_position BIGINT, windows_before BIGINT"""
+
+
+class _Lot(NamedTuple):
+    """Pieces that start ``skipped`` ids into the tails of one length, one in each tail of a range of ranks."""
+
+    tail: int
+    first_rank: int
+    end_rank: int
+    skipped: int
 
 
 def pack_documents(
@@ -107,16 +117,31 @@ def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:
     return taken
 
 
-def least_slack_patterns(counts: Mapping[int, int], window: int) -> Iterator[tuple[Counter[int], int]]:
+def least_slack_patterns(
+    counts: Mapping[int, int], window: int, max_slack: float = 1.0, cut: Callable[[int, int, int], None] | None = None
+) -> Iterator[tuple[Counter[int], int]]:
     """Multisets of lengths that use up ``counts``, each with the number of windows that it fills.
 
     The longest item that is left always goes first, and long items are tried first, which saves the short ones for
     later gaps. A pattern is repeated until one of its lengths runs short, so their number depends only on the window.
+
+    If the best pattern leaves more than ``max_slack`` while other items wait, just enough items of the longest length
+    are cut that their heads fill the gaps which the others leave. ``cut`` is told the length, the head and how many.
     """
-    stock = {length: count for length, count in sorted(counts.items(), reverse=True) if count}
+    stock = +Counter(counts)
     while stock:
-        longest = next(iter(stock))
-        pattern = Counter([longest]) + closest_fill(stock | {longest: stock[longest] - 1}, window - longest)
+        longest = max(stock)
+        others = dict(sorted(stock.items(), reverse=True)) | {longest: stock[longest] - 1}
+        pattern = Counter([longest]) + closest_fill(others, window - longest)
+        slack = window - sum(length * count for length, count in pattern.items())
+        if slack > max_slack * window and pattern != stock:
+            head, count = window % longest or longest // 2, -(-stock[longest] // (window // longest + 1))
+            stock -= Counter({longest: count})
+            for length in (head, longest - head):
+                stock[length] += count
+            if cut:
+                cut(longest, head, count)
+            continue
         repeats = min(stock[length] // count for length, count in pattern.items())
         for length, count in pattern.items():
             stock[length] -= repeats * count
@@ -128,29 +153,38 @@ def least_slack_patterns(counts: Mapping[int, int], window: int) -> Iterator[tup
 def _plan(
     tails: Mapping[int, int], full_windows: Mapping[int, int], window: int, max_slack: float
 ) -> Iterator[tuple[int, ...]]:
-    """Where each range of ranks among the tails of one length goes, as positions in all sequences laid end to end.
-
-    Full windows come first, then the patterns that take a window each, and last those that are pushed together.
-    """
-
-    def stride(pattern: Counter[int]) -> int:
-        fill = sum(length * count for length, count in pattern.items())
-        return fill if window - fill > max_slack * window else window
+    """Where each `_Lot` goes, as positions in all sequences laid end to end. Full windows come first."""
+    waiting = defaultdict(deque, {tail: deque([_Lot(tail, 0, count, 0)]) for tail, count in tails.items()})
+
+    def take(length: int, count: int) -> Iterator[_Lot]:
+        while count:
+            lot = waiting[length].popleft()
+            end_rank = min(lot.end_rank, lot.first_rank + count)
+            if end_rank < lot.end_rank:
+                waiting[length].appendleft(lot._replace(first_rank=end_rank))
+            count -= end_rank - lot.first_rank
+            yield lot._replace(end_rank=end_rank)
+
+    def cut(length: int, head: int, count: int) -> None:
+        for lot in take(length, count):
+            waiting[head].append(lot)
+            waiting[length - head].append(lot._replace(skipped=lot.skipped + head))
 
     *befores, sequences = bounds_of(np.array(list(full_windows.values()), np.int64)).tolist()
-    windows_before, placed, position = dict(zip(full_windows, befores)), Counter(), sequences * window
-    for pattern, repeats in sorted(least_slack_patterns(tails, window), key=lambda found: stride(found[0]) < window):
-        offset = 0
+    windows_before = dict(zip(full_windows, befores))
+    for pattern, repeats in least_slack_patterns(tails, window, max_slack, cut):
+        position = sequences * window
         for length, count in pattern.items():
-            end_rank = placed[length] + repeats * count
-            yield length, placed[length], end_rank, count, position + offset, stride(pattern), windows_before[length]
-            placed[length] = end_rank
-            offset += length * count
-        position += repeats * stride(pattern)
+            turn = 0
+            for lot in take(length, repeats * count):
+                yield *lot, length, turn, count, position, windows_before[lot.tail]
+                turn += lot.end_rank - lot.first_rank
+            position += length * count
+        sequences += repeats
 
 
 def _places(measured: DataFrame, window: int, max_slack: float) -> DataFrame:
-    """For each measured document: the sequence of its first full window, and the position of its tail."""
+    """For each measured document: the sequence of its first full window, and the pieces of its ``tail``."""
     split = measured.selectExpr(
         "row", "doc_id", "tie", f"(tokens - 1) DIV {window} AS windows", f"(tokens - 1) % {window} + 1 AS tail"
     )
@@ -159,30 +193,31 @@ def _places(measured: DataFrame, window: int, max_slack: float) -> DataFrame:
     plan = local_rows(measured.sparkSession, _plan(tails, full_windows, window, max_slack), _PLAN_SCHEMA)
     ranked = running_totals(split, ["tail"], ["doc_id", "tie", "row"], {"number": "1", "windows_through": "windows"})
     planned = ranked.join(F.broadcast(plan), "tail").where("number > first_rank AND number <= end_rank")
-    return planned.selectExpr("*", "number - 1 - first_rank AS turn").selectExpr(
-        "row",
-        "windows_before + windows_through - windows AS first_window",
-        "first_position + turn DIV per_pattern * stride + turn % per_pattern * tail AS tail_position",
+    position = f"first_position + turn DIV per_window * {window} + turn % per_window * length AS position"
+    return summarise(
+        planned.selectExpr("*", "first_turn + number - 1 - first_rank AS turn", position),
+        ["row"],
+        first_window="min(windows_before + windows_through - windows)",
+        tail="sort_array(collect_list(struct(skipped, length, position)))",
     )
 
 
 def _pieces(places: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, window: int) -> pa.RecordBatch:
-    tokens = np.diff(bounds)
-    tail_sequences, tail_offsets = np.divmod(places["tail_position"].to_numpy(), window)
-    owners, numbers = spell_out((tokens + tail_offsets - 1) // window + 1)
-    # Below 0 for a full window, 0 for the tail, and 1 for what of it runs on into the next sequence.
-    parts = numbers - (tokens[owners] - 1) // window
-    starts, offsets = numbers * window - tail_offsets[owners] * (parts > 0), tail_offsets[owners] * (parts == 0)
-    lengths = np.minimum(window - offsets, tokens[owners] - starts)
-    own_windows = places["first_window"].to_numpy()[owners] + numbers
+    tokens, tails = np.diff(bounds), places["tail"]
+    full_windows = (tokens - 1) // window
+    owners, numbers = spell_out(full_windows + tails.value_lengths().to_numpy())
+    lengths, positions = np.full(len(owners), window), (places["first_window"].to_numpy()[owners] + numbers) * window
+    in_tail = numbers >= full_windows[owners]
+    _, lengths[in_tail], positions[in_tail] = tails.flatten().flatten()
+    cuts = bounds_of(lengths)
     return pa.record_batch(
         {
             "doc_id": places["doc_id"].take(owners),
-            "start": starts,
+            "start": cuts[:-1] - bounds[owners],
             "length": lengths,
             "doc_tokens": tokens[owners],
-            "sequence_id": np.where(parts < 0, own_windows, tail_sequences[owners] + parts),
-            "offset": offsets,
-            "ids": ids_column(ids, bounds_of(lengths)),
+            "sequence_id": positions // window,
+            "offset": positions % window,
+            "ids": ids_column(ids, cuts),
         }
     )

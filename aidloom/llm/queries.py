@@ -106,7 +106,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, with 1 as the end id, in sequences of 2,048 tokens with little padding."""
-    return pack_documents(_texts(spark, data_dir), end_id=1, window=2048, max_slack=0.1).selectExpr(
+    return pack_documents(_texts(spark, data_dir), end_id=1, window=2048, max_slack=0.01).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

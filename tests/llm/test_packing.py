@@ -57,6 +57,15 @@ def test_the_plan_for_billions_of_documents_is_small_and_uses_them_all():
     assert used == counts and len(patterns) < 3 * 256 and all(total(pattern) <= 256 for pattern, _ in patterns)
 
 
+@pytest.mark.parametrize("lengths", [range(1_100, 1_701), range(700, 1_701), [1_025], [683]], ids=str)
+def test_awkward_lengths_are_cut_until_the_search_fills_every_window(lengths):
+    counts = {length: 10**9 + length % 7 for length in lengths}
+    *patterns, (last, _) = least_slack_patterns(counts, 2_048, max_slack=0.01)
+    assert len(patterns) < 3 * 2_048 and all(0.99 * 2_048 <= total(pattern) <= 2_048 for pattern, _ in patterns)
+    assert 0 < total(counts) - sum(total(pattern) * repeats for pattern, repeats in patterns) and total(last) <= 2_048
+    assert sum(pattern.total() * repeats for pattern, repeats in patterns) <= 2 * sum(counts.values())
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_every_id_lies_in_one_piece_and_sequences_are_padded(spark, rows):
     packed = pack_documents(documents(spark, rows), end_id=1, window=512)
