@@ -54,8 +54,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, ended by id 1, in sequences of 2,048 tokens, with their ids and a checksum of them."""
-    return pack_documents(docs, end_id=1, window=2048, max_slack=0.1).selectExpr(
+    """The pieces of every row, ended by id 1, in sequences of 2,048 tokens, with their ids and a checksum of them.
+
+    Repeated rows and rows without an id are packed like any other, and ties between equal lengths go by id.
+    """
+    return pack_documents(docs, end_id=1, window=2048, max_slack=0.01).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
