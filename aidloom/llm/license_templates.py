@@ -3,64 +3,143 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
+
+# What a match shows, from the weakest to the strongest: a name, an SPDX tag, a notice that applies the license, and
+# the license's own text.
+MENTION, TAG, NOTICE, TEXT = EVIDENCE = ("mention", "tag", "notice", "text")
+
+
+class Template(NamedTuple):
+    """A ``text`` that stands for a license. Its ``required`` words tell it from its siblings, and may not be edited.
+
+    A template without a ``license`` is never reported. It only explains away the shorter matches inside it.
+    """
+
+    license: str | None
+    text: str
+    evidence: str = NOTICE
+    required: str = ""
+
+
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
 
 # Opening or granting sentences of public license texts and of the notices that they recommend, by SPDX identifier.
 _PASSAGES = [
-    (
+    Template(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software",
+        TEXT,
     ),
-    (
+    Template(
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        TEXT,
     ),
-    (
+    Template("BSD-2-Clause", _BSD_TERMS, TEXT),
+    Template("BSD-3-Clause", f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE}", TEXT, "endorse or promote"),
+    Template("Apache-2.0", "Apache License, Version 2.0, January 2004", TEXT),
+    Template(
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
+        required="Apache License, Version 2.0",
+    ),
+    Template("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions", TEXT),
+    Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", TEXT),
+    Template("MPL-1.1", "are subject to the Mozilla Public License Version 1.1"),
+    Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+        TEXT,
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain.", TEXT),
+    Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", TEXT),
+    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
-_BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
-    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
-    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
-    "with the distribution."
-)
-_BSD_THIRD_CLAUSE = (
-    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission."
-)
 
-# The GNU licenses with their versions, and the terms of the Creative Commons licenses.
-_GNU = {"GPL": ("", ["2", "3"]), "LGPL": ("Lesser ", ["2.1", "3"]), "AGPL": ("Affero ", ["3"])}
+# Where the text of one license names other terms without applying them.
+_ASIDES = [
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public '
+    "License, Version 2.1, the GNU Affero General Public License, Version 3.0",
+    "refer to the ordinary GNU General Public License, version 2",
+    "means the Creative Commons Attribution-Share Alike 3.0 license",
+    "All Rights Reserved. Contributor(s):",
+    "All rights reserved. Redistribution and use",
+]
+
+# Names by which licenses are commonly mentioned.
+_NAMES = {
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+}
+
+# The versions of the GNU licenses: the words of their names, and the date that their texts are headed with.
+_GNU = {
+    "GPL-1.0": ("General Public", "February 1989"),
+    "GPL-2.0": ("General Public", "June 1991"),
+    "GPL-3.0": ("General Public", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "19 November 2007"),
+    "GFDL-1.1": ("Free Documentation", "March 2000"),
+    "GFDL-1.2": ("Free Documentation", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "3 November 2008"),
+}
+
+# The terms and versions of the Creative Commons licenses.
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
 
-def _templates() -> Iterator[tuple[str, str]]:
+def _worded() -> Iterator[Template]:
     yield from _PASSAGES
-    yield "BSD-2-Clause", _BSD_TERMS
-    yield "BSD-3-Clause", f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE}"
-    yield "MIT", "under the MIT License"
-    yield "Apache-2.0", "Apache License, Version 2.0"
-    for family, (kind, versions) in _GNU.items():
-        for version in versions:
-            identifier, name = f"{family}-{float(version)}", f"GNU {kind}General Public License"
-            yield identifier, f"{name}, version {version}"
-            yield identifier, f"{name} as published by the Free Software Foundation, either version {version}"
-    for terms in _COMMONS:
-        yield f"CC-{terms}-4.0", f"CC {terms} 4.0"
-        yield f"CC-{terms}-4.0", f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))} 4.0"
-
-
-# Pairs of a license and one text that stands for it.
-LICENSE_TEMPLATES = tuple(_templates())
+    yield from (Template(None, text, required=text) for text in _ASIDES)
+    yield from (Template(identifier, name, MENTION) for identifier, names in _NAMES.items() for name in names)
+    for identifier, (kind, date) in _GNU.items():
+        (family, version), name = identifier.split("-"), f"GNU {kind} License"
+        notice = f"{name} as published by the Free Software Foundation; either version {version}"
+        yield Template(identifier, f"{name}, Version {version}, {date}", TEXT)
+        yield Template(identifier, notice, required=notice)
+        for mention in (f"{name}, version {version}", f"{name} v{version}", f"the {family}v{version}"):
+            yield Template(identifier, mention, MENTION)
+    for terms, version in product(_COMMONS, _COMMONS_VERSIONS):
+        spelt = "Creative Commons " + "-".join(map(_COMMONS_TERMS.get, terms.split("-")))
+        older = spelt.replace("ShareAlike", "Share Alike").replace("NoDerivatives", "NoDerivs")
+        for name in dict.fromkeys([f"CC {terms}", spelt, older]):
+            yield Template(f"CC-{terms}-{version}", f"{name} {version}", MENTION)
+
+
+def _with_tags(templates: list[Template]) -> tuple[Template, ...]:
+    identifiers = dict.fromkeys(template.license for template in templates if template.license)
+    return *templates, *(Template(name, f"SPDX-License-Identifier: {name}", TAG) for name in identifiers)
+
+
+LICENSE_TEMPLATES = _with_tags(list(_worded()))

@@ -4,7 +4,7 @@ A text is cut into overlapping windows of word pairs, and each template into pie
 wholly within some window. That bounds their Jaccard similarity from below, and the MinHash bands are set from the
 bound. Where a window and a piece share a band, the template's exact containment in the words around decides.
 
-Only the templates' bands are broadcast, and only the passages around hits are shuffled.
+Only the templates' bands are broadcast, a bounded block at a time, and only the passages around hits are shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.llm.license_templates import LICENSE_TEMPLATES
+from aidloom.functions.sql import array_of, literal
+from aidloom.llm.license_templates import EVIDENCE, LICENSE_TEMPLATES, Template
 from aidloom.operators.grouping import summarise
+from aidloom.operators.skew import SIDE_TABLE_BYTES, join_lookup
+from aidloom.runtime.scratch import stage, stage_and_measure
 from aidloom.runtime.sizing import local_rows, spread
 
 SHINGLE_WORDS = 2
@@ -27,8 +31,13 @@ PIECE_SHINGLES = 3
 STRIDE = WINDOW_SHINGLES - PIECE_SHINGLES + 1
 # Bands get several rows, and so fewer false candidates, only while the signature stays this short.
 SIGNATURE_HASHES = 128
+BANDS_PER_BLOCK = 500_000
+# In a template of up to this many words, a single changed one may name another license. So none may be changed.
+VERBATIM_WORDS = 12
 
-_WORDS = r"array_remove(split(lower(text), '[^\\p{L}\\p{N}]+'), '')"
+# A version such as 2.1 is one word, and 2.0 is the same as 2.
+_WORD = literal(r"(\p{L}+|\p{N}+(?:\.(?!0\b)\p{N}+)*+)(?:\.0\b)?")
+_WORDS = f"regexp_extract_all(replace(lower(text), 'licence', 'license'), {_WORD})"
 _SHINGLE_COUNT = f"(size(words) - {SHINGLE_WORDS - 1})"
 _SHINGLES = f"transform(sequence(1, {_SHINGLE_COUNT}), at -> array_join(slice(words, at, {SHINGLE_WORDS}), ' '))"
 _HASHES = [f"hash_{place}" for place in range(WINDOW_SHINGLES)]
@@ -60,54 +69,77 @@ class Banding(NamedTuple):
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
+    templates: Sequence[Template] = LICENSE_TEMPLATES,
     containment: float = 0.8,
     miss_rate: float = 1e-6,
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``license`` found in its text, with the best ``containment`` of a template.
+    """One row per ``doc_id`` and ``license`` found in its text, with the best ``containment`` and ``evidence``.
 
-    A template, a pair of license and text, matches if that share of its shingles lies in one passage. Any intact piece
-    of it is retrieved with a probability of ``1 - miss_rate``. A match is left out if another of the document explains
-    all its shingles and more, or the same ones better, so a notice of one version doesn't also count as the next.
-    Matches that tie are all reported.
+    A template matches if that share of its shingles lies in one passage, and its required words stand there unchanged;
+    in a short one all are required. Any intact piece of it is retrieved with a probability of ``1 - miss_rate``. A
+    match is left out if another of the document explains all its shingles and more, or the same ones better. So a
+    license's text doesn't count for those that it only names. Matches that tie are all reported.
 
     Null and empty texts have no license, and long ones are scanned in full. Rows that share an id, null included, are
     one document. Other columns are ignored, and no documents or no templates give no rows.
     """
-    numbered = ((number, *template) for number, template in enumerate(templates))
-    listed = local_rows(docs.sparkSession, numbered, "template INT, license STRING, text STRING")
-    known = listed.selectExpr("template", "license", f"{_WORDS} AS words")
-    fewest = known.selectExpr(f"coalesce(min({_SHINGLE_COUNT}), {PIECE_SHINGLES})").first()[0]
-    if fewest < 1:
-        raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
-    pieces = _windows(known, PIECE_SHINGLES, 1).selectExpr(
-        "*", f"array_distinct(array({', '.join(_HASHES)})) AS piece", "size(words) AS span"
-    )
-    smallest = pieces.selectExpr(f"coalesce(min(size(piece)), {PIECE_SHINGLES})").first()[0]
-    banding = Banding.to_find(smallest / WINDOW_SHINGLES, miss_rate)
-
+    known = _prepared(docs, templates)
     texts = spread(docs.select("doc_id", "text")).selectExpr("doc_id", f"{_WORDS} AS words")
-    index = banding.with_keys(pieces).select("key", "template", "piece", "span")
-    hits = banding.with_keys(_windows(texts, WINDOW_SHINGLES, STRIDE)).join(F.broadcast(index), "key")
-    for place in range(PIECE_SHINGLES):
-        hits = hits.where(f"coalesce(get(piece, {place}), piece[0]) IN ({', '.join(_HASHES)})")
-    # Passages start at multiples of the template's length, so that all hits in one copy give the same few.
-    passage = f"slice(words, 1 + int(greatest(0, start DIV span - 1) * span), 3 * span + {WINDOW_SHINGLES})"
-    passages = hits.selectExpr("doc_id", "template", f"{passage} AS words").distinct()
-
-    wanted = known.selectExpr("template", "license", f"array_distinct({_SHINGLES}) AS wanted")
-    compared = passages.join(F.broadcast(wanted), "template").selectExpr(
-        "doc_id", "template", "license", "size(wanted) AS size", f"array_intersect(wanted, {_SHINGLES}) AS shingles"
+    wanted = known.selectExpr("* EXCEPT (words)", f"array_distinct({_SHINGLES}) AS wanted")
+    passages = join_lookup(_passages(texts, known, miss_rate), wanted, "template", "doc_id", SIDE_TABLE_BYTES)
+    compared = passages.where(f"contains({_spaced('words')}, required)").selectExpr(
+        "*", f"array_intersect(wanted, {_SHINGLES}) AS shingles", "size(shingles) / size(wanted) AS containment"
     )
-    matches = compared.selectExpr("*", "size(shingles) / size AS containment").where(f"containment >= {containment}D")
-    best = summarise(matches, ["doc_id", "template"], match="max(struct(containment, shingles, license))")
+    matches = compared.where(f"containment >= {containment}D")
+    best = summarise(matches, ["doc_id", "template"], match="max(struct(containment, shingles, license, strength))")
     explains = """
         size(array_except(own.shingles, other.shingles)) = 0
         AND (size(other.shingles) > size(own.shingles) OR other.containment > own.containment)"""
     found = summarise(best, ["doc_id"], matches="collect_list(match)").selectExpr(
         "doc_id", f"inline(filter(matches, own -> NOT exists(matches, other -> {explains})))"
     )
-    return summarise(found, ["doc_id", "license"], containment="max(containment)")
+    figures = {"containment": "max(containment)", "evidence": f"{array_of(map(literal, EVIDENCE))}[max(strength)]"}
+    return summarise(found.where("license IS NOT NULL"), ["doc_id", "license"], **figures)
+
+
+def _prepared(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each ``template`` with its ``license``, ``strength`` of evidence, ``words`` and the ``required`` ones as text."""
+    rows = ((n, own.license, EVIDENCE.index(own.evidence), [own.text, own.required]) for n, own in enumerate(templates))
+    listed = local_rows(docs.sparkSession, rows, "template INT, license STRING, strength INT, texts ARRAY<STRING>")
+    required = _spaced(f"texts[IF(size(texts[0]) <= {VERBATIM_WORDS}, 0, 1)]")
+    split = listed.withColumn("texts", F.expr(f"transform(texts, text -> {_WORDS})")).coalesce(1)
+    known = split.selectExpr("* EXCEPT (texts)", "texts[0] AS words", f"{required} AS required")
+    known, too_short = stage_and_measure(known, "templates", f"count_if({_SHINGLE_COUNT} < 1)")
+    if too_short:
+        raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
+    return known
+
+
+def _passages(texts: DataFrame, templates: DataFrame, miss_rate: float) -> DataFrame:
+    """The ``words`` around each place of a document where a window shares a band with a piece of a ``template``."""
+    uses = "collect_set(struct(template, size(words) AS span))"
+    pieces = summarise(_windows(templates, PIECE_SHINGLES, 1), _HASHES, uses=uses)
+    pieces = pieces.selectExpr("*", f"array_distinct(array({', '.join(_HASHES)})) AS piece")
+    count, smallest = pieces.selectExpr("count(*)", f"coalesce(min(size(piece)), {PIECE_SHINGLES})").first()
+    banding = Banding.to_find(smallest / WINDOW_SHINGLES, miss_rate)
+    blocks = max(1, math.ceil(count * banding.bands / BANDS_PER_BLOCK))
+    windows = banding.with_keys(_windows(texts, WINDOW_SHINGLES, STRIDE))
+
+    def around_hits(block: int) -> DataFrame:
+        index = banding.with_keys(pieces.where(f"pmod(hash(piece), {blocks}) = {block}")).select("key", "piece", "uses")
+        hits = windows.join(F.broadcast(index), "key")
+        for place in range(PIECE_SHINGLES):
+            hits = hits.where(f"coalesce(get(piece, {place}), piece[0]) IN ({', '.join(_HASHES)})")
+        # Passages start at multiples of the template's length, so that all hits in one copy give the same few.
+        passage = f"slice(words, 1 + int(greatest(0, start DIV span - 1) * span), 3 * span + {WINDOW_SHINGLES})"
+        return hits.selectExpr("*", "inline(uses)").selectExpr("doc_id", "template", f"{passage} AS words").distinct()
+
+    earlier = [stage(around_hits(block), "passages") for block in range(1, blocks)]
+    return reduce(DataFrame.union, earlier, around_hits(0))
+
+
+def _spaced(words: str) -> str:
+    return f"concat_ws(' ', '', {words}, '')"
 
 
 def _windows(texts: DataFrame, shingles: int, stride: int) -> DataFrame:

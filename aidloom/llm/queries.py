@@ -94,13 +94,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes, if any, and the containment of the best match."""
+    """The licenses that each document names or quotes, if any, with the best containment and the evidence."""
     docs = _texts(spark, data_dir)
     names = "array_join(sort_array(collect_list(license)), ', ')"
-    found = summarise(scan_licenses(docs), ["doc_id"], licenses=names, containment="max(containment)")
+    kinds = "array_join(sort_array(collect_list(struct(license, evidence))).evidence, ', ')"
+    found = summarise(scan_licenses(docs), ["doc_id"], licenses=names, containment="max(containment)", evidence=kinds)
     found = found.withColumnRenamed("doc_id", "found_in")
     return docs.join(found, F.expr("doc_id <=> found_in"), "left").selectExpr(
-        "doc_id", "licenses IS NOT NULL AS has_license", "licenses", "containment"
+        "doc_id", "licenses IS NOT NULL AS has_license", "licenses", "containment", "evidence"
     )
 
 
