@@ -7,6 +7,10 @@ The members of the other buckets are searched exactly, so that no link is lost.
 sets overlap by no more than what follows their first common one (Xiao et al., "Efficient similarity joins for near
 duplicate detection", 2008). They are therefore bucketed again by their rare shingles, where texts that only share a
 passage, or just miss a family, don't meet. There the members outside a bucket's largest group take turns as pivots.
+
+Filled-in forms have no rare shingles, so many of them still meet. A task therefore screens a tile of a bucket's members
+against its pivots by parity bits, which bound from below in how many shingles two sets differ (Sandes et al., "Bitmap
+filter", 2020). Only the pairs that this can't rule out leave the task, as ids, to have their full sets compared.
 """
 
 from __future__ import annotations
@@ -14,13 +18,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from aidloom.llm.arrays import runs
 from aidloom.llm.batches import Texts, map_texts
 from aidloom.llm.documents import id_and_text, with_ids, without_ids
 from aidloom.llm.superminhash import band_count, band_keys, shingle_sets, signatures
@@ -32,6 +39,9 @@ from aidloom.runtime.scratch import Workspace, stage, workspace
 # The pivots per bucket of rare shingles, in the first turn and at most.
 FIRST_PIVOTS = 1 << 10
 MOST_PIVOTS = 1 << 15
+MEMBERS_PER_TILE = 1 << 11
+PAIRS_AT_ONCE = 1 << 14
+PARITY_BITS = 1 << 10
 LINKS_PER_TASK = 1_000_000
 
 _SKETCH = "size BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>"
@@ -55,9 +65,14 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
     def largest_partner(self, size: str, overlap: str) -> str:
         """The size, worked out in whole numbers, up to which a set with this overlap is linked to one of this size."""
-        above, below = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+        above, below = self.ratio
         return f"({above + below}L * {overlap} DIV {above} - {size})"
 
     def shingles(self, texts: Texts) -> pa.Array:
@@ -141,30 +156,37 @@ class _BucketSearch:
                 largest="max(struct(count, component)).component",
                 outsiders="sum(count) - max(count)",
                 least_size="min(size)",
+                tiles=f"ceil(sum(count) / {MEMBERS_PER_TILE})",
             )
             is_drawn = f"pmod(xxhash64(node, outsiders), outsiders) < {pivots}"
             joined = join_lookup(members, buckets.where("outsiders > 0"), "bucket", "node").where("room >= least_size")
-            marked = joined.selectExpr(*members.columns, f"IF(component = largest, NULL, {is_drawn}) AS is_pivot")
+            is_pivot = f"IF(component = largest, NULL, {is_drawn}) AS is_pivot"
+            marked = joined.selectExpr(*members.columns, "tiles", is_pivot)
             members, (drawn, waiting) = work.measure(marked, "array(bool_or(is_pivot), bool_or(NOT is_pivot))", members)
             if drawn:
-                groups = self._unite(groups, _pivot_pairs(members), sets)
+                groups = self._unite(groups, _pivot_pairs(members, self._similarity), sets)
             if not waiting:
                 return groups
-            members = _labelled(members.where("is_pivot IS NOT TRUE").drop("is_pivot"), groups)
+            members = _labelled(members.where("is_pivot IS NOT TRUE").drop("tiles", "is_pivot"), groups)
             pivots = min(MOST_PIVOTS, 8 * pivots)
 
     def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
         """A ``bucket`` for each shingle that can be the rarest that a set shares with a linked set of another group.
 
-        ``room`` is the size of the largest set for which it can be that.
+        ``room`` is the size of the largest set for which it can be that. Shingles that the same sets hold, as those of
+        one phrase mostly are, make one bucket.
         """
-        held = sets.selectExpr("explode(shingles) AS bucket", "node", "component", "size(shingles) AS size")
-        counts = summarise(held, ["bucket"], uses="IF(min(component) < max(component), count(*), NULL)")
+        sets = sets.selectExpr("*", "size(shingles) AS size")
+        held = sets.selectExpr("explode(shingles) AS bucket", "node", "component", "size")
+        uses = "IF(min(component) < max(component), count(*), NULL)"
+        counts = summarise(held, ["bucket"], uses=uses, holders="bit_xor(xxhash64(node))")
         shared = join_lookup(held, self._work.stage(counts.dropna()), "bucket", "node").dropna()
-        overlap = "dense_rank() OVER (PARTITION BY node, size ORDER BY uses DESC, bucket)"
+        overlap = "dense_rank() OVER (PARTITION BY node, size ORDER BY uses DESC, holders, bucket)"
         room = f"{self._similarity.largest_partner('size', 'overlap')} AS room"
         ranked = shared.selectExpr("* EXCEPT (uses)", f"{overlap} AS overlap").selectExpr("*", room)
-        return ranked.where("room >= overlap").drop("overlap")
+        members = summarise(ranked.where("room >= overlap"), ["node", "size", "component", "holders"], room="max(room)")
+        parities = sets.select("node", "size", F.arrow_udf(_parity_bits, "BINARY")("shingles").alias("parity"))
+        return members.withColumnRenamed("holders", "bucket").join(parities, ["node", "size"])
 
     def _unite(self, groups: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Compare the full sets of each ``node`` and ``pivot``, and join the groups of those that are linked.
@@ -188,17 +210,44 @@ def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member with the pivots of other groups that its size allows. Most members are ruled out for all at once."""
-    listed = {"pivots": "collect_list(struct(node, component, size, room))", "most": "max(room)", "least": "min(size)"}
-    may_link = """
-        component != other.component AND size <= other.room AND room >= other.size
-        AND (is_pivot IS NOT TRUE OR node > other.node)"""
-    return (
-        join_lookup(members, summarise(members.where("is_pivot"), ["bucket"], **listed), "bucket", "node")
-        .where("size <= most AND room >= least")
-        .selectExpr("node", f"explode(filter(pivots, other -> {may_link}).node) AS pivot")
+def _parity_bits(sets: pa.Array) -> pa.Array:
+    """For each set and class of shingles, whether it has an odd number of them. Shared shingles cancel out of two."""
+    bits = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    np.bitwise_xor.at(bits, (owners, sets.flatten().to_numpy() % PARITY_BITS), 1)
+    return pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
+
+
+def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with the pivots of other groups that sizes and parities allow. Every tile gets all pivots."""
+    placed = members.selectExpr("*", "pmod(xxhash64(node), tiles) AS home")
+    copied = placed.selectExpr("*", "explode(IF(is_pivot, sequence(0, tiles - 1), array(home))) AS place")
+    tiled = copied.selectExpr(
+        "xxhash64(bucket, place) AS tile",
+        *("node", "component", "size", "room", "parity"),
+        "is_pivot IS TRUE AS is_pivot",
+        "place = home AS is_member",
     )
+    ordered = tiled.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
+    return ordered.sortWithinPartitions("tile").mapInArrow(partial(_screen, *similarity.ratio), "node LONG, pivot LONG")
+
+
+def _screen(above: int, below: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["tile"].to_numpy())))
+    for _, parts in groupby(stretches, key=lambda part: part["tile"][0]):
+        tile = pa.concat_batches(list(parts))
+        parity = Texts.of(tile["parity"]).data.view(np.uint64).reshape(len(tile), -1)
+        columns = tile.drop_columns(["tile", "parity"]).columns
+        node, component, size, room, is_pivot, is_member = (column.to_numpy(zero_copy_only=False) for column in columns)
+        members, pivots = np.flatnonzero(is_member), np.flatnonzero(is_pivot)
+        for own in np.array_split(members[:, None], 1 + len(members) * len(pivots) // PAIRS_AT_ONCE):
+            may_link = (component[own] != component[pivots]) & (size[own] <= room[pivots]) & (room[own] >= size[pivots])
+            rows, places = (may_link & (~is_pivot[own] | (node[own] > node[pivots]))).nonzero()
+            ours, theirs = own[rows, 0], pivots[places]
+            apart = np.bitwise_count(parity[ours] ^ parity[theirs]).sum(axis=1, dtype=np.int64)
+            is_close = apart * (below + above) <= (size[ours] + size[theirs]).astype(np.int64) * (below - above)
+            if is_close.any():
+                yield pa.record_batch({"node": node[ours[is_close]], "pivot": node[theirs[is_close]]})
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,21 +78,43 @@ def test_no_link_is_lost_in_chains_and_loose_families(spark, monkeypatch):
     assert_same_rows(found.collect(), brute_force.near_copy_groups(rows, "0.85"))
 
 
-def test_a_hot_family_and_a_shared_passage_take_few_comparisons(spark, as_if_large, monkeypatch):
-    family = [edited(prose(1, 300), n, 1) for n in range(400)]
-    sharers = [f"{prose(2, 60)} {prose(1_000 + n // 2, 20)}{' more' * (n % 2)}" for n in range(400)]
-    rows, compared, staging = list(enumerate(family + sharers + [prose(3, 50)] * 400)), [], Workspace.stage
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs had their full sets compared in each step."""
+    counts, staging = [], Workspace.stage
 
     def stage_and_count_pairs(work, table):
         staged = staging(work, table)
-        compared.append(staged.count() if staged.columns == ["node", "pivot"] else 0)
+        counts.append(staged.count() if staged.columns == ["node", "pivot"] else 0)
         return staged
 
     monkeypatch.setattr(Workspace, "stage", stage_and_count_pairs)
+    return counts
+
+
+def filled_forms(count: int) -> list[tuple[int, str]]:
+    """Copies of one form of 400 words, 30 of which are ticked at random."""
+    generator, form = random.Random(0), prose(7, 400).split()
+    form[9:390:13] = ["{}"] * 30
+    return [(n, " ".join(form).format(*generator.choices(["yes", "no"], k=30))) for n in range(count)]
+
+
+def test_a_hot_family_and_a_shared_passage_take_few_comparisons(spark, as_if_large, compared):
+    family = [edited(prose(1, 300), n, 1) for n in range(400)]
+    sharers = [f"{prose(2, 60)} {prose(1_000 + n // 2, 20)}{' more' * (n % 2)}" for n in range(400)]
+    rows = list(enumerate(family + sharers + [prose(3, 50)] * 400))
     assert_same_rows(near_copy_groups(documents(spark, rows)).collect(), brute_force.near_copy_groups(rows, "0.8"))
     assert 400 < sum(compared) < 10 * len(rows)
 
 
+def test_filled_forms_without_rare_shingles_take_few_comparisons(spark, compared, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MEMBERS_PER_TILE", 100)
+    rows = filled_forms(700)
+    wanted = brute_force.near_copy_groups(rows, "0.85")
+    assert_same_rows(near_copy_groups(documents(spark, rows), Similarity(0.85)).collect(), wanted)
+    assert sum(not row[3] for row in wanted) > 50 and sum(compared) < 25 * len(rows)
+
+
 def test_the_query_equals_all_pairs(spark, small_corpus):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_corpus, "documents")]
     assert_same_rows(queries.near_copies(spark, small_corpus).collect(), brute_force.near_copy_groups(rows, "0.85"))
