@@ -1,13 +1,16 @@
 """Finding the documents that hold a benchmark item, word for word or lightly edited.
 
-Words are runs of letters and digits in lower case, so case, punctuation and spacing never count as edits. The benchmark
-is indexed in blocks of bounded size (see `ItemIndex`). One block at a time is broadcast and searched for in all
-documents where they lie. Between blocks only the findings are kept, and they are joined back once at the end.
+Words are runs of letters and digits in lower case, so case, punctuation and spacing never count as edits. In scripts
+that are written without spaces, each character is a word.
+
+The benchmark is indexed in blocks of bounded size (see `ItemIndex`). One block at a time is broadcast and searched for
+in all documents where they lie. Between blocks only the findings are kept, and they are joined back once at the end.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from aidloom.llm.batches import Texts, map_texts, resident
 from aidloom.llm.documents import TEXT_BYTES
-from aidloom.llm.edit_search import ItemIndex, Tolerance
+from aidloom.llm.edit_search import ItemIndex, Tolerance, stride_for
 from aidloom.llm.words import Hashes, folding, hash_words
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup
@@ -31,6 +34,7 @@ _DIGEST = f"unhex(sha2({TEXT_BYTES}, 256)) AS digest"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 _AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def find_leaks(
@@ -39,9 +43,9 @@ def find_leaks(
     """Add ``leaks``: the ``item_id`` and verified number of word ``edits`` of each item that the ``text`` holds.
 
     A null text, or one without words, holds nothing, and such an item is found nowhere. Long texts and items are
-    matched in full. Items with the same text are reported once, under the smallest id. Each row is judged alone and by
-    its text only, so null ids and repeated rows are like any other. No documents give no rows, and no items no leaks.
-    An input column named ``leaks`` is replaced.
+    matched in full. A very short item counts only as a whole text (see `Tolerance`). Items with the same text are
+    reported once, under the smallest id. Each row is judged alone and by its text only, so null ids and repeated rows
+    are like any other. No documents give no rows, and no items no leaks. An input column named ``leaks`` is replaced.
     """
     searched = _search(docs.drop("leaks"), benchmark, tolerance, block_bytes)
     return searched.selectExpr("row.*", "sort_array(leaks) AS leaks")
@@ -58,7 +62,7 @@ def plain_words(texts: Texts) -> Hashes:
     """The runs of letters and digits of each text, in lower case."""
     spelt = pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()], pa.string())
     spaced = pc.replace_substring_regex(pc.utf8_lower(spelt), _WIDE_PUNCTUATION, " ")
-    return hash_words(Texts.of(spaced), _AT_PUNCTUATION)
+    return hash_words(Texts.of(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")), _AT_PUNCTUATION)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
@@ -97,16 +101,25 @@ def _block_leaks(block: DataFrame, tolerance: Tolerance) -> Column:
     rows = block.collect()
     hashed = plain_words(Texts.of(pa.array([row.text for row in rows], pa.binary())))
     items = np.split(hashed.values.view(np.int64), hashed.bounds[1:-1])
-    item_ids = [row.item_id for row, item in zip(rows, items) if len(item)]
-    if not item_ids:
+    whole_texts, by_stride = defaultdict(list), defaultdict(list)
+    for row, item in zip(rows, items):
+        if len(item) >= max(1, tolerance.least_words):
+            by_stride[stride_for(len(item))].append((row.item_id, item))
+        elif len(item):
+            whole_texts[item.tobytes()].append((row.item_id, 0))
+    if not by_stride and not whole_texts:
         return _no_leaks()
-    shipped = resident(block.sparkSession, (ItemIndex([item for item in items if len(item)], tolerance), item_ids))
+    indexes = [(ids, ItemIndex(own, tolerance)) for ids, own in (zip(*group) for group in by_stride.values())]
+    shipped = resident(block.sparkSession, (indexes, dict(whole_texts)))
 
     def search(texts: Texts) -> pa.Array:
-        index, ids = shipped()
+        (own_indexes, short_items), words = shipped(), plain_words(texts)
         leaks = [[] for _ in texts.lengths]
-        for text, item, edits in index.search(plain_words(texts)):
-            leaks[text].append((ids[item], edits))
+        for ids, index in own_indexes:
+            for text, item, edits in index.search(words):
+                leaks[text].append((ids[item], edits))
+        for text in np.flatnonzero(np.diff(words.bounds) < tolerance.least_words):
+            leaks[text] += short_items.get(words.values[slice(*words.bounds[text : text + 2])].tobytes(), [])
         return pa.array(leaks, _LEAKS)
 
     return map_texts(search, from_arrow_type(_LEAKS).simpleString())

@@ -11,20 +11,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
-from aidloom.llm.arrays import bounds_of, spell_out
+from aidloom.llm.arrays import GOLDEN, bounds_of, spell_out
 from aidloom.llm.words import Hashes
 
-# Items are matched in windows of the largest of these sizes that fits them; longer items overlap several.
+# An item is matched in windows of the largest of these sizes that fits its shortest copy; a longer one takes several.
 WINDOW_WORDS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
 LONGEST_STRIDE = 4
 SAMPLINGS_PER_EMBEDDING = 4
 MAX_EMBEDDINGS = 1_000
 CALIBRATION_TRIALS = 600
 LANES = 8192
+# A key with more entries than this, as under a prompt that many items share, says nothing about which item is there.
+CROWDED_ENTRIES = 16
 FILTER_BITS = 24
 # Keys pass filters with 2 to these powers as many slots as the index has keys. The first is small, and so fast.
 FILTER_SPARE_BITS = (3, 7)
@@ -37,11 +39,15 @@ class Tolerance:
     Up to ``edit_share`` of the item's words may be changed, dropped or added. A copy with that many edits is found with
     a probability of ``recall``, one with fewer more surely, and an unedited one always. Each key samples
     ``sampled_steps`` of a walk: more give fewer false candidates, but take more embeddings.
+
+    An item with fewer than ``least_words``, such as "Yes", occurs in any text by chance. It counts only where it is
+    the whole text.
     """
 
     edit_share: float = 0.15
     recall: float = 0.98
     sampled_steps: int = 4
+    least_words: int = 4
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1):
@@ -101,19 +107,58 @@ class _KeyFilter:
         return self._is_taken.take((keys.view(np.uint64) >> self._dropped_bits).view(np.int64))
 
 
+class _Marks:
+    """For each item, one more of its rarest words or word pairs than it may have edits. Any copy keeps one intact."""
+
+    def __init__(self, items: Sequence[np.ndarray], tolerance: Tolerance):
+        keys, bounds = self._keys_at(np.concatenate(items)), bounds_of(list(map(len, items)))
+        _, inverse, uses = np.unique(keys, return_inverse=True, return_counts=True)
+        uses, chosen = uses[inverse].reshape(keys.shape), []
+        for number, (start, end) in enumerate(pairwise(bounds)):
+            wanted, options = tolerance.edits(end - start) + 1, []
+            for width in (2, 1):
+                places = np.arange(start, end - width + 1, width)
+                if len(places := places[np.argsort(uses[width - 1, places], kind="stable")[:wanted]]) == wanted:
+                    marks = keys[width - 1, places], np.full(wanted, number), places - start
+                    options.append((max(CROWDED_ENTRIES, uses[width - 1, places].max()), marks))
+            chosen.append(min(options, key=lambda option: option[0])[1])
+        marks = np.concatenate(chosen, axis=1)
+        self._keys, self._items, self._shifts = marks[:, marks[0].argsort()]
+
+    @staticmethod
+    def _keys_at(words: np.ndarray) -> np.ndarray:
+        return np.stack([words, words * GOLDEN.view(np.int64) + np.roll(words, -1)])
+
+    def find(self, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the places that hold a mark, each with the mark's item and where that would start."""
+        keys = self._keys_at(words)[:, places].ravel()
+        firsts = self._keys.searchsorted(keys)
+        hits, steps = spell_out(self._keys.searchsorted(keys, "right") - firsts)
+        at, marks = np.tile(places, 2)[hits], firsts[hits] + steps
+        return at, self._items[marks], at - self._shifts[marks]
+
+
+def stride_for(words: int) -> int:
+    """At every how many words the windows for an item of this length may start."""
+    return min(LONGEST_STRIDE, max(1, words // 3))
+
+
 class ItemIndex:
     """The keys of some items, which are non-empty arrays of word hashes.
 
-    Windows of a text start only at every few words. To make up for that, items are indexed from each such shift.
+    Windows of a text start only at every few words. To make up for that, items are indexed from each such shift. The
+    shortest item decides how few, so items with another `stride_for` their length are best indexed apart.
     """
 
     def __init__(self, items: Sequence[np.ndarray], tolerance: Tolerance):
         self._items, self._tolerance = items, tolerance
-        self._stride = min(LONGEST_STRIDE, max(1, min(map(len, items)) // 3))
+        self._stride = stride_for(min(map(len, items)))
+        self._marks = _Marks(items, tolerance)
         self._embeddings: list[Embedding] = []
         by_size = defaultdict(list)
         for number, item in enumerate(items):
-            by_size[max(size for size in WINDOW_WORDS if size <= len(item) - self._stride + 1)].append(number)
+            room = max(1, len(item) - tolerance.edits(len(item)) - self._stride + 1)
+            by_size[max(size for size in WINDOW_WORDS if size <= room)].append(number)
         self._repetitions = {
             size: self._calibrate(size, [len(items[number]) for number in numbers]) for size, numbers in by_size.items()
         }
@@ -123,22 +168,27 @@ class ItemIndex:
             words, bounds, owners, shifts = self._windows([items[number] for number in numbers], size)
             for embedding in self._embeddings[: self._repetitions[size]]:
                 for keys in embedding.keys(words, bounds[owners] + shifts, [size]):
-                    entries.append((keys, np.array(numbers, np.int32)[owners], shifts.astype(np.int32)))
-        keys, owners, shifts = map(np.concatenate, zip(*entries))
+                    entries.append((keys, np.array(numbers, np.int32)[owners]))
+        keys, owners = map(np.concatenate, zip(*entries))
         ascending = keys.argsort()
-        self._keys, self._owners, self._shifts = keys[ascending], owners[ascending], shifts[ascending]
+        self._keys, self._owners = keys[ascending], owners[ascending]
         self._coarse, self._fine = (_KeyFilter(keys, spare_bits) for spare_bits in FILTER_SPARE_BITS)
 
     def search(self, texts: Hashes) -> Iterator[tuple[int, int, int]]:
-        """The numbers of each text and item that it holds, with the least number of edits between them."""
-        words = texts.values.view(np.int64)
-        candidates = set()
+        """The numbers of each text and item that it holds, with the least number of edits between them.
+
+        An item whose key collides in a text is verified around those of its `_Marks` that the text has.
+        """
+        words, codes = texts.values.view(np.int64), len(self._items) + 1
+        text_of, _ = spell_out(np.diff(texts.bounds))
+        collided = [text_of[:0]]
         for first in range(0, len(words), LANES * self._stride):
             starts = np.arange(first, min(len(words), first + LANES * self._stride), self._stride)
-            for at, entries in self._collisions(words, starts):
-                owners = np.searchsorted(texts.bounds, at, "right") - 1
-                found = np.stack([owners, self._owners[entries], at - self._shifts[entries]], axis=1)
-                candidates.update(map(tuple, found.tolist()))
+            collided += (np.unique(text_of[at] * codes + items) for at, items in self._collisions(words, starts))
+        collided = np.unique(np.concatenate(collided))
+        at, items, starts = self._marks.find(words, np.flatnonzero(np.isin(text_of, collided // codes)))
+        has_collided = np.isin(text_of[at] * codes + [items, np.full_like(items, codes - 1)], collided).any(axis=0)
+        candidates = set(map(tuple, np.stack([text_of[at], items, starts], axis=1)[has_collided].tolist()))
 
         for (text, number), group in groupby(sorted(candidates), key=lambda candidate: candidate[:2]):
             item = self._items[number].tolist()
@@ -151,7 +201,7 @@ class ItemIndex:
                 yield text, number, edits
 
     def _collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each embedding: the starts of windows and the index entries that have the same key."""
+        """For each embedding: the starts of windows and the items with the same key; one past the last if many."""
         for number, embedding in enumerate(self._embeddings):
             sizes = [size for size, repetitions in self._repetitions.items() if number < repetitions]
             keys = embedding.keys(words, starts, sizes).ravel()
@@ -160,8 +210,10 @@ class ItemIndex:
             firsts = self._keys.searchsorted(keys[likely])
             is_key = self._keys.take(firsts, mode="clip") == keys[likely]
             likely, firsts = likely[is_key], firsts[is_key]
-            hits, places = spell_out(self._keys.searchsorted(keys[likely], "right") - firsts)
-            yield starts[likely[hits] % len(starts)], firsts[hits] + places
+            counts = self._keys.searchsorted(keys[likely], "right") - firsts
+            hits, places = spell_out(np.where(counts > CROWDED_ENTRIES, 1, counts))
+            items = np.where(counts[hits] > CROWDED_ENTRIES, len(self._items), self._owners[firsts[hits] + places])
+            yield starts[likely[hits] % len(starts)], items
 
     def _windows(self, items: Sequence[np.ndarray], size: int) -> tuple[np.ndarray, ...]:
         """The items' words and bounds, and the item and shift of windows that cover them at every alignment."""
@@ -178,17 +230,20 @@ class ItemIndex:
         drawn = np.minimum(random.choice(sorted(lengths), CALIBRATION_TRIALS), 2 * WINDOW_WORDS[-1])
         trials = [_odd_numbers(random, length) for length in drawn]
         words, bounds, owners, shifts = self._windows(trials, size)
-        copies = [_edited(random, trial, self._tolerance.edits(len(trial))) for trial in trials]
-        text = np.concatenate(copies)
-        is_found = np.zeros(len(trials), bool)
+        texts = [
+            np.concatenate([edit(random, trial, self._tolerance.edits(len(trial))) for trial in trials])
+            for edit in (_edited, _thinned)
+        ]
+        is_found = np.zeros((len(texts), len(trials)), bool)
         for number in range(MAX_EMBEDDINGS):
             if number == len(self._embeddings):
                 self._embeddings.append(Embedding(number, self._tolerance.sampled_steps))
             own = self._embeddings[number].keys(words, bounds[owners] + shifts, [size])
-            in_text = self._embeddings[number].keys(text, np.arange(0, len(text), self._stride), [size])
-            is_found[owners[np.isin(own, in_text).any(axis=0)]] = True
+            for text, found in zip(texts, is_found):
+                in_text = self._embeddings[number].keys(text, np.arange(0, len(text), self._stride), [size])
+                found[owners[np.isin(own, in_text).any(axis=0)]] = True
             # Half of the misses that are allowed are kept back for the error of so small a trial.
-            if is_found.mean() >= (1 + self._tolerance.recall) / 2:
+            if is_found.mean(axis=1).min() >= (1 + self._tolerance.recall) / 2:
                 return number + 1
         raise ValueError(f"{MAX_EMBEDDINGS} embeddings don't reach {self._tolerance}")
 
@@ -222,6 +277,11 @@ def _edited(random: np.random.Generator, words: np.ndarray, edits: int) -> np.nd
     return words
 
 
+def _thinned(random: np.random.Generator, words: np.ndarray, edits: int) -> np.ndarray:
+    """Evenly spread deletions leave no long stretch intact, which makes them the hardest edits to find."""
+    return np.delete(words, ((np.arange(edits) + random.uniform(0.4, 0.6)) * len(words) / max(1, edits)).astype(int))
+
+
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Ascending spans of one length, joined where they overlap."""
     merged = []
