@@ -22,3 +22,12 @@ def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
 def is_complete(vector: Column) -> Column:
     """Whether a vector and all its components are there."""
     return F.coalesce(F.forall(vector, lambda component: component.isNotNull()), F.lit(False))
+
+
+def are_complete(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Like `is_complete` inside a task, and only for vectors of one length."""
+    lengths = vectors.value_lengths().fill_null(-1).to_numpy()
+    fits = lengths == dimensions
+    holes = np.flatnonzero(vectors.flatten().is_null().to_numpy(zero_copy_only=False))
+    fits[np.maximum(lengths, 0).cumsum().searchsorted(holes, "right")] = False
+    return fits

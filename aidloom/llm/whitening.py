@@ -15,12 +15,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.llm import spectrum
-from aidloom.llm.vectors import as_matrix, is_complete
+from aidloom.llm.vectors import are_complete, as_matrix
 from aidloom.operators.grouping import summarise
 from aidloom.runtime.sizing import spread
 
@@ -64,13 +63,14 @@ def fit_whitening(rows: DataFrame, components: int | None = None, max_dimensions
     polynomial grows with their fourth power.
     """
     spark = rows.sparkSession
-    vectors = rows.select(F.col("vector").cast("array<bigint>")).where(is_complete(F.col("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    dimensions = lengths.length if lengths else 0
+    vectors = rows.select(F.col("vector").cast("array<bigint>"))
+    lengths = vectors.groupBy(F.array_size("vector").alias("length")).count()
+    commonest = lengths.orderBy(F.isnull("length"), F.desc("count"), "length").first()
+    dimensions = (commonest and commonest.length) or 0
     if dimensions > max_dimensions:
         raise ValueError(f"The vectors have {dimensions} dimensions; raise max_dimensions to allow that")
 
-    moments = _moments(spread(vectors.where(f"size(vector) = {dimensions}")), dimensions)
+    moments = _moments(spread(vectors), dimensions)
     count, sums = moments[0, 0], moments[0, 1:]
     scatter = count * moments[1:, 1:] - np.outer(sums, sums)
     primes = spectrum.enough_primes(scatter)
@@ -95,13 +95,12 @@ def whiten(rows: DataFrame, whitening: Whitening) -> DataFrame:
     dimensions = len(whitening.sums)
 
     def transform(vectors: pa.Array) -> pa.Array:
-        fits = pc.equal(pc.list_value_length(vectors), dimensions).fill_null(False).to_numpy(zero_copy_only=False)
+        fits = are_complete(vectors, dimensions)
         values = whitening.apply(as_matrix(vectors.filter(fits), dimensions))
         offsets = pa.array(np.concatenate([[0], fits.cumsum()]) * values.shape[1], pa.int32())
         return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~fits))
 
-    vector = F.col("vector").cast("array<bigint>")
-    return rows.withColumn("whitened", F.arrow_udf(transform, "ARRAY<DOUBLE>")(F.when(is_complete(vector), vector)))
+    return rows.withColumn("whitened", F.arrow_udf(transform, "ARRAY<DOUBLE>")(F.col("vector").cast("array<bigint>")))
 
 
 def identity_error(rows: DataFrame) -> float:
@@ -133,8 +132,9 @@ def _moments(vectors: DataFrame, dimensions: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(upper[0]), object)
         for batch in batches:
-            for start in range(0, len(batch), _EXACT_ROWS):
-                matrix = _after_ones(as_matrix(batch[0][start : start + _EXACT_ROWS], dimensions))
+            usable = batch[0].filter(are_complete(batch[0], dimensions))
+            for start in range(0, len(usable), _EXACT_ROWS):
+                matrix = _after_ones(as_matrix(usable[start : start + _EXACT_ROWS], dimensions))
                 limbs = [(shift, limb.astype(np.float64)) for shift, limb in _digits(matrix, _LIMB_BITS)]
                 for (shift, limb), (other_shift, other) in product(limbs, repeat=2):
                     totals += (limb.T @ other)[upper].astype(np.int64).astype(object) << shift + other_shift
