@@ -7,6 +7,7 @@ each task before any shuffle, and the rows of a hot group are salted when it is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +45,8 @@ def exact_groups(docs: DataFrame, carry: Sequence[Column] = (), content_hash: Co
     with workspace(docs.sparkSession, "exact") as work:
         grouped = work.stage(_group_by_hash(docs, carry, content_hash, work))
         members = _hashed(with_ids(docs, grouped.where("group_size > 1")), ["doc_id", *carry], content_hash)
-        variants = summarise(members, ["digest", "content"], keep_id="min(doc_id)", group_size="count(*)")
+        singles = members.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
+        variants = _by_content(singles, keep_id="min(keep_id)", group_size="sum(group_size)")
         collided, collisions = work.measure(variants.groupBy("digest").count().where("count > 1"))
         if collisions:
             told_apart = members.join(variants.join(collided, "digest", "left_semi"), ["digest", "content"])
@@ -60,10 +62,21 @@ def drop_exact_copies(docs: DataFrame, content_hash: ContentHash = md5_bytes) ->
     with workspace(docs.sparkSession, "exact") as work:
         shared = stage(_group_by_hash(docs, [], content_hash, work).where("group_size > 1").select("doc_id"), "exact")
     members = _hashed(with_ids(docs, shared), ["*"], content_hash)
-    firsts = summarise(members, ["digest", "content"], row="min_by(row, struct(doc_id IS NULL, doc_id))")
+    firsts = _by_content(members, row="min_by(row, struct(row.doc_id IS NULL, row.doc_id))")
     return without_ids(docs, shared).union(firsts.select("row.*"))
 
 
+def _by_content(members: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregates of the rows with equal bytes, which must also work on their own results.
+
+    Every task would send its copy of a hot text to the same one. So the tasks are first combined in groups.
+    """
+    groups = math.isqrt(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = members.selectExpr("*", f"spark_partition_id() % {groups} AS salt")
+    combined = summarise(salted, ["digest", "content", "salt"], **aggregates)
+    return summarise(combined, ["digest", "content"], **aggregates)
+
+
 def _hashed(docs: DataFrame, columns: Sequence[Column | str], content_hash: ContentHash) -> DataFrame:
     rows = docs.select("doc_id", F.struct(*columns).alias("row"), normal_content(F.col("text")).alias("content"))
     return rows.withColumn("digest", content_hash(F.col("content")))
