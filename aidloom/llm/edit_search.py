@@ -24,7 +24,9 @@ LONGEST_STRIDE = 4
 SAMPLINGS_PER_EMBEDDING = 4
 MAX_EMBEDDINGS = 1_000
 CALIBRATION_TRIALS = 600
-LANES = 8192
+LANES = 16_384
+# Walks and keys use half of each word's hash, which is much faster. Marks and edit distances use all of it.
+NARROW = np.int32
 # A key with more entries than this, as under a prompt that many items share, says nothing about which item is there.
 CROWDED_ENTRIES = 16
 FILTER_BITS = 24
@@ -63,7 +65,7 @@ class Embedding:
 
     def __init__(self, number: int, sampled_steps: int):
         random = np.random.default_rng(number)
-        self._coins = _odd_numbers(random, 2 * WINDOW_WORDS[-1])
+        self._coins = _odd_numbers(random, 2 * WINDOW_WORDS[-1]).astype(NARROW)
         shape = SAMPLINGS_PER_EMBEDDING, sampled_steps
         # A walk takes two steps per word. A key samples one step in each of some equal parts, short of the likely end.
         steps = {
@@ -73,25 +75,25 @@ class Embedding:
         # For each step: the size, sampling and weight of every key that takes it.
         self._samples = defaultdict(list)
         for size in WINDOW_WORDS:
-            for place, weight in np.ndenumerate(_odd_numbers(random, shape)):
+            for place, weight in np.ndenumerate(_odd_numbers(random, shape).astype(NARROW)):
                 self._samples[steps[size][place]].append((size, place[0], weight))
         self._last_step = {size: steps[size].max() for size in WINDOW_WORDS}
 
     def keys(self, words: np.ndarray, starts: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """The keys (size and sampling, start) of the windows of each size. One walk serves all sizes."""
-        keys = np.zeros((len(sizes), SAMPLINGS_PER_EMBEDDING, len(starts)), np.int64)
+        keys = np.zeros((len(sizes), SAMPLINGS_PER_EMBEDDING, len(starts)), NARROW)
         keys_of, ends = dict(zip(sizes, keys)), {size: starts + size for size in sizes}
-        at, word, product = starts.copy(), np.empty_like(starts), np.empty_like(starts)
+        at, word, product = starts.copy(), np.empty(len(starts), NARROW), np.empty(len(starts), NARROW)
         for step, coin in enumerate(self._coins[: max(map(self._last_step.get, sizes)) + 1]):
             words.take(at, mode="wrap", out=word)
             for size, sampling, weight in self._samples[step]:
                 if size in keys_of:
                     np.multiply(word, weight, out=product)
                     if step >= size:
-                        product[at >= ends[size]] = 0
+                        product *= at < ends[size]
                     keys_of[size][sampling] += product
             np.multiply(word, coin, out=product)
-            at -= np.right_shift(product, 63, out=product)
+            at += product < 0
         return keys.reshape(-1, len(starts))
 
 
@@ -99,12 +101,12 @@ class _KeyFilter:
     """Rules out most keys that aren't in a set by their leading bits, and never one that is."""
 
     def __init__(self, keys: np.ndarray, spare_bits: int):
-        self._dropped_bits = 64 - min(FILTER_BITS, len(keys).bit_length() + spare_bits)
-        self._is_taken = np.zeros(1 << 64 - self._dropped_bits, bool)
+        self._dropped_bits = 32 - min(FILTER_BITS, len(keys).bit_length() + spare_bits)
+        self._is_taken = np.zeros(1 << 32 - self._dropped_bits, bool)
         self._is_taken[keys >> self._dropped_bits] = True
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        return self._is_taken.take((keys.view(np.uint64) >> self._dropped_bits).view(np.int64))
+        return self._is_taken.take(keys.view(np.uint32) >> self._dropped_bits)
 
 
 class _Marks:
@@ -181,10 +183,10 @@ class ItemIndex:
         """
         words, codes = texts.values.view(np.int64), len(self._items) + 1
         text_of, _ = spell_out(np.diff(texts.bounds))
-        collided = [text_of[:0]]
+        collided, narrow = [text_of[:0]], words.astype(NARROW)
         for first in range(0, len(words), LANES * self._stride):
             starts = np.arange(first, min(len(words), first + LANES * self._stride), self._stride)
-            collided += (np.unique(text_of[at] * codes + items) for at, items in self._collisions(words, starts))
+            collided += (np.unique(text_of[at] * codes + items) for at, items in self._collisions(narrow, starts))
         collided = np.unique(np.concatenate(collided))
         at, items, starts = self._marks.find(words, np.flatnonzero(np.isin(text_of, collided // codes)))
         has_collided = np.isin(text_of[at] * codes + [items, np.full_like(items, codes - 1)], collided).any(axis=0)
@@ -221,7 +223,7 @@ class ItemIndex:
         owners, shifts = spell_out(lengths - size + 1)
         is_last = shifts + size + self._stride > lengths[owners]
         is_kept = is_last | (shifts % max(size // 2, self._stride) < self._stride)
-        return np.concatenate(items), bounds_of(lengths), owners[is_kept], shifts[is_kept]
+        return np.concatenate(items).astype(NARROW), bounds_of(lengths), owners[is_kept], shifts[is_kept]
 
     def _calibrate(self, size: int, lengths: Sequence[int]) -> int:
         """The number of embeddings at which enough random items of these lengths are found after the most edits."""
@@ -231,7 +233,7 @@ class ItemIndex:
         trials = [_odd_numbers(random, length) for length in drawn]
         words, bounds, owners, shifts = self._windows(trials, size)
         texts = [
-            np.concatenate([edit(random, trial, self._tolerance.edits(len(trial))) for trial in trials])
+            np.concatenate([edit(random, trial, self._tolerance.edits(len(trial))) for trial in trials]).astype(NARROW)
             for edit in (_edited, _thinned)
         ]
         is_found = np.zeros((len(texts), len(trials)), bool)
