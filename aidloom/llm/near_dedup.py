@@ -39,6 +39,8 @@ from aidloom.runtime.scratch import Workspace, stage, workspace
 # The pivots per bucket of rare shingles, in the first turn and at most.
 FIRST_PIVOTS = 1 << 10
 MOST_PIVOTS = 1 << 15
+# Within these bounds, a tile has as many members as there are pivots to copy to it.
+LEAST_PER_TILE = 1 << 6
 MEMBERS_PER_TILE = 1 << 11
 PAIRS_AT_ONCE = 1 << 14
 PARITY_BITS = 1 << 10
@@ -156,7 +158,7 @@ class _BucketSearch:
                 largest="max(struct(count, component)).component",
                 outsiders="sum(count) - max(count)",
                 least_size="min(size)",
-                tiles=f"ceil(sum(count) / {MEMBERS_PER_TILE})",
+                tiles=f"ceil(sum(count) / least(greatest(outsiders, {LEAST_PER_TILE}), {MEMBERS_PER_TILE}))",
             )
             is_drawn = f"pmod(xxhash64(node, outsiders), outsiders) < {pivots}"
             joined = join_lookup(members, buckets.where("outsiders > 0"), "bucket", "node").where("room >= least_size")
