@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -58,6 +59,29 @@ def test_long_partitions_and_large_shards_are_cut_up_and_well_mixed(spark, monke
     assert abs(np.corrcoef(ids, range(20_000))[0, 1]) < 0.03 and abs(np.corrcoef(ids[1:], ids[:-1])[0, 1]) < 0.03
 
 
+def assert_equally_likely(seen: Counter, outcomes) -> None:
+    """By a chi-squared test that a fair draw fails about once in ten thousand times."""
+    outcomes = set(outcomes)
+    expected, freedom = seen.total() / len(outcomes), len(outcomes) - 1
+    assert seen.keys() == outcomes
+    assert sum((times - expected) ** 2 / expected for times in seen.values()) < freedom + 5 * math.sqrt(2 * freedom)
+
+
+def test_a_tiny_table_is_dealt_in_each_possible_way_equally_often():
+    def dealt(seed):
+        matrix = CommunicationMatrix(np.arange(3), np.array([0, 2, 3, 5]), np.array([[2], [2], [1]]), seed)
+        return tuple(np.concatenate([matrix.deal(block) for block in range(3)]))
+
+    assert_equally_likely(Counter(map(dealt, range(3_000))), permutations([0, 0, 1, 1, 2]))
+
+
+def test_four_rows_end_up_in_each_of_their_orders_equally_often(spark):
+    dealt = shuffle_into_shards(spark.range(0, 24_000, numPartitions=2), 3).orderBy("shard", "slot").collect()
+    # Each set has two neighbours from either partition.
+    places = np.argsort([row.id for row in dealt]).reshape(2, -1, 2).swapaxes(0, 1).reshape(-1, 4)
+    assert_equally_likely(Counter(map(tuple, places.argsort(axis=1))), permutations(range(4)))
+
+
 def test_the_seed_decides_the_order_and_rows_are_exchanged_once(spark):
     first, again, other = (shuffle_into_shards(spark.range(0, 200, numPartitions=3), 2, seed) for seed in (1, 1, 2))
     assert plan_of(first).count(") Exchange") == 1
