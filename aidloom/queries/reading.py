@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.functions import lineage
-from aidloom.functions.sql import bind, struct_of
+from aidloom.functions.sql import bind, first_of, struct_of
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators import extensions
 from aidloom.operators.decoding import checked_records, decoded_values
@@ -15,7 +15,7 @@ from aidloom.operators.grouping import summarise
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.operators.record_ids import with_first_ids
 from aidloom.operators.validation import violations
-from aidloom.operators.written import scan_records
+from aidloom.operators.written import first_text, parsed, scan_records
 from aidloom.plans import refresh
 from aidloom.plans.extend import published_extensions
 from aidloom.plans.load import REJECTS, rejected
@@ -24,6 +24,9 @@ from aidloom.runtime.scratch import scratch_folder, stage
 from aidloom.runtime.session import for_each, together
 from aidloom.sources.dump import Dump
 from aidloom.sources.side_files import unknown_metadata
+from aidloom.sources.standard import outline
+
+RECORD_INDEX = "_record_index"
 
 
 def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,18 @@ def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr("path", "pos", f"inline(array({bind('r', 'record', struct_of(shown))}))")
 
 
+def locate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that hold each record in its file, with the identifier found by reading just those bytes."""
+    inputs = Inputs(spark, data_dir)
+    dump = inputs.unpacked_dump()
+    with inputs.new_store().replace() as release:
+        index = release.write(RECORD_INDEX, dump.record_index())
+    trees = {kind: outline(kind.record_tag, [kind.identifier_tag]) for kind in KINDS}
+    identifier = first_of(first_text(parsed(tree), kind.identifier_tag) for kind, tree in trees.items())
+    fetched = dump.only(index).documents(trees, trees).selectExpr("path", "pos", f"{identifier} AS identifier")
+    return index.join(fetched, ["path", "pos"])
+
+
 def split_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and record count of every file. The unusable ones are also written to a rejects table."""
     inputs = Inputs(spark, data_dir)

@@ -51,13 +51,15 @@ class Dump:
     ``files`` has their ``path`` and ``filetype``. Their XML is below ``folder``, and then the columns are those of
     `REGISTRY_SCHEMA`; without a folder it is in a ``content`` column. Any other columns are passed on to the rows read
     from each file. ``tag_stem`` is what the files' root, record and identifier tags start with. Content that has to be
-    laid out as files goes below ``scratch``, by default into the session's scratch space.
+    laid out as files goes below ``scratch``, by default into the session's scratch space. If records are ``chosen``,
+    only their bytes are read.
     """
 
     files: DataFrame
     folder: str | None = None
     tag_stem: str = TAG_STEM
     scratch: str | None = None
+    chosen: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, tag_stem: str = TAG_STEM) -> Dump:
@@ -132,6 +134,26 @@ class Dump:
 
         return self._read(describe, _VERDICT_SCHEMA)
 
+    def record_index(self) -> DataFrame:
+        """Where each record of the readable files lies: ``path``, ``pos``, ``start`` and its ``bytes`` up to the next.
+
+        ``records`` is 1, unless an entity stands for several. Stored, this lets `only` fetch any of them.
+        """
+
+        def locate(parts: Iterator[Part]) -> Iterator[tuple]:
+            for part in parts:
+                for pos, (start, end, records) in part.single_spans():
+                    yield part.index, pos, start, end - start, records
+
+        located = self._read(locate, "pos INT, start BIGINT, bytes BIGINT, records INT")
+        return located.select("path", "pos", "start", "bytes", "records")
+
+    def only(self, entries: DataFrame) -> Dump:
+        """A folder's records at some rows of its `record_index`, for `documents` and `elements` to read by range."""
+        if not self.folder:
+            raise ValueError("Only files can be read by range; unpack the table first")
+        return replace(self, chosen=entries)
+
     def documents(self, current: Trees, legacy: Trees, list_unread: bool = False) -> DataFrame:
         """One row per record of the readable files: ``version``, ``legacy``, ``pos``, ``document`` and ``unread``.
 
@@ -208,6 +230,8 @@ class Dump:
     @cached_property
     def parts(self) -> DataFrame:
         """What is to be read, dealt to tasks: a row per ordinary file, and per range of one that would crowd a task."""
+        if self.chosen is not None:
+            return self._chosen_parts()
         xml_bytes, largest, _, unsized = self._sizes
         if unsized:
             return self.with_files(stage(with_file_status(self.files, self.folder).drop("modified"), "sizes")).parts
@@ -228,6 +252,13 @@ class Dump:
         task = F.expr(f"int(least((_end - {size} / 2) / {xml_bytes} * {tasks}, {tasks - 1}))")
         return laid_out.repartitionById(tasks, task).sortWithinPartitions("_end").drop("_all", "_place", "_end")
 
+    def _chosen_parts(self) -> DataFrame:
+        span = {"start": "start", "end": "start + bytes", "records": "records", "first_pos": "pos", "problem": NO_TEXT}
+        entries = self.chosen.selectExpr("path", f"{struct_of(span)} AS indexed")
+        parts = skew.join_lookup(entries, _located(self.files, self.folder), "path", "indexed.start")
+        (xml_bytes,) = measure(self.chosen, [f"coalesce(sum(bytes + {OPENING_BYTES}), 0)"])
+        return parts.where("location IS NOT NULL").repartition(_task_count(parts.sparkSession, xml_bytes))
+
     def _parts_of_table(self, is_large: str | None) -> DataFrame:
         """A cell can't be read by range, so the large ones become files. A path may occur in several rows."""
         if not is_large:

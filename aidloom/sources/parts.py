@@ -11,7 +11,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache, partial
-from itertools import islice
+from itertools import accumulate, islice
 from typing import Any, BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element
 
@@ -67,6 +67,13 @@ class Part(NamedTuple):
         records = self.file.records(_RECORD_TAGS[self.file.root], lambda record: convert(record, shape), span)
         return enumerate(records, indexed["first_pos"] if indexed else 0)
 
+    def single_spans(self) -> Iterator[tuple[int, Span]]:
+        """The position in the file and the span of each record, if the file is readable."""
+        indexed = self.row.get("indexed") or {"start": 0, "end": END_OF_FILE, "first_pos": 0, "problem": None}
+        if self.file.root and self.file.root == _ROOT_TAGS.get(self.row["filetype"]) and not indexed["problem"]:
+            spans = self.file.single_spans(_RECORD_TAGS[self.file.root], indexed["start"], indexed["end"])
+            yield from zip(accumulate((span.records for span in spans), initial=indexed["first_pos"]), spans)
+
     def verdict(self, records: int | None = None) -> tuple:
         """The file's status, reason, root, version, legacy flag and records; it is checked unless those are known."""
         file, filetype = self.file, self.row["filetype"]
@@ -128,7 +135,7 @@ def index_records(files: DataFrame, aliases: Mapping[str, str], range_bytes: int
             dealt = pending.repartition(min(tasks, wrong)).select("*", "file.*")
             scanned = read_parts(dealt, aliases, lambda parts: map(_scan, parts), _SCAN_SCHEMA)
             known = scanned if ranges is None else scanned.unionByName(ranges.where(f"NOT {is_wrong}"))
-            compared = known.selectExpr("* EXCEPT (due)", f"last(end, true) {earlier} AS due")
+            compared = known.selectExpr("* EXCEPT (due)", f"max(end) {earlier} AS due")
             ranges, wrong = work.measure(compared, f"count_if({is_wrong})", replacing=ranges)
             pending = ranges.where(is_wrong).select(pending.columns)
 

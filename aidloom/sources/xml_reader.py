@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from io import SEEK_END
+from itertools import pairwise
 from typing import Any, BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ErrorString, ExpatError, ParserCreate, XMLParserType
@@ -69,21 +70,31 @@ class XmlFile:
         self.version = self.attributes.get("version", DEFAULT_VERSION)
         self.legacy = self.version.startswith(LEGACY_VERSIONS)
 
-    def scan(self, tag: str | None, start: int = 0, limit: int = END_OF_FILE, end: int = END_OF_FILE) -> Span | None:
+    def scan(
+        self,
+        tag: str | None,
+        start: int = 0,
+        limit: int = END_OF_FILE,
+        patience: int = END_OF_FILE,
+        offsets: list[int] | None = None,
+    ) -> Span | None:
         """Check and count the root's children with the tag, from ``start`` to the first at or after ``limit``.
 
-        Nothing is built. There is no span if the file is damaged on the way, or if that way leads beyond ``end``.
+        Nothing is built, but ``offsets`` is told where each one starts. There is no span if the file is damaged on the
+        way, or if no element starts for ``patience`` bytes.
         """
-        depth = found = 0
+        depth = found = idle = 0
         shift = self._shift(start)
 
         def enter(name: str, _: list[str]) -> None:
-            nonlocal depth, found
-            depth += 1
+            nonlocal depth, found, idle
+            depth, idle = depth + 1, 0
             if depth == 2 and self._aliases.get(name, name) == tag:
                 if (offset := parser.CurrentByteIndex + shift) >= limit:
                     raise _Reached(offset)
                 found += 1
+                if offsets is not None:
+                    offsets.append(offset)
 
         def leave(_: str) -> None:
             nonlocal depth
@@ -93,24 +104,34 @@ class XmlFile:
         parser.ordered_attributes = True
         parser.StartElementHandler, parser.EndElementHandler = enter, leave
         try:
-            is_whole = any(self._feed(parser, CHUNK_BYTES, start, end)) and end >= self._size
+            for has_ended in self._feed(parser, CHUNK_BYTES, start):
+                if has_ended:
+                    return Span(start, END_OF_FILE, found)
+                if (idle := idle + CHUNK_BYTES) > patience:
+                    break
         except _Reached as reached:
             return Span(start, *reached.args, found)
-        return Span(start, END_OF_FILE, found) if is_whole else None
+        return None
 
     def guess(self, tag: str, low: int, high: int) -> Span | None:
         """`scan` up to ``high`` from the first place after ``low`` that looks like a record and lets that succeed.
 
         The place may still lie in a comment or the like, which only the span before it can tell. Such a start could
-        make the rest of the file look like one token, so the scan gives up a range further on.
+        make the rest of the file look like one token, so the scan gives up before it has to hold too much.
         """
-        low, furthest = max(low, len(self._head)), min(END_OF_FILE, 2 * high - low)
+        low = max(low, len(self._head))
         while (start := self._find_start_tag(tag, low, high)) is not None:
-            if span := self.scan(tag, start, high, furthest):
+            if span := self.scan(tag, start, high, HELD_BYTES):
                 return span
             low = max(start + 1, self._damaged_at) if self.problem else high
         return None
 
+    def single_spans(self, tag: str, start: int = 0, end: int = END_OF_FILE) -> list[Span]:
+        """A span for each record that `scan` finds, up to the next. Only those that one entity stands for share one."""
+        offsets: list[int] = []
+        counts = Counter(offsets if self.scan(tag, start, end, offsets=offsets) else ())
+        return [Span(first, after, counts[first]) for first, after in pairwise([*counts, min(end, self._size)])]
+
     def records(
         self, tag: str | None, convert: Callable[[Element], Any] = lambda record: record, span: Span | None = None
     ) -> Iterator[Any]:

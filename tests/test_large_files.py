@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from aidloom.kinds import ACTIVITY
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.plans import load
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import Workspace, stage
 from aidloom.sinks import large_files
 from aidloom.sources import dump as dump_module
 from aidloom.sources import xml_reader
@@ -117,6 +117,26 @@ def test_a_file_with_half_of_all_records_is_shared_out_and_keeps_its_ids(spark,
     assert own.first()[0] >= min(3, spark.sparkContext.defaultParallelism)
 
 
+def test_long_records_and_long_comments_take_no_step_per_range(spark, tmp_path, monkeypatch):
+    long_records = activities(*NAMES[:12], body="<title/>" * 400)
+    content = long_records.replace("<aid-activity>", f"<!-- {'<aid-activity/>' * 1_000} --><aid-activity>", 1)
+    dump = Dump.unpack(frame(spark, "dump_files", [("data/p/1.xml", "activity", content)]), f"{tmp_path}/dump")
+    steps, measure = [], Workspace.measure
+    monkeypatch.setattr(Workspace, "measure", lambda *given, **named: steps.append(1) or measure(*given, **named))
+    monkeypatch.setattr(dump_module, "HELD_BYTES", 1_000)
+    assert dump.inspect().select("status", "records").collect() == [("ok", 12)] and len(steps) == 2
+
+
+def test_chosen_records_are_fetched_without_reading_the_rest(spark, tmp_path, small_tasks):
+    content = misleading([*(f"<aid-activity>{name}</aid-activity>" for name in NAMES), "&twins;", *CHILDREN[:1]])
+    dump = Dump.unpack(frame(spark, "dump_files", [("data/p/1.xml", "activity", content)]), f"{tmp_path}/dump")
+    index = stage(dump.record_index(), "index")
+    (tmp_path / "dump/data/p/1.xml").write_text(content.replace(">N700<", "<&&&&<"))
+    fetched = dump.only(index.where("pos IN (699, 701) OR pos >= 1500")).elements(TREES, {})
+    texts = fetched.selectExpr("pos", "concat_ws('', elements.text)").collect()
+    assert sorted(texts) == [(699, "N699"), (701, "N701"), (1_500, ""), (1_501, ""), (1_502, "Zoë é")]
+
+
 def test_a_load_parses_each_ordinary_file_once(spark, store, tmp_path, monkeypatch):
     log, feed, head_bytes = str(tmp_path / "parsed"), XmlFile._feed, xml_reader.HEAD_BYTES
 

@@ -222,6 +222,21 @@ def test_statistics_hold_the_catalogs_and_both_times(rows, data_dir):
     assert timedelta() <= datetime.now(timezone.utc) - run_time < timedelta(hours=1)
 
 
+@checks(reading.locate_records)
+def test_every_record_is_found_at_its_bytes(rows, data_dir):
+    contents = {row["path"]: (row["content"] or "").encode() for row in table_rows(data_dir, "dump_files")}
+    wanted = {(file.path, pos): record for file, pos, record in xml_model.records(xml_model.files(data_dir))}
+    assert sorted(row[:2] for row in rows) == sorted(wanted)
+    heads = {row.path: contents[row.path][: row.start].decode() for row in rows if row.pos == 0}
+    for row in rows:
+        record = wanted[row[:2]]
+        own = contents[row.path][row.start : row.start + row.bytes].decode()
+        root = xml_model.ROOTS[record.tag.removeprefix("aid-")]
+        closing = f"</{root}>" if (row.path, row.pos + 1) in wanted else ""
+        assert xml_model.parse(heads[row.path] + own + closing).all(record.tag) == [record]
+        assert row.identifier == record.first_text("aid-identifier" if "act" in root else "organisation-identifier")
+
+
 @checks(reading.keep_extension_elements)
 def test_extensions_become_columns_and_tables(rows, data_dir):
     found = [(row.table_name, row.own_table, row.column_name, row.value) for row in rows if row.prefix == "0odd"]
