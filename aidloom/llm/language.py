@@ -2,7 +2,8 @@
 
 The network reads a text in windows, once from each end, and gives every byte a probability for each language. A
 document's probabilities are the mean over all its bytes. Windows are independent, so a task steps through hundreds of
-them at once and needs no more memory for a long text than for many short ones.
+them at once and needs no more memory for a long text than for many short ones. Gates and candidates are squashed by
+the softsign function, which costs a quarter of what tanh does on some processors.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aidloom.llm.arrays import bounds_of, runs, spell_out
 from aidloom.llm.batches import Texts, map_texts
-from aidloom.llm.learning import PAD, SYMBOLS, Weights, descend, initial, sample_examples, sigmoid, windows_at
+from aidloom.llm.learning import PAD, SYMBOLS, Weights, descend, initial, sample_examples, windows_at
 from aidloom.runtime.sizing import spread
 
 UNDETERMINED = "und"
@@ -58,8 +59,10 @@ class LanguageNetwork:
             state = states[:, step]
             driven, fed_back = inputs.take(current, axis=1), state @ recurrent
             driven[:2] += fed_back[:2]
-            update, reset = sigmoid(driven[:2])
-            candidate = np.tanh(driven[2] + reset * fed_back[2])
+            update, reset = gates = _softsign(driven[:2])
+            gates += 1
+            gates *= 0.5
+            candidate = _softsign(driven[2] + reset * fed_back[2])
             np.add(state, update * (candidate - state), out=states[:, step + 1])
             if tape is not None:
                 tape.append((update, reset, candidate, fed_back[2]))
@@ -91,9 +94,9 @@ class LanguageNetwork:
         for step, (update, reset, candidate, fed_back) in reversed(list(enumerate(tape))):
             flow += from_output[:, step]
             taken = flow * update
-            at_candidate = taken * (1 - candidate**2)
-            at_update = taken * (candidate - states[:, step]) * (1 - update)
-            at_gates = np.stack([at_update, at_candidate * fed_back * reset * (1 - reset), at_candidate])
+            at_candidate = taken * (1 - abs(candidate)) ** 2
+            at_update = flow * (candidate - states[:, step]) * _slope(update)
+            at_gates = np.stack([at_update, at_candidate * fed_back * _slope(reset), at_candidate])
             at_inputs[:, step] = at_gates
             at_gates[2] *= reset
             at_recurrent += states[:, step].swapaxes(1, 2) @ at_gates
@@ -117,6 +120,17 @@ class LanguageNetwork:
         return np.minimum(1, totals / np.maximum(1, texts.lengths)[:, None])
 
 
+def _softsign(values: np.ndarray) -> np.ndarray:
+    """Squash the values to between -1 and 1, in place."""
+    sizes = np.abs(values)
+    sizes += 1
+    return np.divide(values, sizes, out=values)
+
+
+def _slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.minimum(gate, 1 - gate) ** 2
+
+
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """The rows of the input weights to use (step, direction, window)."""
     return np.stack([windows.T, windows.T[::-1] + SYMBOLS], axis=1)

@@ -88,6 +88,10 @@ def test_junk_is_learned_from_wherever_it_lies_in_long_texts(spark):
     assert np.mean([(row.score >= 0.5) == row.quality for row in rows]) >= 0.95
 
 
+def softsign(values):
+    return values / (1 + abs(values))
+
+
 def with_random_weights(network):
     random = np.random.default_rng(2)
     network.weights.update({name: random.normal(0, 0.4, values.shape) for name, values in network.weights.items()})
@@ -104,8 +108,8 @@ def test_language_probabilities_equal_a_loop_over_bytes(size):
             state = np.zeros(4)
             for place in places:
                 given, fed = weights["inputs"][:, way * SYMBOLS + symbols[place]], state @ weights["recurrent"][:, way]
-                update, reset = 1 / (1 + np.exp(-given[:2] - fed[:2]))
-                state = (1 - update) * state + update * np.tanh(given[2] + reset * fed[2])
+                update, reset = (1 + softsign(given[:2] + fed[:2])) / 2
+                state = (1 - update) * state + update * softsign(given[2] + reset * fed[2])
                 logits[place] += weights["output"][way] @ state
         total += sum(np.exp(own) / np.exp(own).sum() for own in logits[: len(window)])
     assert network.probabilities(Texts.of(pa.array([text])))[0] == pytest.approx(total / size)
