@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from aidloom.llm.bloom import sift
 from aidloom.runtime.sizing import spread
 
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
@@ -14,17 +16,23 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return spread(docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text"))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id``, null included, is among ``ids``."""
-    return _filter_by_id(docs, ids, "left_semi")
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id``, null included, is among ``ids``, and the others.
 
+    The ids grow with the corpus, so they aren't broadcast. Only the texts that pass a Bloom filter of them are
+    shuffled to meet them, and hashing the ids spares sorting those.
+    """
+    likely, others = sift(docs, ids, F.expr("xxhash64(bigint(doc_id))"))
+    listed = ids.selectExpr("doc_id AS listed").hint("shuffle_hash")
+    is_listed = F.col("doc_id").eqNullSafe(listed["listed"])
+    return likely.join(listed, is_listed, "left_semi"), others.union(likely.join(listed, is_listed, "left_anti"))
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id``, null included, is not among ``ids``."""
-    return _filter_by_id(docs, ids, "left_anti")
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The first part of `split_by_ids`."""
+    return split_by_ids(docs, ids)[0]
 
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    # The ids grow with the corpus, so they aren't broadcast. Hashing them spares sorting the texts.
-    listed = ids.selectExpr("doc_id AS listed").hint("shuffle_hash")
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["listed"]), how)
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The second part of `split_by_ids`."""
+    return split_by_ids(docs, ids)[1]

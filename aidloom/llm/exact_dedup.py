@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.llm.documents import with_ids, without_ids
+from aidloom.llm.documents import split_by_ids, with_ids
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import join_lookup
 from aidloom.runtime.scratch import Workspace, stage, workspace
@@ -61,9 +61,10 @@ def drop_exact_copies(docs: DataFrame, content_hash: ContentHash = md5_bytes) ->
     """The rows that `exact_groups` keeps, with all their columns."""
     with workspace(docs.sparkSession, "exact") as work:
         shared = stage(_group_by_hash(docs, [], content_hash, work).where("group_size > 1").select("doc_id"), "exact")
-    members = _hashed(with_ids(docs, shared), ["*"], content_hash)
+    in_groups, alone = split_by_ids(docs, shared)
+    members = _hashed(in_groups, ["*"], content_hash)
     firsts = _by_content(members, row="min_by(row, struct(row.doc_id IS NULL, row.doc_id))")
-    return without_ids(docs, shared).union(firsts.select("row.*"))
+    return alone.union(firsts.select("row.*"))
 
 
 def _by_content(members: DataFrame, **aggregates: str) -> DataFrame:
