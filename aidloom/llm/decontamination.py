@@ -3,38 +3,39 @@
 Words are runs of letters and digits in lower case, so case, punctuation and spacing never count as edits. In scripts
 that are written without spaces, each character is a word.
 
-The benchmark is indexed in blocks of bounded size (see `ItemIndex`). One block at a time is broadcast and searched for
-in all documents where they lie. Between blocks only the findings are kept, and they are joined back once at the end.
+The benchmark is indexed in blocks of bounded size (see `ItemIndex`). A single block is broadcast and searched for in
+all documents where they lie. Several blocks are indexed by the tasks, and each is sent the passages that could hold
+its items (see `route_passages`), so the number of passes over the corpus doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from aidloom.llm.batches import Texts, map_texts, resident
+from aidloom.llm.batches import Texts, map_texts, resident, text_batches
 from aidloom.llm.documents import TEXT_BYTES
 from aidloom.llm.edit_search import ItemIndex, Tolerance, stride_for
-from aidloom.llm.words import Hashes, folding, hash_words
+from aidloom.llm.item_routes import route_passages
+from aidloom.llm.words import Hashes, plain_words
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import join_lookup
+from aidloom.operators.skew import join_lookup, running_totals
 from aidloom.runtime.scratch import stage, workspace
 from aidloom.runtime.sizing import spread
 
 BLOCK_BYTES = 2 << 20
+# A block with more bytes of passages than this is indexed by several tasks, which share them.
+PART_BYTES = 64 << 20
 
 _DIGEST = f"unhex(sha2({TEXT_BYTES}, 256)) AS digest"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
-_AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
-_WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_FINDINGS = pa.schema({"digest": pa.binary(), "item": pa.int64(), "item_id": pa.int64(), "edits": pa.int32()})
 
 
 def find_leaks(
@@ -58,68 +59,85 @@ def drop_contaminated(
     return _search(docs, benchmark, tolerance, block_bytes).where("size(leaks) = 0").select("row.*")
 
 
-def plain_words(texts: Texts) -> Hashes:
-    """The runs of letters and digits of each text, in lower case."""
-    spelt = pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()], pa.string())
-    spaced = pc.replace_substring_regex(pc.utf8_lower(spelt), _WIDE_PUNCTUATION, " ")
-    return hash_words(Texts.of(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")), _AT_PUNCTUATION)
+class _Block:
+    """The indexes of some items: one for each stride, and a table of those that count only as whole texts."""
+
+    def __init__(self, texts: pa.Array, tolerance: Tolerance):
+        hashed = plain_words(Texts.of(texts))
+        self._least_words = tolerance.least_words
+        self._whole_texts, by_stride = defaultdict(list), defaultdict(list)
+        for number, item in enumerate(np.split(hashed.values.view(np.int64), hashed.bounds[1:-1])):
+            if len(item) >= max(1, tolerance.least_words):
+                by_stride[stride_for(len(item))].append((number, item))
+            elif len(item):
+                self._whole_texts[item.tobytes()].append(number)
+        groups = (zip(*group) for group in by_stride.values())
+        self._indexes = [(numbers, ItemIndex(items, tolerance)) for numbers, items in groups]
+
+    def search(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
+        """The numbers of each text and item that it holds, with the least number of edits between them."""
+        for numbers, index in self._indexes:
+            yield from ((text, numbers[item], edits) for text, item, edits in index.search(words))
+        for text in np.flatnonzero(np.diff(words.bounds) < self._least_words):
+            whole = words.values[slice(*words.bounds[text : text + 2])].tobytes()
+            yield from ((text, item, 0) for item in self._whole_texts.get(whole, []))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    """Each whole ``row`` with its ``leaks``. Every block gets a pass of its own, so that no task holds two."""
-    *earlier, last = _blocks(benchmark, block_bytes)
-    rows, leaks = spread(docs).select(F.struct("*").alias("row"), "text"), _block_leaks(last, tolerance)
-    if earlier:
-        found = _leaks_by_digest(rows.select("text"), earlier, tolerance)
-        rows = join_lookup(rows.selectExpr("row", _DIGEST), found, "digest", "row.doc_id").select("*", "row.text")
-        leaks = F.concat(F.coalesce("found", _no_leaks()), leaks)
-    return rows.select("row", leaks.alias("leaks"))
-
-
-def _leaks_by_digest(texts: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
-    """What is ``found`` of these blocks, once per ``digest`` of a text that holds any. No text is written down."""
-    with workspace(texts.sparkSession, "leaks") as work:
-        passes = []
-        for block in blocks:
-            hits = texts.select(F.expr(_DIGEST), _block_leaks(block, tolerance).alias("leaks"))
-            passes.append(work.stage(hits.selectExpr("digest", "explode_outer(leaks) AS leak").dropna().distinct()))
-        return stage(summarise(work.union(passes), ["digest"], found="collect_list(leak)"), "leaks")
+    """Each whole ``row`` with its ``leaks``."""
+    items = benchmark.groupBy(F.expr(f"{TEXT_BYTES} AS text")).agg(F.expr("bigint(min(item_id)) AS item_id"))
+    rows = spread(docs).select(F.struct("*").alias("row"), "text")
+    if (items.selectExpr("sum(length(text))").first()[0] or 0) <= block_bytes:
+        return rows.select("row", _broadcast_search(items, tolerance).alias("leaks"))
+    texts = rows.selectExpr("row.doc_id", _DIGEST, f"{TEXT_BYTES} AS text")
+    found = _routed_search(texts, items, tolerance, block_bytes)
+    marked = join_lookup(rows.selectExpr("row", _DIGEST), found, "digest", "row.doc_id")
+    return marked.select("row", F.coalesce("found", _no_leaks()).alias("leaks"))
 
 
 def _no_leaks() -> Column:
     return F.array().cast(from_arrow_type(_LEAKS))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt by hash into one or more blocks of about ``block_bytes``."""
-    items = benchmark.groupBy(F.expr(f"{TEXT_BYTES} AS text")).agg(F.min("item_id").alias("item_id"))
-    count = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / block_bytes)
-    return [items.where(f"pmod(xxhash64(text), {count}) = {number}") for number in range(count)]
-
-
-def _block_leaks(block: DataFrame, tolerance: Tolerance) -> Column:
-    rows = block.collect()
-    hashed = plain_words(Texts.of(pa.array([row.text for row in rows], pa.binary())))
-    items = np.split(hashed.values.view(np.int64), hashed.bounds[1:-1])
-    whole_texts, by_stride = defaultdict(list), defaultdict(list)
-    for row, item in zip(rows, items):
-        if len(item) >= max(1, tolerance.least_words):
-            by_stride[stride_for(len(item))].append((row.item_id, item))
-        elif len(item):
-            whole_texts[item.tobytes()].append((row.item_id, 0))
-    if not by_stride and not whole_texts:
+def _broadcast_search(items: DataFrame, tolerance: Tolerance) -> Column:
+    """The leaks of ``text``, among items that fit one block."""
+    table = items.toArrow()
+    if not len(table):
         return _no_leaks()
-    indexes = [(ids, ItemIndex(own, tolerance)) for ids, own in (zip(*group) for group in by_stride.values())]
-    shipped = resident(block.sparkSession, (indexes, dict(whole_texts)))
+    indexed = _Block(table["text"].combine_chunks(), tolerance), table["item_id"].to_pylist()
+    shipped = resident(items.sparkSession, indexed)
 
     def search(texts: Texts) -> pa.Array:
-        (own_indexes, short_items), words = shipped(), plain_words(texts)
-        leaks = [[] for _ in texts.lengths]
-        for ids, index in own_indexes:
-            for text, item, edits in index.search(words):
-                leaks[text].append((ids[item], edits))
-        for text in np.flatnonzero(np.diff(words.bounds) < tolerance.least_words):
-            leaks[text] += short_items.get(words.values[slice(*words.bounds[text : text + 2])].tobytes(), [])
+        (block, ids), leaks = shipped(), [[] for _ in texts.lengths]
+        for text, item, edits in block.search(plain_words(texts)):
+            leaks[text].append((ids[item], edits))
         return pa.array(leaks, _LEAKS)
 
     return map_texts(search, from_arrow_type(_LEAKS).simpleString())
+
+
+def _routed_search(texts: DataFrame, items: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
+    """What is ``found`` of any number of items, once per ``digest`` of a text that holds some.
+
+    Blocks are cut from the items in the order of their texts, so that those under one prompt lie in few of them.
+    """
+
+    def search(own: pa.Table, passages: pa.Table) -> pa.Table:
+        block, names = _Block(own["text"].combine_chunks(), tolerance), own.select(["item", "item_id"]).to_pylist()
+        findings = []
+        for rows, (data, bounds) in text_batches(passages.to_batches(), column="words"):
+            for passage, item, edits in block.search(Hashes(data.view(np.uint64), bounds // 8)):
+                findings.append({"digest": rows["digest"][passage].as_py(), "edits": edits} | names[item])
+        return pa.Table.from_pylist(findings, _FINDINGS)
+
+    with workspace(texts.sparkSession, "leaks") as work:
+        laid_out = running_totals(items.selectExpr("*", "0 AS whole"), ["whole"], ["text"], {"item": "length(text)"})
+        items = work.stage(laid_out.selectExpr("* EXCEPT (whole)", f"item DIV {block_bytes} AS block"))
+        passages = route_passages(texts, spread(items), tolerance, work)
+        parts = work.stage(summarise(passages, ["block"], parts=f"ceil(sum(length(words)) / {PART_BYTES})"))
+        copied = items.join(parts, "block").selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+        dealt = join_lookup(passages, parts, "block", "number").selectExpr("*", "pmod(xxhash64(number), parts) AS part")
+        paired = copied.drop("parts").groupBy("block", "part").cogroup(dealt.drop("parts").groupBy("block", "part"))
+        findings = paired.applyInArrow(search, from_arrow_schema(_FINDINGS))
+        closest = summarise(findings, ["digest", "item", "item_id"], edits="min(edits)")
+        return stage(summarise(closest, ["digest"], found="collect_list(struct(item_id, edits))"), "leaks")

@@ -196,7 +196,7 @@ class ItemIndex:
             item = self._items[number].tolist()
             allowed, own_words = self._tolerance.edits(len(item)), set(item)
             low, high = texts.bounds[text : text + 2]
-            spans = _merged((start - 2 * allowed, start + len(item) + 2 * allowed) for _, _, start in group)
+            spans = merged_spans((start - 2 * allowed, start + len(item) + 2 * allowed) for _, _, start in group)
             passages = (words[max(start, low) : min(end, high)].tolist() for start, end in spans)
             close = (near for near in passages if sum(map(own_words.__contains__, near)) >= len(item) - allowed)
             if (edits := min((least_edits(item, passage) for passage in close), default=len(item))) <= allowed:
@@ -284,9 +284,12 @@ def _thinned(random: np.random.Generator, words: np.ndarray, edits: int) -> np.n
     return np.delete(words, ((np.arange(edits) + random.uniform(0.4, 0.6)) * len(words) / max(1, edits)).astype(int))
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ascending spans of one length, joined where they overlap."""
+def merged_spans(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """Spans that ascend by their starts, joined where they overlap."""
     merged = []
     for start, end in spans:
-        merged.append((merged.pop()[0] if merged and start <= merged[-1][1] else start, end))
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
     return merged

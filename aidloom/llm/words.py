@@ -5,6 +5,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from aidloom.llm.arrays import GOLDEN, LOW_BYTES, eight_bytes, mix
@@ -14,6 +16,10 @@ SPACE = ord(" ")
 # Words up to this length are hashed together, eight bytes at a time; the few longer ones one by one.
 SHORT_WORD_BYTES = 32
 
+_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 class Hashes(NamedTuple):
     """Lists of 64-bit hashes laid end to end: the ``n``-th is ``values[bounds[n]:bounds[n + 1]]``."""
@@ -46,3 +52,10 @@ def hash_words(texts: Texts, table: bytes) -> Hashes:
     for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
     return Hashes(hashes, np.searchsorted(starts, texts.bounds))
+
+
+def plain_words(texts: Texts) -> Hashes:
+    """The runs of letters and digits of each text, in lower case. A character of an unspaced script is a word."""
+    spelt = pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()], pa.string())
+    spaced = pc.replace_substring_regex(pc.utf8_lower(spelt), _WIDE_PUNCTUATION, " ")
+    return hash_words(Texts.of(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")), folding(_PUNCTUATION))
