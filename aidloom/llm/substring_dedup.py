@@ -38,6 +38,8 @@ PASSAGE_WINDOWS = 1 << 14
 # A part holds up to about PART_RUNS copies of one stretch of PLACE_WINDOWS windows, which bounds a suffix array.
 PLACE_WINDOWS = 2048
 PART_RUNS = 512
+# A part with more than this many times PART_RUNS excerpts is salted, however few runs each of its anchors has.
+CROWDED_SHARES = 2
 # Sorting, hashing and comparing are fastest on pieces that stay in the processor's cache.
 SUFFIX_ARRAY_BYTES = 1 << 18
 HASHED_BYTES = 1 << 16
@@ -114,12 +116,31 @@ def _excerpts(passages: DataFrame, width: int, anchor_width: int, seed: int, wor
     )
     joined_up = work.stage(joined_up.drop("gaps"))
     work.free(anchored, shared)
+    if anchor_width < width:
+        joined_up = _evened_out(joined_up, work)
     excerpts = passages.join(joined_up.hint("shuffle_hash"), "passage").selectExpr(
         "part", "is_salted", *_DOCUMENT, "start + skipped AS start", "substring(text, skipped + 1, length) AS text"
     )
     return excerpts.repartition("part").distinct().sortWithinPartitions("part")
 
 
+def _evened_out(excerpts: DataFrame, work: Workspace) -> DataFrame:
+    """Salt the parts that got many excerpts because their place holds several common phrases, each from other texts.
+
+    This is for the first pass only. Later ones have to bring few equals together, or they would never end.
+    """
+    sizes = summarise(excerpts, ["part"], shares=f"ceil(count(*) / {PART_RUNS})")
+    crowded, any_crowded = work.measure(sizes.where(f"shares > {CROWDED_SHARES}"))
+    if not any_crowded:
+        return excerpts
+    return join_lookup(excerpts, crowded, "part", "passage").withColumns(
+        {
+            "part": F.expr("xxhash64(part, pmod(xxhash64(passage), coalesce(shares, 1)))"),
+            "is_salted": F.expr("is_salted OR shares IS NOT NULL"),
+        }
+    )
+
+
 def _anchor_runs(
     batches: Iterator[pa.RecordBatch], width: int, anchor_width: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ suffixes that follow the common prefix, which are smaller and so already placed.
 recursively.
 
 A group is named by its first slot in the suffix array. Neighbouring groups that don't point into each other are
-handled in one step, which is what makes this fast in NumPy.
+handled in one step, which is what makes this fast in NumPy. Pointers to a suffix that is alone in its group don't
+count, since nothing that is appended can move it. Otherwise a sorted list would take a step for each entry.
 """
 
 from __future__ import annotations
@@ -54,33 +55,39 @@ class _LyndonGroups:
             members = self._highest_groups(top, min(MOST_LOOKAHEAD, LEAST_LOOKAHEAD + taken + taken // 2))
             taken = len(members)
             top -= taken
-            self._append_to_parents(np.sort(members))
+            self._append_to_parents(np.sort(members), top)
 
     def _highest_groups(self, top: int, lookahead: int) -> np.ndarray:
-        """The members of as many groups below slot ``top`` as have no neighbours in each other."""
+        """The members of as many groups below slot ``top`` as can't split each other."""
         low = min(max(top - lookahead, 0), self.group[self.order[top - 1]])
         members = self.order[low:top]
         if len(members) > lookahead:
             return members
         own, neighbours = self.group[members], self.group[self.previous[members]]
-        waiting = ((np.minimum(own, neighbours) + 1) * (own != neighbours)).max() - 1
+        may_split = (own != neighbours) & (self.size[neighbours] > 1)
+        waiting = ((np.minimum(own, neighbours) + 1) * may_split).max() - 1
         if low:
             waiting = max(waiting, self.group[self.order[low - 1]])
         return members[own.searchsorted(waiting, "right") :]
 
-    def _append_to_parents(self, members: np.ndarray) -> None:
-        """Unlink the members. A run of adjacent ones, which have equal prefixes, shares its previous smaller suffix."""
-        appended, parents = self.group[members], self.previous[members]
-        is_head = self.group[parents] != appended
-        ends = self.next[members]
-        if not is_head.all():
-            (heads,) = is_head.nonzero()
-            lasts = np.append(heads[1:], len(members)) - 1
-            counts = lasts - heads + 1
+    def _append_to_parents(self, members: np.ndarray, lowest: int) -> None:
+        """Unlink the members of the groups from ``lowest`` up.
+
+        A chain of adjacent ones shares its previous smaller suffix. Only the run of equal prefixes at its head can move
+        that parent: if more follows, the head is alone in its group, and so the parent will be.
+        """
+        appended, parents, ends = self.group[members], self.previous[members], self.next[members]
+        parent_groups = self.group[parents]
+        if parent_groups.max() >= lowest:
+            (firsts,) = (parent_groups != appended).nonzero()
+            stops = np.append(firsts[1:], len(members))
+            lasts = (stops - 1).repeat(stops - firsts)
+            repeats = lasts - np.arange(len(members))
+            self.next[members], self.repeats[members] = ends[lasts], repeats
+            (heads,) = (parent_groups < lowest).nonzero()
             # A run is no longer than its group, so adding its length orders runs by group and then by length.
-            appended, parents, ends = appended[heads] + counts - 1, parents[heads], ends[lasts]
-            self.next[members] = ends.repeat(counts)
-            self.repeats[members] = lasts.repeat(counts) - np.arange(len(members))
+            appended, parents = appended[heads] + repeats[heads], parents[heads]
+            ends = ends[np.append(heads[1:], len(members)) - 1]
         self.next[parents] = ends
         self.previous[ends] = parents
         inside = int(parents[0] < 0)

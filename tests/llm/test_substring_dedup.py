@@ -43,6 +43,11 @@ def test_suffixes_of_prose_counters_and_fibonacci_words_are_sorted():
         assert_sorts(data)
 
 
+@given(st.lists(st.integers(0, 120), max_size=150), st.booleans(), st.integers(1, 3))
+def test_suffixes_of_sorted_lists_and_their_copies_are_sorted(numbers, descending, times):
+    assert_sorts(" ".join(map(str, sorted(numbers, reverse=descending))).encode() * times)
+
+
 def around_the_width():
     text = "".join(random.Random(0).choices("abcdefgh", k=400))
     periodic = [(40 + size, (text[size : 2 * size].upper() * 200)[: 100 + size]) for size in (1, 2, 7, 45, 60, 61, 99)]
@@ -66,6 +71,23 @@ def test_hot_passages_are_salted_until_each_window_has_met_its_equals(spark, as_
         assert_like_brute_force(spark, list(enumerate(generator.sample(texts, len(texts)))), 30)
 
 
+def test_a_place_with_many_common_phrases_is_split_by_its_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "PART_RUNS", 16)
+    phrases = [prose(number, 12) for number in range(20)]
+    texts = [" | ".join(phrases)] * 8 + [f"{number} {phrase}" for phrase in phrases for number in range(8)]
+    evened_out, largest = substring_dedup._evened_out, []
+
+    def watched(excerpts, work):
+        even = evened_out(excerpts, work)
+        largest.extend(max(row["count"] for row in rows.groupBy("part").count().collect()) for rows in (excerpts, even))
+        return even
+
+    monkeypatch.setattr(substring_dedup, "_evened_out", watched)
+    assert_like_brute_force(spark, list(enumerate(texts)), 30)
+    before, after = largest
+    assert before > 64 and after <= 32
+
+
 def test_the_query_equals_brute_force(spark, small_corpus):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_corpus, "documents")]
     wanted = [
