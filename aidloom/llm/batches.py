@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.llm.arrays import runs
+from aidloom.runtime.session import session_settings
 
 Value = TypeVar("Value")
 
@@ -74,6 +76,11 @@ def map_texts(compute: Callable[[Texts], pa.Array], returns: str, most: int = BA
     return F.arrow_udf(of_text, returns)(F.col("text").cast("binary"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, rows reach Python a few slices at a time. Both sides keep the memory of their largest batch."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES)})
+
+
 def resident(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast an object of bounded size. Each worker unpacks it once and keeps it, with its caches, across tasks."""
     shipped = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})

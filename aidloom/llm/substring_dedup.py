@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from aidloom.llm.arrays import GOLDEN, eight_bytes, runs
-from aidloom.llm.batches import Texts, byte_lengths, slices, text_batches
+from aidloom.llm.batches import Texts, byte_lengths, slices, small_batches, text_batches
 from aidloom.llm.documents import id_and_text
 from aidloom.llm.suffix_array import suffix_array
 from aidloom.operators.grouping import summarise
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     passages = texts.where(f"length(text) >= {width}").selectExpr("*", starts)
     passages = passages.withColumn("text", F.expr(f"substring(text, start + 1, {PASSAGE_WINDOWS + width - 1})"))
 
-    with workspace(docs.sparkSession, "repeats") as work:
+    with workspace(docs.sparkSession, "repeats") as work, small_batches(docs.sparkSession):
         repeats = []
         for level in count():
             excerpts = _excerpts(passages, width, width if level else max(8, 2 * width // 5), level, work)
