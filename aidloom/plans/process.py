@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from aidloom.functions.sql import literal, named, quote
 from aidloom.operators.allocation import Shares, transaction_breakdown
 from aidloom.operators.augment import TRANSACTION, augment_while_splitting
-from aidloom.operators.catalog import METADATA, METADATA_FIELDS
+from aidloom.operators.catalog import FIELDS, METADATA, METADATA_FIELDS, Field
 from aidloom.operators.census import resolve_types
 from aidloom.operators.currency import Conversion
 from aidloom.operators.flatten import NestedRecords
 from aidloom.plans.enrich import Derived, register_derived, write_breakdown, write_transactions
 from aidloom.plans.materialize import infer_fields, write_catalogs
+from aidloom.plans.stages import Once, afresh
 from aidloom.runtime.limits import CATALOG_ROWS
 from aidloom.runtime.session import case_sensitive, for_each, together
 from aidloom.runtime.sizing import local_rows, spread, task_count, tasks_by_size
@@ -95,31 +96,36 @@ def process_records(
     schema_nodes: DataFrame,
     metadata: DataFrame,
     conversion: Conversion | None,
+    once: Once = afresh,
 ) -> None:
     """Write the typed tables, the catalogs and ``metadata``; with a conversion, also enrich and allocate transactions.
 
     One scan of the records decides every column's type. Each table is then written straight from its own branch of
     the records. Only the breakdown joins large tables, and it runs beside the tables that it doesn't depend on.
+    The scan and every large table go through ``once``, so that a second attempt can skip those that were finished.
     """
     spark = release.spark
     splitter = _Splitter(sources, conversion)
 
-    def write(name: str) -> None:
+    def split_off(name: str) -> None:
         release.write(name, splitter.table(name))
 
+    def write(name: str) -> None:
+        once(name, partial(split_off, name))
+
     def enrich() -> list[Derived]:
         if conversion is None:
             return []
         transactions, *_ = together(
             spark,
-            lambda: write_transactions(release, splitter.table(TRANSACTION)),
+            lambda: write_transactions(release, splitter.table(TRANSACTION), once),
             *(partial(write, name) for name in _WEIGHTED_TABLES if name in splitter.columns),
         )
         augmented = spread(conformed(release, TRANSACTION, AUGMENTED_SCHEMA))
-        return [transactions, write_breakdown(release, transaction_breakdown(augmented, _shares(release)))]
+        return [transactions, write_breakdown(release, transaction_breakdown(augmented, _shares(release)), once)]
 
     with case_sensitive(spark):
-        fields = infer_fields(splitter.census(), schema_nodes)
+        fields = [Field(*field) for field in once(FIELDS, lambda: infer_fields(splitter.census(), schema_nodes))]
         for field in sorted(set(fields) - set(METADATA_FIELDS), key=lambda field: (field.field_order, field.field)):
             splitter.add_column(field.table_name, field.field, field.type, field.count)
         plain = splitter.columns.keys() - ({TRANSACTION, *_WEIGHTED_TABLES} if conversion else set())
