@@ -150,9 +150,12 @@ def index_records(files: DataFrame, aliases: Mapping[str, str], range_bytes: int
 
 
 def _scan(part: Part) -> tuple:
-    """The span that starts in a range: at the byte where it is ``due``, or else at a guess."""
+    """The span that starts in a range: at the byte where it is ``due``, or else at a guess.
+
+    A file with an unknown root has no records, but must still be checked. It is cut at children like its first one.
+    """
     file, (low, high, due) = part.file, (part.row[name] for name in ("low", "high", "due"))
-    tag = _RECORD_TAGS.get(file.root)
+    tag = _RECORD_TAGS.get(file.root) or file.first_child()
     if due is not None and due < high:
         return part.index, *(file.scan(tag, due, high) or (due, _NOWHERE, 0)), file.problem
     guessed = file.guess(tag, low, high) if due is None and tag and not file.problem else None

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from io import SEEK_END
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any, BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ErrorString, ExpatError, ParserCreate, XMLParserType
@@ -70,6 +70,16 @@ class XmlFile:
         self.version = self.attributes.get("version", DEFAULT_VERSION)
         self.legacy = self.version.startswith(LEGACY_VERSIONS)
 
+    def first_child(self) -> str | None:
+        """The tag of the root's first child, if that starts within `SEARCH_BYTES`."""
+        names: list[str] = []
+        parser = ParserCreate(self._encoding)
+        parser.StartElementHandler = lambda name, _: names.append(name)
+        for _ in islice(self._feed(parser, HEAD_BYTES), SEARCH_BYTES // HEAD_BYTES):
+            if len(names) > 1:
+                return self._aliases.get(names[1], names[1])
+        return None
+
     def scan(
         self,
         tag: str | None,

@@ -100,6 +100,16 @@ def test_ranges_give_the_rows_and_verdicts_of_whole_files(spark, tmp_path, monke
     assert (sorted(dump.inspect().collect()), sorted(dump.elements(TREES, TREES).collect())) == whole
 
 
+def test_a_large_file_with_an_unknown_root_is_checked_in_ranges(spark, tmp_path, monkeypatch):
+    feed = f"<feed>{'<entry><entry/></entry><!-- <entry> -->' * 200}</feed>"
+    rows = [("data/p/whole.xml", "activity", feed), ("data/p/cut-off.xml", "activity", feed[:-1])]
+    monkeypatch.setattr(dump_module, "HELD_BYTES", 1_000)
+    dump = Dump.unpack(frame(spark, "dump_files", rows), f"{tmp_path}/dump")
+    assert max(row.bytes for row in dump.parts.collect()) < 1_100
+    verdicts = {row.path: (row.status, row.root, row.records) for row in dump.inspect().collect()}
+    assert verdicts == {"data/p/whole.xml": ("wrong_root", "feed", 0), "data/p/cut-off.xml": ("malformed", None, 0)}
+
+
 @pytest.mark.parametrize("as_files", [True, False], ids=["folder", "table"])
 def test_a_file_with_half_of_all_records_is_shared_out_and_keeps_its_ids(spark, store, tmp_path, small_tasks, as_files):
     others = [(f"data/r/{n:03d}.xml", "activity", activities(*NAMES[n::50])) for n in range(50)]
