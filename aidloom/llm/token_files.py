@@ -36,6 +36,7 @@ from aidloom.operators.skew import running_totals
 from aidloom.runtime.files import create_text, exists, full_uri, open_folder, read_text
 from aidloom.runtime.scratch import SHUFFLE_CLEANUP_SETTING, temporary_folder
 from aidloom.runtime.session import switched_on
+from aidloom.runtime.sizing import MAX_TASKS, tasks_by_size
 
 MAGIC = b"SVB1"
 HEADER = "<4sQQQ"
@@ -76,7 +77,7 @@ class Block(NamedTuple):
 
 
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None) -> None:
-    """Write the ids of every text, each followed by ``end_id``, to a new folder with one file per shuffle partition.
+    """Write the ids of every text, each followed by ``end_id``, to a new folder with a file per range of ids.
 
     Texts are ordered and tokenized once, into draft files. Those are counted and then recoded by rank, file by file.
     Each attempt of a task writes a file of its own and the index lists those that succeeded, so lost executors do no
@@ -91,14 +92,13 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
         raise FileExistsError(folder)
     tokenizer = resident(spark, Tokenizer(tokenizer_file))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text", f"xxhash64({TEXT_BYTES}) AS tie")
-    order = [texts.doc_id.asc_nulls_last(), texts.tie]
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for rows, content in text_batches(batches):
             yield Block(rows["doc_id"], *tokenizer().encode(content, end_id))
 
     with temporary_folder(spark, "drafts") as drafts, switched_on(spark, SHUFFLE_CLEANUP_SETTING):
-        _write_parts(texts.repartitionByRange(*order).sortWithinPartitions(*order), tokenized, drafts)
+        _write_parts(_in_ranges(texts), tokenized, drafts)
         files, read_drafts = _file_per_task(_index(spark, drafts)), partial(_listed_blocks, full_uri(spark, drafts))
         ranked = _ids_by_frequency(files, read_drafts)
         create_text(spark, f"{folder}/ranks.json", json.dumps(ranked))
@@ -111,6 +111,14 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
         _write_parts(files, recoded, folder)
 
 
+def _in_ranges(texts: DataFrame) -> DataFrame:
+    """The texts in order: in the session's shuffle partitions, or in more if their size is known to need that."""
+    order, tasks = [texts.doc_id.asc_nulls_last(), texts.tie], tasks_by_size(texts)
+    needs_more = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) < tasks < MAX_TASKS
+    ranges = texts.repartitionByRange(tasks, *order) if needs_more else texts.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the number of ids before it) and ``ids`` (see `ids_column`)."""
     index = _index(spark, folder)

@@ -86,6 +86,17 @@ def test_files_hold_all_ids_in_order_ranked_by_frequency(spark, tmp_path, rows):
     assert json.loads((folder / "ranks.json").read_text()) == sorted(uses, key=lambda token: (-uses[token], token))
 
 
+def test_the_number_of_files_follows_the_bytes(spark, tmp_path):
+    rows = [(number, prose(number, 100)) for number in range(200)]
+    documents(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    (stored,) = tmp_path.glob("docs/*.parquet")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(stored.stat().st_size // 12 + 1)}):
+        write_token_files(spark.read.parquet(str(stored)), f"{tmp_path}/tokens", end_id=0)
+    assert len(list(tmp_path.glob("tokens/*.svb"))) == 12
+    read_back = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in read_back] == [token_ids(text, 0) for _, text in rows]
+
+
 def test_an_existing_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), str(tmp_path), end_id=0)
