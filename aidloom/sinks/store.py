@@ -86,20 +86,23 @@ class Tables:
         """A table's columns."""
         return StructType.fromJson(self._manifest["tables"][name]["schema"])
 
+    def parts(self, name: str) -> list[dict[str, Any]]:
+        """A table's writes in order: each one's ``folder``, any ``keys`` that it replaces, and if it ``deletes``."""
+        return self._manifest["tables"][name]["parts"]
+
     def is_compact(self, name: str) -> bool:
         """Whether a table is one folder that any Parquet reader can take as it is."""
-        return len(self._manifest["tables"][name]["parts"]) == 1
+        return len(self.parts(name)) == 1
 
     def location(self, name: str) -> str:
         """The folder of a compact table, or of an export."""
         if not self.is_compact(name):
             raise ValueError(f"Table {name} has been changed since it was written; compact it first")
-        return f"{self.root}/{self._manifest['tables'][name]['parts'][0]['folder']}"
+        return f"{self.root}/{self.parts(name)[0]['folder']}"
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows: all that were written, but for those that a later upsert or delete replaced."""
-        parts = self._manifest["tables"][name]["parts"]
-        schema = self.schema(name)
+        parts, schema = self.parts(name), self.schema(name)
         rows = self._scan(schema, [part for part in parts if not part.get("deletes")])
         changes = [part for part in parts[1:] if "keys" in part]
         if not changes:
