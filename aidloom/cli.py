@@ -13,12 +13,14 @@ from aidloom.kinds import TAG_STEM
 from aidloom.operators.ordering import sort_records, write_sorted_dump
 from aidloom.plans.export import FORMATS, export_all
 from aidloom.plans.load import FILES_PER_STEP, Loader, merge_updates, resume_load
+from aidloom.plans.load_steps import STEP_BYTES
 from aidloom.plans.refresh import OPTIONAL_INPUTS, RefreshOptions, Source, full_refresh, rebuild_tables
 from aidloom.plans.restore import RESTORABLE, restore_export
 from aidloom.queries.index import Query, all_queries
 from aidloom.runtime.scratch import remove_scratch, stage
 from aidloom.runtime.session import build_session
 from aidloom.sinks.database import Database
+from aidloom.sinks.namespace import register_tables
 from aidloom.sinks.store import Store
 from aidloom.sources.dump import Dump
 from aidloom.sources.standard import Standard
@@ -45,6 +47,11 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Source.open(spark, args.source, args.tag_stem, args.without)
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.namespace:
+        register_tables(_tables(spark, args), args.namespace)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all tables and exports from a dump; after a failure, run it again to go on."""
     options = RefreshOptions(
@@ -58,6 +65,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         destination=args.destination,
         index_keys=args.index_keys,
         resume=args.resume,
+        step_bytes=args.bytes_per_step,
     )
     full_refresh(_source(spark, args), args.target, args.as_of, args.sample, options)
 
@@ -66,12 +74,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a dump into the raw tables in steps; after a stop, run it again to go on."""
     dump = Dump.open(spark, args.source, args.tag_stem)
     resume_load(_tables(spark, args), dump, _loader(spark, args), args.files_per_step)
+    _register(spark, args)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge changed, new and deleted datasets into the raw tables."""
     updates = spark.read.schema(SCHEMAS["file_updates"]).parquet(args.updates)
     merge_updates(_tables(spark, args), updates, _loader(spark, args), args.tag_stem)
+    _register(spark, args)
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +152,7 @@ _ARGUMENTS = {
     "--lossy": {"action": "store_true", "help": "use the lossy upgrade of legacy records"},
     "--keep-extensions": {"action": "store_true", "help": "give publishers' own elements columns and tables"},
     "--files-per-step": {"type": int, "default": FILES_PER_STEP, "help": "publish after so many files"},
+    "--bytes-per-step": {"type": int, "default": STEP_BYTES, "help": "how much XML a failure may cost to load again"},
     "--namespace": {"help": "database of Spark's catalog in which to register the tables"},
     "--export": _ON_BY_DEFAULT,
     "--formats": {"nargs": "+", "choices": FORMATS, "default": FORMATS, "help": "the formats to export (default: all)"},
@@ -156,9 +167,9 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     _refresh: """source target --tag-stem --as-of --rate-month --sample --lossy --keep-extensions --namespace
-                 --without --export --formats --database-url --index-keys --destination --resume""",
-    _load: "source target --tag-stem --lossy --keep-extensions --files-per-step",
-    _merge: "source target updates --tag-stem --lossy --keep-extensions",
+                 --without --export --formats --database-url --index-keys --destination --resume --bytes-per-step""",
+    _load: "source target --tag-stem --lossy --keep-extensions --files-per-step --namespace",
+    _merge: "source target updates --tag-stem --lossy --keep-extensions --namespace",
     _process: "source target --tag-stem --as-of --rate-month --namespace --without",
     _export: "target --formats --database-url --index-keys --destination --resume",
     _restore: "exports target --format --namespace",

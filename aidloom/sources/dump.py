@@ -119,6 +119,11 @@ class Dump:
         dump = self if self.folder else self._unpacked(self.files)
         return dump.with_files(dump.files.join(rows, "path", how))
 
+    def is_within(self, most_bytes: int) -> bool:
+        """Whether reading all files is known to cost no more than so many bytes."""
+        xml_bytes, _, _, unsized = self._sizes
+        return xml_bytes <= most_bytes and not unsized
+
     def identity(self) -> DataFrame:
         """Rows that change whenever a file does. In a folder that goes by size and time, so no file is opened."""
         return with_file_status(self.files, self.folder) if self.folder else self.files
