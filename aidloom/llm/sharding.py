@@ -78,15 +78,19 @@ class CommunicationMatrix:
         """The counts of the ``number``-th block.
 
         The blocks are halved again and again, and each split of the slices' room is seeded by the range it divides.
-        All tasks therefore agree on one matrix, though each draws only the splits that lead to its own row.
+        All tasks therefore agree on one matrix, though each draws only the splits that lead to its own row. A slice
+        that has no room left in a range takes no part in its splits.
         """
         room, low, high = self.slice_sizes.ravel(), 0, len(self.blocks)
+        counts, slices = np.zeros_like(room), np.arange(len(room))
         while high - low > 1:
-            middle = (low + high) // 2
+            middle, has_room = (low + high) // 2, np.flatnonzero(room)
+            room, slices = room[has_room], slices[has_room]
             random = np.random.default_rng([self.seed, low, high])
             first_half = draw_from_urn(random, room, self.block_bounds[middle] - self.block_bounds[low])
             room, low, high = (first_half, low, middle) if number < middle else (room - first_half, middle, high)
-        return room
+        counts[slices] = room
+        return counts
 
     def deal(self, block: int) -> np.ndarray:
         """The slice of each of a block's rows: the block's counts in a random order."""
@@ -104,10 +108,19 @@ def draw_from_urn(random: np.random.Generator, colours: np.ndarray, count: int)
     taken = np.zeros_like(colours)
     while missing := count - taken.sum():
         pool = colours - taken if missing > 0 else taken
-        taken = taken + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+        taken += np.sign(missing) * _draw_about(random, pool, abs(missing))
     return taken
 
 
+def _draw_about(random: np.random.Generator, pool: np.ndarray, count: int) -> np.ndarray:
+    """About ``count`` balls. Many cost a random number per colour; few are picked by number, and repeats dropped."""
+    ends = pool.cumsum()
+    if count > len(pool):
+        return random.binomial(pool, count / ends[-1])
+    balls = np.sort(random.integers(ends[-1], size=count))
+    return np.bincount(ends.searchsorted(balls[runs(balls)[0]], "right"), minlength=len(pool))
+
+
 def even_sizes(total: int, parts: int) -> np.ndarray:
     """Sizes that add up to ``total`` and differ by one at most."""
     return total // parts + (np.arange(parts) < total % parts).astype(np.int64)

@@ -24,12 +24,20 @@ def assert_even_and_gapless(rows, shards):
     assert sorted((row.shard, row.slot) for row in rows) == places
 
 
-def test_the_urn_follows_the_hypergeometric_law():
+@pytest.mark.parametrize("count", [2, 3, 4, 8])
+def test_the_urn_follows_the_hypergeometric_law(count):
     random = np.random.default_rng(0)
-    seen = Counter(tuple(draw_from_urn(random, np.array([3, 2, 4]), 4)) for _ in range(6_000))
+    seen = Counter(tuple(draw_from_urn(random, np.array([3, 2, 4]), count)) for _ in range(6_000))
     for counts, times in seen.items():
-        chance = math.prod(map(math.comb, (3, 2, 4), counts)) / math.comb(9, 4)
-        assert sum(counts) == 4 and abs(times / 6_000 - chance) < 0.02
+        chance = math.prod(map(math.comb, (3, 2, 4), counts)) / math.comb(9, count)
+        assert sum(counts) == count and abs(times / 6_000 - chance) < 0.02
+
+
+def test_margins_are_exact_when_a_block_reaches_few_of_the_slices():
+    slices = np.arange(2_000).reshape(4, -1) % 5
+    matrix = CommunicationMatrix(np.arange(100), np.arange(101) * 40, slices, seed=2)
+    rows = np.array([matrix.row(number) for number in range(100)])
+    assert (rows >= 0).all() and (rows.sum(axis=1) == 40).all() and (rows.sum(axis=0) == slices.ravel()).all()
 
 
 def test_rows_drawn_apart_make_up_one_matrix_with_exact_margins_at_any_size():
