@@ -8,8 +8,10 @@ one probe per domain that it lies in, and one more for each of those lengths. Pa
 from __future__ import annotations
 
 import json
+import posixpath
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +32,21 @@ RULES_SCHEMA = "rule STRING, verdict STRING"
 
 _DESCRIPTION = "rules.json"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_MAY_BE_DISGUISED = r"%|\\|/[./]"
 _BEST_RULE = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 
 
 @dataclass(frozen=True)
 class UrlRules:
-    """Stored rules: the path lengths of each of their ``hosts``, and the ``verdicts`` of the rules themselves."""
+    """Stored rules: the path lengths of each of their ``hosts``, and the ``verdicts`` of the rules themselves.
+
+    With ``plain_paths``, each rule holds a `plain_path` and is compared with that of a URL.
+    """
 
     hosts: DigestArray
     verdicts: DigestArray
     longest_host: int
+    plain_paths: bool = False
 
     def best_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         """The longest fitting ``rule`` of each host and path, with its ``verdict``; null where none fits."""
@@ -49,7 +56,7 @@ class UrlRules:
             return pa.nulls(len(hosts), _BEST_RULE)
 
         tried, lengths = listed[pc.list_parent_indices(path_lengths).to_numpy()], path_lengths.flatten().to_numpy()
-        whole = Texts.of(paths)
+        whole = Texts.of(_plain_paths(paths, is_whole=True) if self.plain_paths else paths)
         has_room = lengths <= whole.lengths[rows[tried]]
         tried, lengths = tried[has_room], lengths[has_room]
         beginnings = _cut(whole.data, whole.bounds[rows[tried]], lengths)
@@ -67,6 +74,18 @@ class UrlRules:
         return judged.take(pa.array(choices, mask=choices < 0))
 
 
+def plain_path(path: str, is_whole: bool = True) -> str:
+    """A path as a server finds it: with escapes decoded once, backslashes as slashes, and no empty or dot segments.
+
+    Bytes that aren't UTF-8 become U+FFFD. Unless it ``is_whole``, the path may go on, so dots at its end stay.
+    """
+    decoded = unquote(path).replace("\\", "/")
+    folder, _, name = decoded.rpartition("/")
+    if is_whole and name in (".", ".."):
+        folder, name = decoded, ""
+    return posixpath.join(posixpath.normpath("/" + folder.lstrip("/")), name)
+
+
 def read_rule_list(spark: SparkSession, path: str, verdict: str = BLOCK) -> DataFrame:
     """The rules of text files with one per line, all with the same verdict. ``#`` starts a comment."""
     rule = F.regexp_extract("value", r"^\s*([^\s#]*)", 1)
@@ -74,18 +93,27 @@ def read_rule_list(spark: SparkSession, path: str, verdict: str = BLOCK) -> Data
 
 
 def write_url_rules(
-    rules: DataFrame, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD, key_bits: int = 64
+    rules: DataFrame,
+    folder: str,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+    key_bits: int = 64,
+    plain_paths: bool = False,
 ) -> UrlRules:
     """Store rows of a ``rule`` and its ``verdict``, allow or block, in a new folder.
 
     A rule's host ends at its first slash, and A to Z are lower-cased in it. Rows with a null or without a host are
     passed over, and any other verdict is an error. A rule that is given with both verdicts blocks.
+
+    Paths are compared as written, unless ``plain_paths`` is set. Then ``/%65n/`` and ``/x/../en/`` can't get past a
+    rule for ``/en/``, a URL without a path asks for ``/``, and two spellings of a rule are one rule.
     """
     spark = rules.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
     host = _lower_ascii(F.substring_index("rule", "/", 1))
     parts = rules.select(host.alias("host"), F.regexp_extract("rule", "(?s)/.*", 0).alias("path"), "verdict").dropna()
+    if plain_paths:
+        parts = parts.withColumn("path", F.arrow_udf(_plain_beginnings, "STRING")("path"))
     known = f"bool_and(verdict IN ('{ALLOW}', '{BLOCK}'))"
     with workspace(spark, "url-rules") as work:
         distinct, (longest_host, are_known) = work.measure(
@@ -100,14 +128,15 @@ def write_url_rules(
         ]
         arrays = for_each(spark, lambda rows: write_digest_array(rows, folder, entries_per_shard, key_bits), entries)
     shards = [[array.files, array.first_keys, array.bits] for array in arrays]
-    create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps({"arrays": shards, "longest_host": longest_host}))
-    return UrlRules(*arrays, longest_host)
+    facts = {"longest_host": longest_host, "plain_paths": plain_paths}
+    create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps({"arrays": shards, **facts}))
+    return UrlRules(*arrays, **facts)
 
 
 def open_url_rules(spark: SparkSession, folder: str) -> UrlRules:
     """The rules that an earlier job stored."""
     stored, uri = json.loads(read_text(spark, f"{folder}/{_DESCRIPTION}")), full_uri(spark, folder)
-    return UrlRules(*(DigestArray(uri, *array) for array in stored["arrays"]), stored["longest_host"])
+    return UrlRules(*(DigestArray(uri, *array) for array in stored.pop("arrays")), **stored)
 
 
 def judge_urls(pages: DataFrame, rules: UrlRules, default: str = ALLOW, bare_hosts: bool = True) -> DataFrame:
@@ -148,6 +177,17 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def _plain_paths(paths: pa.Array, is_whole: bool) -> pa.Array:
+    """Only the few paths that `plain_path` may change are looked at one by one."""
+    may_change = pc.match_substring_regex(paths, f"^$|{_MAY_BE_DISGUISED}" if is_whole else _MAY_BE_DISGUISED)
+    changed = [plain_path(path, is_whole) for path in paths.filter(may_change).to_pylist()]
+    return pc.replace_with_mask(paths, may_change, pa.array(changed, paths.type))
+
+
+def _plain_beginnings(paths: pa.Array) -> pa.Array:
+    return _plain_paths(paths, is_whole=False)
+
+
 def _domains(hosts: Texts, longest: int) -> tuple[np.ndarray, pa.Array]:
     """Each host and what follows each of its dots, with the host's row. Longer ones than any rule has are left out."""
     dots = np.flatnonzero(hosts.data == ord("."))
