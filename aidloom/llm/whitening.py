@@ -3,13 +3,17 @@
 Tasks add up the products of integer components exactly, so the scatter matrix is the same in any partitioning and
 however far the vectors lie from the origin. Its characteristic polynomial is then found modulo many primes, and its
 eigenvectors root by root; both are spread over tasks. Only matrices of dimensions by dimensions are ever collected.
+
+Since nothing is rounded, stored `Moments` can follow a corpus as batches are added or withdrawn, and always give just
+the whitening that reading all its rows again would.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 from typing import Any
 
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from aidloom.llm import spectrum
 from aidloom.llm.vectors import are_complete, as_matrix
 from aidloom.operators.grouping import summarise
+from aidloom.runtime.files import create_text, read_text
 from aidloom.runtime.sizing import spread
 
 MAX_DIMENSIONS = 1_024
@@ -30,6 +35,36 @@ _EXACT_ROWS = 1 << 12
 _LIMB_BITS = 20
 # Sums leave a task in digits of this size, so that those of millions of tasks add up in 63 bits.
 _DIGIT_BITS = 40
+_NOT_ADDED = "Vectors were subtracted from these moments that had not been added"
+
+
+@dataclass(frozen=True, eq=False)
+class Moments:
+    """The exact sums of the ``products`` of every two components of some vectors, each with a 1 put in front.
+
+    So the first row holds their count and their sums. Those of vectors of one length can be added and subtracted.
+    """
+
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        if not self.products.any() or not other.products.any():
+            return self if self.products.any() else other
+        if self.products.shape != other.products.shape:
+            raise ValueError(f"Vectors of {len(self.products) - 1} and {len(other.products) - 1} dimensions don't mix")
+        return Moments(self.products + other.products)
+
+    def __sub__(self, other: Moments) -> Moments:
+        return self + Moments(-other.products)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write them to a new JSON file."""
+        create_text(spark, location, json.dumps(self.products.tolist()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Moments:
+        """What an earlier job saved."""
+        return cls(np.array(json.loads(read_text(spark, location)), object))
 
 
 @dataclass(frozen=True)
@@ -52,6 +87,17 @@ class Whitening:
         fraction = np.array([total % self.count / self.count for total in self.sums])
         return (vectors - whole - fraction) @ (self.components.T / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write it to a new JSON file, so that later jobs can whiten their vectors alike."""
+        create_text(spark, location, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Whitening:
+        """What an earlier job saved, to the last bit."""
+        saved = json.loads(read_text(spark, location))
+        shape = len(saved["variances"]), len(saved["sums"])
+        return cls(**saved | {"components": np.reshape(saved["components"], shape)})
+
 
 def fit_whitening(rows: DataFrame, components: int | None = None, max_dimensions: int = MAX_DIMENSIONS) -> Whitening:
     """The first ``components``, by default all, of the integer ``vector`` of every row (see `fixed_point`).
@@ -62,19 +108,30 @@ def fit_whitening(rows: DataFrame, components: int | None = None, max_dimensions
     some orthonormal basis, the same in every run. More than ``max_dimensions`` are an error, since the work on the
     polynomial grows with their fourth power.
     """
-    spark = rows.sparkSession
+    return whitening_of(rows.sparkSession, measure_moments(rows, max_dimensions), components)
+
+
+def measure_moments(rows: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> Moments:
+    """All that `fit_whitening` needs to know of the rows, which take part as they do there."""
     vectors = rows.select(F.col("vector").cast("array<bigint>"))
     lengths = vectors.groupBy(F.array_size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.isnull("length"), F.desc("count"), "length").first()
     dimensions = (commonest and commonest.length) or 0
     if dimensions > max_dimensions:
         raise ValueError(f"The vectors have {dimensions} dimensions; raise max_dimensions to allow that")
+    return Moments(_moments(spread(vectors), dimensions))
+
 
-    moments = _moments(spread(vectors), dimensions)
-    count, sums = moments[0, 0], moments[0, 1:]
-    scatter = count * moments[1:, 1:] - np.outer(sums, sums)
+def whitening_of(spark: SparkSession, moments: Moments, components: int | None = None) -> Whitening:
+    """`fit_whitening` from moments alone. A negative count or variance, which subtracting can leave, is an error."""
+    count, sums, dimensions = moments.products[0, 0], moments.products[0, 1:], len(moments.products) - 1
+    scatter = count * moments.products[1:, 1:] - np.outer(sums, sums)
+    if count < 0 or (scatter.diagonal() < 0).any():
+        raise ValueError(_NOT_ADDED)
     primes = spectrum.enough_primes(scatter)
     polynomial = spectrum.combine_residues(primes, _in_tasks(spark, spectrum.polynomial_modulo, scatter, primes))
+    if any(coefficient * (-1) ** place < 0 for place, coefficient in enumerate(polynomial)):
+        raise ValueError(_NOT_ADDED)
 
     roots, left, found = [], dimensions if components is None else components, spectrum.positive_roots(polynomial)
     while left > 0 and (root := next(found, None)):

@@ -12,7 +12,15 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from aidloom.llm import spectrum
-from aidloom.llm.whitening import fit_whitening, identity_error, whiten
+from aidloom.llm.whitening import (
+    Moments,
+    Whitening,
+    fit_whitening,
+    identity_error,
+    measure_moments,
+    whiten,
+    whitening_of,
+)
 from tests.support.frames import frame
 
 ENTRIES = st.one_of(st.integers(-2, 2), st.integers(-(2**40), 2**40))
@@ -103,3 +111,36 @@ def test_without_variance_there_are_no_components(spark, rows):
 def test_too_many_dimensions_are_refused(spark):
     with pytest.raises(ValueError, match="max_dimensions"):
         fit_whitening(vectors(spark, [[1, 2, 3]]), max_dimensions=2)
+
+
+def moments_of(rows) -> Moments:
+    matrix = np.array([[1, *row] for row in rows], object)
+    return Moments(matrix.T @ matrix)
+
+
+def test_saved_moments_follow_added_and_withdrawn_batches_to_the_last_bit(spark, tmp_path):
+    kept, withdrawn, added = (np.random.default_rng(1).integers(-99, 99, (3, 40, 5)) + 2**60).tolist()
+    measure_moments(vectors(spark, [*kept, *withdrawn, None])).save(spark, f"{tmp_path}/moments.json")
+    nothing, more, less = (measure_moments(vectors(spark, rows)) for rows in ([], added, withdrawn))
+    moments = nothing + Moments.load(spark, f"{tmp_path}/moments.json") + more - less - nothing
+    assert moments.products.tolist() == moments_of(kept + added).products.tolist()
+
+    whitening_of(spark, moments, 3).save(spark, f"{tmp_path}/whitening.json")
+    saved = Whitening.load(spark, f"{tmp_path}/whitening.json")
+    refitted = fit_whitening(vectors(spark, kept + added), 3)
+    assert saved.apply(np.array(added)).tolist() == refitted.apply(np.array(added)).tolist()
+    assert (saved.count, saved.explained) == (80, refitted.explained)
+
+
+def test_a_whitening_without_components_can_be_saved(spark, tmp_path):
+    whitening_of(spark, moments_of([[3, 4]])).save(spark, f"{tmp_path}/whitening.json")
+    assert Whitening.load(spark, f"{tmp_path}/whitening.json").apply(np.array([[1, 2]])).shape == (1, 0)
+
+
+def test_moments_that_do_not_belong_together_are_refused(spark):
+    line = moments_of([[9, 9], [-9, -9]] * 2)
+    with pytest.raises(ValueError, match="2 and 1 dimensions"):
+        line + moments_of([[1]])
+    for never_added in ([[0, 0]] * 5, [[99, 0]], [[1, -1], [-1, 1]]):
+        with pytest.raises(ValueError, match="had not been added"):
+            whitening_of(spark, line - moments_of(never_added))
