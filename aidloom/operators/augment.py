@@ -14,6 +14,7 @@ from aidloom.operators.flatten import NestedRecords
 from aidloom.operators.grouping import summarise
 from aidloom.operators.labels import code_key
 from aidloom.operators.layout import Level
+from aidloom.operators.pinning import lookup_join
 from aidloom.operators.skew import LookupJoin
 from aidloom.sources.tables import LinkedTables
 
@@ -35,7 +36,7 @@ def with_default_sector(transactions: DataFrame, transaction_sectors: DataFrame)
     defaults = summarise(candidates, ["_link_transaction"], first=first).selectExpr(
         "_link_transaction AS _link", "first.code AS sector_code", "first.codename AS sector_codename"
     )
-    return transactions.join(defaults, "_link", "left")
+    return lookup_join(transactions, "_link", None)(transactions, defaults)
 
 
 def _augmented(tables: LinkedTables, conversion: Conversion, join: LookupJoin) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from aidloom.functions.lexical import REAL_DAY
 from aidloom.functions.sql import literal
 from aidloom.operators.grouping import summarise
+from aidloom.operators.pinning import lookup_join
 from aidloom.operators.skew import SIDE_TABLE_BYTES, Lookup, LookupJoin, join_lookup
 
 # Rates are published late, so the newest month that can be counted on is the one this many days back.
@@ -28,7 +29,7 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
 
 def by_activity(children: DataFrame) -> LookupJoin:
     """Joins from a child table's rows to what is known of their activities, some of which may hold a large share."""
-    return LookupJoin(children, "_link_activity", "_link")
+    return lookup_join(children, "_link_activity", "_link")
 
 
 def with_currency(transactions: DataFrame, activities: DataFrame, join: LookupJoin | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ class LookupJoin:
         """
         for lookup in (given if isinstance(given, Lookup) else Lookup(given) for given in lookups):
             if is_small(lookup.rows, self._allowance):
-                rows = _join(rows, F.broadcast(lookup.rows), [self._key], lookup.condition, "left")
+                rows = join_on(rows, F.broadcast(lookup.rows), [self._key], lookup.condition, "left")
             else:
                 rows = self._join_large(self._salted(rows), lookup)
         return rows if more_to_come else rows.drop(self._salt)
@@ -83,13 +83,13 @@ class LookupJoin:
         salt = F.expr(f"int(pmod(xxhash64({self._spread_by}), {self._salt}))")
         return self._hot.attach(rows, self._key, self._salt).withColumn(self._salt, salt)
 
-    def _join_by_salt(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+    def _join_evenly(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
         keys, theirs = [self._key], lookup.rows
         if self._hot:
             keys.append(self._salt)
             each_salt = F.explode(F.sequence(F.lit(0), F.col(self._salt) - 1))
             theirs = self._hot.attach(theirs, self._key, self._salt).withColumn(self._salt, each_salt)
-        return _join(rows, theirs.hint("shuffle_hash") if lookup.hashed else theirs, keys, lookup.condition, "left")
+        return join_on(rows, theirs.hint("shuffle_hash") if lookup.hashed else theirs, keys, lookup.condition, "left")
 
     def _join_large(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
         """For a key that is hot in the lookup itself the roles swap: its rows are spread, and the facts are repeated.
@@ -98,19 +98,19 @@ class LookupJoin:
         """
         crowded = None if lookup.counted_in is None else find_hot_keys(lookup.counted_in, self._key, HOT_ROWS)
         if not crowded or crowded.rows < CROWDED_ROWS:
-            return self._join_by_salt(rows, lookup)
+            return self._join_evenly(rows, lookup)
         marked = crowded.attach(lookup.rows.where(f"{self._key} IS NOT NULL"), self._key, "_pieces", CROWDED_ROWS)
         crowd = stage(marked.where("_pieces > 1").selectExpr("*", "int(rand() * _pieces) AS _piece"), "crowd")
         stand_ins = crowd.select(self._key, "_pieces").distinct()
         others = marked.where("_pieces = 1").unionByName(stand_ins, allowMissingColumns=True)
-        joined = self._join_by_salt(rows, lookup._replace(rows=others))
+        joined = self._join_evenly(rows, lookup._replace(rows=others))
         each_piece = "explode(sequence(0, _pieces - 1)) AS _piece"
         repeated = joined.where("_pieces > 1").selectExpr(*map(quote, rows.columns), each_piece)
-        met = _join(repeated, crowd, [self._key, "_piece"], "true", "inner").drop("_piece")
+        met = join_on(repeated, crowd, [self._key, "_piece"], "true", "inner").drop("_piece")
         return joined.where("coalesce(_pieces, 1) = 1").unionByName(met).drop("_pieces")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
     theirs = {key: f"_lookup{key}" for key in keys}
     matches = " AND ".join([*(f"{own} = {other}" for own, other in theirs.items()), f"({condition})"])
     return rows.join(lookup.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
@@ -190,7 +190,7 @@ def running_totals(
         .where("_earlier > 0")
     )
     sums, lags = within(f"{by_group}, _slice")
-    return _join(sliced, F.broadcast(carried), ["_slice"], f"struct({by_group}) = _group", "left").selectExpr(
+    return join_on(sliced, F.broadcast(carried), ["_slice"], f"struct({by_group}) = _group", "left").selectExpr(
         *map(quote, rows.columns),
         *(f"coalesce(_carried_{name}, 0) + {total} AS {name}" for name, total in sums.items()),
         *(f"coalesce({lag}, _carried_{name}).value AS {name}" for name, lag in lags.items()),

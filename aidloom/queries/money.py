@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -10,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from aidloom.functions.sql import translate
 from aidloom.operators import allocation, augment, currency
 from aidloom.operators.catalog import FIELDS
+from aidloom.operators.pinning import BLOCK, pinned
 from aidloom.plans import enrich
 from aidloom.queries.inputs import AS_OF, Inputs
 from aidloom.runtime.sizing import spread
 from aidloom.sources.tables import LinkedTables
 
 
-def _linked(inputs: Inputs) -> LinkedTables:
+@contextmanager
+def _linked(inputs: Inputs) -> Iterator[LinkedTables]:
     """Writing the wide derived tables is most of the work, so every core gets some of the transactions."""
     tables = inputs.linked()
-    return replace(tables, transactions=spread(tables.transactions))
-
-
-def _augmented(inputs: Inputs) -> DataFrame:
-    return augment.augment_transactions(_linked(inputs), inputs.conversion())
+    lookups = tables.activities, tables.transaction_sectors, tables.sectors, tables.places
+    with pinned(spread(tables.transactions), *lookups) as transactions:
+        yield replace(tables, transactions=transactions)
 
 
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,9 @@ def convert_at_value_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def augment_transactions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The dollar value and default sector of every transaction, read back from the rewritten table."""
     inputs = Inputs(spark, data_dir, as_of)
-    with inputs.new_store().update() as release:
-        written = enrich.write_transactions(release, _augmented(inputs))
+    with _linked(inputs) as tables, inputs.new_store().update() as release:
+        augmented = augment.augment_transactions(tables, inputs.conversion())
+        written = enrich.write_transactions(release, augmented.drop(BLOCK))
         enrich.register_derived(release, written)
     return written.rows.select(
         "_link", "_link_activity", "value", "value_currency", "value_usd", "sector_code", "sector_codename"
@@ -82,8 +85,8 @@ def geography_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every transaction split over its activity's sectors and places, read back from the written table."""
     inputs = Inputs(spark, data_dir, as_of)
-    with inputs.new_store().update() as release:
-        written = enrich.write_breakdown(release, augment.augment_and_allocate(_linked(inputs), inputs.conversion()))
+    with _linked(inputs) as tables, inputs.new_store().update() as release:
+        written = enrich.write_breakdown(release, augment.augment_and_allocate(tables, inputs.conversion()))
         enrich.register_derived(release, written)
     return written.rows
 
@@ -91,8 +94,9 @@ def transaction_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def register_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the derived columns add to ``_fields``, with the size of their tables."""
     inputs = Inputs(spark, data_dir)
-    with inputs.new_store().update() as release:
-        transactions = enrich.write_transactions(release, _augmented(inputs))
+    with _linked(inputs) as tables, inputs.new_store().update() as release:
+        augmented = augment.augment_transactions(tables, inputs.conversion())
+        transactions = enrich.write_transactions(release, augmented.drop(BLOCK))
         parts = allocation.transaction_breakdown(transactions.rows, inputs.shares())
         breakdown = enrich.write_breakdown(release, parts)
         enrich.register_derived(release, transactions, breakdown)

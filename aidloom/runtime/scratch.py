@@ -74,10 +74,14 @@ def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     if is_small(rows):
         return stage(rows, "buckets")
-    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"aidloom_{uuid.uuid4().hex}"
-    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(
-        name, "parquet", path=full_path(spark, scratch_folder(spark, "buckets"))
-    )
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_buckets(rows.repartition(buckets, key), key, buckets, scratch_folder(spark, "buckets"))
+
+
+def write_buckets(rows: DataFrame, key: str, buckets: int, folder: str) -> DataFrame:
+    """Write the rows to a new folder and read them back in buckets. A task writes a file per bucket that it meets."""
+    spark, name = rows.sparkSession, f"aidloom_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=full_path(spark, folder))
     # Buckets can only be declared through the catalog. The DataFrame remembers them, so the entry needn't stay.
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
