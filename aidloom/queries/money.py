@@ -97,7 +97,7 @@ def register_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     with _linked(inputs) as tables, inputs.new_store().update() as release:
         augmented = augment.augment_transactions(tables, inputs.conversion())
         transactions = enrich.write_transactions(release, augmented.drop(BLOCK))
-        parts = allocation.transaction_breakdown(transactions.rows, inputs.shares())
+        parts = allocation.transaction_breakdown(augmented, inputs.shares(), currency.by_activity(tables.transactions))
         breakdown = enrich.write_breakdown(release, parts)
         enrich.register_derived(release, transactions, breakdown)
     row_count = translate("table_name", {table.name: table.row_count for table in (transactions, breakdown)})

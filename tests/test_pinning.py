@@ -55,3 +55,9 @@ def test_transactions_are_augmented_without_being_shuffled(spark, data_dir, as_i
     rows = money.augment_transactions(spark, data_dir).collect()
     assert_same_rows(rows, run_sql(data_dir, money_sql.DOLLARS_AND_DEFAULT_SECTOR)[1])
     assert not re.search(MOVED_TRANSACTIONS, written_plans["transaction"])
+
+
+def test_both_derived_tables_are_registered_without_shuffling_transactions(spark, data_dir, as_if_large, written_plans):
+    rows = money.register_derived(spark, data_dir).collect()
+    assert_same_rows(rows, run_sql(data_dir, money_sql.DERIVED_FIELDS)[1])
+    assert not re.search(MOVED_TRANSACTIONS, written_plans["transaction"] + written_plans["transaction_breakdown"])
