@@ -59,13 +59,15 @@ class _Splitter:
         """Most tables hold a small part of the records, so their rows are gathered rather than left as tiny files.
 
         Splits are merged only while that gives no task more than its share to read. Beyond that, the records are
-        scanned at full width and the table's rows are rebalanced.
+        scanned at full width, and the table's rows are rebalanced only if they are too few for a file per task.
         """
         holders = [source for source in self._sources if source.has_table(name)] or self._sources[:1]
         columns = self.columns.get(name, {})
         rows = reduce(DataFrame.union, (self._rows(source, name, columns) for source in holders))
         for_writing = task_count(self.spark, self._values[name], LEAST_VALUES_PER_FILE, MOST_VALUES_PER_FILE)
-        return rows.coalesce(for_writing) if for_writing >= self._reading_tasks else rows.hint("rebalance")
+        if for_writing >= self._reading_tasks:
+            return rows.coalesce(for_writing)
+        return rows.hint("rebalance") if self._values[name] < self._reading_tasks * LEAST_VALUES_PER_FILE else rows
 
     def _rows(self, source: NestedRecords, name: str, columns: Mapping[str, str | None]) -> DataFrame:
         if name == TRANSACTION and self._conversion:

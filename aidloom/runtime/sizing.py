@@ -70,10 +70,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def _splits(spark: SparkSession, source: Any) -> int:
     """About how many tasks get rows from a modest source. A Parquet file divides only between row groups."""
-    if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
+    file_format = source.relation().toString() if source.nodeName() == "LogicalRelation" else None
+    if file_format not in ("parquet", "json"):
         return 1
     files = source.relation().inputFiles()
-    if len(files) != 1:
+    if len(files) != 1 or file_format != "parquet":
         return len(files)
     parquet = spark._jvm.org.apache.parquet.hadoop
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
