@@ -283,15 +283,18 @@ class NestedRecords:
             "filetype",
         )
 
-    def type_census(self) -> DataFrame:
+    def type_census(self, only: Container[str] | None = None) -> DataFrame:
         """The ``count`` of values per ``object_type``, ``key`` and ``value_type``, without building any row.
 
         An object is reduced to its codes and a *signature*, a letter per column for the type of its value. Those
         repeat so often that few are left after counting them, and only these few are labelled and spelt out by column.
+        Given ``only`` some tables, the other child lists are neither read nor counted.
         """
         levels = list(self.root.walk())
 
-        def describe(level: Level) -> dict[str, str]:
+        def describe(level: Level) -> dict[str, str] | None:
+            if only is not None and level.parent and not any(table_name(kind, level) in only for kind in self.kinds):
+                return None
             signature = f"concat({', '.join(map(type_initial, self._values(level).values()))})"
             codes = (leaf.sql for leaf in self._labelled(level).values())
             return {"level": str(levels.index(level)), "tokens": array_of([signature, *codes])}

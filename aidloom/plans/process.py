@@ -45,8 +45,8 @@ class _Splitter:
         self._values: Counter[str] = Counter()
         self._reading_tasks = max(tasks_by_size(source.records) for source in sources)
 
-    def census(self) -> DataFrame:
-        return reduce(DataFrame.union, for_each(self.spark, NestedRecords.type_census, self._sources))
+    def census(self, only: Container[str] | None = None) -> DataFrame:
+        return reduce(DataFrame.union, for_each(self.spark, lambda source: source.type_census(only), self._sources))
 
     def add_column(self, table: str, column: str, column_type: str | None, count: int) -> None:
         self.columns[table][column] = column_type
@@ -85,7 +85,7 @@ def split_records(
     """
     splitter = _Splitter(sources)
     with case_sensitive(release.spark):
-        types = CATALOG_ROWS.collect(resolve_types(splitter.census()))
+        types = CATALOG_ROWS.collect(resolve_types(splitter.census(only)))
         for row in sorted(types, key=lambda row: (not row.key.startswith("_link"), row.key)):
             if only is None or row.object_type in only:
                 splitter.add_column(row.object_type, row.key, row.value_type if infer_types else None, row["count"])

@@ -30,6 +30,9 @@ STREAMS = "streams.d"
 # A table is rewritten once this many upserts and deletes lie on top of it.
 MAX_CHANGES = 32
 
+# The name of the folder that a row was read from. `split_part` would compile a pattern for every row.
+_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
 _made: dict[str, set[str]] = {}
 
 
@@ -40,7 +43,7 @@ def read_folders(
     if not folders:
         return local_rows(spark, [], f"table_name STRING, {schema}")
     tables = {folder.rpartition("/")[2]: name for name, folder in folders.items()}
-    table_name = translate("split_part(_metadata.file_path, '/', -2)", tables)
+    table_name = translate(_FOLDER, tables)
     rows = spark.read.load(list(folders.values()), file_format, schema, **options)
     return rows.selectExpr(f"{table_name} AS table_name", "*")
 
@@ -108,7 +111,7 @@ class Tables:
         if not changes:
             return rows
         keys = [quote(key) for key in changes[0]["keys"]]
-        version = "split_part(_metadata.file_path, '/', -2) AS _version"
+        version = f"{_FOLDER} AS _version"
         changed = self._scan(schema, changes).selectExpr(*keys, version).alias("new")
         replaced = " AND ".join([*(f"old.{key} <=> new.{key}" for key in keys), "old._version < new._version"])
         return rows.selectExpr("*", version).alias("old").join(changed, F.expr(replaced), "left_anti").drop("_version")

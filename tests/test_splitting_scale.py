@@ -37,3 +37,10 @@ def test_only_a_table_too_small_for_a_file_per_task_is_shuffled(spark, boxes, mo
     splitter.add_column("item", "weight", None, 5_000)
     items = splitter.table("item")
     assert ("Exchange" in plan_of(items)) == is_shuffled and items.count() == 5_000
+
+
+def test_a_census_for_some_tables_leaves_out_the_other_lists(boxes):
+    records = NestedRecords(boxes, [BOX])
+    whole = records.type_census().collect()
+    assert {row.object_type for row in whole} == {"box", "item", "tag"}
+    assert sorted(records.type_census({"tag"}).collect()) == sorted(row for row in whole if row.object_type != "item")
