@@ -18,7 +18,7 @@ from aidloom.operators.skew import join_lookup
 from aidloom.plans.enrich import BREAKDOWN
 from aidloom.plans.process import AUGMENTED_SCHEMA, conformed
 from aidloom.plans.refresh import EXCHANGE_RATES, MONTHLY_CURRENCY
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import sized, stage
 from aidloom.sinks.store import Tables
 
 CENT = 0.01
@@ -70,9 +70,10 @@ def compare_builds(rebuilt: Tables, fresh: Tables) -> DataFrame:
         for side, tables in builds.items()
         for kind in KINDS
     ]
-    same = ["table_name", "prefix", "path", "pos", "digest"]
+    # A sort is quick while the first bytes of its first column tell rows apart, so the digest leads.
+    same = ["digest", "pos", "path", "table_name", "prefix"]
     turn = f"row_number() OVER (PARTITION BY {', '.join(same)}, is_fresh ORDER BY numbers) AS turn"
-    placed = join_lookup(stage(rows, "digests"), reduce(DataFrame.union, places), "record", "digest")
+    placed = join_lookup(stage(rows, "digests"), sized(reduce(DataFrame.union, places), "places"), "record", "digest")
     pairs = summarise(
         placed.repartition(*same).selectExpr("*", turn),
         [*same, "turn"],
@@ -113,8 +114,8 @@ def _digests(builds: Mapping[str, Tables], name: str) -> Iterator[DataFrame]:
             return f"{'to_json' if is_list else 'string'}({quote(column)})"
 
         def without_id(column: str) -> str:
-            is_own = f"substring_index({text(column)}, '.', 1) = {text(kind.link_column)}"
-            return f"IF({is_own}, regexp_replace({text(column)}, '^[^.]*', ''), {text(column)})"
+            link, own = text(column), text(kind.link_column)
+            return f"IF(substring_index({link}, '.', 1) = {own}, substring({link}, length({own}) + 1), {link})"
 
         def number(column: str) -> str:
             return f"try_cast({quote(column) if column in rows.columns else 'NULL'} AS DOUBLE)"
