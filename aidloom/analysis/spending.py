stream_monthly_spend: shuffle each batch by activity only once

Symptom: Once the lookup tables are too large to broadcast, shuffle grows faster than the input: 22 MB on 0.005 GB, 299 MB on 0.05 GB (power 1.12).
Evidence: Each batch shuffled its sums by activity again, searched twice for hot activities, shuffled its keys just to count them, and decoded all 22 columns on every pass.
Fix: Sums stay in the partitions and salts of the currency join, keys are counted without a shuffle, and transactions and their sectors are filtered and narrowed first.
Effect: at 1 GB of input CPU 1458 -> 680 s, shuffle 3.18 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.01 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 317 -> 317 MB; at 6 GB of input CPU 2702 -> 1727 s, shuffle 18.86 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 28.49 -> 17.57 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 642 MB; with hot keys, at 1 GB of input CPU 827 -> 729 s, shuffle 3.47 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.10 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 317 -> 317 MB.

@@ -6,6 +6,8 @@ be split alike are summed first, so an activity with millions of them fans out a
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from aidloom.functions import lineage
@@ -13,7 +15,7 @@ from aidloom.functions.sql import named
 from aidloom.operators.allocation import Shares
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import LookupJoin, running_totals
-from aidloom.runtime.scratch import stage
+from aidloom.runtime.scratch import stage, stage_in_buckets
 from aidloom.runtime.sizing import is_small
 
 # Transaction types: 1 is incoming funds, 2 a commitment, 3 a disbursement and 4 an expenditure.
@@ -23,24 +25,45 @@ IS_DISBURSEMENT = "transactiontype_code = '3'"
 IS_SPENDING = "transactiontype_code IN ('3', '4')"
 
 MONTHLY_KEYS = ["month", "recipientcountry_code"]
+# All that it takes of a transaction to augment it and count it in `monthly_spend`.
+MONTHLY_INPUTS = [
+    "_link",
+    "_link_activity",
+    "transactiontype_code",
+    "transactiondate_isodate",
+    "value",
+    "value_currency",
+    "value_valuedate",
+    "recipientcountry_code",
+    "recipientregion_code",
+]
 
 _OWN_CODES = ["sector_code", "recipientcountry_code", "recipientregion_code"]
 
 
-def _allocated_bundles(augmented: DataFrame, shares: Shares, **keys: str) -> DataFrame:
-    """Spending summed per activity, own codes and ``keys``, then allocated.
-
-    Where the shares are too large to broadcast, the sums are staged so that their hot activities can be salted.
-    """
-    spending = augmented.where(IS_SPENDING).selectExpr("_link_activity", *_OWN_CODES, *named(keys), "value_usd")
-    bundles = summarise(
+def _bundles(augmented: DataFrame, activity: Sequence[str], keys: Mapping[str, str]) -> DataFrame:
+    spending = augmented.where(IS_SPENDING).selectExpr(*activity, *_OWN_CODES, *named(keys), "value_usd")
+    return summarise(
         spending,
-        ["_link_activity", *_OWN_CODES, *keys],
+        [*activity, *_OWN_CODES, *keys],
         value_usd="sum(value_usd)",
         transactions="count(*)",
         unconverted="count_if(value_usd IS NULL)",
     )
-    if not (is_small(shares.sectors) and is_small(shares.places)):
+
+
+def _allocated_bundles(augmented: DataFrame, shares: Shares, join: LookupJoin | None = None, **keys: str) -> DataFrame:
+    """Spending summed per activity, own codes and ``keys``, then allocated.
+
+    Where the shares are too large to broadcast, the sums are staged so that their hot activities can be salted. Given
+    the ``join`` by which the transactions met their activities, they are summed and allocated where that left them.
+    """
+    are_large = not (is_small(shares.sectors) and is_small(shares.places))
+    if are_large and join:
+        salted, activity = join.keyed(augmented)
+        return shares.allocate(stage_in_buckets(_bundles(salted, activity, keys), *activity), join)
+    bundles = _bundles(augmented, ["_link_activity"], keys)
+    if are_large:
         bundles = stage(bundles, "bundles")
     return shares.allocate(bundles, LookupJoin(bundles, "_link_activity", ", ".join([*_OWN_CODES, *keys])))
 
@@ -78,10 +101,13 @@ def monthly_shares(shares: Shares) -> Shares:
     return shares.merged(by_sector=False, by_region=False)
 
 
-def monthly_spend(augmented: DataFrame, shares: Shares) -> DataFrame:
-    """Dollars spent per month and country, with the number of breakdown rows that they stand for."""
+def monthly_spend(augmented: DataFrame, shares: Shares, join: LookupJoin | None = None) -> DataFrame:
+    """Dollars spent per month and country, with the number of breakdown rows that they stand for.
+
+    Passing the ``join`` that augmented the transactions spares them any further shuffle by activity.
+    """
     return summarise(
-        _allocated_bundles(augmented, shares, month="left(string(date(transactiondate_isodate)), 7)"),
+        _allocated_bundles(augmented, shares, join, month="left(string(date(transactiondate_isodate)), 7)"),
         MONTHLY_KEYS,
         breakdown_rows="sum(transactions * parts)",
         unconverted_rows="sum(unconverted * parts)",

@@ -29,9 +29,14 @@ def _is_default(vocabulary: str) -> str:
     return f"coalesce({vocabulary}, '') IN ('', '1')"
 
 
+def default_sector_candidates(transaction_sectors: DataFrame) -> DataFrame:
+    """The transactions' sectors in the default vocabulary."""
+    return transaction_sectors.where(_is_default("vocabulary"))
+
+
 def with_default_sector(transactions: DataFrame, transaction_sectors: DataFrame) -> DataFrame:
     """Add ``sector_code`` and ``sector_codename`` from each transaction's first sector in the default vocabulary."""
-    candidates = transaction_sectors.where(_is_default("vocabulary"))
+    candidates = default_sector_candidates(transaction_sectors)
     first = f"min(struct({lineage.position()}, _link, code, codename))"
     defaults = summarise(candidates, ["_link_transaction"], first=first).selectExpr(
         "_link_transaction AS _link", "first.code AS sector_code", "first.codename AS sector_codename"
@@ -44,10 +49,14 @@ def _augmented(tables: LinkedTables, conversion: Conversion, join: LookupJoin) -
     return conversion.transactions(with_currency(with_sector, tables.activities, join))
 
 
-def augment_transactions(tables: LinkedTables, conversion: Conversion) -> DataFrame:
-    """Every transaction with all its columns and the `ADDED_COLUMNS`."""
-    augmented = _augmented(tables, conversion, by_activity(tables.transactions))
-    return augmented.selectExpr(*map(quote, tables.transactions.columns), *ADDED_COLUMNS)
+def augment_transactions(tables: LinkedTables, conversion: Conversion, join: LookupJoin | None = None) -> DataFrame:
+    """Every transaction with all its columns and the `ADDED_COLUMNS`.
+
+    A caller with further joins `by_activity` passes its ``join``, and the rows keep any salt that it gave them.
+    """
+    augmented = _augmented(tables, conversion, join or by_activity(tables.transactions))
+    salt = join.salt_in(augmented) if join else []
+    return augmented.selectExpr(*map(quote, tables.transactions.columns), *ADDED_COLUMNS, *salt)
 
 
 def augment_and_allocate(tables: LinkedTables, conversion: Conversion) -> DataFrame:

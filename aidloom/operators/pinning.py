@@ -42,7 +42,7 @@ def pinned(facts: DataFrame, *lookups: DataFrame) -> Iterator[DataFrame]:
     blocks = max(spark.sparkContext.defaultParallelism, facts.count() // BLOCK_ROWS)
     numbered = facts.selectExpr("*", f"monotonically_increasing_id() DIV {BLOCK_ROWS} AS {BLOCK}")
     with temporary_folder(spark, "pinned") as folder, session_settings(spark, _PINNED_SETTINGS):
-        yield write_buckets(numbered, BLOCK, min(MAX_BUCKETS, blocks * BUCKETS_PER_BLOCK), f"{folder}/facts")
+        yield write_buckets(numbered, [BLOCK], min(MAX_BUCKETS, blocks * BUCKETS_PER_BLOCK), f"{folder}/facts")
 
 
 class _BlockJoin(LookupJoin):

@@ -77,6 +77,15 @@ class LookupJoin:
                 rows = self._join_large(self._salted(rows), lookup)
         return rows if more_to_come else rows.drop(self._salt)
 
+    def salt_in(self, rows: DataFrame) -> list[str]:
+        """The salt's column, if a call with ``more_to_come`` left one in the rows."""
+        return [self._salt] if self._salt in rows.columns else []
+
+    def keyed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with their salt if any key is hot, and the columns by which they meet a large lookup."""
+        salted = self._salted(rows)
+        return salted, [self._key, *self.salt_in(salted)]
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         if not self._hot or self._salt in rows.columns:
             return rows
@@ -139,11 +148,14 @@ def rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def rows_of_batch(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """Like `rows_for`, for tables that are bucketed by the key: however many keys there are, only they are moved."""
+    """Like `rows_for`, for tables that are bucketed by the key: however many keys there are, only they are moved.
+
+    The keys are counted with their repeats, which takes no shuffle.
+    """
     if all(map(is_small, tables)):
         return list(tables)
     distinct = keys.distinct()
-    wanted = F.broadcast(distinct) if are_few(distinct) else distinct.hint("shuffle_hash")
+    wanted = F.broadcast(distinct) if are_few(keys) else distinct.hint("shuffle_hash")
     return [table.join(wanted, keys.columns, "left_semi") for table in tables]
 
 

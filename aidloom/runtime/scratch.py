@@ -69,19 +69,22 @@ def stage(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """`stage` the rows in buckets by a key, so that no later join on that key shuffles them."""
+def stage_in_buckets(rows: DataFrame, *keys: str) -> DataFrame:
+    """`stage` the rows in buckets by some keys, so that no later join on those keys shuffles them.
+
+    Rows that are already partitioned by them aren't shuffled here either.
+    """
     spark = rows.sparkSession
     if is_small(rows):
         return stage(rows, "buckets")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return write_buckets(rows.repartition(buckets, key), key, buckets, scratch_folder(spark, "buckets"))
+    return write_buckets(rows.repartition(buckets, *keys), keys, buckets, scratch_folder(spark, "buckets"))
 
 
-def write_buckets(rows: DataFrame, key: str, buckets: int, folder: str) -> DataFrame:
+def write_buckets(rows: DataFrame, keys: Sequence[str], buckets: int, folder: str) -> DataFrame:
     """Write the rows to a new folder and read them back in buckets. A task writes a file per bucket that it meets."""
     spark, name = rows.sparkSession, f"aidloom_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=full_path(spark, folder))
+    rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=full_path(spark, folder))
     # Buckets can only be declared through the catalog. The DataFrame remembers them, so the entry needn't stay.
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

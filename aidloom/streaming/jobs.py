@@ -11,18 +11,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aidloom.analysis.spending import IS_SPENDING, MONTHLY_KEYS, monthly_shares, monthly_spend
+from aidloom.analysis.spending import IS_SPENDING, MONTHLY_INPUTS, MONTHLY_KEYS, monthly_shares, monthly_spend
 from aidloom.functions import lineage
 from aidloom.operators.allocation import Shares
-from aidloom.operators.augment import augment_transactions
+from aidloom.operators.augment import augment_transactions, default_sector_candidates
 from aidloom.operators.census import resolve_types, typed_values
-from aidloom.operators.currency import Conversion
+from aidloom.operators.currency import Conversion, by_activity
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import rows_of_batch
 from aidloom.operators.updates import UPDATE_ORDER
 from aidloom.plans.load import DATASETS, Loader, unfinished
 from aidloom.runtime.scratch import stage_in_buckets
-from aidloom.runtime.session import for_each
+from aidloom.runtime.session import for_each, session_settings
 from aidloom.sinks.store import Release, Store
 from aidloom.sources.dump import Dump
 from aidloom.sources.tables import LinkedTables
@@ -38,6 +38,9 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 # Every batch reads the ledger, so its parts are merged from time to time.
 BATCHES_PER_COMPACTION = 32
 
+# A task that holds one bucket writes it without sorting. It starts to sort if it meets a second.
+_UNSORTED_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def load_files(files: DataFrame, store: Store, loader: Loader, interval: str | None = None) -> StreamingQuery:
     """Append the records of arriving datasets to the raw tables, skipping paths that are already in the ledger."""
@@ -103,27 +106,30 @@ def track_monthly_spend(
     """Keep ``monthly_spend``: dollars per month and country, from streamed transactions and otherwise static tables.
 
     The static tables are reduced to what is needed and stored once, in buckets by their join keys. A batch picks its
-    rows from them without shuffling them, and is reduced to its own totals, which are added to the stored ones.
+    rows from them without shuffling them, and is reduced to its own totals, which are added to the stored ones. Its
+    currencies, sums and shares all take one shuffle by activity and one search for hot activities.
     """
     merged = monthly_shares(Shares.of(tables.sectors, tables.places))
     static = [
         (tables.activities.select("_link_activity", "defaultcurrency"), "_link_activity"),
         (merged.sectors, "_link_activity"),
         (merged.places, "_link_activity"),
-        (tables.transaction_sectors.drop("_link_activity"), "_link_transaction"),
+        (default_sector_candidates(tables.transaction_sectors).drop("_link_activity"), "_link_transaction"),
     ]
-    *by_activity, by_transaction = for_each(store.spark, lambda entry: stage_in_buckets(*entry), static)
+    *per_activity, per_transaction = for_each(store.spark, lambda entry: stage_in_buckets(*entry), static)
 
     def add(release: Release, batch: DataFrame) -> None:
-        batch = batch.where(IS_SPENDING)
-        activities, sectors, places = rows_of_batch(by_activity, batch.select("_link_activity"))
-        (own_sectors,) = rows_of_batch([by_transaction], batch.selectExpr("_link AS _link_transaction"))
+        activities, sectors, places = rows_of_batch(per_activity, batch.select("_link_activity"))
+        (own_sectors,) = rows_of_batch([per_transaction], batch.selectExpr("_link AS _link_transaction"))
         arrived = replace(tables, transactions=batch, activities=activities, transaction_sectors=own_sectors)
-        their_shares = Shares(sectors, places)
-        totals = monthly_spend(augment_transactions(arrived, conversion), their_shares)
+        their_shares, join = Shares(sectors, places), by_activity(batch)
+        totals = monthly_spend(augment_transactions(arrived, conversion, join), their_shares, join)
         if MONTHLY_SPEND in release:
             sums = {name: f"sum({name})" for name in totals.columns if name not in MONTHLY_KEYS}
             totals = summarise(totals.union(release.read(MONTHLY_SPEND)), MONTHLY_KEYS, **sums)
         release.write(MONTHLY_SPEND, totals)
 
-    return start_into_store(tables.transactions, store, MONTHLY_SPEND, add, interval=interval)
+    # Filters and column choices made on a batch don't reach the files, so they are made on the stream.
+    spending = tables.transactions.where(IS_SPENDING).select(MONTHLY_INPUTS)
+    with session_settings(spending.sparkSession, _UNSORTED_BUCKETS):
+        return start_into_store(spending, store, MONTHLY_SPEND, add, interval=interval)
