@@ -14,11 +14,11 @@ from aidloom.operators.augment import TRANSACTION
 from aidloom.operators.catalog import METADATA
 from aidloom.operators.currency import Conversion, with_currency
 from aidloom.operators.grouping import summarise
-from aidloom.operators.skew import join_lookup
+from aidloom.operators.skew import LookupJoin
 from aidloom.plans.enrich import BREAKDOWN
 from aidloom.plans.process import AUGMENTED_SCHEMA, conformed
 from aidloom.plans.refresh import EXCHANGE_RATES, MONTHLY_CURRENCY
-from aidloom.runtime.scratch import sized, stage
+from aidloom.runtime.scratch import sized
 from aidloom.sinks.store import Tables
 
 CENT = 0.01
@@ -60,7 +60,8 @@ def compare_builds(rebuilt: Tables, fresh: Tables) -> DataFrame:
 
     The builds may have numbered their records differently, so an id stands for the record's file and position. Each row
     is reduced to a hash of all but its numbers. Rows with one hash are paired in the order of their numbers, which may
-    differ by rounding.
+    differ by rounding. Records with very many rows are found from the link columns alone, so the hashes are needed
+    only once and aren't stored.
     """
     builds = {"rebuilt": rebuilt, "fresh": fresh}
     names = sorted({*data_tables(rebuilt), *data_tables(fresh)})
@@ -73,7 +74,8 @@ def compare_builds(rebuilt: Tables, fresh: Tables) -> DataFrame:
     # A sort is quick while the first bytes of its first column tell rows apart, so the digest leads.
     same = ["digest", "pos", "path", "table_name", "prefix"]
     turn = f"row_number() OVER (PARTITION BY {', '.join(same)}, is_fresh ORDER BY numbers) AS turn"
-    placed = join_lookup(stage(rows, "digests"), sized(reduce(DataFrame.union, places), "places"), "record", "digest")
+    owners = reduce(DataFrame.union, (_owners(side, tables) for side, tables in builds.items()))
+    placed = LookupJoin(owners, "record", "digest")(rows, sized(reduce(DataFrame.union, places), "places"))
     pairs = summarise(
         placed.repartition(*same).selectExpr("*", turn),
         [*same, "turn"],
@@ -97,6 +99,14 @@ def _record(side: str, filetype: str, record_id: str) -> str:
     return f"concat({literal(f'{side} {filetype} ')}, {record_id})"
 
 
+def _owners(side: str, tables: Tables) -> DataFrame:
+    """The ``record`` of each row in a build's compact tables, from one scan. It decides only how work is spread."""
+    names = [name for name in data_tables(tables) if tables.is_compact(name)]
+    links = tables.read_across(names, ", ".join(f"{kind.link_column} STRING" for kind in KINDS))
+    records = ", ".join(_record(side, kind.name, kind.link_column) for kind in KINDS)
+    return links.selectExpr(f"coalesce({records}) AS record")
+
+
 def _digests(builds: Mapping[str, Tables], name: str) -> Iterator[DataFrame]:
     """One table of each build that has it, over the columns of both. A column that one lacks is null there."""
     holders = {side: tables.read(name) for side, tables in builds.items() if name in tables}

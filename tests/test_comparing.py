@@ -8,6 +8,7 @@ from aidloom.analysis.published import compare_builds
 from aidloom.kinds import KINDS
 from aidloom.runtime.session import session_settings
 from aidloom.sinks.store import Store
+from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, plan_of
 
 
@@ -34,3 +35,24 @@ def test_rows_are_shuffled_once_and_sorted_by_their_digest_however_bulky_the_rec
         assert compared.collect() == [("transaction", "a", 2, 1, 3.0, 3, 3)]
     assert len(re.findall(r"\) Exchange\nInput [^\n]*digest#", plan)) == 1
     assert set(re.findall(r"\) Sort\nInput [^\n]*\nArguments: \[(\w+)", plan)) == {"digest"}
+
+
+def test_hashes_are_not_stored_and_a_record_with_many_rows_is_still_spread(spark, tmp_path, as_if_large):
+    values = [float(n) for n in range(100)]
+    builds = build(spark, tmp_path / "rebuilt", 7, values), build(spark, tmp_path / "fresh", 123, values[:-1])
+    compared = compare_builds(*builds)
+    plan = plan_of(compared)
+    assert compared.collect() == [("transaction", "a", 100, 1, 4950.0, 99, 1)]
+    assert not re.search(r"ReadSchema: [^\n]*digest", plan)
+    assert re.search(r"hashpartitioning\(record#\d+, _salt_record", plan)
+
+
+def test_repeated_rows_null_links_and_empty_or_appended_tables_are_compared(spark, tmp_path, as_if_large):
+    builds = build(spark, tmp_path / "rebuilt", 7, []), build(spark, tmp_path / "fresh", 123, [])
+    schema = "_link STRING, _link_activity STRING, prefix STRING"
+    for store, record, copies in zip(builds, ("7", "123"), (3, 2)):
+        with store.update() as release:
+            release.write("sector", frame(spark, schema, [(f"{record}.sector.0", record, "a")] * copies))
+            release.append("sector", frame(spark, schema, [(None, None, None)]))
+    wanted = [("sector", "a", 3, 1, None, 2, 1), ("sector", None, 1, 0, None, 1, 0)]
+    assert_same_rows(compare_builds(*builds).collect(), wanted)
