@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from aidloom.functions.sql import NO_TEXT, array_of, literal, quote
 from aidloom.kinds import ACTIVITY, KINDS
 from aidloom.operators.augment import TRANSACTION
-from aidloom.operators.catalog import METADATA
+from aidloom.operators.catalog import METADATA, TABLES
 from aidloom.operators.currency import Conversion, with_currency
 from aidloom.operators.grouping import summarise
 from aidloom.operators.skew import LookupJoin
 from aidloom.plans.enrich import BREAKDOWN
 from aidloom.plans.process import AUGMENTED_SCHEMA, conformed
 from aidloom.plans.refresh import EXCHANGE_RATES, MONTHLY_CURRENCY
+from aidloom.runtime.limits import TABLE_ROWS
 from aidloom.runtime.scratch import sized
 from aidloom.sinks.store import Tables
 
@@ -30,6 +31,15 @@ def data_tables(tables: Tables) -> list[str]:
     return [name for name in tables.names if not name.startswith("_") and name != METADATA]
 
 
+def row_counts(tables: Tables) -> dict[str, int]:
+    """The size of each of a refresh's `data_tables` that has rows. Only those that ``_tables`` leaves out are read."""
+    names = data_tables(tables)
+    counts = dict(TABLE_ROWS.collect(tables.read(TABLES).select("table_name", "row_count")))
+    unlisted = tables.read_across([name for name in names if name not in counts], "_link STRING")
+    counts.update(TABLE_ROWS.collect(unlisted.groupBy("table_name").count()))
+    return {name: counts[name] for name in names if counts.get(name)}
+
+
 def audit_dollar_values(tables: Tables, as_of: date, rate_month: str = "recent") -> DataFrame:
     """Per currency and rate month: the rate used, the dollars published, and how many don't follow from that rate."""
     rates = tables.read(MONTHLY_CURRENCY).withColumnRenamed("yearmonth", "date")

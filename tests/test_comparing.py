@@ -1,11 +1,12 @@
-"""Comparing two builds whose records have different ids."""
+"""Counting the rows of a build, and comparing two builds whose records have different ids."""
 
 from __future__ import annotations
 
 import re
 
-from aidloom.analysis.published import compare_builds
+from aidloom.analysis.published import compare_builds, row_counts
 from aidloom.kinds import KINDS
+from aidloom.operators.catalog import TABLES, TABLES_SCHEMA
 from aidloom.runtime.session import session_settings
 from aidloom.sinks.store import Store
 from tests.support.compare import assert_same_rows
@@ -56,3 +57,16 @@ def test_repeated_rows_null_links_and_empty_or_appended_tables_are_compared(spar
             release.append("sector", frame(spark, schema, [(None, None, None)]))
     wanted = [("sector", "a", 3, 1, None, 2, 1), ("sector", None, 1, 0, None, 1, 0)]
     assert_same_rows(compare_builds(*builds).collect(), wanted)
+
+
+def test_only_tables_that_the_catalog_leaves_out_are_read_to_count_their_rows(spark, store, monkeypatch):
+    links = {"listed": ["1", "2"], "listed_empty": [], "unlisted": ["1", "1", None], "unlisted_empty": []}
+    catalog = [("listed", 2, 1, 2), ("listed_empty", 3, 0, 0), ("metadata", 4, 1, 1)]
+    with store.replace() as release:
+        release.write(TABLES, frame(spark, TABLES_SCHEMA, catalog))
+        for name, own in links.items():
+            release.write(name, frame(spark, "_link STRING", zip(own)))
+    read, read_across = [], store.read_across
+    monkeypatch.setattr(store, "read_across", lambda names, schema: read.extend(names) or read_across(names, schema))
+    assert row_counts(store) == {"listed": 2, "unlisted": 3}
+    assert read == ["unlisted", "unlisted_empty"]
